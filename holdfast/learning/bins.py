@@ -1,0 +1,91 @@
+"""Quantile bins of the inputs, and the splits that trees may choose between them."""
+
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from typing import Any, NamedTuple, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.learning.features import INPUTS, FeatureSet
+
+# Thirty-two even bins, cut finer in both tails, where a few customers often behave quite differently.
+EDGE_QUANTILES = (0.002, 0.01, *(step / 32 for step in range(1, 32)), 0.99, 0.998)
+
+
+class Splits(NamedTuple):
+    """All possible splits, as parallel arrays. A row goes right if its slot in ``column`` is in ``[low, high)``.
+
+    Split 0 has an empty range and stands for not splitting.
+    """
+
+    feature: np.ndarray
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+
+@dataclass(frozen=True)
+class Bins:
+    """Maps each input to a *slot*. Every input column has its own run of slots, so one histogram holds them all.
+
+    A numeric column's first slot is for missing values. A category's first is for levels without an indicator.
+    """
+
+    edges: list[list[float]]
+    has_gaps: list[bool]
+    level_counts: list[int]
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: FeatureSet) -> Self:
+        """Take the edges from one quantile sketch per numeric feature over all of ``rows``."""
+        count = len(features.numeric)
+        sketches = (
+            rows.select(F.posexplode(F.slice(INPUTS, 1, count)).alias("at", "value"))
+            .groupBy("at")
+            .agg(F.percentile_approx("value", EDGE_QUANTILES).alias("edges"), F.bool_or(F.isnull("value")).alias("gaps"))
+        )
+        edges, has_gaps = [[] for _ in range(count)], [False] * count
+        for row in sketches.collect():
+            edges[row.at], has_gaps[row.at] = sorted(set(row.edges or ())), row.gaps
+        return cls(edges, has_gaps, [len(levels) for levels in features.encoded_levels.values()])
+
+    def to_document(self) -> dict[str, Any]:
+        return asdict(self)
+
+    @property
+    def feature_count(self) -> int:
+        return len(self.edges) + sum(self.level_counts)
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The first slot of each input column, followed by the number of slots."""
+        widths = [len(edges) + 2 for edges in self.edges] + [count + 1 for count in self.level_counts]
+        return np.cumsum([0, *widths])
+
+    @cached_property
+    def splits(self) -> Splits:
+        found = [(0, 0, 0, 0)]
+        for column, has_gaps in enumerate(self.has_gaps):
+            start, end = self.starts[column : column + 2]
+            found += [(column, column, cut, end) for cut in range(start + 2, end)]
+            if has_gaps:
+                # The same cuts again, now with the missing values on the side of the large ones.
+                found += [(column, column, start + 1, cut) for cut in range(start + 2, end + 1)]
+        feature = len(self.edges)
+        for column, count in enumerate(self.level_counts, len(self.edges)):
+            first = self.starts[column] + 1
+            found += [(feature + level, column, first + level, first + level + 1) for level in range(count)]
+            feature += count
+        return Splits(*np.array(found).T.copy())
+
+    def slots(self, inputs: pa.Array) -> np.ndarray:
+        """The slots of an Arrow batch of input arrays: one line per input column, one entry per row."""
+        values = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), len(self.starts) - 1).T
+        places = np.empty(values.shape, np.uint16)
+        places[len(self.edges) :] = values[len(self.edges) :]
+        for column, edges in enumerate(self.edges):
+            places[column] = np.where(np.isnan(values[column]), 0, np.searchsorted(edges, values[column]) + 1)
+        return places + self.starts[:-1, None].astype(np.uint16)

@@ -1,0 +1,180 @@
+"""One step of forest and boosting training, split into its map side and its reduce side.
+
+``tally`` sums one block of rows. Spark adds up the tallies of all blocks, and ``advance`` turns the total into
+deeper trees. A grower never holds rows, and a block never decides a split on its own.
+"""
+
+import math
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
+
+import numpy as np
+
+from holdfast.learning import trees
+from holdfast.learning.bins import Bins
+from holdfast.learning.settings import Settings
+from holdfast.learning.trees import Tree
+
+# The cumulative Poisson(1) distribution: how often a bootstrap sample of a large table draws any one row.
+_BOOTSTRAP = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
+
+
+class Block(NamedTuple):
+    """The rows of one partition: hashed ids, labels, the cell that places each row in the folds, and input slots."""
+
+    key: np.ndarray
+    label: np.ndarray
+    cell: np.ndarray
+    slots: np.ndarray
+
+
+@dataclass(frozen=True)
+class Task:
+    """One model to learn. ``cells`` and ``features`` mark what it may use; the last two fields are per label."""
+
+    settings: Settings
+    cells: np.ndarray
+    features: np.ndarray
+    class_sizes: np.ndarray
+    class_weights: np.ndarray
+
+    @property
+    def prior(self) -> float:
+        """The weighted log-odds of churn, from which boosting starts."""
+        retained, churned = self.class_sizes * self.class_weights + 0.5
+        return math.log(churned / retained)
+
+    def draws(self, keys: np.ndarray, *stream: object) -> np.ndarray:
+        return trees.draws(keys, self.settings.seed, self.settings.model, *stream)
+
+    def draw_features(self, owners: np.ndarray, count: int, *stream: object) -> np.ndarray:
+        """For each owner (a node or a tree), a mask of ``count`` of the usable features, drawn at random."""
+        keys = owners.astype(np.int64)[:, None] * len(self.features) + np.arange(len(self.features))
+        order = self.draws(keys, "features", *stream) + ~self.features
+        last = max(count, 1) - 1
+        return (order <= np.partition(order, last, axis=1)[:, last, None]) & self.features
+
+
+@dataclass(frozen=True)
+class ForestTree:
+    """One tree of a forest. Each pass splits its ``frontier``, the leaves that the last pass made."""
+
+    task: Task
+    number: int
+    tree: Tree = field(default_factory=trees.seedling)
+    frontier: np.ndarray = field(default_factory=lambda: np.zeros(1, np.intp))
+
+    @property
+    def done(self) -> bool:
+        return len(self.frontier) == 0
+
+    def tally(self, bins: Bins, block: Block, _margins: None = None) -> np.ndarray:
+        times = self.task.cells[block.cell].astype(np.intp)
+        if self.task.settings.randomized:
+            times *= np.searchsorted(_BOOTSTRAP, self.task.draws(block.key, "rows", self.number))
+        drawn = np.flatnonzero(times)
+        place = np.full(len(self.tree), -1)
+        place[self.frontier] = np.arange(len(self.frontier))
+        leaf = place[trees.leaf_of(self.tree, bins, block.slots.take(drawn, axis=1))]
+        rows = drawn[leaf >= 0]
+        # With the weighted label as the pull, the gain of a split is its drop in weighted Gini impurity.
+        amounts = times[rows] * (self.task.class_weights * (1j, 1 + 1j))[block.label[rows]]
+        return trees.sum_rows(bins, block.slots.take(rows, axis=1), leaf[None, leaf >= 0], amounts, self._allowed())
+
+    def advance(self, bins: Bins, sums: np.ndarray) -> Self:
+        settings = self.task.settings
+        choice = trees.choose_splits(bins, sums, self._allowed())
+        choice = choice._replace(gain=choice.gain * (self._rows(choice.total) >= settings.min_split))
+        chosen = choice.strongest(settings.leaf_bound - (len(self.tree) + 1) // 2)
+        tree = trees.branch(self.tree, self.frontier[chosen], choice.only(chosen))
+
+        new, children = np.arange(len(self.tree), len(tree)), choice.only(chosen).children()
+        for nodes, part in ((self.frontier, choice.total), (new, children)):
+            tree["value"][nodes], tree["size"][nodes] = trees.best_value(part), self._rows(part)
+        mixed = (children.real > 0) & (children.real < children.imag)
+        shallow = tree["path"][new] < 2**settings.max_depth
+        return replace(self, tree=tree, frontier=new[mixed & shallow & (tree["size"][new] >= settings.min_split)])
+
+    def _allowed(self) -> np.ndarray:
+        usable = int(self.task.features.sum())
+        count = math.isqrt(usable) if self.task.settings.randomized else usable
+        return self.task.draw_features(self.tree["path"][self.frontier], count, self.number)
+
+    def _rows(self, sums: np.ndarray) -> np.ndarray:
+        retained_weight, churned_weight = self.task.class_weights
+        return np.rint(sums.real / churned_weight + (sums.imag - sums.real) / retained_weight)
+
+
+@dataclass(frozen=True)
+class Booster:
+    """A boosted model in training.
+
+    Growing one tree after the other would take a pass over the table per tree and level. Instead every pass starts
+    a tree and deepens all unfinished ones by a level, so it takes only ``trees + max_depth - 1`` passes. A tree's
+    upper splits are thus chosen a few trees early. Its last splits and all its leaf values come from the pass in
+    which all earlier trees are finished, just as in plain boosting.
+
+    ``recent`` holds the finished trees that are not yet part of the blocks' stored margins.
+    """
+
+    task: Task
+    step: int = 0
+    finished: int = 0
+    growing: tuple[Tree, ...] = field(default_factory=lambda: (trees.seedling(),))
+    recent: tuple[Tree, ...] = ()
+
+    @property
+    def done(self) -> bool:
+        return not self.growing
+
+    def margins(self, bins: Bins, block: Block, stored: np.ndarray | None) -> np.ndarray:
+        """The log-odds of the block's training rows under all finished trees."""
+        rows = np.flatnonzero(self.task.cells[block.cell])
+        start = np.full(len(rows), self.task.prior, np.float32) if stored is None else stored
+        return trees.add_values(start, self.recent, bins, block.slots.take(rows, axis=1))
+
+    def tally(self, bins: Bins, block: Block, stored: np.ndarray | None) -> np.ndarray:
+        rows = np.flatnonzero(self.task.cells[block.cell])
+        drawn = self.task.draws(block.key[rows], "rows", self.step) < self.task.settings.row_share
+        probability = trees.logistic(self.margins(bins, block, stored)[drawn])
+        label, slots = block.label[rows[drawn]], block.slots.take(rows[drawn], axis=1)
+        weight = self.task.class_weights[label]
+        amounts = trees.exact(weight * (label - probability)) + 1j * trees.exact(weight * probability * (1 - probability))
+
+        leaf, first = [], 0
+        for tree in self.growing:
+            place = first + np.cumsum(tree["split"] == 0) - 1
+            leaf.append(place[trees.leaf_of(tree, bins, slots)])
+            first = place[-1] + 1
+        return trees.sum_rows(bins, slots, np.stack(leaf), amounts, self._allowed())
+
+    def advance(self, bins: Bins, sums: np.ndarray) -> Self:
+        settings = self.task.settings
+        penalties = {"l1": settings.l1, "l2": settings.l2}
+        choices = trees.choose_splits(
+            bins, sums, self._allowed(), settings.min_leaf_weight, settings.min_gain, **penalties
+        )
+        growing, finished, first = [], [], 0
+        for number, tree in enumerate(self.growing, self.finished):
+            leaves, level = trees.leaves(tree), self.step - number + 1
+            choice = choices.only(slice(first, first + len(leaves)))
+            first += len(leaves)
+            # The leaf budget rises geometrically, so a tight one goes into few deep branches and not many shallow ones.
+            budget = math.ceil(round(settings.leaf_bound ** (level / settings.max_depth), 6))
+            chosen = choice.strongest(budget - len(leaves))
+            grown = trees.branch(tree, leaves[chosen], choice.only(chosen))
+            if level < settings.max_depth:
+                growing.append(grown)
+                continue
+            for nodes, part in ((leaves, choice.total), (slice(len(tree), None), choice.only(chosen).children())):
+                grown["value"][nodes] = settings.learning_rate * trees.best_value(part, **penalties)
+                grown["size"][nodes] = part.imag
+            finished.append(grown)
+        if self.step + 1 < settings.trees:
+            growing.append(trees.seedling())
+        return Booster(self.task, self.step + 1, self.finished + len(finished), tuple(growing), (*self.recent, *finished))
+
+    def _allowed(self) -> np.ndarray:
+        count = int(self.task.settings.column_share * self.task.features.sum())
+        per_tree = self.task.draw_features(self.finished + np.arange(len(self.growing)), count)
+        return per_tree.repeat([(len(tree) + 1) // 2 for tree in self.growing], axis=0)

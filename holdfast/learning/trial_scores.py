@@ -1,0 +1,111 @@
+"""The cross-validated recall of many settings, from as few fits as give the exact answer.
+
+Smaller models lie inside larger ones. The first trees of a boosted model are the boosted model of that size. A
+forest's first trees, cut off at a lower depth or above smaller nodes, are the forest of those settings. So only
+the largest model of each such family is trained, and the others are read off it.
+"""
+
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import replace
+from itertools import pairwise
+
+import numpy as np
+
+from holdfast.functions.risk import DECISION_THRESHOLD
+from holdfast.learning import trees
+from holdfast.learning.bins import Bins
+from holdfast.learning.growers import Block
+from holdfast.learning.settings import BoostSettings, ForestSettings, Settings
+from holdfast.learning.trainer import Trainer, TreeFit
+from holdfast.learning.tree_model import TreeModel
+
+MAX_MIN_SPLIT = 10
+
+# Settings, and the features to use with them (None: all).
+Candidate = tuple[Settings, frozenset[str] | None]
+
+
+class RecallScorer:
+    """Scores candidates on the trainer's folds, and remembers the families that it has trained."""
+
+    def __init__(self, trainer: Trainer):
+        self.trainer = trainer
+        self._recalls: dict[Candidate, tuple[Settings, np.ndarray]] = {}
+
+    def mean_recalls(self, candidates: Sequence[Candidate]) -> list[float]:
+        """Each candidate's share of held-out churners found, averaged over the folds."""
+        families = defaultdict(list)
+        for settings, features in candidates:
+            families[_family(settings), features].append(settings)
+        missing = {}
+        for family, members in families.items():
+            known = [self._recalls[family][0]] if family in self._recalls else []
+            if [largest := _containing(members + known)] != known:
+                missing[family] = largest
+        self._train(missing)
+        return [
+            float(self._recalls[_family(settings), features][1][_place(settings)]) for settings, features in candidates
+        ]
+
+    def _train(self, largest: dict[Candidate, Settings]) -> None:
+        splits = list(self.trainer.scheme.test_splits().values())
+        runs = [(family, split) for family in largest for split in splits]
+        tasks = [self.trainer.task(TreeFit(largest[family], split.train, family[1])) for family, split in runs]
+        recalls = defaultdict(float)
+        for models in self.trainer.binned.train(tasks):
+            found = self.trainer.binned.total({at: (model, runs[at][1].test) for at, model in models.items()}, _found)
+            for at in models:
+                family, split = runs[at]
+                recalls[family] += found[at] / max(self.trainer.class_sizes(split.test)[1], 1)
+        self._recalls |= {family: (largest[family], recalls[family] / len(splits)) for family in largest}
+
+
+def _family(settings: Settings) -> Settings:
+    """The settings without what can be read off a larger model."""
+    if isinstance(settings, BoostSettings):
+        return replace(settings, trees=1, max_leaves=settings.leaf_bound)
+    return replace(settings, trees=1, max_depth=1, min_split=2)
+
+
+def _containing(family: Sequence[Settings]) -> Settings:
+    """The smallest settings whose model contains those of the whole family."""
+    largest = replace(_family(family[0]), trees=max(settings.trees for settings in family))
+    if isinstance(largest, ForestSettings):
+        if any(settings.min_split > MAX_MIN_SPLIT for settings in family):
+            raise ValueError(f"a search can try a min_split of at most {MAX_MIN_SPLIT}")
+        return replace(largest, max_depth=max(settings.max_depth for settings in family))
+    return largest
+
+
+def _place(settings: Settings) -> tuple[int, ...]:
+    """Where :func:`_found` puts the count for these settings."""
+    if isinstance(settings, BoostSettings):
+        return (settings.trees - 1,)
+    return settings.trees - 1, max(settings.min_split, 2) - 2, settings.max_depth
+
+
+def _found(tested: tuple[TreeModel, frozenset[int]], bins: Bins, block: Block) -> np.ndarray:
+    """How many of the block's churners in the given cells are predicted to churn, by each model inside this one."""
+    model, cells = tested
+    slots = block.slots.compress(np.isin(block.cell, list(cells)) & (block.label == 1), axis=1)
+    total, found = 0.0, []
+    for size, tree in enumerate(model.trees, 1):
+        if model.boosted:
+            total += tree["value"][trees.leaf_of(tree, bins, slots)].astype(float)
+        else:
+            total += _values_when_cut(tree, bins, slots, model.settings.max_depth)
+        probability = model.link(total) if model.boosted else total / size
+        found.append(np.count_nonzero(probability > DECISION_THRESHOLD, axis=-1))
+    return np.array(found)
+
+
+def _values_when_cut(tree: trees.Tree, bins: Bins, slots: np.ndarray, max_depth: int) -> np.ndarray:
+    """Each row's value under every ``min_split`` from 2 and every depth from 0."""
+    min_splits = np.arange(2, MAX_MIN_SPLIT + 1)[:, None]
+    values = np.full((len(min_splits), max_depth + 1, slots.shape[1]), tree["value"][0], float)
+    depth = 0
+    for depth, (parent, node) in enumerate(pairwise(trees.descend(tree, bins, slots)), 1):
+        values[:, depth] = np.where(tree["size"][parent] >= min_splits, tree["value"][node], values[:, depth - 1])
+    values[:, depth:] = values[:, depth, None]
+    return values

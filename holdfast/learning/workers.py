@@ -1,0 +1,31 @@
+"""Making this package importable by the Python workers."""
+
+import io
+import uuid
+import zipfile
+from pathlib import Path
+from threading import Lock
+
+from pyspark.sql import SparkSession
+
+from holdfast.session import shared_folder
+from holdfast.sources import files
+
+_PACKAGE = Path(__file__).resolve().parents[1]
+_ARCHIVE = f"{_PACKAGE.name}-code.zip"
+_shipping = Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send the package to the executors once per application, unless it was itself submitted as an archive."""
+    context = spark.sparkContext
+    with _shipping:
+        if not _PACKAGE.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
+        path = f"{shared_folder(spark)}/holdfast/code-{uuid.uuid4().hex}/{_ARCHIVE}"
+        files.create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
