@@ -55,9 +55,11 @@ class Bins:
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
 
-    @property
-    def feature_count(self) -> int:
-        return len(self.edges) + sum(self.level_counts)
+    @cached_property
+    def feature_columns(self) -> np.ndarray:
+        """The input column behind each feature. All indicators of a category share one."""
+        counts = [1] * len(self.edges) + self.level_counts
+        return np.arange(len(counts)).repeat(counts)
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -79,7 +81,8 @@ class Bins:
             first = self.starts[column] + 1
             found += [(feature + level, column, first + level, first + level + 1) for level in range(count)]
             feature += count
-        return Splits(*np.array(found).T.copy())
+        feature, column, low, high = np.array(found).T.copy()
+        return Splits(feature, column, low.astype(np.uint16), high.astype(np.uint16))
 
     def slots(self, inputs: pa.Array) -> np.ndarray:
         """The slots of an Arrow batch of input arrays: one line per input column, one entry per row."""

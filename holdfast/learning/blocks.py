@@ -1,0 +1,149 @@
+"""The training rows as a table of compact blocks, and sums over all of them.
+
+Each row of the table holds the binned inputs of one partition's customers as NumPy arrays, about 50 bytes per
+customer, so a pass hands them to its task without converting anything value by value.
+"""
+
+import io
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from typing import Any, NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from holdfast.learning.bins import Bins
+from holdfast.learning.features import INPUTS
+from holdfast.learning.workers import ship_package
+from holdfast.schema import CUSTOMER_ID, LABEL
+from holdfast.session import materialize, parallelism
+
+# A block has up to this many rows. With far fewer, a pass over it would cost less than starting its task.
+BLOCK_ROWS = 400_000
+# No reducer adds up more partial sums than this; beyond it, they are reduced in stages.
+FAN_IN = 64
+
+_ARRAYS = ("key", "label", "cell", "slots")
+_PARTIAL_SUM = "item bigint, part bigint, sums binary"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+class Block(NamedTuple):
+    """Hashed ids, labels, the cell that places each row in the folds, input slots, and one model's margins."""
+
+    key: np.ndarray
+    label: np.ndarray
+    cell: np.ndarray
+    slots: np.ndarray
+    margins: np.ndarray | None = None
+
+
+class Summation(NamedTuple):
+    """What to compute from each block, and what to make of the total over all blocks."""
+
+    measure: Callable[[Block], np.ndarray]
+    conclude: Callable[[np.ndarray], np.ndarray] = np.asarray
+
+
+class BlockTable:
+    """The blocks of ``size`` rows with an id, a label, a cell and inputs, stored in the shared folder."""
+
+    def __init__(self, rows: DataFrame, bins: Bins, size: int):
+        ship_package(rows.sparkSession)
+        self.spark, self.bins = rows.sparkSession, bins
+        # A power of two shares out evenly over the cores.
+        self.block_count = 2 ** math.ceil(math.log2(max(size / BLOCK_ROWS, 1)))
+
+        def pack(batches: Batches) -> Batches:
+            if parts := [(*map(np.array, batch.columns[:3]), bins.slots(batch[INPUTS])) for batch in batches]:
+                yield pa.record_batch([[_encode(np.concatenate(part, axis=-1))] for part in zip(*parts)], _ARRAYS)
+
+        narrow = rows.select(F.xxhash64(CUSTOMER_ID).alias("key"), F.col(LABEL).cast("tinyint"), "cell", INPUTS)
+        schema = ", ".join(f"{name} binary" for name in _ARRAYS)
+        packed = narrow.repartition(self.block_count, "key").mapInArrow(pack, schema)
+        self._blocks = materialize(packed.withColumn("block", F.spark_partition_id()))
+
+    def totals(self, measures: Sequence[Callable[[Block], np.ndarray]]) -> list[np.ndarray]:
+        """Each measure summed over all blocks, in one job."""
+        work = self.shared_out(len(measures), tasks_per_core=4)
+        totals = self.run(work, dict(enumerate(map(Summation, measures))))
+        return [totals[at] for at in range(len(measures))]
+
+    def shared_out(self, items: int, tasks_per_core: int = 1) -> DataFrame:
+        """Each block with the numbers of the ``items`` to work on. With few blocks, copies of each share them out."""
+        copies = max(1, min(tasks_per_core * parallelism(self.spark) // self.block_count, items))
+        work = self._blocks.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        if copies > 1:
+            work = work.repartitionById(copies * self.block_count, F.col("copy") * self.block_count + F.col("block"))
+        own = F.sequence("copy", F.lit(items - 1), F.lit(copies))
+        return work.withColumns({"items": own, "margins": F.array_repeat(F.lit(None).cast("binary"), F.size(own))})
+
+    def run(self, work: DataFrame, summations: Mapping[int, Summation]) -> dict[int, np.ndarray]:
+        """The conclusion of each item's summation over ``work``, which comes from :meth:`shared_out`."""
+        shared, alone = self.spark.sparkContext.broadcast(summations), self.block_count == 1
+
+        def measure(batches: Batches) -> Batches:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                for item, block in _blocks_by_item(row):
+                    if summation := shared.value.get(item):
+                        sums = summation.measure(block)
+                        yield _partial_sum(item, row["block"], summation.conclude(sums) if alone else sums)
+
+        def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            yield _partial_sum(key[0].as_py(), key[1].as_py(), _total(batches))
+
+        def conclude(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            yield _partial_sum(key[0].as_py(), 0, shared.value[key[0].as_py()].conclude(_total(batches)))
+
+        sums, parts = work.mapInArrow(measure, _PARTIAL_SUM), self.block_count
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            regrouped = sums.withColumn("part", F.col("part") % parts).groupBy("item", "part")
+            sums = regrouped.applyInArrow(add_up, _PARTIAL_SUM)
+        if not alone:
+            sums = sums.groupBy("item").applyInArrow(conclude, _PARTIAL_SUM)
+        try:
+            return {row.item: _decode(row.sums) for row in sums.collect()}
+        finally:
+            shared.destroy()
+
+    @staticmethod
+    def with_margins(work: DataFrame, updates: Mapping[int, Callable[[Block], np.ndarray]]) -> DataFrame:
+        """``work`` with new margins for the items in ``updates``, and none for the others."""
+
+        def update(batches: Batches) -> Batches:
+            for batch in batches:
+                for row in batch.to_pylist():
+                    blocks = _blocks_by_item(row)
+                    margins = [_encode(updates[item](block)) if item in updates else None for item, block in blocks]
+                    yield pa.RecordBatch.from_pylist([row | {"margins": margins}], batch.schema)
+
+        return work.mapInArrow(update, work.schema)
+
+
+def _blocks_by_item(row: dict[str, Any]) -> Iterator[tuple[int, Block]]:
+    arrays = [_decode(row[name]) for name in _ARRAYS]
+    for item, margins in zip(row["items"], row["margins"], strict=True):
+        yield item, Block(*arrays, None if margins is None else _decode(margins))
+
+
+def _partial_sum(item: int, part: int, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"item": [item], "part": [part], "sums": [_encode(sums)]})
+
+
+def _total(batches: Batches) -> np.ndarray:
+    """The sum of a group of partial sums. Starting from a 64-bit zero widens a block's 32-bit counts."""
+    return sum((_decode(sums) for batch in batches for sums in batch["sums"].to_pylist()), np.int64(0))
+
+
+def _encode(array: np.ndarray) -> bytes:
+    content = io.BytesIO()
+    np.save(content, np.ascontiguousarray(array))
+    return content.getvalue()
+
+
+def _decode(content: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(content))

@@ -1,104 +1,103 @@
 """A small logistic model for each of any number of groups, all fitted in the same passes.
 
 Both classes weigh the same in total. The objective is the weighted sum of log losses plus half the sum of squared
-weights; the intercept is not penalised. Each Newton step is one aggregation of gradient and curvature by group, so
+weights; the intercept is not penalised. Each Newton step is one aggregation of gradient and hessian by group, so
 a large group is summed by many tasks, and the models stay in a table throughout.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from holdfast.learning.workers import ship_package
 from holdfast.operators.skew import join_group_values
 from holdfast.session import materialize
 
 MAX_STEPS = 100
 # A fit ends once the next step promises to lower the objective by less than this share.
-TOLERANCE = 1e-9
+TOLERANCE = 1e-8
 
 
 def fit_per_group(df: DataFrame, groups: Sequence[str], inputs: Sequence[str], churned: Column) -> DataFrame:
     """``n``, ``intercept``, ``weights`` (one per input) and the ``objective`` of every group that has both classes."""
-    groups = list(groups)
+    ship_package(df.sparkSession)
+    groups, size = list(groups), len(inputs) + 1
+    # ``trial`` is the point to evaluate next. ``best`` is the lowest so far and ``objective`` its value.
+    trial, best = _numbered("trial", size), _numbered("best", size)
+    start = dict.fromkeys(trial + best, F.lit(0.0)) | {"objective": F.lit(float("inf")), "active": F.lit(True)}
+    per_row, sums = _derivatives(inputs)
+
     rows = df.select(*groups, *inputs, churned.alias("_churned")).persist()
     try:
         sizes = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.count_if("_churned").alias("n_churned"))
-        origin = F.array_repeat(F.lit(0.0), len(inputs) + 1)
-        # ``trial`` is the point to evaluate next. ``best`` is the lowest so far and ``objective`` its value.
-        state = materialize(
-            sizes.where((F.col("n_churned") > 0) & (F.col("n_churned") < F.col("n"))).withColumns(
-                {"trial": origin, "best": origin, "objective": F.lit(float("inf")), "done": F.lit(False)}
-            )
-        )
-        per_row, sums = _derivatives(inputs)
+        state, active = _store(sizes.where("n_churned BETWEEN 1 AND n - 1").withColumns(start))
         for _ in range(MAX_STEPS):
-            active = state.where(~F.col("done")).select(*groups, "n", "n_churned", "trial")
-            if (count := active.count()) == 0:
-                weights = F.slice("best", 2, len(inputs)).alias("weights")
-                return state.select(*groups, "n", F.col("best")[0].alias("intercept"), weights, "objective")
-            at_trial = join_group_values(rows, active, groups, count)
+            if not active:
+                weights = F.array(*best[1:]).alias("weights")
+                return state.select(*groups, "n", F.col(best[0]).alias("intercept"), weights, "objective")
+            points = state.where("active").select(*groups, "n", "n_churned", *trial)
+            at_trial = join_group_values(rows, points, groups, active)
             for columns in per_row:
                 at_trial = at_trial.withColumns(columns)
-            evaluated = state.join(at_trial.groupBy(*groups).agg(*sums), groups, "left")
-            state = materialize(_advance(evaluated, len(inputs) + 1).select(*state.columns))
+            evaluated = state.hint("shuffle_hash").join(at_trial.groupBy(*groups).agg(*sums), groups, "left")
+            state, active = _store(evaluated.mapInPandas(partial(_newton_steps, size, state.columns), state.schema))
     finally:
         rows.unpersist()
-    raise RuntimeError(f"{count} logistic fit(s) did not converge in {MAX_STEPS} steps")
+    raise RuntimeError(f"{active} logistic fit(s) did not converge in {MAX_STEPS} steps")
+
+
+def _store(state: DataFrame) -> tuple[DataFrame, int]:
+    """The state without its lineage, and how many of its fits are still active."""
+    seen = Observation()
+    return materialize(state.observe(seen, F.count_if("active").alias("fits"))), seen.get["fits"]
 
 
 def _derivatives(inputs: Sequence[str]) -> tuple[list[dict[str, Column]], list[Column]]:
-    """The columns to add to each row, in turn, and the aggregates that give loss, gradient and curvature."""
+    """The columns to add to each row, in turn, and the aggregates that give loss, gradient and hessian."""
     x = [F.lit(1.0), *map(F.col, inputs)]
     churned, margin, weight, fitted = map(F.col, ("_churned", "_margin", "_weight", "_fitted"))
     class_size = F.when(churned, F.col("n_churned")).otherwise(F.col("n") - F.col("n_churned"))
     per_row = [
-        {"_margin": sum(F.col("trial")[at] * x[at] for at in range(len(x))), "_weight": F.col("n") / (2 * class_size)},
+        {"_margin": sum(F.col(f"trial_{at}") * x[at] for at in range(len(x))), "_weight": F.col("n") / (2 * class_size)},
         {"_fitted": 1 / (1 + F.exp(-margin))},
         {"_slope": weight * (fitted - churned.cast("double")), "_bend": weight * fitted * (1 - fitted)},
     ]
-    loss = F.log1p(F.exp(-F.abs(margin))) + F.greatest(F.when(churned, -margin).otherwise(margin), F.lit(0.0))
+    # The log loss, in a form that stays finite however wrong the margin is.
+    loss = F.greatest(F.when(churned, -margin).otherwise(margin), F.lit(0.0)) - F.log(F.greatest(fitted, 1 - fitted))
+    pairs = combinations_with_replacement(x, 2)
     return per_row, [
         F.sum(weight * loss).alias("loss"),
-        F.array(*(F.sum(F.col("_slope") * a) for a in x)).alias("gradient"),
-        F.array(*(F.sum(F.col("_bend") * a * b) for a, b in combinations_with_replacement(x, 2))).alias("curvature"),
+        *(F.sum(F.col("_slope") * a).alias(f"gradient_{at}") for at, a in enumerate(x)),
+        *(F.sum(F.col("_bend") * a * b).alias(f"hessian_{at}") for at, (a, b) in enumerate(pairs)),
     ]
 
 
-def _advance(evaluated: DataFrame, size: int) -> DataFrame:
+def _newton_steps(size: int, columns: list[str], frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Take a Newton step from each trial point that is an improvement, and go halfway back from any other."""
+    trial, best = _numbered("trial", size), _numbered("best", size)
+    penalised, upper = np.arange(size) > 0, np.triu_indices(size)
+    for fits in frames:
+        point, earlier = fits[trial].to_numpy(), fits[best].to_numpy()
+        reached = fits["loss"].to_numpy() + (penalised * point**2).sum(axis=1) / 2
+        improved = reached <= fits["objective"].to_numpy()
 
-    @F.arrow_udf("struct<next:array<double>,promised:double>")
-    def newton(point: pa.Array, gradient: pa.Array, curvature: pa.Array) -> pa.Array:
-        point, gradient, upper = (
-            column.flatten().to_numpy().reshape(len(column), -1) for column in (point, gradient, curvature)
-        )
-        penalised = np.arange(size) > 0
-        gradient = gradient + penalised * point
-        hessian = np.zeros((len(point), size, size))
-        first, second = np.triu_indices(size)
-        hessian[:, first, second] = hessian[:, second, first] = upper
+        gradient = fits[_numbered("gradient", size)].fillna(0).to_numpy() + penalised * point
+        hessian = np.zeros((len(fits), size, size))
+        hessian[:, *upper] = hessian[:, *upper[::-1]] = fits[_numbered("hessian", len(upper[0]))].fillna(0)
         # The trace of a ridge on the intercept keeps the system solvable where all curvature has vanished.
         step = np.linalg.solve(hessian + np.diag(penalised + 1e-12), gradient[..., None])[..., 0]
-        promised = (gradient * step).sum(axis=1) / 2
-        return pa.StructArray.from_arrays([pa.array((point - step).tolist()), pa.array(promised)], ["next", "promised"])
-
-    def or_zeros(name: str, length: int) -> Column:
-        return F.coalesce(name, F.array_repeat(F.lit(0.0), length))
-
-    penalty = F.aggregate(F.slice("trial", 2, size - 1), F.lit(0.0), lambda total, weight: total + weight * weight / 2)
-    reached, step = F.col("loss") + penalty, F.col("step")
-    improved = (reached <= F.col("objective")).eqNullSafe(True)
-    return evaluated.withColumn(
-        "step", newton("trial", or_zeros("gradient", size), or_zeros("curvature", size * (size + 1) // 2))
-    ).withColumns(
-        {
-            "trial": F.when(improved, step["next"]).otherwise(F.zip_with("trial", "best", lambda a, b: (a + b) / 2)),
-            "best": F.when(improved, F.col("trial")).otherwise(F.col("best")),
-            "objective": F.when(improved, reached).otherwise(F.col("objective")),
-            "done": F.col("done") | (improved & (step["promised"] < TOLERANCE * reached)),
-        }
-    )
+        converged = improved & ((gradient * step).sum(axis=1) / 2 < TOLERANCE * reached)
+
+        fits[trial + best] = np.where(
+            improved[:, None], np.hstack([point - step, point]), np.hstack([(point + earlier) / 2, earlier])
+        )
+        yield fits.assign(objective=np.fmin(reached, fits["objective"]), active=fits["active"] & ~converged)[columns]
+
+
+def _numbered(name: str, count: int) -> list[str]:
+    return [f"{name}_{at}" for at in range(count)]

@@ -1,31 +1,26 @@
-"""One step of forest and boosting training, split into its map side and its reduce side.
+"""What one pass over the table does for a forest and for a boosted model.
 
-``tally`` sums one block of rows. Spark adds up the tallies of all blocks, and ``advance`` turns the total into
-deeper trees. A grower never holds rows, and a block never decides a split on its own.
+``sum_rows`` is the map side, for one block of rows. Spark adds up the sums of all blocks, and ``deepen``, the reduce
+side, turns the total into deeper trees. Growers hold no state: the pass number and the nodes so far say it all.
 """
 
+import hashlib
 import math
-from dataclasses import dataclass, field, replace
-from typing import NamedTuple, Self
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 import numpy as np
 
 from holdfast.learning import trees
 from holdfast.learning.bins import Bins
+from holdfast.learning.blocks import Block
+from holdfast.learning.histograms import Penalties, best_splits, rounded, split_sums
 from holdfast.learning.settings import Settings
-from holdfast.learning.trees import Tree
+from holdfast.learning.trees import Nodes
 
-# The cumulative Poisson(1) distribution: how often a bootstrap sample of a large table draws any one row.
-_BOOTSTRAP = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
-
-
-class Block(NamedTuple):
-    """The rows of one partition: hashed ids, labels, the cell that places each row in the folds, and input slots."""
-
-    key: np.ndarray
-    label: np.ndarray
-    cell: np.ndarray
-    slots: np.ndarray
+# Evenly spaced quantiles of Poisson(1): how often a bootstrap sample of a large table draws any one row.
+_POISSON = np.cumsum([math.exp(-1) / math.factorial(times) for times in range(10)])
+_BOOTSTRAP = _POISSON.searchsorted((np.arange(4096) + 0.5) / 4096).astype(np.int32)
 
 
 @dataclass(frozen=True)
@@ -33,6 +28,7 @@ class Task:
     """One model to learn. ``cells`` and ``features`` mark what it may use; the last two fields are per label."""
 
     settings: Settings
+    bins: Bins
     cells: np.ndarray
     features: np.ndarray
     class_sizes: np.ndarray
@@ -44,137 +40,225 @@ class Task:
         retained, churned = self.class_sizes * self.class_weights + 0.5
         return math.log(churned / retained)
 
-    def draws(self, keys: np.ndarray, *stream: object) -> np.ndarray:
-        return trees.draws(keys, self.settings.seed, self.settings.model, *stream)
+    def training_rows(self, block: Block) -> np.ndarray:
+        return np.flatnonzero(self.cells.take(block.cell))
 
-    def draw_features(self, owners: np.ndarray, count: int, *stream: object) -> np.ndarray:
+    def draws(self, keys: np.ndarray, purpose: str) -> np.ndarray:
+        """A number in [0, 1) per key, fixed by seed, model, purpose and key: randomness that survives task retries."""
+        name = f"{self.settings.seed}/{self.settings.model}/{purpose}".encode()
+        mixed = keys.astype(np.uint64) + np.frombuffer(hashlib.blake2b(name, digest_size=8).digest(), np.uint64)
+        # The mixing steps of SplitMix64.
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
+        return (mixed >> np.uint64(11)).view(np.int64) * 2.0**-53
+
+    def draw_features(self, owners: np.ndarray, count: int) -> np.ndarray:
         """For each owner (a node or a tree), a mask of ``count`` of the usable features, drawn at random."""
         keys = owners.astype(np.int64)[:, None] * len(self.features) + np.arange(len(self.features))
-        order = self.draws(keys, "features", *stream) + ~self.features
+        order = self.draws(keys, "features") + ~self.features
         last = max(count, 1) - 1
         return (order <= np.partition(order, last, axis=1)[:, last, None]) & self.features
 
 
 @dataclass(frozen=True)
-class ForestTree:
-    """One tree of a forest. Each pass splits its ``frontier``, the leaves that the last pass made."""
+class Grower(ABC):
+    """Grows the trees with the given ``numbers`` of one model. Its sums have two lines, and one entry per candidate."""
 
     task: Task
-    number: int
-    tree: Tree = field(default_factory=trees.seedling)
-    frontier: np.ndarray = field(default_factory=lambda: np.zeros(1, np.intp))
+    numbers: range
+
+    @abstractmethod
+    def planted(self, step: int) -> Nodes:
+        """The trees that start in this pass."""
+
+    @abstractmethod
+    def open_leaves(self, step: int, nodes: Nodes) -> np.ndarray:
+        """The places of the leaves that this pass may split. Without any, the grower is done."""
+
+    @abstractmethod
+    def sum_rows(self, step: int, nodes: Nodes, block: Block) -> np.ndarray:
+        """The block's share of the sums for every candidate split of the open leaves."""
+
+    @abstractmethod
+    def _features(self, leaves: Nodes) -> np.ndarray:
+        """The features on which each leaf may be split."""
+
+    @abstractmethod
+    def _leaf_budget(self, step: int, leaves: Nodes) -> np.ndarray | int:
+        """How many leaves the tree of each leaf may have after this pass."""
+
+    @abstractmethod
+    def _gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
+
+    @abstractmethod
+    def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
 
     @property
-    def done(self) -> bool:
-        return len(self.frontier) == 0
-
-    def tally(self, bins: Bins, block: Block, _margins: None = None) -> np.ndarray:
-        times = self.task.cells[block.cell].astype(np.intp)
-        if self.task.settings.randomized:
-            times *= np.searchsorted(_BOOTSTRAP, self.task.draws(block.key, "rows", self.number))
-        drawn = np.flatnonzero(times)
-        place = np.full(len(self.tree), -1)
-        place[self.frontier] = np.arange(len(self.frontier))
-        leaf = place[trees.leaf_of(self.tree, bins, block.slots.take(drawn, axis=1))]
-        rows = drawn[leaf >= 0]
-        # With the weighted label as the pull, the gain of a split is its drop in weighted Gini impurity.
-        amounts = times[rows] * (self.task.class_weights * (1j, 1 + 1j))[block.label[rows]]
-        return trees.sum_rows(bins, block.slots.take(rows, axis=1), leaf[None, leaf >= 0], amounts, self._allowed())
-
-    def advance(self, bins: Bins, sums: np.ndarray) -> Self:
+    def _penalties(self) -> Penalties:
+        return Penalties()
+
+    def settle(self, step: int, nodes: Nodes) -> tuple[Nodes, Nodes]:
+        """The trees that earlier passes finished and whose values can go into the rows' margins, and the others."""
+        return trees.roots([]), nodes
+
+    def margins(self, settled: Nodes, block: Block) -> np.ndarray | None:
+        """What the grower remembers about each training row, once the ``settled`` trees are added to it."""
+        return None
+
+    def deepen(self, step: int, nodes: Nodes, sums: np.ndarray) -> Nodes:
+        """The nodes for the next pass, given this pass's sums over all blocks."""
+        at = self.open_leaves(step, nodes)
+        leaves = nodes.take(at)
+        best = best_splits(*self._gradient_and_hessian(sums), self._candidates(self._features(leaves)), self._penalties)
+        total, right = sums[:, best.total_at], sums[:, best.right_at]
+
+        # Within each tree, the leaves that gain most are split until the budget is used up.
+        first, end = (leaves["tree"].searchsorted(leaves["tree"], side) for side in ("left", "right"))
+        rank = np.lexsort((-best.gain, leaves["tree"])).argsort() - first
+        chosen = (best.split > 0) & (end - first + rank < self._leaf_budget(step, leaves))
+        leaves["split"], leaves["gain"] = best.split * chosen, best.gain * chosen
+        leaves["value"], leaves["size"] = self._value_and_size(total)
+
+        children = trees.roots(np.tile(leaves["tree"][chosen], 2))
+        children["path"] = (2 * leaves["path"][chosen] + [[0], [1]]).ravel()
+        children["value"], children["size"] = self._value_and_size(np.hstack([(total - right)[:, chosen], right[:, chosen]]))
+        grown = np.concatenate([nodes, children, self.planted(step + 1)], dtype=trees.NODE)
+        grown.put(at, leaves)
+        return grown.take(np.lexsort((grown["path"], grown["tree"])))
+
+    def _candidates(self, features: np.ndarray) -> np.ndarray:
+        candidates = features.take(self.task.bins.splits.feature, axis=1)
+        candidates[:, 0] = True
+        return candidates
+
+
+class ForestGrower(Grower):
+    """Some trees of a forest, one level per pass. The sums count the retained and the churned rows."""
+
+    def planted(self, step: int) -> Nodes:
+        return trees.roots(self.numbers if step == 0 else [])
+
+    def open_leaves(self, step: int, nodes: Nodes) -> np.ndarray:
         settings = self.task.settings
-        choice = trees.choose_splits(bins, sums, self._allowed())
-        choice = choice._replace(gain=choice.gain * (self._rows(choice.total) >= settings.min_split))
-        chosen = choice.strongest(settings.leaf_bound - (len(self.tree) + 1) // 2)
-        tree = trees.branch(self.tree, self.frontier[chosen], choice.only(chosen))
-
-        new, children = np.arange(len(self.tree), len(tree)), choice.only(chosen).children()
-        for nodes, part in ((self.frontier, choice.total), (new, children)):
-            tree["value"][nodes], tree["size"][nodes] = trees.best_value(part), self._rows(part)
-        mixed = (children.real > 0) & (children.real < children.imag)
-        shallow = tree["path"][new] < 2**settings.max_depth
-        return replace(self, tree=tree, frontier=new[mixed & shallow & (tree["size"][new] >= settings.min_split)])
-
-    def _allowed(self) -> np.ndarray:
+        splittable = (nodes["value"] > 0) & (nodes["value"] < 1) & (nodes["size"] >= settings.min_split)
+        return np.flatnonzero((nodes["path"] >> step == 1) & (splittable | (step == 0)) & (step < settings.max_depth))
+
+    def sum_rows(self, step: int, nodes: Nodes, block: Block) -> np.ndarray:
+        bins, at = self.task.bins, self.open_leaves(step, nodes)
+        place = np.full(len(nodes), -1)
+        place[at] = np.arange(len(at))
+        features = self._features(nodes.take(at))
+        # A leaf needs only the few input columns behind its features. They are moved to the front of its list.
+        needed = np.zeros((len(at), len(block.slots)), bool)
+        owner, feature = np.nonzero(features)
+        needed[owner, bins.feature_columns[feature]] = True
+        lines = np.argsort(~needed, kind="stable").T[: max(needed.sum(axis=1).max(), 1)] * len(block.key)
+
+        training, candidates, found = self.task.training_rows(block), self._candidates(features), []
+        keys, root = block.key.take(training), 0
+        for tree in trees.each_tree(nodes):
+            places, root = place[root : root + len(tree)], root + len(tree)
+            own = places[places >= 0]
+            if len(own):
+                times = self._times_drawn(keys, tree["tree"][0])
+                drawn = np.flatnonzero(times > 0)
+                leaf = places.take(trees.leaf_of(tree, bins, block.slots, training.take(drawn)))
+                drawn, leaf = drawn[leaf >= 0], leaf[leaf >= 0]
+                rows = training.take(drawn)
+                slots = [block.slots.take(line.take(leaf) + rows) for line in lines]
+                group = leaf - own[0] + block.label.take(rows) * np.intp(len(own))
+                sums = split_sums(bins, slots, group, times.take(drawn), 2 * len(own))
+                found.append(sums.reshape(2, -1).compress(candidates[own].ravel(), axis=1))
+        return np.hstack(found)
+
+    def _times_drawn(self, keys: np.ndarray, tree: int) -> np.ndarray:
+        if not self.task.settings.randomized:
+            return np.ones(len(keys), np.int32)
+        return _BOOTSTRAP.take((self.task.draws(keys, f"rows/{tree}") * len(_BOOTSTRAP)).astype(np.intp))
+
+    def _features(self, leaves: Nodes) -> np.ndarray:
         usable = int(self.task.features.sum())
         count = math.isqrt(usable) if self.task.settings.randomized else usable
-        return self.task.draw_features(self.tree["path"][self.frontier], count, self.number)
+        return self.task.draw_features(leaves["tree"].astype(np.int64) << 32 | leaves["path"], count)
 
-    def _rows(self, sums: np.ndarray) -> np.ndarray:
-        retained_weight, churned_weight = self.task.class_weights
-        return np.rint(sums.real / churned_weight + (sums.imag - sums.real) / retained_weight)
+    def _leaf_budget(self, step: int, leaves: Nodes) -> int:
+        return self.task.settings.leaf_bound if self.task.class_sizes.sum() >= self.task.settings.min_split else 1
 
+    def _gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """With these two, a split's gain is in proportion to its drop in weighted Gini impurity."""
+        retained, churned = sums * self.task.class_weights[:, None]
+        return churned, retained + churned
+
+    def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._penalties.leaf_value(*self._gradient_and_hessian(sums)), sums.sum(axis=0)
 
-@dataclass(frozen=True)
-class Booster:
-    """A boosted model in training.
+
+class BoostGrower(Grower):
+    """A boosted model. The sums are the negative gradient and the hessian of the log loss.
 
     Growing one tree after the other would take a pass over the table per tree and level. Instead every pass starts
     a tree and deepens all unfinished ones by a level, so it takes only ``trees + max_depth - 1`` passes. A tree's
     upper splits are thus chosen a few trees early. Its last splits and all its leaf values come from the pass in
     which all earlier trees are finished, just as in plain boosting.
-
-    ``recent`` holds the finished trees that are not yet part of the blocks' stored margins.
     """
 
-    task: Task
-    step: int = 0
-    finished: int = 0
-    growing: tuple[Tree, ...] = field(default_factory=lambda: (trees.seedling(),))
-    recent: tuple[Tree, ...] = ()
-
     @property
-    def done(self) -> bool:
-        return not self.growing
-
-    def margins(self, bins: Bins, block: Block, stored: np.ndarray | None) -> np.ndarray:
-        """The log-odds of the block's training rows under all finished trees."""
-        rows = np.flatnonzero(self.task.cells[block.cell])
-        start = np.full(len(rows), self.task.prior, np.float32) if stored is None else stored
-        return trees.add_values(start, self.recent, bins, block.slots.take(rows, axis=1))
-
-    def tally(self, bins: Bins, block: Block, stored: np.ndarray | None) -> np.ndarray:
-        rows = np.flatnonzero(self.task.cells[block.cell])
-        drawn = self.task.draws(block.key[rows], "rows", self.step) < self.task.settings.row_share
-        probability = trees.logistic(self.margins(bins, block, stored)[drawn])
-        label, slots = block.label[rows[drawn]], block.slots.take(rows[drawn], axis=1)
-        weight = self.task.class_weights[label]
-        amounts = trees.exact(weight * (label - probability)) + 1j * trees.exact(weight * probability * (1 - probability))
-
-        leaf, first = [], 0
-        for tree in self.growing:
-            place = first + np.cumsum(tree["split"] == 0) - 1
-            leaf.append(place[trees.leaf_of(tree, bins, slots)])
-            first = place[-1] + 1
-        return trees.sum_rows(bins, slots, np.stack(leaf), amounts, self._allowed())
-
-    def advance(self, bins: Bins, sums: np.ndarray) -> Self:
+    def _penalties(self) -> Penalties:
+        settings = self.task.settings
+        return Penalties(settings.min_leaf_weight, settings.min_gain, settings.l1, settings.l2)
+
+    def planted(self, step: int) -> Nodes:
+        return trees.roots(self.numbers[step : step + 1])
+
+    def open_leaves(self, step: int, nodes: Nodes) -> np.ndarray:
+        return np.flatnonzero((nodes["split"] == 0) & (nodes["tree"] > step - self.task.settings.max_depth))
+
+    def settle(self, step: int, nodes: Nodes) -> tuple[Nodes, Nodes]:
+        border = nodes["tree"].searchsorted(step - self.task.settings.max_depth, "right")
+        return nodes[:border].copy(), nodes[border:]
+
+    def margins(self, settled: Nodes, block: Block) -> np.ndarray:
+        """The log-odds of the block's training rows."""
+        rows = self.task.training_rows(block)
+        start = np.full(len(rows), self.task.prior, np.float32) if block.margins is None else block.margins
+        return trees.add_values(start, settled, self.task.bins, block.slots, rows)
+
+    def sum_rows(self, step: int, nodes: Nodes, block: Block) -> np.ndarray:
+        task, bins, (finished, growing) = self.task, self.task.bins, self.settle(step, nodes)
+        rows, margins = task.training_rows(block), self.margins(finished, block)
+        if task.settings.row_share < 1:
+            drawn = np.flatnonzero(task.draws(block.key.take(rows), f"rows/{step}") < task.settings.row_share)
+            rows, margins = rows.take(drawn), margins.take(drawn)
+        label, probability = block.label.take(rows), trees.logistic(margins)
+        weight = task.class_weights.take(label)
+        # As the two parts of a complex number, gradient and hessian are summed in a single sweep.
+        amounts = rounded(weight * (label - probability)).astype(complex)
+        amounts.imag = rounded(weight * probability * (1 - probability))
+
+        (everyone,), found = split_sums(bins, block.slots.take(rows, axis=1), np.intp(0), amounts, 1), []
+        for tree in trees.each_tree(growing):
+            place = np.cumsum(tree["split"] == 0) - 1
+            leaf = place.take(trees.leaf_of(tree, bins, block.slots, rows))
+            # The largest leaf is not summed: it holds whatever the others leave of the total.
+            largest = np.bincount(leaf, minlength=1).argmax()
+            rest = np.flatnonzero(leaf != largest)
+            slots = block.slots.take(rows.take(rest), axis=1)
+            found.append(split_sums(bins, slots, leaf.take(rest), amounts.take(rest), place[-1] + 1))
+            found[-1][largest] = everyone - found[-1].sum(axis=0)
+        sums = np.vstack(found)[self._candidates(self._features(growing[growing["split"] == 0]))]
+        return np.stack([sums.real, sums.imag])
+
+    def _features(self, leaves: Nodes) -> np.ndarray:
+        count, first = int(self.task.settings.column_share * self.task.features.sum()), leaves["tree"][0]
+        return self.task.draw_features(np.arange(first, leaves["tree"][-1] + 1), count)[leaves["tree"] - first]
+
+    def _leaf_budget(self, step: int, leaves: Nodes) -> np.ndarray:
+        """The budget rises geometrically, so a tight one goes into few deep branches and not many shallow ones."""
         settings = self.task.settings
-        penalties = {"l1": settings.l1, "l2": settings.l2}
-        choices = trees.choose_splits(
-            bins, sums, self._allowed(), settings.min_leaf_weight, settings.min_gain, **penalties
-        )
-        growing, finished, first = [], [], 0
-        for number, tree in enumerate(self.growing, self.finished):
-            leaves, level = trees.leaves(tree), self.step - number + 1
-            choice = choices.only(slice(first, first + len(leaves)))
-            first += len(leaves)
-            # The leaf budget rises geometrically, so a tight one goes into few deep branches and not many shallow ones.
-            budget = math.ceil(round(settings.leaf_bound ** (level / settings.max_depth), 6))
-            chosen = choice.strongest(budget - len(leaves))
-            grown = trees.branch(tree, leaves[chosen], choice.only(chosen))
-            if level < settings.max_depth:
-                growing.append(grown)
-                continue
-            for nodes, part in ((leaves, choice.total), (slice(len(tree), None), choice.only(chosen).children())):
-                grown["value"][nodes] = settings.learning_rate * trees.best_value(part, **penalties)
-                grown["size"][nodes] = part.imag
-            finished.append(grown)
-        if self.step + 1 < settings.trees:
-            growing.append(trees.seedling())
-        return Booster(self.task, self.step + 1, self.finished + len(finished), tuple(growing), (*self.recent, *finished))
-
-    def _allowed(self) -> np.ndarray:
-        count = int(self.task.settings.column_share * self.task.features.sum())
-        per_tree = self.task.draw_features(self.finished + np.arange(len(self.growing)), count)
-        return per_tree.repeat([(len(tree) + 1) // 2 for tree in self.growing], axis=0)
+        return np.ceil(settings.leaf_bound ** ((step + 1 - leaves["tree"]) / settings.max_depth) - 1e-6)
+
+    def _gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return sums[0], sums[1]
+
+    def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self.task.settings.learning_rate * self._penalties.leaf_value(*sums), sums[1]

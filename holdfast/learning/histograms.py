@@ -1,0 +1,68 @@
+"""The two halves of choosing splits: summing rows on the map side, and comparing the totals on the reduce side."""
+
+from typing import NamedTuple
+
+import numpy as np
+
+from holdfast.learning.bins import Bins
+
+# Summed amounts are multiples of this step. Totals are then exact, whichever tasks add them in whatever order.
+AMOUNT_STEP = 2.0**-20
+
+
+class Penalties(NamedTuple):
+    """What holds a tree back: the least hessian of a leaf, the least gain of a split, and L1 and L2 on leaf values."""
+
+    min_weight: float = AMOUNT_STEP
+    min_gain: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+
+    def shrunk(self, gradient: np.ndarray) -> np.ndarray:
+        return gradient - gradient.clip(-self.l1, self.l1) if self.l1 else gradient
+
+    def leaf_value(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        return self.shrunk(gradient) / (hessian + max(self.l2, 1e-30))
+
+    def loss_saved(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
+        return self.shrunk(gradient) * self.leaf_value(gradient, hessian)
+
+
+class Choice(NamedTuple):
+    """Per leaf: its best split (0 if none), the gain, and where the sums of all its rows and of the right side are."""
+
+    split: np.ndarray
+    gain: np.ndarray
+    total_at: np.ndarray
+    right_at: np.ndarray
+
+
+def rounded(amounts: np.ndarray) -> np.ndarray:
+    return np.rint(amounts / AMOUNT_STEP) * AMOUNT_STEP
+
+
+def split_sums(bins: Bins, slots: np.ndarray, group: np.ndarray, amounts: np.ndarray, groups: int) -> np.ndarray:
+    """For each group and split, the ``amounts`` of the rows that go right. Split 0 gets the group's total."""
+    width = bins.starts[-1] + 1
+    histogram, first_cell = np.zeros(groups * width, amounts.dtype), group * width + 1
+    for line in slots:
+        np.add.at(histogram, first_cell + line, amounts)
+    below = histogram.reshape(groups, width).cumsum(axis=1, dtype=amounts.dtype)
+    sums = below.take(bins.splits.high, axis=1) - below.take(bins.splits.low, axis=1)
+    sums[:, 0] = rounded(below[:, -1] / len(slots))
+    return sums
+
+
+def best_splits(gradient: np.ndarray, hessian: np.ndarray, candidates: np.ndarray, penalties: Penalties) -> Choice:
+    """Choose among the ``candidates``, a mask of leaves by splits, from their :func:`split_sums` over all rows."""
+    counts = np.count_nonzero(candidates, axis=1)
+    total_at = counts.cumsum() - counts
+    left_gradient, left_hessian = gradient[total_at].repeat(counts) - gradient, hessian[total_at].repeat(counts) - hessian
+    saved = penalties.loss_saved(left_gradient, left_hessian) + penalties.loss_saved(gradient, hessian)
+    table = np.zeros(candidates.shape)
+    table[candidates] = saved * (np.minimum(left_hessian, hessian) >= penalties.min_weight)
+
+    leaves, split = np.arange(len(table)), table.argmax(axis=1)
+    gain = table[leaves, split] - penalties.loss_saved(gradient[total_at], hessian[total_at])
+    split *= gain > penalties.min_gain + AMOUNT_STEP
+    return Choice(split, gain, total_at, np.flatnonzero(candidates).searchsorted(leaves * table.shape[1] + split))

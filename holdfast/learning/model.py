@@ -112,7 +112,7 @@ class ChurnModel:
 
 
 def with_probabilities(rows: DataFrame, models: Sequence[ChurnModel], which: Column) -> DataFrame:
-    """Score the inputs of each row with the model at place ``which``. The models share their features and bins."""
+    """Score the inputs of each row with the model at place ``which``. The models share their features."""
     if any(model.members for model in models):
         rows = rows.withColumn("_members", _member_probabilities(rows.sparkSession, models)(which, INPUTS))
     if any(model.strategy in ENSEMBLE_STRATEGIES for model in models):
@@ -132,20 +132,19 @@ def _member_probabilities(spark: SparkSession, models: Sequence[ChurnModel]) ->
     Each member is broadcast once, however many models share it. Its settings bound its size.
     """
     ship_package(spark)
-    bins = next(model.bins for model in models if model.members)
     distinct = dict.fromkeys(member for model in models for member in model.members)
     shipped = {member: spark.sparkContext.broadcast(member) for member in distinct}
-    teams = [[shipped[member] for member in model.members] for model in models]
-    width = max(map(len, teams))
+    teams = [(model.bins, [shipped[member] for member in model.members]) for model in models]
+    width = max(len(model.members) for model in models)
 
     @F.arrow_udf("array<double>")
     def member_probabilities(which: pa.Array, inputs: pa.Array) -> pa.Array:
-        which, slots = which.to_numpy(), bins.slots(inputs)
-        found = np.zeros((len(which), width))
+        which, found = which.to_numpy(), np.zeros((len(inputs), width))
         for model in np.unique(which):
-            rows = np.flatnonzero(which == model)
-            for at, member in enumerate(teams[model]):
-                found[rows, at] = member.value.probabilities(bins, slots.take(rows, axis=1))
+            (bins, members), rows = teams[model], np.flatnonzero(which == model)
+            slots = bins and bins.slots(inputs.take(rows))
+            for at, member in enumerate(members):
+                found[rows, at] = member.value.probabilities(bins, slots)
         return as_lists(found)
 
     return member_probabilities

@@ -1,193 +1,118 @@
 """Training many tree models in the same passes over a partitioned table.
 
 A cross-validated stack needs about a hundred fits and a search thousands. Spark ML would scan the table once per
-fit, tree and level, and its boosting has no leaf limit, penalties or minimum leaf weight. Here one Spark job
-advances every model at once: each task sums its block of rows for the models' open leaves, the sums are reduced by
-model, and the reducers choose the splits. Only the trees come back, and their size does not grow with the table.
-
-This is the one place that uses RDDs: each partition keeps NumPy state between hundreds of short jobs.
+fit, tree and level, and its boosting has no leaf limit, penalties or minimum leaf weight. Here one Spark job, a map
+and a grouped reduce, advances every model at once. Only trees come back, and their size does not grow with the table.
 """
 
 import math
-import pickle
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import replace
-from itertools import count, islice
-from operator import add
-from typing import Any
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import count
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from holdfast.learning.bins import Bins
-from holdfast.learning.features import INPUTS
-from holdfast.learning.growers import Block, Booster, ForestTree, Task
+
+from holdfast.learning.blocks import Block, BlockTable, Summation
+from holdfast.learning.growers import BoostGrower, ForestGrower, Grower, Task
 from holdfast.learning.settings import BoostSettings
 from holdfast.learning.tree_model import TreeModel
-from holdfast.learning.workers import ship_package
-from holdfast.schema import CUSTOMER_ID, LABEL
-from holdfast.session import parallelism, shared_folder
-
-# A table is cut into small blocks until every core has one; from there on, blocks grow up to the large size.
-SMALL_BLOCK_ROWS = 65_536
-LARGE_BLOCK_ROWS = 500_000
-
-# No reducer adds up more partial sums than this; beyond it, they are reduced in stages.
-FAN_IN = 64
-# Up to this many partial sums in all are added up without a shuffle.
-FEW_SUMS = 16
-
-# Models are trained together only while their trees, and their margins on each core's rows, stay within these.
-MAX_LEAVES_AT_ONCE = 16_000_000
-MAX_MARGINS_PER_CORE = 250_000_000
-
-# Storing margins costs a copy of the blocks; not storing them costs walking the recent trees again in every pass.
-PASSES_BETWEEN_STORES = 6
-STORES_BETWEEN_CHECKPOINTS = 10
-
-Growers = dict[int, ForestTree | Booster]
-
-
-class BinnedRows:
-    """The training rows as one cached :class:`Block` per partition."""
-
-    def __init__(self, rows: DataFrame, bins: Bins, size: int):
-        spark = rows.sparkSession
-        ship_package(spark)
-        shared_folder(spark)
-        self.bins, self.size, self.context, self.cores = bins, size, spark.sparkContext, parallelism(spark)
-        small_blocks = min(self.cores, math.ceil(size / SMALL_BLOCK_ROWS))
-        self.block_count = max(small_blocks, math.ceil(size / LARGE_BLOCK_ROWS), 1)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = [(*(np.array(column) for column in batch.columns[:3]), bins.slots(batch[3])) for batch in batches]
-            if parts:
-                block = Block(*(np.concatenate(column, axis=-1) for column in zip(*parts)))
-                yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-        narrow = rows.select(F.xxhash64(CUSTOMER_ID).alias("key"), F.col(LABEL).cast("tinyint"), "cell", INPUTS)
-        packed = narrow.repartition(self.block_count, "key").mapInArrow(pack, "block binary")
-        self.blocks = packed.rdd.map(lambda row: pickle.loads(row.block)).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def release(self) -> None:
-        self.blocks.unpersist()
-
-    def train(self, tasks: Sequence[Task]) -> Iterator[dict[int, TreeModel]]:
-        """The model of every task, by its place in ``tasks``; as many at a time as the memory bounds allow."""
-        for boosted, train in ((False, self._train_forests), (True, self._train_boosted)):
-            same_kind = [at for at, task in enumerate(tasks) if isinstance(task.settings, BoostSettings) == boosted]
-            for batch in self._batches(tasks, same_kind):
-                grown = train([tasks[at] for at in batch])
-                yield {
-                    at: TreeModel(tasks[at].settings, tasks[at].prior, np.concatenate(trees))
-                    for at, trees in zip(batch, grown, strict=True)
-                }
-
-    def total(self, items: dict[int, Any], measure: Callable[[Any, Bins, Block], np.ndarray]) -> dict[int, np.ndarray]:
-        """For each item, ``measure`` summed over all blocks; one pass for all items."""
-        work = self._deal(list(items))
-        return self._pass(work, items, lambda item, bins, block, _: measure(item, bins, block), lambda *args: args[-1])
-
-    def _batches(self, tasks: Sequence[Task], places: list[int]) -> Iterator[list[int]]:
-        most_models = max(1, MAX_MARGINS_PER_CORE * min(self.cores, self.block_count) // max(self.size, 1))
-        batch, leaves = [], 0
-        for at in places:
-            settings = tasks[at].settings
-            own_leaves = settings.trees * min(settings.leaf_bound, int(tasks[at].class_sizes.sum()))
-            full = isinstance(settings, BoostSettings) and len(batch) == most_models
-            if batch and (full or leaves + own_leaves > MAX_LEAVES_AT_ONCE):
-                yield batch
-                batch, leaves = [], 0
-            batch.append(at)
-            leaves += own_leaves
-        if batch:
-            yield batch
-
-    def _train_forests(self, tasks: list[Task]) -> list[list[np.ndarray]]:
-        growers = dict(enumerate(ForestTree(task, number) for task in tasks for number in range(task.settings.trees)))
-        work = self._deal(list(growers)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            while active := {at: grower for at, grower in growers.items() if not grower.done}:
-                growers |= self._pass(work, active, ForestTree.tally, ForestTree.advance)
-        finally:
+from holdfast.learning.trees import Nodes
+from holdfast.session import materialize
+
+TREES_PER_FOREST_GROWER = 10
+
+# Models are trained together only while their trees, and their margins on one block, stay within these.
+MAX_LEAVES_AT_ONCE = 8_000_000
+MAX_MARGINS_PER_BLOCK = 25_000_000
+
+# Caching margins costs a copy of the blocks; not caching them costs walking the latest trees again in every pass.
+PASSES_PER_CACHE = 6
+PASSES_PER_CHECKPOINT = 10 * PASSES_PER_CACHE
+
+
+def train(table: BlockTable, tasks: Sequence[Task]) -> Iterator[dict[int, TreeModel]]:
+    """The model of every task, by its place in ``tasks``; as many at a time as the memory bounds allow."""
+    for batch in _batches(tasks, table.block_count):
+        owners, growers = zip(*((at, grower) for at in batch for grower in _growers(tasks[at])))
+        if table.block_count == 1:
+            # The sums of a single block are already the totals, so nothing needs exchanging between passes.
+            grown = table.totals([partial(_grow_in_task, grower) for grower in growers])
+        else:
+            grown = _grow_across_blocks(table, growers)
+        parts = {at: [] for at in batch}
+        for at, nodes in zip(owners, grown, strict=True):
+            parts[at].append(nodes)
+        yield {at: TreeModel(tasks[at].settings, tasks[at].prior, np.concatenate(parts[at])) for at in batch}
+
+
+def _grow_across_blocks(table: BlockTable, growers: Sequence[Grower]) -> list[Nodes]:
+    """One job per pass, until every grower is done. Lost margins are rebuilt from the last checkpoint."""
+    nodes = {at: grower.planted(0) for at, grower in enumerate(growers)}
+    grown = [[] for _ in growers]
+    cached = [materialize(table.shared_out(len(growers))).persist()]
+    try:
+        for step in count():
+            for at in [at for at in nodes if not len(growers[at].open_leaves(step, nodes[at]))]:
+                grown[at].append(nodes.pop(at))
+            if not nodes:
+                return [np.concatenate(parts) for parts in grown]
+
+            if step % PASSES_PER_CACHE == 0:
+                updates = {}
+                for at in nodes:
+                    settled, nodes[at] = growers[at].settle(step, nodes[at])
+                    if len(settled):
+                        grown[at].append(settled)
+                        updates[at] = partial(growers[at].margins, settled)
+                if updates:
+                    work = table.with_margins(cached[-1], updates)
+                    cached.append((materialize(work) if step % PASSES_PER_CHECKPOINT == 0 else work).persist())
+
+            summations = {
+                at: Summation(partial(growers[at].sum_rows, step, own), partial(growers[at].deepen, step, own))
+                for at, own in nodes.items()
+            }
+            nodes = table.run(cached[-1], summations)
+            if len(cached) > 1:
+                cached.pop(0).unpersist()
+    finally:
+        for work in cached:
             work.unpersist()
-        grown = (grower.tree for grower in growers.values())
-        return [list(islice(grown, task.settings.trees)) for task in tasks]
-
-    def _train_boosted(self, tasks: list[Task]) -> list[list[np.ndarray]]:
-        boosters = dict(enumerate(map(Booster, tasks)))
-        grown = [[] for _ in tasks]
-        by_cost = sorted(boosters, key=lambda at: (tasks[at].settings.max_depth, tasks[at].settings.trees))
-        cached = [self._deal(by_cost).persist(StorageLevel.MEMORY_AND_DISK)]
-        try:
-            for stores in count(1):
-                for _ in range(PASSES_BETWEEN_STORES):
-                    if active := {at: booster for at, booster in boosters.items() if not booster.done}:
-                        boosters |= self._pass(cached[-1], active, Booster.tally, Booster.advance)
-                    if len(cached) > 1:
-                        cached.pop(0).unpersist()
-                for at, booster in boosters.items():
-                    grown[at] += booster.recent
-                boosters = {at: booster for at, booster in boosters.items() if not booster.done}
-                if not boosters:
-                    return grown
-                cached.append(self._with_margins(cached[-1], boosters))
-                if stores % STORES_BETWEEN_CHECKPOINTS == 0:
-                    cached[-1].checkpoint()
-                boosters = {at: replace(booster, recent=()) for at, booster in boosters.items()}
-        finally:
-            for work in cached:
-                work.unpersist()
-
-    def _deal(self, keys: list[int]) -> RDD:
-        """``(block, state by key)`` pairs. With fewer blocks than cores, copies of a block share out the keys."""
-        teams = max(1, min(self.cores // self.block_count, len(keys)))
-        shares = [dict.fromkeys(keys[team::teams]) for team in range(teams)]
-        return self.context.union([self.blocks.map(lambda block, share=share: (block, share)) for share in shares])
-
-    def _with_margins(self, work: RDD, boosters: Growers) -> RDD:
-        bins = self.bins
-
-        def store(pair: tuple[Block, dict]) -> tuple[Block, dict]:
-            block, stored = pair
-            return block, {at: boosters[at].margins(bins, block, stored[at]) for at in stored if at in boosters}
-
-        return work.map(store).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def _pass(self, work: RDD, items: dict[int, Any], tally: Callable, conclude: Callable) -> dict[int, Any]:
-        """One job: ``tally`` every item on every block, add up each item's tallies, and ``conclude`` from the sum."""
-        shared = self.context.broadcast((self.bins, items))
-
-        def tally_block(pair: tuple[Block, dict]) -> Iterator[tuple[int, np.ndarray]]:
-            (bins, current), (block, states) = shared.value, pair
-            return ((at, tally(current[at], bins, block, state)) for at, state in states.items() if at in current)
-
-        def finish(pair: tuple[int, np.ndarray]) -> tuple[int, Any]:
-            (bins, current), (at, sums) = shared.value, pair
-            return at, conclude(current[at], bins, sums)
-
-        tallies = work.flatMap(tally_block)
-        try:
-            if self.block_count == 1:
-                return tallies.map(finish).collectAsMap()
-            if self.block_count * len(items) <= FEW_SUMS:
-                return dict(map(finish, tallies.reduceByKeyLocally(add).items()))
-            finished = _sum_by_key(tallies, self.block_count, len(items), self.cores).map(finish)
-            results = finished.collectAsMap()
-            finished.cleanShuffleDependencies()
-            return results
-        finally:
-            shared.destroy()
-
-
-def _sum_by_key(tallies: RDD, parts: int, keys: int, cores: int) -> RDD:
-    """Add up the ``parts`` tallies of each key, in stages if there are too many for one reducer."""
-    sums = tallies.mapPartitionsWithIndex(lambda index, pairs: (((key, index), value) for key, value in pairs))
-    while parts > 1:
-        parts = math.ceil(parts / FAN_IN)
-        merged = sums.map(lambda pair, parts=parts: ((pair[0][0], pair[0][1] % parts), pair[1]))
-        sums = merged.reduceByKey(add, min(keys * parts, cores), lambda key, parts=parts: key[0] * parts + key[1])
-    return sums.map(lambda pair: (pair[0][0], pair[1]))
+
+
+def _grow_in_task(grower: Grower, block: Block) -> Nodes:
+    nodes, grown, step = grower.planted(0), [], 0
+    while len(grower.open_leaves(step, nodes)):
+        nodes = grower.deepen(step, nodes, grower.sum_rows(step, nodes, block))
+        step += 1
+        settled, nodes = grower.settle(step, nodes)
+        block = block._replace(margins=grower.margins(settled, block))
+        grown.append(settled)
+    return np.concatenate([*grown, nodes])
+
+
+def _growers(task: Task) -> list[Grower]:
+    numbers = range(task.settings.trees)
+    if isinstance(task.settings, BoostSettings):
+        return [BoostGrower(task, numbers)]
+    return [ForestGrower(task, numbers[at : at + TREES_PER_FOREST_GROWER]) for at in numbers[::TREES_PER_FOREST_GROWER]]
+
+
+def _batches(tasks: Sequence[Task], block_count: int) -> Iterator[list[int]]:
+    """The places of the tasks in groups, with the costliest growers first so that they share out evenly."""
+
+    def cost(at: int) -> int:
+        return len(_growers(tasks[at])[0].numbers) * tasks[at].settings.max_depth
+
+    batch, load = [], np.zeros(2)
+    for at in sorted(range(len(tasks)), key=cost, reverse=True):
+        settings, rows = tasks[at].settings, tasks[at].class_sizes.sum()
+        margins = rows / block_count if isinstance(settings, BoostSettings) else 0
+        own = settings.trees * min(settings.leaf_bound, rows) / MAX_LEAVES_AT_ONCE, margins / MAX_MARGINS_PER_BLOCK
+        if batch and max(load + own) > 1:
+            yield batch
+            batch, load = [], np.zeros(2)
+        batch.append(at)
+        load += own
+    if batch:
+        yield batch

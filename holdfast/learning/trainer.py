@@ -1,6 +1,7 @@
 """Fitting any number of models on any splits of one customer table, sharing the work between them."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple, Self
@@ -12,19 +13,21 @@ from pyspark.sql import functions as F
 from holdfast.functions.risk import predicted_class
 from holdfast.functions.values import constant
 from holdfast.functions.voting import VOTE_WEIGHTS
-from holdfast.learning import trees
+from holdfast.learning import passes
 from holdfast.learning.bins import Bins
+from holdfast.learning.blocks import BlockTable
 from holdfast.learning.features import INPUTS, FeatureSet
 from holdfast.learning.grouped_logistic import fit_per_group
 from holdfast.learning.growers import Task
 from holdfast.learning.linear import LinearFit, fit_logistic
 from holdfast.learning.model import ENSEMBLE_STRATEGIES, ChurnModel, with_probabilities
-from holdfast.learning.passes import BinnedRows
 from holdfast.learning.settings import ENSEMBLE_MEMBERS, BoostSettings, Settings
 from holdfast.learning.validation import Scheme, Split
 from holdfast.operators import metrics
 from holdfast.schema import BASE_PROBABILITIES, CUSTOMER_ID, LABEL, require_choice
-from holdfast.session import concurrently, materialize, spread
+from holdfast.session import concurrently, materialize, parallelism
+
+PREDICTIONS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -53,7 +56,7 @@ class TreeFit(NamedTuple):
 
 
 class Trainer:
-    """Holds the labelled customers, prepared and placed in folds. Use it in a ``with`` block to free its cache."""
+    """Holds the labelled customers in the shared folder, prepared and placed in folds."""
 
     def __init__(self, labelled: DataFrame, features: FeatureSet, scheme: Scheme = Scheme()):
         self.spark, self.features, self.scheme = labelled.sparkSession, features, scheme
@@ -67,17 +70,11 @@ class Trainer:
         """A trainer on the standard features, with fills and levels learned from these customers."""
         return cls(labelled, FeatureSet.fit(labelled, derive=derive), scheme)
 
-    def __enter__(self) -> Self:
-        return self
-
-    def __exit__(self, *_) -> None:
-        if "binned" in vars(self):
-            self.binned.release()
-
     @cached_property
-    def binned(self) -> BinnedRows:
+    def blocks(self) -> BlockTable:
+        """The customers in the binned form from which trees learn."""
         self._require_customers()
-        return BinnedRows(self.rows, Bins.fit(self.rows, self.features), int(self._sizes.sum()))
+        return BlockTable(self.rows, Bins.fit(self.rows, self.features), int(self._sizes.sum()))
 
     def fit(self, wanted: Sequence[tuple[Recipe, Split]]) -> list[ChurnModel]:
         """A model for each recipe on its split's training cells."""
@@ -91,14 +88,18 @@ class Trainer:
     def fit_on_everyone(self, recipe: Recipe) -> ChurnModel:
         return self.fit([(recipe, self.scheme.final_split())])[0]
 
-    def predict(self, jobs: Sequence[tuple[ChurnModel, Iterable[int]]]) -> DataFrame:
+    def predict(self, jobs: Sequence[tuple[ChurnModel, frozenset[int]]]) -> DataFrame:
         """Each model's predictions for the customers in its cells, in one scan. ``job`` is the pair's place."""
-        jobs_of_cell = [[] for _ in range(self.scheme.cell_count)]
-        for at, (_, cells) in enumerate(jobs):
-            for cell in cells:
-                jobs_of_cell[cell].append(at)
-        job = F.explode(constant(jobs_of_cell, "array<array<int>>")[F.col("cell")])
-        scored = with_probabilities(spread(self.rows).withColumn("job", job), [model for model, _ in jobs], F.col("job"))
+        models, job = [model for model, _ in jobs], F.col("job")
+        jobs_of_cell = [[at for at, (_, cells) in enumerate(jobs) if cell in cells] for cell in range(len(self._sizes))]
+        rows = self.rows.withColumn("job", F.explode(constant(jobs_of_cell, "array<array<int>>")[F.col("cell")]))
+        if any(model.members for model in models):
+            # Walking trees costs far more than this shuffle, which gives each task long runs of rows for few models.
+            total = sum(self.class_sizes(cells).sum() for _, cells in jobs)
+            tasks = max(parallelism(self.spark), math.ceil(total / PREDICTIONS_PER_TASK))
+            task = (job.cast("bigint") * tasks + F.pmod(F.xxhash64(CUSTOMER_ID), F.lit(tasks))) / len(jobs)
+            rows = rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(job)
+        scored = with_probabilities(rows, models, job)
         return scored.drop(INPUTS, "cell").withColumn("predicted", predicted_class(F.col("probability")))
 
     def held_out_predictions(self, recipes: Sequence[Recipe]) -> DataFrame:
@@ -130,7 +131,7 @@ class Trainer:
         if fit.settings.balanced and sizes.all():
             weights = sizes[0] / sizes if isinstance(fit.settings, BoostSettings) else sizes.sum() / (2 * sizes)
         cells = np.isin(np.arange(self.scheme.cell_count), list(fit.cells))
-        return Task(fit.settings, cells, self._used(fit.features), sizes, trees.exact(weights))
+        return Task(fit.settings, self.blocks.bins, cells, self._used(fit.features), sizes, weights)
 
     def _fit_linear(self, recipe: Recipe, split: Split) -> ChurnModel:
         fitted = self.fit_logistic(split.train, recipe.features)
@@ -146,7 +147,7 @@ class Trainer:
             for recipe, split in needed
         }
         fits = list(dict.fromkeys(fit for team in teams.values() for fit in team))
-        batches = self.binned.train([self.task(fit) for fit in fits])
+        batches = passes.train(self.blocks, [self.task(fit) for fit in fits])
         trained = {fits[at]: model for batch in batches for at, model in batch.items()}
 
         # A stack votes until it has its combiner, and goes on voting if its rows lack a class to learn one from.
@@ -154,7 +155,7 @@ class Trainer:
             (recipe, split): ChurnModel(
                 "voting" if recipe.strategy == "stacking" else recipe.strategy,
                 self.features,
-                self.binned.bins,
+                self.blocks.bins,
                 [trained[fit] for fit in team],
                 recipe.vote_weights,
             )

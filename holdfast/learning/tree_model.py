@@ -1,6 +1,7 @@
 """A trained forest or boosted model."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -8,38 +9,32 @@ import numpy as np
 from holdfast.learning import trees
 from holdfast.learning.bins import Bins
 from holdfast.learning.settings import BoostSettings, Settings
-from holdfast.learning.trees import Tree
+from holdfast.learning.trees import Nodes
 
 
 @dataclass(frozen=True, eq=False)
 class TreeModel:
-    """The ``nodes`` of all trees, one tree after the other.
-
-    A forest's values are churn shares, which it averages. Boosted values are log-odds, added to the ``prior``.
-    """
+    """A forest's node values are churn shares, which it averages. Boosted values are log-odds, added to ``prior``."""
 
     settings: Settings
     prior: float
-    nodes: np.ndarray
+    nodes: Nodes
 
     @property
     def boosted(self) -> bool:
         return isinstance(self.settings, BoostSettings)
 
-    @property
-    def trees(self) -> list[Tree]:
-        return np.split(self.nodes, np.flatnonzero(self.nodes["path"] == 1)[1:])
-
     def link(self, total: np.ndarray) -> np.ndarray:
         """The probability that belongs to a sum of leaf values."""
         return trees.logistic(self.prior + total) if self.boosted else total / self.settings.trees
 
     def probabilities(self, bins: Bins, slots: np.ndarray) -> np.ndarray:
-        return self.link(trees.add_values(np.zeros(slots.shape[1]), self.trees, bins, slots))
+        rows = np.arange(slots.shape[1])
+        return self.link(trees.add_values(np.zeros(len(rows)), self.nodes, bins, slots, rows))
 
     def importances(self, bins: Bins) -> np.ndarray:
         """Each feature's share of what all splits gained; equal shares if nothing was split."""
-        gains = np.bincount(bins.splits.feature[self.nodes["split"]], self.nodes["gain"], bins.feature_count)
+        gains = np.bincount(bins.splits.feature[self.nodes["split"]], self.nodes["gain"], len(bins.feature_columns))
         return gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))
 
     def contributions(self, bins: Bins, slots: np.ndarray) -> tuple[float, np.ndarray]:
@@ -50,23 +45,22 @@ class TreeModel:
         """
         rows = np.arange(slots.shape[1])
         start, parts = 0.0, np.zeros(slots.shape)
-        for tree in self.trees:
-            expected = _expected_values(tree) if self.boosted else tree["value"].astype(float)
-            column = bins.splits.column[tree["split"]]
+        for tree in trees.each_tree(self._with_expected_values):
+            expected, line = tree["value"].astype(float), bins.splits.column[tree["split"]] * len(rows)
             start += expected[0]
-            for parent, node in pairwise(trees.descend(tree, bins, slots)):
-                parts[column[parent], rows] += expected[node] - expected[parent]
+            for parent, node in pairwise(trees.descend(tree, bins, slots, rows)):
+                np.add.at(parts.ravel(), line.take(parent) + rows, expected.take(node) - expected.take(parent))
         base, moved = self.link(start), parts.sum(axis=0)
         # Where the parts cancel out, a tiny move stands in, which gives the link's slope at the start.
         moved[np.abs(moved) < 1e-7] = 1e-7
         return base, parts * ((self.link(start + moved) - base) / moved)
 
-
-def _expected_values(tree: Tree) -> np.ndarray:
-    """Each node's mean leaf value, weighted by the sizes of the leaves below it."""
-    value, size = tree["value"].astype(float), tree["size"].astype(float)
-    for node in np.flatnonzero(tree["split"])[::-1]:
-        children = slice(tree["left"][node], tree["left"][node] + 2)
-        size[node] = size[children].sum()
-        value[node] = value[children] @ size[children] / size[node] if size[node] else value[children].mean()
-    return value
+    @cached_property
+    def _with_expected_values(self) -> Nodes:
+        """The nodes, each inner one with the mean value of the leaves below it, weighted by their sizes."""
+        nodes, inner = self.nodes.copy(), np.flatnonzero(self.nodes["split"])
+        value, size, left = nodes["value"], nodes["size"], trees.left_children(nodes)[inner]
+        for _ in range(self.settings.max_depth):
+            size[inner] = size[left] + size[left + 1]
+            value[inner] = (value[left] * size[left] + value[left + 1] * size[left + 1]) / size[inner].clip(1e-12)
+        return nodes

@@ -1,162 +1,60 @@
-"""The array arithmetic that tasks do on decision trees: finding each row's leaf, summing rows, choosing splits.
+"""Decision trees as a table of nodes, and how a batch of rows finds its way through them.
 
-A row counts with two amounts: a *pull* toward churn and a *weight*. They travel as the real and the imaginary part
-of one complex number, so that a single pass adds up both.
+Nodes are sorted by ``tree`` and ``path``. The root's path is 1, and a child's is twice its parent's, plus 1 on the
+right. ``split`` points into :attr:`Bins.splits` and is 0 in a leaf.
 """
 
-import hashlib
 from collections import deque
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
+from itertools import pairwise
 
 import numpy as np
 
 from holdfast.learning.bins import Bins
 
-# A tree is an array of nodes. The root's path is 1 and a child's is twice its parent's, plus 1 on the right.
-# The right child follows the left one. A leaf has split 0 and is its own left child.
-NODE = np.dtype([("path", "i4"), ("split", "i2"), ("left", "i4"), ("value", "f4"), ("size", "f4"), ("gain", "f4")])
-Tree = np.ndarray
+NODE = np.dtype([("tree", "i2"), ("split", "i2"), ("path", "i4"), ("value", "f4"), ("size", "f4"), ("gain", "f4")])
+Nodes = np.ndarray
 
-# Amounts are multiples of this step. Their sums are then exact, whichever tasks add them in whatever order.
-AMOUNT_STEP = 2.0**-20
 
+def roots(numbers: Sequence[int]) -> Nodes:
+    """One unsplit tree per number."""
+    nodes = np.zeros(len(numbers), NODE)
+    nodes["tree"], nodes["path"] = numbers, 1
+    return nodes
 
-class Choice(NamedTuple):
-    """For each candidate leaf: its best split, what that gains, and the sums of all its rows and of those going right."""
 
-    split: np.ndarray
-    gain: np.ndarray
-    total: np.ndarray
-    right: np.ndarray
+def each_tree(nodes: Nodes) -> list[Nodes]:
+    return [nodes[start:end] for start, end in pairwise([*np.flatnonzero(nodes["path"] == 1), len(nodes)])]
 
-    def only(self, which: np.ndarray | slice) -> "Choice":
-        return Choice(*(part[which] for part in self))
 
-    def strongest(self, count: int) -> np.ndarray:
-        """The places of at most ``count`` leaves that gain most, in ascending order."""
-        ranked = np.argsort(-self.gain, kind="stable")[: max(count, 0)]
-        return np.sort(ranked[self.gain[ranked] > 0])
+def left_children(nodes: Nodes) -> np.ndarray:
+    """The place of each node's left child, which the right one follows. A leaf points to itself."""
+    left = np.arange(len(nodes))
+    left[nodes["split"] > 0] = np.flatnonzero(nodes["path"] > 1)[::2]
+    return left
 
-    def children(self) -> np.ndarray:
-        """The sums of each split's left and right child in turn."""
-        return np.column_stack([self.total - self.right, self.right]).ravel()
 
-
-def draws(keys: np.ndarray, *stream: object) -> np.ndarray:
-    """A number in [0, 1) per key, fixed by the key and the ``stream``'s name: randomness that survives retries."""
-    salt = np.frombuffer(hashlib.blake2b(repr(stream).encode(), digest_size=8).digest(), np.uint64)
-    mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + salt
-    # The two mixing steps of SplitMix64.
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return (mixed >> np.uint64(11)).view(np.int64) * 2.0**-53
-
-
-def exact(amount: np.ndarray) -> np.ndarray:
-    return np.rint(amount / AMOUNT_STEP) * AMOUNT_STEP
-
-
-def logistic(log_odds: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * log_odds.astype(float))
-
-
-def seedling() -> Tree:
-    return np.array([(1, 0, 0, 0, 0, 0)], NODE)
-
-
-def leaves(tree: Tree) -> np.ndarray:
-    return np.flatnonzero(tree["split"] == 0)
-
-
-def descend(tree: Tree, bins: Bins, slots: np.ndarray) -> Iterator[np.ndarray]:
-    """The node that each row has reached, at the root and after each step down."""
-    rows, split = slots.shape[1], tree["split"]
-    line, row, flat = bins.splits.column[split] * rows, np.arange(rows), slots.ravel()
-    low = bins.splits.low[split].astype(np.uint16)
-    span = bins.splits.high[split].astype(np.uint16) - low
-    left = tree["left"].astype(np.intp)
-    node = np.zeros(rows, np.intp)
-    yield node
-    for _ in range(int(tree["path"].max()).bit_length() - 1):
-        # The indices are always in range; 'wrap' only spares the check. A slot below ``low`` underflows past ``span``.
-        slot = flat.take(line.take(node, mode="wrap") + row, mode="wrap")
-        node = left.take(node, mode="wrap") + (slot - low.take(node, mode="wrap") < span.take(node, mode="wrap"))
+def descend(tree: Nodes, bins: Bins, slots: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The node that each of ``rows`` has reached, at the root and after each step down."""
+    splits, left = bins.splits, left_children(tree)
+    line = splits.column[tree["split"]] * slots.shape[1]
+    low, high = splits.low[tree["split"]], splits.high[tree["split"]]
+    yield np.zeros(len(rows), np.intp)
+    node = 0
+    for _ in range(int(tree["path"][-1]).bit_length() - 1):
+        slot = slots.take(line.take(node) + rows)
+        node = left.take(node) + ((low.take(node) <= slot) & (slot < high.take(node)))
         yield node
 
 
-def leaf_of(tree: Tree, bins: Bins, slots: np.ndarray) -> np.ndarray:
-    return deque(descend(tree, bins, slots), maxlen=1)[0]
+def leaf_of(tree: Nodes, bins: Bins, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return deque(descend(tree, bins, slots, rows), maxlen=1)[0]
 
 
-def add_values(start: np.ndarray, trees: Sequence[Tree], bins: Bins, slots: np.ndarray) -> np.ndarray:
+def add_values(start: np.ndarray, nodes: Nodes, bins: Bins, slots: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """``start`` plus the value of each row's leaf in every tree."""
-    return sum((tree["value"].take(leaf_of(tree, bins, slots), mode="wrap") for tree in trees), start)
-
-
-def candidates(bins: Bins, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of leaf and split to weigh up, given which features each leaf may use. Not splitting is always one."""
-    possible = allowed.take(bins.splits.feature, axis=1)
-    possible[:, 0] = True
-    return np.nonzero(possible)
-
-
-def sum_rows(bins: Bins, slots: np.ndarray, leaf: np.ndarray, amounts: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """The sum of ``amounts`` in each leaf, followed by the sum going right for each of the :func:`candidates`.
-
-    ``leaf`` has one line per tree and numbers the leaves of all trees together, as the lines of ``allowed``.
-    """
-    width = bins.starts[-1] + 1
-    histogram = np.zeros((len(allowed), width), complex)
-    first_slot, repeated = leaf * width + 1, np.tile(amounts, len(leaf))
-    for column in slots:
-        np.add.at(histogram.ravel(), (first_slot + column.astype(np.intp)).ravel(), repeated)
-    below = histogram.cumsum(axis=1, out=histogram)
-    at, split = candidates(bins, allowed)
-    right = below.take(at * width + bins.splits.high[split]) - below.take(at * width + bins.splits.low[split])
-    return np.concatenate([below[:, bins.starts[1]], right])
-
-
-def best_value(sums: np.ndarray, l1: float = 0.0, l2: float = 0.0) -> np.ndarray:
-    """The leaf value that fits rows with these sums best, under the penalties."""
-    return _beyond(sums.real, l1) / np.maximum(sums.imag + l2, AMOUNT_STEP)
-
-
-def choose_splits(
-    bins: Bins,
-    sums: np.ndarray,
-    allowed: np.ndarray,
-    min_weight: float = AMOUNT_STEP,
-    min_gain: float = 0.0,
-    l1: float = 0.0,
-    l2: float = 0.0,
-) -> Choice:
-    """Each leaf's best split, from :func:`sum_rows` over all rows. Its gain is 0 where no split qualifies."""
-
-    def fit(part: np.ndarray) -> np.ndarray:
-        return _beyond(part.real, l1) * best_value(part, l1, l2)
-
-    at, split = candidates(bins, allowed)
-    each_leaf = np.arange(len(allowed))
-    total, right = sums[: len(allowed)], sums[len(allowed) :]
-    left = total[at] - right
-    gain = fit(left) + fit(right) - fit(total)[at]
-    gain *= (np.minimum(left.imag, right.imag) >= min_weight) & (gain > min_gain + AMOUNT_STEP)
-    best = np.maximum.reduceat(gain, np.searchsorted(at, each_leaf))
-    winners = np.flatnonzero(gain == best[at])
-    first = winners[np.searchsorted(at[winners], each_leaf)]
-    return Choice(split[first], best, total, right[first])
-
-
-def branch(tree: Tree, nodes: np.ndarray, choice: Choice) -> Tree:
-    """A copy of ``tree`` in which ``nodes`` are split as chosen. The new leaves come last, still without values."""
-    children = np.zeros(2 * len(nodes), NODE)
-    children["path"] = (2 * tree["path"][nodes, None] + (0, 1)).ravel()
-    children["left"] = len(tree) + np.arange(len(children))
-    grown = np.concatenate([tree, children])
-    grown["split"][nodes], grown["gain"][nodes], grown["left"][nodes] = choice.split, choice.gain, children["left"][::2]
-    return grown
-
-
-def _beyond(pull: np.ndarray, l1: float) -> np.ndarray:
-    return pull - pull.clip(-l1, l1) if l1 else pull
+    return sum((tree["value"].take(leaf_of(tree, bins, slots, rows)) for tree in each_tree(nodes)), start)
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * np.asarray(log_odds, float))

@@ -8,14 +8,15 @@ the largest model of each such family is trained, and the others are read off it
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 
 from holdfast.functions.risk import DECISION_THRESHOLD
-from holdfast.learning import trees
+from holdfast.learning import passes, trees
 from holdfast.learning.bins import Bins
-from holdfast.learning.growers import Block
+from holdfast.learning.blocks import Block
 from holdfast.learning.settings import BoostSettings, ForestSettings, Settings
 from holdfast.learning.trainer import Trainer, TreeFit
 from holdfast.learning.tree_model import TreeModel
@@ -52,12 +53,12 @@ class RecallScorer:
         splits = list(self.trainer.scheme.test_splits().values())
         runs = [(family, split) for family in largest for split in splits]
         tasks = [self.trainer.task(TreeFit(largest[family], split.train, family[1])) for family, split in runs]
-        recalls = defaultdict(float)
-        for models in self.trainer.binned.train(tasks):
-            found = self.trainer.binned.total({at: (model, runs[at][1].test) for at, model in models.items()}, _found)
-            for at in models:
+        recalls, table = defaultdict(float), self.trainer.blocks
+        for models in passes.train(table, tasks):
+            counts = table.totals([partial(_found, model, runs[at][1].test, table.bins) for at, model in models.items()])
+            for at, found in zip(models, counts):
                 family, split = runs[at]
-                recalls[family] += found[at] / max(self.trainer.class_sizes(split.test)[1], 1)
+                recalls[family] += found / max(self.trainer.class_sizes(split.test)[1], 1)
         self._recalls |= {family: (largest[family], recalls[family] / len(splits)) for family in largest}
 
 
@@ -85,27 +86,25 @@ def _place(settings: Settings) -> tuple[int, ...]:
     return settings.trees - 1, max(settings.min_split, 2) - 2, settings.max_depth
 
 
-def _found(tested: tuple[TreeModel, frozenset[int]], bins: Bins, block: Block) -> np.ndarray:
+def _found(model: TreeModel, cells: frozenset[int], bins: Bins, block: Block) -> np.ndarray:
     """How many of the block's churners in the given cells are predicted to churn, by each model inside this one."""
-    model, cells = tested
-    slots = block.slots.compress(np.isin(block.cell, list(cells)) & (block.label == 1), axis=1)
+    rows = np.flatnonzero(np.isin(block.cell, list(cells)) & (block.label == 1))
     total, found = 0.0, []
-    for size, tree in enumerate(model.trees, 1):
+    for size, tree in enumerate(trees.each_tree(model.nodes), 1):
         if model.boosted:
-            total += tree["value"][trees.leaf_of(tree, bins, slots)].astype(float)
+            total += tree["value"][trees.leaf_of(tree, bins, block.slots, rows)].astype(float)
         else:
-            total += _values_when_cut(tree, bins, slots, model.settings.max_depth)
+            total += _values_when_cut(tree, list(trees.descend(tree, bins, block.slots, rows)), model.settings.max_depth)
         probability = model.link(total) if model.boosted else total / size
         found.append(np.count_nonzero(probability > DECISION_THRESHOLD, axis=-1))
     return np.array(found)
 
 
-def _values_when_cut(tree: trees.Tree, bins: Bins, slots: np.ndarray, max_depth: int) -> np.ndarray:
-    """Each row's value under every ``min_split`` from 2 and every depth from 0."""
+def _values_when_cut(tree: trees.Nodes, reached: list[np.ndarray], max_depth: int) -> np.ndarray:
+    """Each row's value under every ``min_split`` from 2 and every depth from 0, given its node at each depth."""
     min_splits = np.arange(2, MAX_MIN_SPLIT + 1)[:, None]
-    values = np.full((len(min_splits), max_depth + 1, slots.shape[1]), tree["value"][0], float)
-    depth = 0
-    for depth, (parent, node) in enumerate(pairwise(trees.descend(tree, bins, slots)), 1):
+    values = np.full((len(min_splits), max_depth + 1, len(reached[0])), tree["value"][0], float)
+    for depth, (parent, node) in enumerate(pairwise(reached), 1):
         values[:, depth] = np.where(tree["size"][parent] >= min_splits, tree["value"][node], values[:, depth - 1])
-    values[:, depth:] = values[:, depth, None]
+    values[:, len(reached) :] = values[:, len(reached) - 1, None]
     return values

@@ -28,4 +28,4 @@ def ship_package(spark: SparkSession) -> None:
                 archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
         path = f"{shared_folder(spark)}/holdfast/code-{uuid.uuid4().hex}/{_ARCHIVE}"
         files.create_file(spark, path, content.getvalue())
-        context.addPyFile(path)
+        context.addPyFile(files.qualified(spark, path))

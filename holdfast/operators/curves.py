@@ -23,15 +23,29 @@ SMALLEST_BINNED = 1e-12
 
 def areas(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Exact ``roc_auc`` and ``pr_auc``, with ``n`` and ``churned``, from the class counts at each distinct score."""
-    from_the_top = tallies.withColumn("_behind", -F.col("score"))
-    running = with_running_totals(from_the_top, ["_behind"], ["churned", "retained"], groups)
     precision = F.col("churned_through") / (F.col("churned_through") + F.col("retained_through"))
-    return running.groupBy(*groups).agg(*_sizes(), _roc_auc(), _mean_over_churned(precision).alias("pr_auc"))
+    pr_auc = _mean_over_churned(precision).alias("pr_auc")
+    return _from_the_top(tallies, groups).groupBy(*groups).agg(*_sizes(), _roc_auc(), pr_auc)
 
 
 def exact_areas(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """:func:`areas` for rows with ``attrited`` and a non-null ``score``."""
-    return areas(materialize(predictions.groupBy(*groups, "score").agg(*_class_counts())), groups)
+    return areas(_tallies(predictions, groups), groups)
+
+
+def best_thresholds(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each group with churners, the ``score`` from which flagging customers gives the best F2; the highest of equals."""
+    hits, churned = F.col("churned_through"), F.col("churned_total")
+    flagged = hits + F.col("retained_through")
+    outcome = F.struct(
+        (5 * hits / (4 * churned + flagged)).alias("f2"),
+        F.col("score").alias("threshold"),
+        flagged.alias("flagged"),
+        (hits / flagged).alias("precision_score"),
+        (hits / churned).alias("recall_score"),
+    )
+    candidates = _from_the_top(_tallies(predictions, groups), groups).where(churned > 0)
+    return candidates.groupBy(*groups).agg(F.max(outcome).alias("best")).select(*groups, "best.*")
 
 
 def estimated_areas(
@@ -92,6 +106,15 @@ def ensemble_gain(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     return per_model.withColumn("gain", zero_below(lead, 1e-12))
 
 
+def _tallies(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
+    return materialize(predictions.groupBy(*groups, "score").agg(*_class_counts()))
+
+
+def _from_the_top(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add how many of each class score at least as high."""
+    return with_running_totals(tallies.withColumn("_behind", -F.col("score")), ["_behind"], ["churned", "retained"], groups)
+
+
 def _class_counts() -> list[Column]:
     return [F.count_if("attrited").alias("churned"), F.count_if(~F.col("attrited")).alias("retained")]
 

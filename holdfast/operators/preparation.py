@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant, names_where, number
 from holdfast.operators.columns import rows_from, small_table
-from holdfast.schema import CATEGORIES, MEASURES
+from holdfast.schema import CATEGORIES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import concurrently
 
 # Levels become model features, so their list travels with the model. Beyond this many, a column is free text.
@@ -135,6 +135,12 @@ def indicator_values(encoded_levels: dict[str, list[str]]) -> Column:
     return F.array(*values).cast("array<int>")
 
 
+def feature_table(filled: DataFrame, numeric: Sequence[str], encoded_levels: dict[str, list[str]]) -> DataFrame:
+    """Id, label and features, ready to be stored. The indicators' names are kept in the metadata of their column."""
+    names = {"names": indicator_names(encoded_levels)}
+    return filled.select(CUSTOMER_ID, LABEL, *numeric, indicator_values(encoded_levels).alias("indicators", metadata=names))
+
+
 def fills_without_own_fold(
     df: DataFrame, folds: int, measures: Sequence[str] = MEASURES, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:

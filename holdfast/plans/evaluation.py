@@ -62,6 +62,13 @@ def model_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.estimated_areas(predictions.withColumnRenamed("probability", "score"), MODEL)
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability from which each model should predict churn to reach its best held-out F2."""
+    predictions = _predictions(spark, data_dir, ["attrited"], scores=["probability"])
+    best = curves.best_thresholds(predictions.withColumnRenamed("probability", "score"), MODEL)
+    return best.select(*MODEL, "threshold", "flagged", "precision_score", "recall_score", "f2")
+
+
 def ensemble_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much ROC-AUC each ensemble gains over its best base model."""
     predictions = _predictions(spark, data_dir, ["attrited"], scores=["probability", *BASE_PROBABILITIES])

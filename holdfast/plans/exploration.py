@@ -61,6 +61,12 @@ def flag_outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.where(F.col("outlier_count") > 0).select(CUSTOMER_ID, "outlier_measures", "outlier_count")
 
 
+def filter_outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshot without the customers of :func:`flag_outlier_customers`, for models that outliers would sway."""
+    flagged = outliers.with_outlier_flags(read_customers(spark, data_dir), MEASURES)
+    return flagged.where(F.col("outlier_count") == 0).select(CUSTOMER_ID, *RECORD)
+
+
 def box_stats_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the compared measures, for churned and for retained customers."""
     labelled = read_customers(spark, data_dir).where(labels.has_valid_flag()).withColumn(LABEL, labels.mapped_label())

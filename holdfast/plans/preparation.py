@@ -1,13 +1,11 @@
 """Jobs that turn raw customer records into model-ready ones."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import behaviour
 from holdfast.operators import classes, folds, selection
-from holdfast.operators.preparation import Fills, Preparation, fills_without_own_fold, indicator_names, indicator_values
+from holdfast.operators.preparation import Fills, Preparation, feature_table, fills_without_own_fold, indicator_values
 from holdfast.operators.scaling import Scaling
 from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import materialize, output_folder
@@ -43,7 +41,7 @@ def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | No
     """Make the label, drop the leaking columns, fill the gaps and encode the categories. Publishes ``prepared``."""
     out = output_folder(spark, out_dir, "prepare_training_table")
     preparation, filled = _prepare(spark, data_dir)
-    _publish_features(filled, MEASURES, preparation.encoded_levels, f"{out}/prepared")
+    Table(spark, f"{out}/prepared").replace(feature_table(filled, MEASURES, preparation.encoded_levels))
     return filled.select(CUSTOMER_ID, LABEL, *MEASURES, preparation.active_indicators().alias("indicators"))
 
 
@@ -52,9 +50,8 @@ def prepare_engineered_table(spark: SparkSession, data_dir: str, out_dir: str |
     out = output_folder(spark, out_dir, "prepare_engineered_table")
     preparation, filled = _prepare(spark, data_dir)
     derived = behaviour.columns_of(behaviour.TRAINING_FEATURES)
-    engineered = filled.withColumns(derived)
-    stored = _publish_features(engineered, (*MEASURES, *derived), preparation.encoded_levels, f"{out}/engineered")
-    return stored.select(CUSTOMER_ID, LABEL, *derived)
+    engineered = feature_table(filled.withColumns(derived), (*MEASURES, *derived), preparation.encoded_levels)
+    return Table(spark, f"{out}/engineered").replace(engineered).select(CUSTOMER_ID, LABEL, *derived)
 
 
 def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,7 +59,8 @@ def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = output_folder(spark, out_dir, "select_features")
     preparation, filled = _prepare(spark, data_dir)
     report = materialize(selection.feature_report(filled, MEASURES, preparation.encoded_levels))
-    _publish_features(filled, *selection.kept_features(report, MEASURES, preparation.encoded_levels), f"{out}/selected")
+    kept = selection.kept_features(report, MEASURES, preparation.encoded_levels)
+    Table(spark, f"{out}/selected").replace(feature_table(filled, *kept))
     return report
 
 
@@ -113,11 +111,3 @@ def _prepare(spark: SparkSession, data_dir: str) -> tuple[Preparation, DataFrame
     customers = read_labelled_customers(spark, data_dir)
     preparation = Preparation.fit(customers)
     return preparation, preparation.fills.apply(customers)
-
-
-def _publish_features(
-    filled: DataFrame, numeric: Sequence[str], encoded_levels: dict[str, list[str]], path: str
-) -> DataFrame:
-    """Store id, label and features. The indicators' names are kept in the metadata of their column."""
-    indicators = indicator_values(encoded_levels).alias("indicators", metadata={"names": indicator_names(encoded_levels)})
-    return Table(filled.sparkSession, path).replace(filled.select(CUSTOMER_ID, LABEL, *numeric, indicators))

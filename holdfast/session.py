@@ -16,9 +16,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session for the jobs. Under ``spark-submit``, leave ``master`` to the submit command."""
-    builder = SparkSession.builder.appName("holdfast").config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **settings}
-    )
+    builder = SparkSession.builder.appName("holdfast").config(map={"spark.ui.enabled": "false", **settings})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
