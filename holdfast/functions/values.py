@@ -32,7 +32,13 @@ def zero_below(value: Column, smallest: float) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition holds, in the mapping's order. A null condition does not hold."""
-    return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))
+    return present_names(F.when(holds, name) for name, holds in conditions.items())
+
+
+def present_names(names: Iterable[Column]) -> Column:
+    """An array of the names that are not null. ``array_compact`` would take the whole stage out of compiled code."""
+    blank = F.lit("")
+    return F.array_remove(F.array(*(F.coalesce(name, blank) for name in names)), "")
 
 
 def constant(value: Any, kind: str) -> Column:

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.workers import ship_package
@@ -35,28 +35,22 @@ def fit_per_group(df: DataFrame, groups: Sequence[str], inputs: Sequence[str], c
     rows = df.select(*groups, *inputs, churned.alias("_churned")).persist()
     try:
         sizes = rows.groupBy(*groups).agg(F.count("*").alias("n"), F.count_if("_churned").alias("n_churned"))
-        state, active = _store(sizes.where("n_churned BETWEEN 1 AND n - 1").withColumns(start))
+        state = materialize(sizes.where("n_churned BETWEEN 1 AND n - 1").withColumns(start))
         for _ in range(MAX_STEPS):
-            if not active:
+            points = state.where("active").select(*groups, "n", "n_churned", *trial)
+            if not (active := points.count()):
                 weights = F.array(*best[1:]).alias("weights")
                 return state.select(*groups, "n", F.col(best[0]).alias("intercept"), weights, "objective")
-            points = state.where("active").select(*groups, "n", "n_churned", *trial)
-            at_trial = join_group_values(rows, points, groups, active)
+            at_trial = join_group_values(rows, points, groups, "n", active)
             for columns in per_row:
                 at_trial = at_trial.withColumns(columns)
-            evaluated = state.hint("shuffle_hash").join(at_trial.groupBy(*groups).agg(*sums), groups, "left")
-            state, active = _store(evaluated.mapInPandas(partial(_newton_steps, size, state.columns), state.schema))
+            evaluated = state.join(at_trial.groupBy(*groups).agg(*sums), groups, "left")
+            state = materialize(evaluated.mapInPandas(partial(_newton_steps, size, state.columns), state.schema))
     finally:
         rows.unpersist()
     raise RuntimeError(f"{active} logistic fit(s) did not converge in {MAX_STEPS} steps")
 
 
-def _store(state: DataFrame) -> tuple[DataFrame, int]:
-    """The state without its lineage, and how many of its fits are still active."""
-    seen = Observation()
-    return materialize(state.observe(seen, F.count_if("active").alias("fits"))), seen.get["fits"]
-
-
 def _derivatives(inputs: Sequence[str]) -> tuple[list[dict[str, Column]], list[Column]]:
     """The columns to add to each row, in turn, and the aggregates that give loss, gradient and hessian."""
     x = [F.lit(1.0), *map(F.col, inputs)]

@@ -5,7 +5,6 @@ fit, tree and level, and its boosting has no leaf limit, penalties or minimum le
 and a grouped reduce, advances every model at once. Only trees come back, and their size does not grow with the table.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count

@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators import folds
-from holdfast.operators.folds import FOLDS, SEED
+from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, Line, deal
 from holdfast.schema import CUSTOMER_ID, require_choice
 
 CROSS_VALIDATIONS = ("stratified", "shuffled")
 HOLDOUTS = ("stratified_holdout", "plain_holdout")
+MAX_FOLDS = 20
 
 
 @dataclass(frozen=True)
@@ -39,8 +39,8 @@ class Scheme:
 
     def __post_init__(self):
         require_choice("validation method", self.method, (*CROSS_VALIDATIONS, *HOLDOUTS, "none"))
-        if not 2 <= self.folds <= 100:
-            raise ValueError(f"the number of folds must lie from 2 to 100, not {self.folds}")
+        if not 2 <= self.folds <= MAX_FOLDS:
+            raise ValueError(f"the number of folds must lie from 2 to {MAX_FOLDS}, not {self.folds}")
 
     @property
     def cell_count(self) -> int:
@@ -48,16 +48,13 @@ class Scheme:
 
     def assign(self, labelled: DataFrame) -> DataFrame:
         """Add ``fold`` and ``cell``."""
-        if self.method in CROSS_VALIDATIONS:
-            placed = folds.shuffled_line(labelled, self.seed, by_label=self.method == "stratified")
-            fold, turn = folds.dealt_to(F.col("position"), self.folds), F.expr(f"position div {self.folds}")
-        elif self.method in HOLDOUTS:
-            holdout = folds.stratified_holdout if self.method == "stratified_holdout" else folds.plain_holdout
-            placed, fold, turn = holdout(labelled, seed=self.seed), F.col("held_out").cast("int"), F.col("position")
+        if self.method == "none":
+            placed = labelled.withColumn("cell", F.pmod(F.xxhash64(F.lit(self.seed), CUSTOMER_ID), F.lit(self.folds)))
         else:
-            placed, fold, turn = labelled, F.lit(0), F.xxhash64(F.lit(self.seed), CUSTOMER_ID)
-        cell = (fold * self.folds + F.pmod(turn, F.lit(self.folds))).cast("smallint")
-        return placed.select(*labelled.columns, fold.alias("fold"), cell.alias("cell"))
+            line = Line.of(labelled, self.seed, stratified=self.method.startswith("stratified"))
+            by_fold = line.holdout_quotas(TEST_SHARE) if self.method in HOLDOUTS else line.fold_quotas(self.folds)
+            placed = line.cut([self._cell_quotas(section) for section in by_fold], "cell")
+        return placed.withColumns({"cell": F.col("cell").cast("smallint"), "fold": F.expr(f"int(cell div {self.folds})")})
 
     def test_splits(self) -> dict[int, Split]:
         """The split that tests each fold."""
@@ -76,6 +73,13 @@ class Scheme:
             return Split(everyone, inner=tuple(Split(split.train, split.test) for split in self.test_splits().values()))
         return Split(everyone, inner=self._inner_splits(everyone))
 
+    def _cell_quotas(self, fold_quotas: dict[int, int]) -> dict[int, int]:
+        return {
+            fold * self.folds + inner: part
+            for fold, size in fold_quotas.items()
+            for inner, part in enumerate(deal(size, self.folds, start=fold * size))
+        }
+
     def _inner_splits(self, cells: frozenset[int]) -> tuple[Split, ...]:
         tests = (frozenset(cell for cell in cells if cell % self.folds == turn) for turn in range(self.folds))
         return tuple(Split(cells - test, test) for test in tests)

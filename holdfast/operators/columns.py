@@ -76,3 +76,11 @@ def measure_values(df: DataFrame, measures: Sequence[str], keep: Sequence[str] =
     """One ``measure, value`` row per value that is present, so that one aggregation serves all measures."""
     numbers = df.select(*keep, *(number(name).alias(name) for name in measures))
     return numbers.unpivot(list(keep), list(measures), "measure", "value").where(F.col("value").isNotNull())
+
+
+def per_measure(df: DataFrame, measures: Sequence[str], **aggregates: str) -> dict[str, dict[str, Any]]:
+    """Each measure's named SQL ``aggregates``, in which ``{}`` stands for its value or null; all from one scan."""
+    numbers = df.select(*(number(name).alias(name) for name in measures))
+    wanted = [aggregate.replace("{}", f"`{name}`") for name in measures for aggregate in aggregates.values()]
+    found = iter(numbers.selectExpr(*wanted).first() if wanted else ())
+    return {name: {aggregate: next(found) for aggregate in aggregates} for name in measures}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import ratio_or_zero, zero_below
 from holdfast.operators.ranking import with_running_totals
-from holdfast.operators.skew import join_group_values
+from holdfast.operators.skew import broadcast_if_few
 from holdfast.schema import BASE_MODELS, BASE_PROBABILITIES
 from holdfast.session import materialize
 
@@ -89,7 +89,8 @@ def estimated_areas(
     count = doubtful.count()
     if count == 0:
         return accepted
-    return accepted.unionByName(exact_areas(join_group_values(predictions, doubtful, groups, count), groups))
+    in_doubt = predictions.join(broadcast_if_few(doubtful, count), list(groups), "left_semi")
+    return accepted.unionByName(exact_areas(in_doubt, groups))
 
 
 def ensemble_gain(predictions: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import advice
+from holdfast.operators.skew import without_copies
 from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, FLAG
 
 VERSION = ("as_of", "feed_id")
@@ -56,7 +57,7 @@ def customer_state(feed: DataFrame) -> DataFrame:
     """Per customer, the number of ``versions`` and the newest record's feedback. Works on a stream too."""
     versions = feed.dropna(subset=CUSTOMER_ID).select(CUSTOMER_ID, *VERSION, advice.feedback().alias("feedback"))
     return (
-        versions.dropDuplicates(["feed_id"])
+        without_copies(versions, "feed_id")
         .groupBy(CUSTOMER_ID)
         .agg(F.count("*").alias("versions"), newest(["feedback"]).alias("record"))
         .select(CUSTOMER_ID, "versions", "record.feed_id", "record.as_of", "record.feedback")

@@ -1,115 +1,105 @@
 """Cross-validation folds and holdout sets of exact sizes.
 
-Customers are lined up, by id or by a seeded hash of it, and a customer's place in the line decides where they go.
-The outcome is therefore the same under any row order, partitioning or task retry.
+Customers stand in a line, by id or by a seeded hash of it, and the line is cut into stretches of the wanted sizes.
+Only the keys at the cuts are looked up. Each row then finds its stretch by comparing, so the table is never shuffled,
+and the outcome is the same under any row order, partitioning or task retry.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.operators.ranking import hash_slices, range_slices, with_position
+from holdfast.operators.ranking import keys_at
 from holdfast.schema import CUSTOMER_ID, LABEL, require_choice
 
 FOLDS = 5
 SEED = 42
 TEST_SHARE = 0.2
 
-
-def contiguous_folds(df: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``fold``: consecutive blocks by id, of which the first ``n mod folds`` are one larger."""
-    rows = df.count()
-    lined_up = with_position(df, [CUSTOMER_ID], slices=range_slices(df, [CUSTOMER_ID], rows))
-    return lined_up.select(*df.columns, _fill_quotas(_dealt_quotas(0, rows, folds)).alias("fold"))
-
-
-def shuffled_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: everyone is shuffled and dealt out in turn."""
-    return shuffled_line(df, seed).select(*df.columns, dealt_to(F.col("position"), folds).alias("fold"))
-
-
-def stratified_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold``: one label after the other is shuffled and dealt out, so sizes are even per label and in total."""
-    lined_up = shuffled_line(df, seed, by_label=True)
-    return lined_up.select(*df.columns, dealt_to(F.col("position"), folds).alias("fold"))
-
-
-def ordered_stratified_folds(df: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Add ``fold`` without shuffling: each label fills, by id, the quotas that dealing the labels would give it.
-
-    The label of the smallest id is dealt first.
-    """
-    labels = df.groupBy(LABEL).agg(F.min(CUSTOMER_ID).alias("first_id"), F.count("*").alias("size")).collect()
-    fold, dealt = F.lit(None).cast("int"), 0
-    for label in sorted(labels, key=lambda label: label.first_id):
-        quotas = _dealt_quotas(dealt, label.size, folds)
-        fold = F.when(F.col(LABEL) == label[LABEL], _fill_quotas(quotas)).otherwise(fold)
-        dealt += label.size
-    lined_up = with_position(df, [CUSTOMER_ID], within=[LABEL], slices=range_slices(df, [CUSTOMER_ID], dealt))
-    return lined_up.select(*df.columns, fold.alias("fold"))
+# For each fold method, whether it shuffles and whether it keeps the churn share.
+FOLD_METHODS = {
+    "stratified": (True, True),
+    "shuffled": (True, False),
+    "contiguous": (False, False),
+    "stratified_ordered": (False, True),
+}
+
+# For each section of a line, how many customers in turn get each number.
+Quotas = Sequence[dict[int, int]]
+
+
+@dataclass(frozen=True)
+class Line:
+    """Customers in order. A ``stratified`` line has one section per label, the other kind a single section."""
+
+    customers: DataFrame
+    seed: int | None
+    stratified: bool
+    sizes: list[int]
+    label_of_first_id: int
+
+    @classmethod
+    def of(cls, df: DataFrame, seed: int | None, stratified: bool) -> Self:
+        """Shuffled by ``seed``, or in id order without one."""
+        section = F.col(LABEL) if stratified else F.lit(0)
+        rows, churned, first = df.agg(F.count("*"), F.count_if(section == 1), F.min_by(section, CUSTOMER_ID)).first()
+        return cls(df, seed, stratified, [rows - churned, churned], first)
+
+    def fold_quotas(self, folds: int) -> Quotas:
+        """What folds 1 to ``folds`` get when one section after the other is dealt out, that of the smallest id first.
+
+        Sizes thus differ by at most one, per section and in total.
+        """
+        if folds < 2:
+            raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
+        dealt_before = (self.sizes[1], 0) if self.label_of_first_id else (0, self.sizes[0])
+        return [dict(enumerate(deal(size, folds, start), 1)) for size, start in zip(self.sizes, dealt_before)]
+
+    def holdout_quotas(self, test_share: float) -> Quotas:
+        """1 for ``test_share`` of everyone, rounded up and divided in proportion among the sections; 0 for the rest."""
+        if not 0 < test_share < 1:
+            raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
+        tested = math.ceil(sum(self.sizes) * Fraction(str(test_share)))
+        of_first = round(Fraction(tested * self.sizes[0], max(sum(self.sizes), 1)))
+        return [{1: part, 0: size - part} for size, part in zip(self.sizes, (of_first, tested - of_first))]
+
+    def cut(self, quotas: Quotas, column: str) -> DataFrame:
+        """The customers with ``column``, the number whose quota each one fills."""
+        # The hash maps 64-bit ids one to one, so places never tie.
+        place = F.col(CUSTOMER_ID) if self.seed is None else F.xxhash64(F.lit(self.seed), CUSTOMER_ID)
+        placed, by = self.customers.withColumn("_place", place), [LABEL] if self.stratified else []
+        stretches = [(label, *quota) for label, section in enumerate(quotas) for quota in section.items() if quota[1]]
+        ends = [end - 1 for end in accumulate(size for _, _, size in stretches)]
+        last = keys_at(placed, "_place", ends, sum(self.sizes), by, hashed=self.seed is not None)
+        section = LABEL if self.stratified else 0
+        cases = "".join(
+            f"WHEN {section} = {label} AND _place <= {last[end]} THEN {number} "
+            for (label, number, _), end in zip(stretches, ends)
+        )
+        return placed.withColumn(column, F.expr(f"CASE {cases} END") if cases else F.lit(0)).drop("_place")
 
 
 def assign_folds(df: DataFrame, method: str | None = None, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
-    """Add ``fold`` by the named method. Without a name, folds keep the churn share and are not shuffled."""
-    methods = {
-        "stratified": lambda: stratified_folds(df, folds, seed),
-        "shuffled": lambda: shuffled_folds(df, folds, seed),
-        "contiguous": lambda: contiguous_folds(df, folds),
-        "stratified_ordered": lambda: ordered_stratified_folds(df, folds),
-    }
+    """Add ``fold``, from 1, by the named method. Without a name, folds keep the churn share and are not shuffled."""
     method = "stratified_ordered" if method is None else method
-    require_choice("fold method", method, methods)
-    if folds < 2:
-        raise ValueError(f"cross-validation needs at least 2 folds, not {folds}")
-    return methods[method]()
-
-
-def plain_holdout(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add the shuffled ``position`` and ``held_out``, which is true for ``test_share`` of the rows, rounded up."""
-    rows = df.count()
-    held_out = F.col("position") < _test_size(rows, test_share)
-    return shuffled_line(df, seed, rows=rows).withColumn("held_out", held_out)
-
-
-def stratified_holdout(df: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Like :func:`plain_holdout`, but each label gets its proportional part of the test set."""
-    rows, retained = df.agg(F.count("*"), F.count_if(F.col(LABEL) == 0)).first()
-    tested = _test_size(rows, test_share)
-    tested_retained = round(Fraction(tested * retained, max(rows, 1)))
-    # Label 0 stands before label 1, so one stretch of the line across their border holds the right numbers of both.
-    first = retained - tested_retained
-    held_out = F.col("position").between(first, first + tested - 1)
-    return shuffled_line(df, seed, by_label=True, rows=rows).withColumn("held_out", held_out)
-
-
-def shuffled_line(df: DataFrame, seed: int, by_label: bool = False, rows: int | None = None) -> DataFrame:
-    """Add each row's ``position`` in a pseudo-random order; with ``by_label``, one label after the other."""
-    drawn = df.withColumn("_draw", F.xxhash64(F.lit(seed), CUSTOMER_ID))
-    slices = hash_slices(drawn, "_draw", df.count() if rows is None else rows)
-    if by_label:
-        slices = F.shiftleft(F.col(LABEL).cast("bigint"), 32) + slices
-    return with_position(drawn, ["_draw", CUSTOMER_ID], slices=slices).drop("_draw")
-
-
-def dealt_to(position: Column, folds: int) -> Column:
-    """The fold, from 1, that receives this position when a line is dealt out in turn."""
-    return (position % folds + 1).cast("int")
-
-
-def _test_size(rows: int, test_share: float) -> int:
-    if not 0 < test_share < 1:
-        raise ValueError(f"the test share must lie between 0 and 1, not {test_share}")
-    return math.ceil(rows * Fraction(str(test_share)))
+    require_choice("fold method", method, FOLD_METHODS)
+    shuffled, stratified = FOLD_METHODS[method]
+    line = Line.of(df, seed if shuffled else None, stratified)
+    return line.cut(line.fold_quotas(folds), "fold")
 
 
-def _dealt_quotas(start: int, size: int, folds: int) -> list[int]:
-    """How many of the ``size`` positions from ``start`` on each fold is dealt."""
-    return [len(range((fold - start) % folds, size, folds)) for fold in range(folds)]
+def assign_holdout(df: DataFrame, stratified: bool, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
+    """Add ``held_out``, which is true for a random ``test_share`` of the rows; if ``stratified``, of each label."""
+    line = Line.of(df, seed, stratified)
+    return line.cut(line.holdout_quotas(test_share), "held_out").withColumn("held_out", F.col("held_out") == 1)
 
 
-def _fill_quotas(quotas: list[int]) -> Column:
-    """The fold of each ``position`` when the line fills one quota after the other."""
-    return sum(((F.col("position") >= end).cast("int") for end in accumulate(quotas[:-1])), F.lit(1))
+def deal(size: int, hands: int, start: int = 0) -> list[int]:
+    """How many of ``size`` cards each hand gets, when ``start`` cards have been dealt before."""
+    return [len(range((hand - start) % hands, size, hands)) for hand in range(hands)]

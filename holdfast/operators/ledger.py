@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions import utc
+from holdfast.operators.skew import without_copies
 from holdfast.schema import CUSTOMER_ID
 
 
@@ -17,7 +18,8 @@ def counted_events(events: DataFrame) -> DataFrame:
     known = events.where(F.col("event_type").isin("purchase", "contact")).dropna(subset=[CUSTOMER_ID, "event_time"])
     purchase = F.col("event_type") == "purchase"
     cents = F.coalesce(F.when(purchase, F.col("amount_cents")), F.lit(0))
-    return known.select("event_id", CUSTOMER_ID, "event_time", purchase.alias("purchase"), cents.alias("cents")).distinct()
+    narrow = known.select("event_id", CUSTOMER_ID, "event_time", purchase.alias("purchase"), cents.alias("cents"))
+    return without_copies(narrow, "event_id")
 
 
 def monthly_activity(events: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ Spark's exact ``percentile`` gathers all distinct values of a group in one task.
 running totals over the counts of each value, which stay distributed however many values there are.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import names_where, number
-from holdfast.operators.columns import measure_values, rows_from
+from holdfast.functions.values import constant, names_where, number
+from holdfast.operators.columns import measure_values
 from holdfast.operators.ranking import report_rank, with_running_totals
 from holdfast.operators.skew import join_group_values
 from holdfast.session import materialize
@@ -18,17 +18,21 @@ from holdfast.session import materialize
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_WIDTHS = 1.5
 
-Fences = Mapping[str, tuple[float, float]]
+# A KLL sketch of size k misses a rank by under 3 / k in 99 of 100 runs. This size per error leaves a fivefold margin.
+SKETCH_SIZE_TIMES_ERROR = 16
+SMALLEST_RANK_ERROR = 0.00025
 
 
-def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """How often each ``value`` occurs in each group; stored, because every later step reads it."""
-    return materialize(values.groupBy(*groups, "value").agg(F.count("*").alias("times")))
+def value_counts(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How many ``times`` each ``value`` of each ``measure`` occurs; stored, because every later step reads it."""
+    values = df.select(*by, F.posexplode(F.array(*map(number, measures))).alias("at", "value")).dropna()
+    counts = values.groupBy(*by, "at", "value").agg(F.count("*").alias("times"))
+    return materialize(counts.withColumn("measure", constant(list(measures), "array<string>")[F.col("at")]).drop("at"))
 
 
-def quartiles(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """``n``, the linearly interpolated quartiles and the fences of each group of :func:`value_counts`."""
-    through, value = F.col("times_through"), F.col("value")
+def quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``n``, the linearly interpolated quartiles and the fences of each measure and group of :func:`value_counts`."""
+    groups, through, value = ["measure", *by], F.col("times_through"), F.col("value")
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(through > position, value))
@@ -46,14 +50,14 @@ def quartiles(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     return found.withColumns(_fence_columns())
 
 
-def box_figures(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Quartiles, fences, whiskers, outlier count, extremes and mean of the non-null ``value`` in each group."""
-    counts = value_counts(values, groups)
-    boxes = materialize(quartiles(counts, groups))
+def box_figures(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Quartiles, fences, whiskers, outlier count, extremes and mean of each measure, in each non-null group."""
+    counts = value_counts(df, measures, by)
+    boxes = materialize(quartiles(counts, by))
     value, times = F.col("value"), F.col("times")
     inside = value.between(F.col("lower_bound"), F.col("upper_bound"))
     return (
-        join_group_values(counts, boxes, groups, boxes.count())
+        join_group_values(counts, boxes, ["measure", *by], "n", boxes.count())
         .groupBy(*boxes.columns)
         .agg(
             F.least(F.min(F.when(inside, value)), F.col("q1")).alias("whisker_low"),
@@ -66,43 +70,37 @@ def box_figures(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def box_plot(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """What it takes to draw each group's box."""
-    return box_figures(values, groups).select(*groups, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
+def box_plot(df: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What it takes to draw each box."""
+    return box_figures(df, measures, by).select("measure", *by, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
 def outlier_summary(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's exact quartiles and outliers, ranked by their share."""
-    figures = box_figures(measure_values(df, measures), ["measure"])
-    fences = ["lower_bound", "upper_bound"]
-    return figures.select(
-        "measure", "n", *QUARTILES, *fences, "outliers", _outlier_percent(), "min_value", "max_value", "mean_value"
-    ).withColumn("rank", report_rank(F.desc("outlier_percent"), "measure"))
+    fences, extent = ["lower_bound", "upper_bound"], ["min_value", "max_value", "mean_value"]
+    summary = box_figures(df, measures).select("measure", "n", *QUARTILES, *fences, "outliers", _outlier_percent(), *extent)
+    return summary.withColumn("rank", report_rank(F.desc("outlier_percent"), "measure"))
 
 
 def approximate_outlier_summary(df: DataFrame, measures: Sequence[str], rank_error: float = 0.001) -> DataFrame:
     """Outliers counted exactly against quartiles from a sketch: two scans, and no shuffle of the values."""
-    # Merging sketches can double their error, so they are built with room to spare.
-    accuracy = round(4 / rank_error)
+    if not SMALLEST_RANK_ERROR <= rank_error < 1:
+        raise ValueError(f"the rank error must lie from {SMALLEST_RANK_ERROR} to below 1, not {rank_error}")
+    sketch = F.kll_sketch_agg_double("value", round(SKETCH_SIZE_TIMES_ERROR / rank_error))
     sketched = measure_values(df, measures).groupBy("measure").agg(
         F.count("*").alias("n"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        F.percentile_approx("value", list(QUARTILES.values()), accuracy).alias("found"),
+        *(F.kll_sketch_get_quantile_double(sketch, F.lit(share)).alias(name) for name, share in QUARTILES.items()),
     )
-    named = sketched.withColumns({name: F.col("found")[at] for at, name in enumerate(QUARTILES)}).drop("found")
-    boxes = materialize(named.withColumns(_fence_columns()))
-    outside = _outside(measures, _collect_fences(boxes))
-    counts = df.agg(*(F.count_if(test).alias(name) for name, test in outside.items())).select(
-        rows_from("measure", {name: {"outliers": F.col(name)} for name in measures})
-    )
-    return boxes.join(counts, "measure").select("*", _outlier_percent())
+    boxes = materialize(sketched.withColumns(_fence_columns()))
+    counts = df.agg(*(F.count_if(test).alias(name) for name, test in _outside(measures, boxes).items()))
+    return boxes.join(counts.unpivot([], list(measures), "measure", "outliers"), "measure").select("*", _outlier_percent())
 
 
 def with_outlier_flags(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add ``outlier_measures``, the sorted names of the row's outlying measures, and ``outlier_count``."""
-    counts = value_counts(measure_values(df, measures), ["measure"])
-    outside = _outside(sorted(measures), _collect_fences(quartiles(counts, ["measure"])))
+    outside = _outside(sorted(measures), quartiles(value_counts(df, measures)))
     flagged = df.withColumn("outlier_measures", names_where(outside))
     return flagged.withColumn("outlier_count", F.size("outlier_measures"))
 
@@ -116,10 +114,7 @@ def _outlier_percent() -> Column:
     return (100 * F.col("outliers") / F.col("n")).alias("outlier_percent")
 
 
-def _collect_fences(boxes: DataFrame) -> Fences:
-    """The fences of a table with one row per measure."""
-    return {row.measure: (row.lower_bound, row.upper_bound) for row in boxes.collect()}
-
-
-def _outside(measures: Sequence[str], fences: Fences) -> dict[str, Column]:
+def _outside(measures: Sequence[str], boxes: DataFrame) -> dict[str, Column]:
+    """The test for an outlier of each measure, from a table with one row of fences per measure."""
+    fences = {row.measure: (row.lower_bound, row.upper_bound) for row in boxes.collect()}
     return {name: ~number(name).between(*fences[name]) if name in fences else F.lit(False) for name in measures}

@@ -5,15 +5,16 @@ category only null is a gap, and the most frequent level fills it. Every level b
 0/1 indicator. Levels are compared as written and ordered by code point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.values import constant, names_where, number
-from holdfast.operators.columns import rows_from, small_table
+from holdfast.functions.values import constant, names_where, present_names
+from holdfast.operators.columns import per_measure, small_table
 from holdfast.schema import CATEGORIES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import concurrently
 
@@ -32,17 +33,16 @@ class Fills:
     def fit(cls, df: DataFrame, measures: Sequence[str] = MEASURES, categories: Sequence[str] = CATEGORIES) -> Self:
         """Learn the fills alone, which works for any number of levels."""
         modes = _level_counts(df, categories).dropna().groupBy("attribute").agg(_most_frequent_level())
-        means, modes = concurrently(df.sparkSession, [_measure_means(df, measures).collect, modes.collect])
+        means, modes = concurrently(df.sparkSession, [partial(_measure_means, df, measures), modes.collect])
         return cls(
-            numbers=dict.fromkeys(measures) | {row.attribute: row.fill_number for row in means},
+            numbers={name: found["mean"] for name, found in means.items()},
             texts=dict.fromkeys(categories) | {row.attribute: row.fill_text for row in modes},
         )
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Fill the gaps. Measures become doubles; categories stay text."""
-        numbers = {name: F.coalesce(_usable(name), F.lit(fill)) for name, fill in self.numbers.items()}
-        texts = {name: F.coalesce(name, F.lit(fill)) for name, fill in self.texts.items()}
-        return df.withColumns(numbers | texts)
+        fills = {name: F.coalesce(name, F.lit(fill)) for name, fill in (self.numbers | self.texts).items()}
+        return _usable(df, self.numbers).withColumns(fills)
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,12 @@ class Preparation:
     def fit(cls, df: DataFrame, measures: Sequence[str] = MEASURES, categories: Sequence[str] = CATEGORIES) -> Self:
         """Learn from ``df``, reading each column once."""
         level_counts = _level_counts(df, categories).limit(MAX_LEVELS + 1)
-        means, counts = concurrently(df.sparkSession, [_measure_means(df, measures).collect, level_counts.collect])
+        means, counts = concurrently(df.sparkSession, [partial(_measure_means, df, measures), level_counts.collect])
         if len(counts) > MAX_LEVELS:
             raise ValueError(f"the categories have more than {MAX_LEVELS} levels, too many to encode as indicators")
 
-        numbers = dict.fromkeys(measures) | {row.attribute: row.fill_number for row in means}
-        gaps = dict.fromkeys(measures, 0) | {row.attribute: row.gaps for row in means}
+        numbers = {name: found["mean"] for name, found in means.items()}
+        gaps = {name: found["gaps"] for name, found in means.items()}
         levels, modes = {}, {}
         for name in categories:
             times = {row.level: row.times for row in counts if row.attribute == name}
@@ -86,16 +86,14 @@ class Preparation:
     def active_indicators(self) -> Column:
         """The sorted names of a filled row's indicators that are 1."""
         names = (
-            F.when(level_number(name, levels) > 0, F.concat(F.lit(f"{name}_"), name))
+            F.when(F.col(name).isin(levels), F.concat(F.lit(f"{name}_"), name))
             for name, levels in self.encoded_levels.items()
         )
-        return F.sort_array(F.array_compact(F.array(*names)))
+        return F.sort_array(present_names(names))
 
     def unseen_categories(self) -> Column:
         """The categories in which a filled row has a level that training never saw."""
-        return names_where(
-            {name: F.col(name).isNotNull() & (level_number(name, levels) == 0) for name, levels in self.levels.items()}
-        )
+        return names_where({name: F.isnotnull(name) & ~F.col(name).isin(seen) for name, seen in self.levels.items()})
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The learned values as a table with one row per attribute."""
@@ -126,19 +124,23 @@ def indicator_names(encoded_levels: dict[str, list[str]]) -> list[str]:
     return [f"{name}_{level}" for name, levels in encoded_levels.items() for level in levels]
 
 
-def indicator_values(encoded_levels: dict[str, list[str]]) -> Column:
-    """One 0 or 1 per indicator, in the order of :func:`indicator_names`.
-
-    They share one array column because levels such as 'Gold' and 'GOLD' cannot both name a Spark column.
-    """
-    values = [F.col(name).eqNullSafe(level) for name, levels in encoded_levels.items() for level in levels]
-    return F.array(*values).cast("array<int>")
+def indicator_values(encoded_levels: dict[str, list[str]]) -> list[Column]:
+    """One 0 or 1 per indicator, in the order of :func:`indicator_names`."""
+    return [F.col(name).eqNullSafe(level).cast("int") for name, levels in encoded_levels.items() for level in levels]
 
 
 def feature_table(filled: DataFrame, numeric: Sequence[str], encoded_levels: dict[str, list[str]]) -> DataFrame:
-    """Id, label and features, ready to be stored. The indicators' names are kept in the metadata of their column."""
-    names = {"names": indicator_names(encoded_levels)}
-    return filled.select(CUSTOMER_ID, LABEL, *numeric, indicator_values(encoded_levels).alias("indicators", metadata=names))
+    """Id, label and one column per feature.
+
+    Column names ignore case, so after 'card_category_GOLD' the level 'Gold' gets the column 'card_category_Gold_'.
+    """
+    taken, indicators = set(), []
+    for name, value in zip(indicator_names(encoded_levels), indicator_values(encoded_levels), strict=True):
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        indicators.append(value.alias(name))
+    return filled.select(CUSTOMER_ID, LABEL, *numeric, *indicators)
 
 
 def fills_without_own_fold(
@@ -149,20 +151,19 @@ def fills_without_own_fold(
     The rows are summed once per fold. Only those sums are then credited to the other folds.
     """
     all_folds = F.sequence(F.lit(1), F.lit(folds))
-    nothing = F.lit(None)
-    cells = {name: {"level": nothing.cast("string"), "value": _usable(name)} for name in measures}
-    cells |= {name: {"level": F.col(name), "value": nothing.cast("double")} for name in categories}
+    sums = (
+        F.struct(F.lit(name).alias("attribute"), F.count(name).alias("times"), F.sum(name).alias("total"))
+        for name in measures
+    )
+    totals = _usable(df, measures).groupBy("fold").agg(F.array(*sums).alias("sums")).select("fold", F.inline("sums"))
     credited = (
-        df.select("fold", rows_from("attribute", cells))
-        .dropna(how="all", subset=["level", "value"])
-        .groupBy("fold", "attribute", "level")
-        .agg(F.count("*").alias("times"), F.sum("value").alias("total"))
+        totals.unionByName(_level_counts(df, categories, by=["fold"]).dropna(), allowMissingColumns=True)
         .withColumn("fold", F.explode(F.array_remove(all_folds, F.col("fold"))))
         .groupBy("fold", "attribute", "level")
         .agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
     )
     # An empty tally for every fold and attribute keeps those without any values in the result.
-    blanks = [{"attribute": name, "times": 0} for name in cells]
+    blanks = [{"attribute": name, "times": 0} for name in (*measures, *categories)]
     empty = small_table(df.sparkSession, blanks, "attribute string, times bigint")
     return (
         credited.unionByName(empty.withColumn("fold", F.explode(all_folds)), allowMissingColumns=True)
@@ -175,21 +176,22 @@ def fills_without_own_fold(
     )
 
 
-def _usable(measure: str) -> Column:
-    return F.nullif(number(measure), F.lit(0.0))
+def _usable(df: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """``df`` with the measures as doubles, and null in place of every kind of gap."""
+    return df.withColumns({name: F.expr(f"nullif(nanvl(double(`{name}`), 0), 0)") for name in measures})
 
 
-def _measure_means(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    usable = df.select(*(_usable(name).alias(name) for name in measures))
-    values = usable.unpivot([], list(measures), "attribute", "value")
+def _measure_means(df: DataFrame, measures: Sequence[str]) -> dict[str, dict[str, Any]]:
     # Rounding can move the mean of a constant column off its value, and filling would then make the column vary.
-    mean = F.least(F.greatest(F.avg("value"), F.min("value")), F.max("value"))
-    return values.groupBy("attribute").agg(mean.alias("fill_number"), F.count_if(F.isnull("value")).alias("gaps"))
+    mean = "least(greatest(avg({}), min({})), max({}))"
+    return per_measure(_usable(df, measures), measures, mean=mean, gaps="count(*) - count({})")
 
 
-def _level_counts(df: DataFrame, categories: Sequence[str]) -> DataFrame:
-    levels = df.unpivot([], list(categories), "attribute", "level")
-    return levels.groupBy("attribute", "level").agg(F.count("*").alias("times"))
+def _level_counts(df: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """How often each ``level`` of each ``attribute`` occurs. Counting combinations first takes one lookup per row."""
+    combinations = df.groupBy(*by, *categories).count()
+    levels = combinations.unpivot([*by, "count"], list(categories), "attribute", "level")
+    return levels.groupBy(*by, "attribute", "level").agg(F.sum("count").alias("times"))
 
 
 def _most_frequent_level() -> Column:

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import number
 from holdfast.operators.columns import numeric_columns, rows_from, text_columns
 from holdfast.operators.ranking import report_rank
-from holdfast.operators.skew import salt
+from holdfast.operators.skew import join_group_values
+from holdfast.session import materialize
 
 
 def column_profile(df: DataFrame) -> DataFrame:
@@ -52,20 +53,17 @@ def unknown_values(df: DataFrame, analysed_columns: int) -> DataFrame:
 def repeated_records(df: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """The rows that agree in all ``compared`` columns with a row of a smaller key; missing values are equal.
 
-    Records are counted and joined per salt, so even one record with millions of copies is spread over all cores.
+    Records travel as 128-bit fingerprints: among a trillion, the chance that any two clash is below 1e-14.
     """
-    values = _values(df)
-    record = F.struct(*(values[name].alias(name) for name in compared))
-    records = df.select(key, record.alias("_record"), salt(df, key).alias("_salt"))
-    all_salts = Window.partitionBy("_record")
-    first = f"first_{key}"
-    copies = (
-        records.groupBy("_record", "_salt")
-        .agg(F.min(key).alias(first), F.count("*").alias("group_size"))
-        .withColumns({first: F.min(first).over(all_salts), "group_size": F.sum("group_size").over(all_salts)})
-        .where(F.col("group_size") > 1)
-    )
-    return records.join(copies, ["_record", "_salt"]).where(F.col(key) != F.col(first)).select(key, first, "group_size")
+    values, first = _values(df), f"first_{key}"
+    # Hashing skips nulls, so which values are missing has to be hashed as well.
+    parts = [*(values[name] for name in compared), *(values[name].isNull() for name in compared)]
+    fingerprint = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)}
+    records = df.withColumns(fingerprint).select(key, *fingerprint)
+    groups = records.groupBy(*fingerprint).agg(F.min(key).alias(first), F.count("*").alias("group_size"))
+    repeated = materialize(groups.where(F.col("group_size") > 1))
+    copies = join_group_values(records, repeated, list(fingerprint), "group_size", repeated.count())
+    return copies.where(F.col(key) != F.col(first)).select(key, first, "group_size")
 
 
 def _values(df: DataFrame) -> dict[str, Column]:

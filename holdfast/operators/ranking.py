@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never put a whole table or group into one task.
+"""Row numbers, running totals and order statistics that never put a whole table or group into one task.
 
 A plain window sorts each group in a single task. Here the sort order is first cut into *slices* of bounded size.
 A window runs inside each slice, and the totals of the group's earlier slices, a small table, are joined on.
@@ -9,66 +9,74 @@ Orders are ascending; negate a number to reverse it. Group columns must not be n
 
 import json
 import math
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant
+from holdfast.operators.columns import small_table
 from holdfast.session import parallelism
 
-MIN_SLICE_ROWS = 20_000
-MAX_SLICE_ROWS = 4_000_000
+MIN_SLICE_ROWS = 10_000
+MAX_SLICE_ROWS = 2_000_000
 MAX_SLICES = 50_000
 SAMPLES_PER_SLICE = 20
+MIN_SAMPLES = 2_000
 
 
-def slice_count(df: DataFrame, rows: int) -> int:
-    """Enough slices to keep the cores busy and each sort small."""
-    busy = min(parallelism(df.sparkSession), rows // MIN_SLICE_ROWS)
-    return min(max(busy, math.ceil(rows / MAX_SLICE_ROWS), 1), MAX_SLICES)
+@dataclass(frozen=True)
+class Slices:
+    """A cut of a sort order into ``count`` parts. Each of the ``steps`` refines the column ``_slice``."""
 
+    count: int
+    steps: Sequence[Column]
 
-def range_slices(df: DataFrame, keys: Sequence[str], rows: int | None = None) -> Column:
-    """A slice number that rises with ``keys`` and cuts ``df`` into parts of about equal size.
+    @classmethod
+    def sampled(cls, df: DataFrame, keys: Sequence[str], rows: int, count: int) -> Self:
+        """About ``count`` equal parts of the ``rows`` of ``df`` in the order of ``keys``.
 
-    The cuts come from a sample of bounded size. They only balance the work: any cuts give the same results, so
-    they may be taken from a cheaper table than the one they are applied to.
-    """
-    rows = df.count() if rows is None else rows
-    slices = slice_count(df, rows)
-    key = F.struct(*keys)
-    cuts = []
-    if slices > 1:
-        sample = df.select(key.alias("key")).sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
-        ordered = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])
-        cuts = ordered[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE]
-    bounds = constant(cuts, f"array<{df.select(*keys).schema.simpleString()}>")
-    # A binary search for the number of cuts at or below the key.
-    strides = constant([2**power for power in reversed(range(len(cuts).bit_length()))], "array<int>")
-    return F.aggregate(
-        strides, F.lit(0), lambda at, stride: F.when(F.get(bounds, at + stride - 1) <= key, at + stride).otherwise(at)
-    )
+        The cuts come from a sample of bounded size. They only balance the work: any cuts give the same results.
+        """
+        key, cuts = F.struct(*keys), []
+        if count > 1:
+            share = min(1.0, max(count * SAMPLES_PER_SLICE, MIN_SAMPLES) / rows)
+            sample = df.select(key.alias("key")).sample(share, seed=0)
+            ordered = json.loads(sample.agg(F.to_json(F.sort_array(F.collect_list("key")))).first()[0])
+            cuts = [ordered[len(ordered) * part // count] for part in range(1, count)]
+        bounds, found = constant(cuts, f"array<{df.select(*keys).schema.simpleString()}>"), F.col("_slice")
+        # A binary search for the number of cuts at or below the key. As one projection per step it is compiled,
+        # where a lambda over the array would be interpreted.
+        strides = [2**power for power in reversed(range(max(len(cuts).bit_length(), 1)))]
+        steps = [found + F.when(F.get(bounds, found + (stride - 1)) <= key, stride).otherwise(0) for stride in strides]
+        return cls(len(cuts) + 1, [F.lit(0), *steps])
 
+    @classmethod
+    def of_hash(cls, hashed: str, count: int) -> Self:
+        """Parts of the order by a 64-bit hash. Hashes spread evenly, so their leading bits serve without a sample."""
+        bits = count.bit_length()
+        return cls(2**bits, [(F.shiftright(hashed, 64 - bits) + 2 ** (bits - 1)).cast("int")])
 
-def hash_slices(df: DataFrame, hashed: str, rows: int) -> Column:
-    """Slices for an order by a 64-bit hash. Hashes spread evenly, so their leading bits serve without a sample."""
-    return F.shiftright(hashed, 64 - slice_count(df, rows).bit_length())
+    def assign(self, df: DataFrame) -> DataFrame:
+        return reduce(lambda sliced, step: sliced.withColumn("_slice", step), self.steps, df)
 
 
 def with_running_totals(
-    df: DataFrame,
-    order: Sequence[str],
-    amounts: Sequence[str],
-    within: Sequence[str] = (),
-    slices: Column | None = None,
+    df: DataFrame, order: Sequence[str], amounts: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``<amount>_through``, the sum up to and including the row, and ``<amount>_total``, the group's sum.
 
-    ``order`` must identify a row within its group. ``slices`` must rise with it, and is sampled by default.
+    ``order`` must identify a row within its group. ``df`` is read several times, so materialize it if it is costly.
     """
-    sliced = df.withColumn("_slice", range_slices(df, [*within, *order]) if slices is None else slices)
-    part = [*within, "_slice"]
+    rows = df.count()
+    count = max(min(parallelism(df.sparkSession), rows // MIN_SLICE_ROWS), math.ceil(rows / MAX_SLICE_ROWS))
+    slices = Slices.sampled(df, [*within, *order], rows, min(count, MAX_SLICES))
+    sliced, part = slices.assign(df), [*within, "_slice"]
 
     slices_so_far = Window.partitionBy(*within).orderBy("_slice")
     all_slices = slices_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -78,49 +86,57 @@ def with_running_totals(
         .select(
             *(F.col(name).alias(f"_of_{name}") for name in part),
             *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(all_slices).alias(f"{name}_total") for name in amounts),
+            *(F.sum(name).over(all_slices).alias(f"_all_{name}") for name in amounts),
+            F.count("*").over(all_slices).alias("_slices"),
         )
     )
-
-    rows_so_far = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = sliced.withColumns({f"_local_{name}": F.sum(name).over(rows_so_far) for name in amounts})
-    return local.join(offsets, [F.col(name) == F.col(f"_of_{name}") for name in part], "left").select(
+    # Each cut runs through at most one group, so at most two rows per slice remain, however many groups there are.
+    cut_groups = F.broadcast(offsets.where(F.col("_slices") > 1))
+
+    in_slice = Window.partitionBy(*part).orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    local = sliced.repartitionById(slices.count, "_slice").select(
+        "*",
+        *(F.sum(name).over(so_far).alias(f"_so_far_{name}") for name in amounts),
+        *(F.sum(name).over(whole).alias(f"_here_{name}") for name in amounts),
+    )
+    return local.join(cut_groups, [F.col(name) == F.col(f"_of_{name}") for name in part], "left").select(
         *df.columns,
-        *((F.col(f"_before_{name}") + F.col(f"_local_{name}")).alias(f"{name}_through") for name in amounts),
-        *(f"{name}_total" for name in amounts),
+        *((F.zeroifnull(f"_before_{name}") + F.col(f"_so_far_{name}")).alias(f"{name}_through") for name in amounts),
+        *(F.coalesce(f"_all_{name}", f"_here_{name}").alias(f"{name}_total") for name in amounts),
     )
 
 
-def with_position(
-    df: DataFrame, order: Sequence[str], within: Sequence[str] = (), slices: Column | None = None
-) -> DataFrame:
+def with_position(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Add ``position``: how many rows of the same group come earlier in ``order``."""
-    counted = with_running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"], within, slices)
+    counted = with_running_totals(df.withColumn("_row", F.lit(1)), order, ["_row"], within)
     return counted.select(*df.columns, (F.col("_row_through") - 1).alias("position"))
 
 
-def rows_between(df: DataFrame, key: str, spans: Sequence[tuple[int, int]], rows: int) -> DataFrame:
-    """The rows whose ``position`` by the unique ``key`` lies in one of the inclusive ``spans``.
+def keys_at(
+    df: DataFrame, key: str, positions: Iterable[int], rows: int, by: Sequence[str] = (), hashed: bool = False
+) -> dict[int, Any]:
+    """The unique ``key`` at each of a few ``positions`` among the ``rows`` of ``df``, in the order of ``by`` and key.
 
-    Only the key column is read in full. It tells which slices hold the spans; their key ranges are pushed down
-    to the scan of the other columns, and nothing else is sorted. At most ``MAX_SLICES`` rows are collected.
+    Counting the rows of each slice tells which slices hold the positions, and nothing else is shuffled or sorted.
+    ``by`` must have only a few values, as a label does.
     """
-    index = df.groupBy(range_slices(df, [key], rows).alias("_slice")).agg(
-        F.min(key).alias("low"), F.max(key).alias("high"), F.count("*").alias("size")
-    )
-    start, needed, start_of_slice = 0, F.lit(False), F.lit(None).cast("bigint")
-    for part in sorted(index.collect()):
-        if any(first < start + part.size and last >= start for first, last in spans):
-            inside = F.col(key).between(part.low, part.high)
-            needed, start_of_slice = needed | inside, F.when(inside, start).otherwise(start_of_slice)
-        start += part.size
-
-    wanted = F.lit(False)
-    for first, last in spans:
-        wanted |= F.col("position").between(first, last)
-    in_slice = F.row_number().over(Window.partitionBy("_start").orderBy(key)) - 1
-    nearby = df.where(needed).withColumn("_start", start_of_slice)
-    return nearby.withColumn("position", F.col("_start") + in_slice).where(wanted).drop("_start")
+    positions = sorted({position for position in positions if 0 <= position < rows})
+    if not positions:
+        return {}
+    count, part = min(math.ceil(rows / MIN_SLICE_ROWS), MAX_SLICES), [*by, "_slice"]
+    slices = Slices.of_hash(key, count) if hashed else Slices.sampled(df, [key], rows, count)
+    sliced = slices.assign(df.select(*by, key))
+
+    index = sorted(sliced.groupBy(*part).count().collect())
+    starts = [0, *accumulate(entry["count"] for entry in index)]
+    holding = {bisect_right(starts, position) - 1 for position in positions}
+    columns = f"{sliced.select(*part).schema.toDDL()}, start bigint"
+    needed = small_table(df.sparkSession, [index[at].asDict() | {"start": starts[at]} for at in holding], columns)
+    position = F.col("start") + F.row_number().over(Window.partitionBy("start").orderBy(key)) - 1
+    numbered = sliced.join(F.broadcast(needed), part).select(position.alias("position"), key)
+    return dict(numbered.where(F.array_contains(constant(positions, "array<bigint>"), F.col("position"))).collect())
 
 
 def report_rank(*order: Column | str) -> Column:
@@ -134,10 +150,7 @@ def top(df: DataFrame, count: int, *order: Column | str) -> DataFrame:
 
 
 def with_rank_by_score(df: DataFrame, score: Column, tie_break: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``rank`` from 1 by descending score, nulls last, for tables of any size.
-
-    ``df`` is read several times, so materialize it first if it is costly.
-    """
+    """Add ``rank`` from 1 by descending score, nulls last, for tables of any size."""
     keyed = df.withColumns({"_unscored": score.isNull(), "_behind": -score})
     ranked = with_position(keyed, ["_unscored", "_behind", tie_break], within)
     return ranked.select(*df.columns, (F.col("position") + 1).cast("int").alias("rank"))

@@ -1,42 +1,36 @@
 """Scaling measures for linear models. Missing values stay missing, and a constant column becomes 0."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from holdfast.functions.values import number
-from holdfast.operators.columns import measure_values
+from holdfast.operators.columns import per_measure
 
 
 @dataclass(frozen=True)
 class Scaling:
     """Each measure's origin and unit: a value becomes ``(value - origin) / unit``."""
 
-    scales: dict[str, tuple[float, float]]
+    scales: dict[str, tuple[float | None, float]]
 
     @classmethod
     def standard(cls, df: DataFrame, measures: Sequence[str]) -> Self:
         """To mean 0 and population standard deviation 1."""
-        return cls._fit(df, measures, F.avg, F.stddev_pop)
+        return cls._fit(df, measures, origin="avg({})", unit="stddev_pop({})")
 
     @classmethod
     def min_max(cls, df: DataFrame, measures: Sequence[str]) -> Self:
         """To the range from 0 to 1."""
-        return cls._fit(df, measures, F.min, lambda value: F.max(value) - F.min(value))
+        return cls._fit(df, measures, origin="min({})", unit="max({}) - min({})")
 
     @classmethod
-    def _fit(
-        cls, df: DataFrame, measures: Sequence[str], origin: Callable[[str], Column], unit: Callable[[str], Column]
-    ) -> Self:
-        varies = F.max("value") > F.min("value")
-        learned = measure_values(df, measures).groupBy("measure").agg(
-            F.when(varies, origin("value")).otherwise(F.min("value")).alias("origin"),
-            F.when(varies, unit("value")).otherwise(1.0).alias("unit"),
-        )
-        return cls(dict.fromkeys(measures, (0.0, 1.0)) | {row.measure: (row.origin, row.unit) for row in learned.collect()})
+    def _fit(cls, df: DataFrame, measures: Sequence[str], origin: str, unit: str) -> Self:
+        learned = per_measure(df, measures, origin=origin, unit=unit, lowest="min({})")
+        # The mean of a constant column can be off by rounding, while its minimum is exact.
+        return cls({name: (of["origin"], of["unit"]) if of["unit"] else (of["lowest"], 1.0) for name, of in learned.items()})
 
     def apply(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: (number(name) - origin) / unit for name, (origin, unit) in self.scales.items()})

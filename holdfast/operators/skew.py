@@ -1,30 +1,51 @@
-"""Joins that stay balanced when one group holds a large share of the rows."""
+"""Joins and deduplication that stay balanced when one group holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.session import parallelism
-
 # Rows of a few numbers each; this many come to some tens of megabytes.
 MAX_BROADCAST_GROUPS = 200_000
+ROWS_PER_SALT = 1_000_000
 
 
-def salt(df: DataFrame, *columns: str) -> Column:
-    """A repeatable number that deals the rows of any one group over all cores."""
-    return F.pmod(F.xxhash64(*columns), F.lit(parallelism(df.sparkSession)))
+def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
+    """A narrow table of ``rows`` counted rows, marked for broadcast if that is few enough."""
+    return F.broadcast(df) if rows <= MAX_BROADCAST_GROUPS else df
 
 
-def join_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str], groups: int) -> DataFrame:
+def join_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str], size: str, groups: int) -> DataFrame:
     """Inner-join each row to the one narrow row that ``values`` has for its group.
 
-    ``groups`` is the counted size of ``values``. Few groups are broadcast. Otherwise the join is salted, and a
-    group's values are copied only to the salts that its rows occupy.
+    ``groups`` is the counted length of ``values``, and its column ``size`` tells how many rows a group has at most.
+    Few groups are broadcast. Otherwise the join is shuffled, with each large group split into salts by its size.
     """
     keys = list(keys)
     if groups <= MAX_BROADCAST_GROUPS:
         return rows.join(F.broadcast(values), keys)
-    salted = rows.withColumn("_salt", salt(rows, *rows.columns))
-    copies = salted.select(*keys, "_salt").distinct().join(values, keys)
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    # Fewer than MAX_BROADCAST_GROUPS groups can each have more rows than this, so their list can be broadcast.
+    rows_per_salt = max(ROWS_PER_SALT, values.agg(F.sum(size)).first()[0] / MAX_BROADCAST_GROUPS)
+    salts = F.ceil(F.col(size) / rows_per_salt)
+    large = values.where(salts > 1).select(*keys, salts.alias("_salts"))
+    salt = F.pmod(F.xxhash64(*rows.columns), F.coalesce("_salts", F.lit(1))) + 1
+    salted = rows.join(F.broadcast(large), keys, "left").withColumn("_salt", salt)
+    copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(1), salts)))
+    return salted.join(copies, [*keys, "_salt"]).drop("_salt", "_salts")
+
+
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """Each row once, in a table or stream whose rows are copies if they share the integer ``key``.
+
+    A stream would send all copies of a row to one task, so there each batch of rows first drops its own.
+    """
+    if not df.isStreaming:
+        return df.distinct()
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])

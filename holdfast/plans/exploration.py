@@ -6,9 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import labels
-from holdfast.functions.values import number
 from holdfast.operators import comparison, correlation, outliers, profiling
-from holdfast.operators.columns import measure_values
 from holdfast.schema import ATTRIBUTES, CATEGORIES, CUSTOMER_ID, FLAG, LABEL, MEASURES
 from holdfast.session import concurrently, output_folder
 from holdfast.sources.store import Table
@@ -70,13 +68,12 @@ def filter_outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def box_stats_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of the compared measures, for churned and for retained customers."""
     labelled = read_customers(spark, data_dir).where(labels.has_valid_flag()).withColumn(LABEL, labels.mapped_label())
-    return outliers.box_plot(measure_values(labelled, COMPARED_MEASURES, keep=[LABEL]), ["measure", LABEL])
+    return outliers.box_plot(labelled, COMPARED_MEASURES, by=[LABEL])
 
 
 def box_stats_age_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of customer age for each gender."""
-    ages = read_customers(spark, data_dir).select("gender", number("customer_age").alias("value")).dropna()
-    return outliers.box_plot(ages, ["gender"])
+    return outliers.box_plot(read_customers(spark, data_dir), ["customer_age"], by=["gender"]).drop("measure")
 
 
 def age_histogram_by_churn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ def preparation_statistics(spark: SparkSession, data_dir: str, out_dir: str | No
 
 def fold_preparation_statistics(spark: SparkSession, data_dir: str, fold_count: int = folds.FOLDS) -> DataFrame:
     """Fills learned per fold from the other folds, so that held-out customers never shape their own preparation."""
-    return fills_without_own_fold(folds.contiguous_folds(read_customers(spark, data_dir), fold_count), fold_count)
+    placed = folds.assign_folds(read_customers(spark, data_dir), "contiguous", fold_count)
+    return fills_without_own_fold(placed, fold_count)
 
 
 def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -102,7 +103,7 @@ def encode_feed_for_model(spark: SparkSession, data_dir: str, preparation_path:
         "feed_id",
         CUSTOMER_ID,
         *MEASURES,
-        indicator_values(preparation.encoded_levels).alias("indicators"),
+        F.array(*indicator_values(preparation.encoded_levels)).cast("array<int>").alias("indicators"),
         preparation.unseen_categories().alias("unseen_categories"),
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, assign_folds, plain_holdout, stratified_holdout
+from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, assign_folds, assign_holdout
 from holdfast.schema import CUSTOMER_ID, LABEL
 from holdfast.sources.tables import read_customers, read_labelled_customers
 
@@ -12,7 +12,7 @@ def split_stratified_holdout(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Training and test sets with the same churn share."""
-    split = stratified_holdout(_ids_and_labels(spark, data_dir), test_share, seed)
+    split = assign_holdout(_ids_and_labels(spark, data_dir), stratified=True, test_share=test_share, seed=seed)
     return split.select(CUSTOMER_ID, LABEL, _data_split())
 
 
@@ -20,7 +20,8 @@ def split_plain_holdout(
     spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Training and test sets drawn without regard to the label."""
-    return plain_holdout(_ids(spark, data_dir), test_share, seed).select(CUSTOMER_ID, _data_split())
+    split = assign_holdout(_ids(spark, data_dir), stratified=False, test_share=test_share, seed=seed)
+    return split.select(CUSTOMER_ID, _data_split())
 
 
 def folds_contiguous(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:

@@ -42,7 +42,7 @@ def parse_export(lines: DataFrame) -> DataFrame:
     split = lines.where((F.col("line_no") != 1) & (F.col("raw_line") != "")).withColumn(
         "fields", _fields(F.col("raw_line"))
     )
-    text = {name: F.get("fields", at) for at, name in enumerate(EXPORT_TYPES)}
+    text = {name: F.nullif(F.get("fields", at), F.lit("")) for at, name in enumerate(EXPORT_TYPES)}
     typed = split.withColumns({name: _typed(text[name], kind) for name, kind in EXPORT_TYPES.items()})
     unreadable = [
         text[name].isNotNull() & F.col(name).isNull() for name, kind in EXPORT_TYPES.items() if kind != "string"
@@ -68,15 +68,15 @@ def header_problems(lines: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    """The line's unquoted fields, empty ones as null. Null if a quote is unclosed or followed by stray text."""
+    """The line's unquoted fields. Null if a quote is unclosed or followed by stray text."""
     closed = F.concat(line, F.lit(","))
     fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD), 1), _unquote)
-    return F.when(closed.rlike(rf"\A(?:{_FIELD})++\z"), fields)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(closed.rlike(rf"\A(?:{_FIELD})++\z"), fields)
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _typed(text: Column, kind: str) -> Column:

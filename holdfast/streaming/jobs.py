@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import risk
 from holdfast.operators import campaigns, feed, ledger
+from holdfast.operators.skew import without_copies
 from holdfast.plans.scoring import saved_model
 from holdfast.schema import CUSTOMER_ID
 from holdfast.session import output_folder
@@ -31,8 +32,8 @@ def stream_score_feed(
     """
     out = output_folder(spark, out_dir, "stream_score_feed")
     model = saved_model(spark, data_dir, out, model_path, strategy="logistic")
-    records = read_stream(spark, data_dir, "scoring_feed", files_per_batch).dropDuplicates(["feed_id"])
-    scored = model.transform(records).select("feed_id", CUSTOMER_ID, "probability")
+    records = read_stream(spark, data_dir, "scoring_feed", files_per_batch)
+    scored = without_copies(model.transform(records).select("feed_id", CUSTOMER_ID, "probability"), "feed_id")
     return maintain(scored.withColumns(risk.grading(F.col("probability"))), out, "scores", (), interval)
 
 

@@ -13,12 +13,13 @@ from holdfast.sources.store import Table
 COMPACT_AFTER_BATCHES = 16
 
 # No row may be dropped for being late, so state never expires. RocksDB keeps it on disk instead of on the heap,
-# and the changelog lets each batch upload only what it changed.
+# and the changelog lets each batch upload only what it changed. Counting state rows would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -53,5 +53,5 @@ def out(tmp_path):
 def as_if_large(monkeypatch):
     """Make a few rows take the paths of a huge table: many slices, and salted joins in place of broadcasts."""
     monkeypatch.setattr(ranking, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(ranking, "SAMPLES_PER_SLICE", 2)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 0)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)

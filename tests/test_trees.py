@@ -1,0 +1,188 @@
+"""Tree training against brute force, and the same trees however the rows are partitioned."""
+
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from holdfast.learning import blocks, passes, trees
+from holdfast.learning.blocks import BlockTable
+from holdfast.learning.features import FeatureSet
+from holdfast.learning.settings import DEPTHWISE, FOREST, LEAFWISE, SINGLE_TREE
+from holdfast.learning.trainer import Recipe, Trainer
+from holdfast.learning.trial_scores import RecallScorer
+from holdfast.schema import LABEL
+from holdfast.sources.tables import read_labelled_customers
+
+FEATURES = FeatureSet(["total_trans_ct", "credit_limit"], {"card_category": ["b", "c"]})
+ALL_ROWS_AND_COLUMNS = replace(DEPTHWISE, row_share=1.0, column_share=1.0)
+
+
+@pytest.fixture(scope="module")
+def table():
+    """Few distinct values, so that binning loses nothing. A missing limit goes with churn as a high one does."""
+    chance, rows = np.random.default_rng(3), 600
+    count, limit = chance.integers(0, 10, rows), chance.choice([1, 2, 3, 4, np.nan], rows)
+    card = chance.choice(list("abc"), rows)
+    churned = chance.random(rows) < trees.logistic(2 * ~(limit < 4) + 1.5 * (card == "b") - 0.6 * count)
+    columns = {"total_trans_ct": count, "credit_limit": limit, "card_category": card}
+    return pd.DataFrame({"clientnum": range(rows), LABEL: churned.astype(int), **columns})
+
+
+@pytest.fixture(scope="module")
+def customers(spark, table):
+    return spark.createDataFrame(table).cache()
+
+
+@pytest.fixture(scope="module")
+def trainer(customers):
+    return Trainer(customers, FEATURES)
+
+
+def scores(trainer, customers, settings) -> np.ndarray:
+    scored = trainer.fit_on_everyone(Recipe.single(settings)).transform(customers)
+    return scored.toPandas().sort_values("clientnum").probability.to_numpy()
+
+
+def greedy_tree(table, depth: int, cost, value, may_split=lambda left, right: True) -> np.ndarray:
+    """Each row's leaf value in the tree that always takes the split of the lowest cost."""
+    limit = table.credit_limit
+    tests = [table.total_trans_ct > cut for cut in range(9)] + [table.card_category == level for level in "bc"]
+    tests += [limit > cut for cut in range(4)] + [limit <= cut for cut in range(1, 4)]
+
+    def grow(rows: np.ndarray, levels: int) -> np.ndarray:
+        sides = [(rows & test.to_numpy(), rows & ~test.to_numpy()) for test in tests]
+        sides = [pair for pair in sides if levels and all(map(np.any, pair)) and may_split(*pair)]
+        best = min(sides, key=lambda pair: sum(map(cost, pair)), default=None)
+        if best is None or sum(map(cost, best)) > cost(rows) - 1e-6:
+            return rows * value(rows)
+        return sum(grow(side, levels - 1) for side in best)
+
+    return grow(np.ones(len(table), bool), depth)
+
+
+def newton_tree(table, settings, margins: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    fitted = trees.logistic(margins)
+    gradient, hessian = weights * (table[LABEL].to_numpy() - fitted), weights * fitted * (1 - fitted)
+
+    def value(rows):
+        total = gradient[rows].sum()
+        return np.sign(total) * max(abs(total) - settings.l1, 0) / (hessian[rows].sum() + settings.l2)
+
+    def cost(rows):
+        return -(value(rows) ** 2) * (hessian[rows].sum() + settings.l2) + settings.min_gain
+
+    def heavy_enough(left, right):
+        return min(hessian[left].sum(), hessian[right].sum()) >= settings.min_leaf_weight
+
+    return settings.learning_rate * greedy_tree(table, settings.max_depth, cost, value, heavy_enough)
+
+
+def test_a_tree_takes_the_splits_of_lowest_weighted_gini(trainer, customers, table):
+    label = table[LABEL].to_numpy()
+    weight = 1 / np.bincount(label)[label]
+
+    def share(rows):
+        return np.average(label[rows], weights=weight[rows])
+
+    def gini(rows):
+        return len(table) * weight[rows].sum() * share(rows) * (1 - share(rows))
+
+    expected = greedy_tree(table, 4, gini, share, lambda left, right: (left | right).sum() >= 60)
+    assert scores(trainer, customers, replace(SINGLE_TREE, max_depth=4, min_split=60)) == pytest.approx(expected, abs=1e-6)
+
+
+@pytest.mark.parametrize(
+    "changes",
+    [
+        {"trees": 1, "max_depth": 4, "min_leaf_weight": 8},
+        {"trees": 1, "max_depth": 3, "l1": 6, "l2": 12, "min_gain": 3, "balanced": False},
+        {"trees": 25, "max_depth": 1},
+    ],
+    ids=["deep", "penalised", "many"],
+)
+def test_boosting_takes_penalised_newton_steps(trainer, customers, table, changes):
+    settings, label = replace(ALL_ROWS_AND_COLUMNS, learning_rate=0.3, **changes), table[LABEL].to_numpy()
+    weights = np.where(label & settings.balanced, (1 - label).sum() / label.sum(), 1)
+    margins = np.full(len(label), np.log((weights @ label + 0.5) / (weights @ (1 - label) + 0.5)))
+    for _ in range(settings.trees):
+        margins += newton_tree(table, settings, margins, weights)
+    assert scores(trainer, customers, settings) == pytest.approx(trees.logistic(margins), abs=1e-5)
+
+
+def test_leaf_values_follow_from_all_earlier_trees(trainer, customers, table):
+    settings = replace(ALL_ROWS_AND_COLUMNS, trees=12, max_depth=4, learning_rate=0.3, balanced=False)
+    model = trainer.fit_on_everyone(Recipe.single(settings))
+    inputs = FEATURES.with_inputs(customers).orderBy("clientnum").toArrow()["_inputs"].combine_chunks()
+    margins = np.full(len(table), model.members[0].prior)
+    for tree in trees.each_tree(model.members[0].nodes):
+        leaf, fitted = trees.leaf_of(tree, model.bins, model.bins.slots(inputs), table.index.values), trees.logistic(margins)
+        gradient, hessian = np.bincount(leaf, table[LABEL] - fitted), np.bincount(leaf, fitted * (1 - fitted))
+        assert tree["value"][leaf] == pytest.approx((0.3 * gradient / (hessian + 1))[leaf], abs=1e-4)
+        margins += tree["value"][leaf]
+
+
+def test_trees_keep_their_limits(trainer):
+    limited = replace(LEAFWISE, trees=9, max_depth=6, max_leaves=7), replace(FOREST, trees=13, max_depth=5, min_split=40)
+    models = trainer.fit([(Recipe.single(settings), trainer.scheme.final_split()) for settings in limited])
+    boosted, forest = (model.members[0].nodes for model in models)
+    assert [len(trees.each_tree(nodes)) for nodes in (boosted, forest)] == [9, 13]
+    assert np.bincount(boosted["tree"][boosted["split"] == 0]).max() == 7
+    assert int(forest["path"].max()).bit_length() - 1 == 5
+    assert forest["size"][forest["split"] > 0].min() >= 40
+    assert len({tree[["split", "path"]].tobytes() for tree in trees.each_tree(forest)}) == 13
+
+
+def test_many_blocks_give_the_trees_of_one_even_when_caches_are_lost(spark, trainer, customers, monkeypatch):
+    members = replace(FOREST, trees=12, max_depth=4), replace(DEPTHWISE, trees=7, max_depth=3), replace(LEAFWISE, trees=2)
+    recipe, expected_recalls = Recipe("voting", members), RecallScorer(trainer).mean_recalls([(members[0], None)])
+    expected = trainer.fit_on_everyone(recipe)
+    for module, name, value in (
+        (blocks, "BLOCK_ROWS", 200),
+        (blocks, "FAN_IN", 2),
+        (passes, "PASSES_PER_CACHE", 2),
+        (passes, "PASSES_PER_CHECKPOINT", 6),
+    ):
+        monkeypatch.setattr(module, name, value)
+    run = BlockTable.run
+
+    def lose_caches_first(*arguments):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return run(*arguments)
+
+    monkeypatch.setattr(BlockTable, "run", lose_caches_first)
+    partitioned = Trainer(customers, FEATURES)
+    assert partitioned.blocks.block_count == 4
+    for found, member in zip(partitioned.fit_on_everyone(recipe).members, expected.members, strict=True):
+        assert np.array_equal(found.nodes, member.nodes)
+    assert RecallScorer(partitioned).mean_recalls([(members[0], None)]) == expected_recalls
+
+
+def test_recall_read_off_a_larger_model_equals_that_of_a_direct_fit(trainer):
+    candidates = [
+        replace(FOREST, trees=15, max_depth=8, min_split=2),
+        replace(FOREST, trees=4, max_depth=7, min_split=10),
+        replace(FOREST, trees=9, max_depth=2, min_split=5),
+        replace(DEPTHWISE, trees=20, max_depth=3),
+        replace(DEPTHWISE, trees=3, max_depth=3),
+        replace(LEAFWISE, trees=5, max_depth=2, max_leaves=50),
+    ]
+    direct = trainer.cross_validate([Recipe.single(settings) for settings in candidates]).orderBy("recipe").collect()
+    read_off = RecallScorer(trainer).mean_recalls([(settings, None) for settings in candidates])
+    assert read_off == pytest.approx([row.recall_score for row in direct], abs=1e-12)
+
+
+def test_features_left_out_are_never_split_on(trainer):
+    recipe = Recipe("voting", tuple(replace(each, trees=5) for each in (FOREST, DEPTHWISE, LEAFWISE)))
+    model = trainer.fit_on_everyone(replace(recipe, features=frozenset({"credit_limit", "card_category_b"})))
+    for member in model.members:
+        assert list(member.importances(model.bins) > 0) == [False, True, True, False]
+
+
+def test_held_out_labels_do_not_reach_the_model(spark, small_dir):
+    customers = read_labelled_customers(spark, small_dir)
+    coin_flips = customers.drop(LABEL).selectExpr("*", f"int(pmod(hash(clientnum), 2)) AS {LABEL}")
+    memoriser = Recipe.single(replace(FOREST, trees=20, max_depth=20, min_split=2))
+    assert Trainer.prepared(coin_flips).cross_validate([memoriser]).first().roc_auc == pytest.approx(0.5, abs=0.07)
