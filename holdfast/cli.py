@@ -39,7 +39,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="a new folder for the result as Parquet; without it, some rows are shown")
         for option in list(inspect.signature(job).parameters.values())[2:]:
             flag = f"--{option.name.replace('_', '-')}"
-            command.add_argument(flag, default=option.default, help="default: %(default)s", **_parsing(option.annotation))
+            parsing = _parsing(option.annotation)
+            command.add_argument(flag, default=option.default, help="default: %(default)s", **parsing)
     return parser
 
 

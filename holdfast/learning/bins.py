@@ -45,7 +45,10 @@ class Bins:
         sketches = (
             rows.select(F.posexplode(F.slice(INPUTS, 1, count)).alias("at", "value"))
             .groupBy("at")
-            .agg(F.percentile_approx("value", EDGE_QUANTILES).alias("edges"), F.bool_or(F.isnull("value")).alias("gaps"))
+            .agg(
+                F.percentile_approx("value", EDGE_QUANTILES).alias("edges"),
+                F.bool_or(F.isnull("value")).alias("gaps"),
+            )
         )
         edges, has_gaps = [[] for _ in range(count)], [False] * count
         for row in sketches.collect():

@@ -6,7 +6,10 @@ customer, so a pass hands them to its task without converting anything value by
 
 import io
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
+from operator import add
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -24,6 +27,8 @@ from holdfast.session import materialize, parallelism
 BLOCK_ROWS = 400_000
 # No reducer adds up more partial sums than this; beyond it, they are reduced in stages.
 FAN_IN = 64
+# Up to this many partial sums in all are fetched and added up without a shuffle.
+FEW_SUMS = 16
 
 _ARRAYS = ("key", "label", "cell", "slots")
 _PARTIAL_SUM = "item bigint, part bigint, sums binary"
@@ -83,14 +88,13 @@ class BlockTable:
 
     def run(self, work: DataFrame, summations: Mapping[int, Summation]) -> dict[int, np.ndarray]:
         """The conclusion of each item's summation over ``work``, which comes from :meth:`shared_out`."""
-        shared, alone = self.spark.sparkContext.broadcast(summations), self.block_count == 1
+        shared = self.spark.sparkContext.broadcast(summations)
 
         def measure(batches: Batches) -> Batches:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 for item, block in _blocks_by_item(row):
-                    if summation := shared.value.get(item):
-                        sums = summation.measure(block)
-                        yield _partial_sum(item, row["block"], summation.conclude(sums) if alone else sums)
+                    if item in shared.value:
+                        yield _partial_sum(item, row["block"], shared.value[item].measure(block))
 
         def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
             yield _partial_sum(key[0].as_py(), key[1].as_py(), _total(batches))
@@ -99,14 +103,18 @@ class BlockTable:
             yield _partial_sum(key[0].as_py(), 0, shared.value[key[0].as_py()].conclude(_total(batches)))
 
         sums, parts = work.mapInArrow(measure, _PARTIAL_SUM), self.block_count
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            regrouped = sums.withColumn("part", F.col("part") % parts).groupBy("item", "part")
-            sums = regrouped.applyInArrow(add_up, _PARTIAL_SUM)
-        if not alone:
-            sums = sums.groupBy("item").applyInArrow(conclude, _PARTIAL_SUM)
         try:
-            return {row.item: _decode(row.sums) for row in sums.collect()}
+            if parts == 1 or parts * len(summations) <= FEW_SUMS:
+                found = defaultdict(list)
+                for row in sums.collect():
+                    found[row.item].append(_decode(row.sums))
+                return {item: summations[item].conclude(reduce(add, arrays)) for item, arrays in found.items()}
+            while parts > FAN_IN:
+                parts = math.ceil(parts / FAN_IN)
+                regrouped = sums.withColumn("part", F.col("part") % parts).groupBy("item", "part")
+                sums = regrouped.applyInArrow(add_up, _PARTIAL_SUM)
+            concluded = sums.groupBy("item").applyInArrow(conclude, _PARTIAL_SUM)
+            return {row.item: _decode(row.sums) for row in concluded.collect()}
         finally:
             shared.destroy()
 

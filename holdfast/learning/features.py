@@ -54,7 +54,7 @@ class FeatureSet:
             for name in ATTRIBUTES
             if name not in present
         }
-        derived = behaviour.columns_of(feature for feature in behaviour.ALL_FEATURES if feature.__name__ in self.numeric)
+        derived = behaviour.columns_of(each for each in behaviour.ALL_FEATURES if each.__name__ in self.numeric)
         # The absent columns are set again after filling, which would take them for gaps.
         return self.fills.apply(df.withColumns(absent)).withColumns(absent).withColumns(derived)
 

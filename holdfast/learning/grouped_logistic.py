@@ -57,8 +57,8 @@ def _derivatives(inputs: Sequence[str]) -> tuple[list[dict[str, Column]], list[C
     churned, margin, weight, fitted = map(F.col, ("_churned", "_margin", "_weight", "_fitted"))
     class_size = F.when(churned, F.col("n_churned")).otherwise(F.col("n") - F.col("n_churned"))
     per_row = [
-        {"_margin": sum(F.col(f"trial_{at}") * x[at] for at in range(len(x))), "_weight": F.col("n") / (2 * class_size)},
-        {"_fitted": 1 / (1 + F.exp(-margin))},
+        {"_margin": sum(F.col(f"trial_{at}") * value for at, value in enumerate(x))},
+        {"_fitted": 1 / (1 + F.exp(-margin)), "_weight": F.col("n") / (2 * class_size)},
         {"_slope": weight * (fitted - churned.cast("double")), "_bend": weight * fitted * (1 - fitted)},
     ]
     # The log loss, in a form that stays finite however wrong the margin is.

@@ -121,7 +121,8 @@ class Grower(ABC):
 
         children = trees.roots(np.tile(leaves["tree"][chosen], 2))
         children["path"] = (2 * leaves["path"][chosen] + [[0], [1]]).ravel()
-        children["value"], children["size"] = self._value_and_size(np.hstack([(total - right)[:, chosen], right[:, chosen]]))
+        sides = np.hstack([(total - right)[:, chosen], right[:, chosen]])
+        children["value"], children["size"] = self._value_and_size(sides)
         grown = np.concatenate([nodes, children, self.planted(step + 1)], dtype=trees.NODE)
         grown.put(at, leaves)
         return grown.take(np.lexsort((grown["path"], grown["tree"])))

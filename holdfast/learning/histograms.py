@@ -57,7 +57,8 @@ def best_splits(gradient: np.ndarray, hessian: np.ndarray, candidates: np.ndarra
     """Choose among the ``candidates``, a mask of leaves by splits, from their :func:`split_sums` over all rows."""
     counts = np.count_nonzero(candidates, axis=1)
     total_at = counts.cumsum() - counts
-    left_gradient, left_hessian = gradient[total_at].repeat(counts) - gradient, hessian[total_at].repeat(counts) - hessian
+    left_gradient = gradient[total_at].repeat(counts) - gradient
+    left_hessian = hessian[total_at].repeat(counts) - hessian
     saved = penalties.loss_saved(left_gradient, left_hessian) + penalties.loss_saved(gradient, hessian)
     table = np.zeros(candidates.shape)
     table[candidates] = saved * (np.minimum(left_hessian, hessian) >= penalties.min_weight)

@@ -43,4 +43,5 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], class_sizes: Seque
         tol=TOLERANCE,
     )
     fitted = estimator.fit(examples)
-    return LinearFit(fitted.intercept, fitted.coefficients.toArray().tolist(), fitted.summary.objectiveHistory[-1] * total)
+    objective = fitted.summary.objectiveHistory[-1] * total
+    return LinearFit(fitted.intercept, fitted.coefficients.toArray().tolist(), objective)

@@ -114,7 +114,8 @@ class Trainer:
         distinct = list(dict.fromkeys(recipes))
         means = metrics.mean_over_folds(evaluate_folds(self.held_out_predictions(distinct), ["recipe"]), ["recipe"])
         places = [[at for at, recipe in enumerate(recipes) if recipe == same] for same in distinct]
-        return materialize(means.withColumn("recipe", F.explode(constant(places, "array<array<int>>")[F.col("recipe")])))
+        every_place = F.explode(constant(places, "array<array<int>>")[F.col("recipe")])
+        return materialize(means.withColumn("recipe", every_place))
 
     def fit_logistic(self, cells: frozenset[int], features: frozenset[str] | None = None) -> LinearFit:
         """The logistic baseline on the given cells. A feature that is left out is fitted as 0, and so weighs 0."""
@@ -166,7 +167,8 @@ class Trainer:
             held_out = self.predict(inner_jobs).withColumn("stack", F.expr(f"job div {self.scheme.folds}"))
             for found in fit_per_group(held_out, ["stack"], BASE_PROBABILITIES, F.col(LABEL) == 1).collect():
                 pair = stacks[found.stack]
-                models[pair] = replace(models[pair], strategy="stacking", weights=found.weights, intercept=found.intercept)
+                combiner = {"weights": found.weights, "intercept": found.intercept}
+                models[pair] = replace(models[pair], strategy="stacking", **combiner)
         return {pair: models[pair] for pair in wanted}
 
     def _require_customers(self) -> None:

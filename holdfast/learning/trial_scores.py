@@ -28,7 +28,7 @@ Candidate = tuple[Settings, frozenset[str] | None]
 
 
 class RecallScorer:
-    """Scores candidates on the trainer's folds, and remembers the families that it has trained."""
+    """Scores candidates on folds of all the trainer's customers, and remembers the families that it has trained."""
 
     def __init__(self, trainer: Trainer):
         self.trainer = trainer
@@ -50,13 +50,13 @@ class RecallScorer:
         ]
 
     def _train(self, largest: dict[Candidate, Settings]) -> None:
-        splits = list(self.trainer.scheme.test_splits().values())
+        splits = self.trainer.scheme.final_split().inner
         runs = [(family, split) for family in largest for split in splits]
         tasks = [self.trainer.task(TreeFit(largest[family], split.train, family[1])) for family, split in runs]
         recalls, table = defaultdict(float), self.trainer.blocks
         for models in passes.train(table, tasks):
-            counts = table.totals([partial(_found, model, runs[at][1].test, table.bins) for at, model in models.items()])
-            for at, found in zip(models, counts):
+            counting = [partial(_found, model, runs[at][1].test, table.bins) for at, model in models.items()]
+            for at, found in zip(models, table.totals(counting), strict=True):
                 family, split = runs[at]
                 recalls[family] += found / max(self.trainer.class_sizes(split.test)[1], 1)
         self._recalls |= {family: (largest[family], recalls[family] / len(splits)) for family in largest}
@@ -94,7 +94,8 @@ def _found(model: TreeModel, cells: frozenset[int], bins: Bins, block: Block) ->
         if model.boosted:
             total += tree["value"][trees.leaf_of(tree, bins, block.slots, rows)].astype(float)
         else:
-            total += _values_when_cut(tree, list(trees.descend(tree, bins, block.slots, rows)), model.settings.max_depth)
+            reached = list(trees.descend(tree, bins, block.slots, rows))
+            total += _values_when_cut(tree, reached, model.settings.max_depth)
         probability = model.link(total) if model.boosted else total / size
         found.append(np.count_nonzero(probability > DECISION_THRESHOLD, axis=-1))
     return np.array(found)

@@ -30,7 +30,7 @@ class Split:
 class Scheme:
     """Cross-validation on folds 1 to ``folds``; or a holdout, whose test set is fold 1 and whose other rows are fold 0.
 
-    The method 'none' tests on nobody, and spares the shuffle that lines the customers up.
+    The method 'none' tests on nobody, and spares the scans that make the folds exact.
     """
 
     method: str = "stratified"
@@ -54,13 +54,14 @@ class Scheme:
             line = Line.of(labelled, self.seed, stratified=self.method.startswith("stratified"))
             by_fold = line.holdout_quotas(TEST_SHARE) if self.method in HOLDOUTS else line.fold_quotas(self.folds)
             placed = line.cut([self._cell_quotas(section) for section in by_fold], "cell")
-        return placed.withColumns({"cell": F.col("cell").cast("smallint"), "fold": F.expr(f"int(cell div {self.folds})")})
+        fold = F.expr(f"int(cell div {self.folds})")
+        return placed.withColumns({"cell": F.col("cell").cast("smallint"), "fold": fold})
 
     def test_splits(self) -> dict[int, Split]:
         """The split that tests each fold."""
-        tested = range(1, self.folds + 1) if self.method in CROSS_VALIDATIONS else [1] if self.method in HOLDOUTS else []
+        tested = self.folds if self.method in CROSS_VALIDATIONS else int(self.method in HOLDOUTS)
         splits = {}
-        for fold in tested:
+        for fold in range(1, tested + 1):
             test = frozenset(range(fold * self.folds, (fold + 1) * self.folds))
             train = frozenset(range(self.cell_count)) - test
             splits[fold] = Split(train, test, self._inner_splits(train))

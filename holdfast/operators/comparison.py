@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.moments import mean, sample_deviation
 from holdfast.functions.quality import SIGNIFICANCE_LEVEL, significance_stars, two_sided_p_value
 from holdfast.functions.values import zero_below
 from holdfast.operators.columns import measure_values
@@ -35,11 +36,11 @@ def churn_rates(df: DataFrame, label: Column, variables: Sequence[str]) -> DataF
 def group_tests(df: DataFrame, label: Column, measures: Sequence[str]) -> DataFrame:
     """A pooled-variance t-test and Cohen's d for each measure, between label 1 and label 0."""
     values = measure_values(df.withColumn(LABEL, label), measures, keep=[LABEL])
-    groups = {"churned": F.when(F.col(LABEL) == 1, F.col("value")), "retained": F.when(F.col(LABEL) == 0, F.col("value"))}
+    groups = {name: F.when(F.col(LABEL) == own, F.col("value")) for name, own in (("churned", 1), ("retained", 0))}
     moments = values.groupBy("measure").agg(
         *(
             aggregate(value).alias(f"{group}_{name}")
-            for name, aggregate in (("n", F.count), ("mean", F.avg), ("std", F.stddev_samp))
+            for name, aggregate in (("n", F.count), ("mean", mean), ("std", sample_deviation))
             for group, value in groups.items()
         )
     )

@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.moments import pearson
 from holdfast.functions.values import constant, number
 from holdfast.operators.columns import small_table
 from holdfast.operators.ranking import top
@@ -13,12 +14,6 @@ from holdfast.operators.ranking import top
 REDUNDANT_ABOVE = 0.85
 
 
-def pearson(x: Column, y: Column) -> Column:
-    """The correlation of two columns without gaps; null if one is constant, where ``corr`` would raise."""
-    found = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
-    return F.when(found > 1, 1.0).when(found < -1, -1.0).otherwise(found)
-
-
 def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """``variable_a, variable_b, n, correlation`` for each pair of column names.
 

@@ -34,7 +34,7 @@ def exact_areas(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def best_thresholds(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """For each group with churners, the ``score`` from which flagging customers gives the best F2; the highest of equals."""
+    """Per group with churners, the ``score`` from which flagging gives the best F2; the highest of equals."""
     hits, churned = F.col("churned_through"), F.col("churned_total")
     flagged = hits + F.col("retained_through")
     outcome = F.struct(
@@ -97,11 +97,12 @@ def ensemble_gain(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """The ROC-AUC of each ensemble and of its three members, and its lead over the best of them."""
     sources = dict(zip(("ensemble", *BASE_MODELS), ("probability", *BASE_PROBABILITIES)))
     scores = predictions.select(*models, "attrited", F.posexplode(F.array(*sources.values())).alias("source", "score"))
+    auc_of = {name: F.when(F.col("source") == at, F.col("roc_auc")) for at, name in enumerate(sources)}
     per_model = (
         exact_areas(scores, [*models, "source"])
         .where(F.col("roc_auc").isNotNull())
         .groupBy(*models, "n")
-        .agg(*(F.max(F.when(F.col("source") == at, F.col("roc_auc"))).alias(f"auc_{name}") for at, name in enumerate(sources)))
+        .agg(*(F.max(auc).alias(f"auc_{name}") for name, auc in auc_of.items()))
     )
     lead = F.col("auc_ensemble") - F.greatest(*(f"auc_{name}" for name in BASE_MODELS))
     return per_model.withColumn("gain", zero_below(lead, 1e-12))
@@ -113,7 +114,8 @@ def _tallies(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def _from_the_top(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Add how many of each class score at least as high."""
-    return with_running_totals(tallies.withColumn("_behind", -F.col("score")), ["_behind"], ["churned", "retained"], groups)
+    descending = tallies.withColumn("_behind", -F.col("score"))
+    return with_running_totals(descending, ["_behind"], ["churned", "retained"], groups)
 
 
 def _class_counts() -> list[Column]:

@@ -17,7 +17,8 @@ SWITCHES = ("feature_selection", "feature_engineering")
 def score_runs(runs: DataFrame) -> DataFrame:
     """The log with ``f2`` and ``meta_score``, and with NaN as null."""
     require_columns(runs, SCORE_INPUTS, "the experiment log")
-    return with_composite_scores(runs.withColumns({name: number(name) for name in METRICS.values() if name in runs.columns}))
+    numbers = {name: number(name) for name in METRICS.values() if name in runs.columns}
+    return with_composite_scores(runs.withColumns(numbers))
 
 
 def best_runs(scored: DataFrame, count: int) -> DataFrame:

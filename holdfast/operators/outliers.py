@@ -72,13 +72,15 @@ def box_figures(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ())
 
 def box_plot(df: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """What it takes to draw each box."""
-    return box_figures(df, measures, by).select("measure", *by, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
+    figures = box_figures(df, measures, by)
+    return figures.select("measure", *by, "n", *QUARTILES, "whisker_low", "whisker_high", "outliers")
 
 
 def outlier_summary(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each measure's exact quartiles and outliers, ranked by their share."""
     fences, extent = ["lower_bound", "upper_bound"], ["min_value", "max_value", "mean_value"]
-    summary = box_figures(df, measures).select("measure", "n", *QUARTILES, *fences, "outliers", _outlier_percent(), *extent)
+    figures = box_figures(df, measures)
+    summary = figures.select("measure", "n", *QUARTILES, *fences, "outliers", _outlier_percent(), *extent)
     return summary.withColumn("rank", report_rank(F.desc("outlier_percent"), "measure"))
 
 
@@ -95,14 +97,16 @@ def approximate_outlier_summary(df: DataFrame, measures: Sequence[str], rank_err
     )
     boxes = materialize(sketched.withColumns(_fence_columns()))
     counts = df.agg(*(F.count_if(test).alias(name) for name, test in _outside(measures, boxes).items()))
-    return boxes.join(counts.unpivot([], list(measures), "measure", "outliers"), "measure").select("*", _outlier_percent())
+    per_measure = counts.unpivot([], list(measures), "measure", "outliers")
+    return boxes.join(per_measure, "measure").select("*", _outlier_percent())
 
 
 def with_outlier_flags(df: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add ``outlier_measures``, the sorted names of the row's outlying measures, and ``outlier_count``."""
     outside = _outside(sorted(measures), quartiles(value_counts(df, measures)))
-    flagged = df.withColumn("outlier_measures", names_where(outside))
-    return flagged.withColumn("outlier_count", F.size("outlier_measures"))
+    # Counting does not go through the list, so that a filter on the count builds lists only for the rows it keeps.
+    count = sum(test.eqNullSafe(True).cast("int") for test in outside.values())
+    return df.withColumns({"outlier_measures": names_where(outside), "outlier_count": count})
 
 
 def _fence_columns() -> dict[str, Column]:

@@ -124,9 +124,14 @@ def indicator_names(encoded_levels: dict[str, list[str]]) -> list[str]:
     return [f"{name}_{level}" for name, levels in encoded_levels.items() for level in levels]
 
 
-def indicator_values(encoded_levels: dict[str, list[str]]) -> list[Column]:
+def indicator_array(encoded_levels: dict[str, list[str]]) -> Column:
     """One 0 or 1 per indicator, in the order of :func:`indicator_names`."""
-    return [F.col(name).eqNullSafe(level).cast("int") for name, levels in encoded_levels.items() for level in levels]
+    runs = []
+    for name, levels in encoded_levels.items():
+        place = level_number(name, levels)
+        lengths = ((0, place - 1), (1, (place > 0).cast("int")), (0, len(levels) - place))
+        runs += [F.array_repeat(F.lit(value), length) for value, length in lengths]
+    return F.concat(*runs)
 
 
 def feature_table(filled: DataFrame, numeric: Sequence[str], encoded_levels: dict[str, list[str]]) -> DataFrame:
@@ -135,11 +140,13 @@ def feature_table(filled: DataFrame, numeric: Sequence[str], encoded_levels: dic
     Column names ignore case, so after 'card_category_GOLD' the level 'Gold' gets the column 'card_category_Gold_'.
     """
     taken, indicators = set(), []
-    for name, value in zip(indicator_names(encoded_levels), indicator_values(encoded_levels), strict=True):
-        while name.lower() in taken:
-            name += "_"
-        taken.add(name.lower())
-        indicators.append(value.alias(name))
+    for category, levels in encoded_levels.items():
+        for level in levels:
+            name = f"{category}_{level}"
+            while name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+            indicators.append(F.col(category).eqNullSafe(level).cast("int").alias(name))
     return filled.select(CUSTOMER_ID, LABEL, *numeric, *indicators)
 
 

@@ -28,9 +28,11 @@ class Scaling:
 
     @classmethod
     def _fit(cls, df: DataFrame, measures: Sequence[str], origin: str, unit: str) -> Self:
-        learned = per_measure(df, measures, origin=origin, unit=unit, lowest="min({})")
-        # The mean of a constant column can be off by rounding, while its minimum is exact.
-        return cls({name: (of["origin"], of["unit"]) if of["unit"] else (of["lowest"], 1.0) for name, of in learned.items()})
+        scales = {}
+        for name, found in per_measure(df, measures, origin=origin, unit=unit, low="min({})", high="max({})").items():
+            # A constant's mean and deviation can be off by rounding, while its extremes are exact.
+            scales[name] = (found["low"], 1.0) if found["low"] == found["high"] else (found["origin"], found["unit"])
+        return cls(scales)
 
     def apply(self, df: DataFrame) -> DataFrame:
         return df.withColumns({name: (number(name) - origin) / unit for name, (origin, unit) in self.scales.items()})

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.moments import pearson, sample_variance
 from holdfast.operators.columns import measure_values, small_table
-from holdfast.operators.correlation import pearson
 from holdfast.operators.preparation import indicator_names
 from holdfast.schema import LABEL
 
@@ -20,7 +20,7 @@ def feature_report(filled: DataFrame, numeric: Sequence[str], encoded_levels: di
     figures = (
         measure_values(filled, numeric, keep=[LABEL])
         .groupBy(F.col("measure").alias("feature"))
-        .agg(F.var_samp(value).alias("variance"), pearson(value, F.col(LABEL)).alias("correlation"))
+        .agg(sample_variance(value).alias("variance"), pearson(value, F.col(LABEL)).alias("correlation"))
     )
     if encoded_levels:
         figures = figures.unionByName(_indicator_figures(filled, list(encoded_levels)))

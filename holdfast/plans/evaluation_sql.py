@@ -31,7 +31,9 @@ EXACT_MODEL_AUC = f"SELECT * FROM ({_areas(_HELD_OUT, 'model_id')}) WHERE roc_au
 
 FOLD_BALANCE = f"""
 SELECT *, churned / customers AS churn_rate, sum(churned) OVER model / sum(customers) OVER model AS model_churn_rate
-FROM (SELECT model_id, fold, count(*) AS customers, count(*) FILTER (attrited) AS churned FROM ({_HELD_OUT}) GROUP BY ALL)
+FROM (
+    SELECT model_id, fold, count(*) AS customers, count(*) FILTER (attrited) AS churned
+    FROM ({_HELD_OUT}) GROUP BY ALL)
 WINDOW model AS (PARTITION BY model_id)"""
 
 FOLD_METRICS = f"""
@@ -61,7 +63,8 @@ SELECT model_id, fold, 'macro avg', avg(precision_score), avg(recall_score), avg
 FROM classes GROUP BY ALL
 UNION ALL
 SELECT model_id, fold, 'weighted avg',
-       {each(("precision_score", "recall_score", "f1"), "sum(@ * support) / sum(support)")}, sum(support)::BIGINT, accuracy
+       {each(("precision_score", "recall_score", "f1"), "sum(@ * support) / sum(support)")},
+       sum(support)::BIGINT, accuracy
 FROM classes GROUP BY ALL"""
 
 SPLIT_ACCURACY = f"""

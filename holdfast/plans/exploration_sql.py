@@ -6,7 +6,8 @@ from holdfast.schema import CATEGORIES, FLAG, MEASURES, TABLES
 
 _VALUES = f"""
     SELECT * FROM ({stacked(MEASURES, f'''
-        SELECT clientnum, {MAPPED_LABEL} AS attrition_binary, '@' AS measure, {number("@")} AS x FROM card_customers''')})
+        SELECT clientnum, {MAPPED_LABEL} AS attrition_binary, '@' AS measure, {number("@")} AS x
+        FROM card_customers''')})
     WHERE x IS NOT NULL"""
 _COMPARED_VALUES = f"{_VALUES} AND attrition_binary IS NOT NULL AND measure IN {COMPARED_MEASURES}"
 

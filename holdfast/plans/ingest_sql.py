@@ -35,7 +35,8 @@ SELECT clientnum, attrition_flag, card_category,
        count(*) FILTER (purchase) AS total_trans_ct, sum(cents)::BIGINT AS total_trans_cents,
        count(*) FILTER (purchase AND quarter(moment) = 4)
            / nullif(count(*) FILTER (purchase AND quarter(moment) = 1), 0) AS total_ct_chng_q4_q1,
-       sum(if(quarter(moment) = 4, cents, 0)) / nullif(sum(if(quarter(moment) = 1, cents, 0)), 0) AS total_amt_chng_q4_q1,
+       sum(if(quarter(moment) = 4, cents, 0))
+           / nullif(sum(if(quarter(moment) = 1, cents, 0)), 0) AS total_amt_chng_q4_q1,
        (12 - count(DISTINCT month(moment)) FILTER (purchase))::INT AS months_inactive_12_mon,
        count(*) FILTER (NOT purchase) AS contacts_count_12_mon, max(moment) FILTER (purchase) AS last_purchase
 FROM (
@@ -46,7 +47,8 @@ JOIN card_customers USING (clientnum) GROUP BY ALL"""
 
 MERGE_FEED_INTO_CUSTOMERS = f"""
 SELECT clientnum,
-       CASE WHEN feed_id IS NULL THEN 'kept' WHEN c.clientnum IS NULL THEN 'inserted' ELSE 'updated' END AS merge_action,
+       CASE WHEN feed_id IS NULL THEN 'kept' WHEN c.clientnum IS NULL THEN 'inserted' ELSE 'updated'
+       END AS merge_action,
        feed_id, attrition_flag, {each(ATTRIBUTES, "if(feed_id IS NULL, c.@, f.@) AS @")}
 FROM card_customers c FULL JOIN (
     SELECT * FROM scoring_feed WHERE clientnum IS NOT NULL

@@ -1,11 +1,10 @@
 """Jobs that turn raw customer records into model-ready ones."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions import behaviour
 from holdfast.operators import classes, folds, selection
-from holdfast.operators.preparation import Fills, Preparation, feature_table, fills_without_own_fold, indicator_values
+from holdfast.operators.preparation import Fills, Preparation, feature_table, fills_without_own_fold, indicator_array
 from holdfast.operators.scaling import Scaling
 from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import materialize, output_folder
@@ -56,7 +55,7 @@ def prepare_engineered_table(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge every prepared feature by its variance and correlation with churn; publish the kept ones as ``selected``."""
+    """Judge each prepared feature by variance and correlation with churn; publish the kept ones as ``selected``."""
     out = output_folder(spark, out_dir, "select_features")
     preparation, filled = _prepare(spark, data_dir)
     report = materialize(selection.feature_report(filled, MEASURES, preparation.encoded_levels))
@@ -89,21 +88,25 @@ def clean_feed_unencoded(spark: SparkSession, data_dir: str) -> DataFrame:
     return Fills.fit(records).apply(records)
 
 
-def encode_feed_for_model(spark: SparkSession, data_dir: str, preparation_path: str | None = None) -> DataFrame:
+def encode_feed_for_model(
+    spark: SparkSession, data_dir: str, preparation_path: str | None = None, fill_from_feed: bool = False
+) -> DataFrame:
     """The scoring feed prepared with the snapshot's values, so that it lines up with a model's features.
 
     The values are learned afresh unless ``preparation_path`` names those that :func:`preparation_statistics` stored.
+    With ``fill_from_feed``, only the levels are the snapshot's, and a record's gaps depend on the batch it came in.
     """
     if preparation_path:
         preparation = Preparation.from_document(Document(spark, preparation_path).read())
     else:
         preparation = Preparation.fit(read_customers(spark, data_dir))
     records = read_table(spark, data_dir, "scoring_feed").select("feed_id", CUSTOMER_ID, *ATTRIBUTES).distinct()
-    return preparation.fills.apply(records).select(
+    fills = Fills.fit(records) if fill_from_feed else preparation.fills
+    return fills.apply(records).select(
         "feed_id",
         CUSTOMER_ID,
         *MEASURES,
-        F.array(*indicator_values(preparation.encoded_levels)).cast("array<int>").alias("indicators"),
+        indicator_array(preparation.encoded_levels).alias("indicators"),
         preparation.unseen_categories().alias("unseen_categories"),
     )
 

@@ -70,7 +70,8 @@ SELECT clientnum, attrition_binary, {each(MEASURES, "@")},
        list_sort({present(each(CATEGORIES, "if(@ > @_levels[1], '@_' || @, NULL)"))}) AS indicators
 FROM (SELECT *, {_LEVEL_LISTS} FROM ({_FILLED}))"""
 
-PREPARE_ENGINEERED_TABLE = f"SELECT clientnum, attrition_binary, {_TRAINING_SCORES}, {_UTILIZATION_LEVEL} FROM ({_FILLED})"
+PREPARE_ENGINEERED_TABLE = f"""
+SELECT clientnum, attrition_binary, {_TRAINING_SCORES}, {_UTILIZATION_LEVEL} FROM ({_FILLED})"""
 
 SELECT_FEATURES = f"""
 WITH filled AS (SELECT *, {_LEVEL_LISTS} FROM ({_FILLED})),

@@ -13,10 +13,16 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording where each column expression was written makes building wide plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, **settings: str) -> SparkSession:
     """A session for the jobs. Under ``spark-submit``, leave ``master`` to the submit command."""
-    builder = SparkSession.builder.appName("holdfast").config(map={"spark.ui.enabled": "false", **settings})
+    builder = SparkSession.builder.appName("holdfast").config(map=DEFAULT_SETTINGS | settings)
     return (builder.master(master) if master else builder).getOrCreate()
 
 

@@ -76,6 +76,5 @@ def _conform(df: DataFrame, name: str) -> DataFrame:
         return df
     require_columns(df, [column for column in types if column not in OPTIONAL_COLUMNS.get(name, ())], name)
     found = {column.lower() for column in df.columns}
-    return df.select(
-        *((F.col(column) if column in found else F.lit(None)).cast(kind).alias(column) for column, kind in types.items())
-    )
+    values = {column: F.col(column) if column in found else F.lit(None) for column in types}
+    return df.select(*(values[column].cast(kind).alias(column) for column, kind in types.items()))

@@ -15,7 +15,7 @@ from holdfast.plans.scoring import saved_model
 from holdfast.schema import CUSTOMER_ID
 from holdfast.session import output_folder
 from holdfast.sources.tables import read_stream
-from holdfast.streaming.sinks import maintain
+from holdfast.streaming.sinks import append_to, upsert_into
 
 
 def stream_score_feed(
@@ -34,7 +34,7 @@ def stream_score_feed(
     model = saved_model(spark, data_dir, out, model_path, strategy="logistic")
     records = read_stream(spark, data_dir, "scoring_feed", files_per_batch)
     scored = without_copies(model.transform(records).select("feed_id", CUSTOMER_ID, "probability"), "feed_id")
-    return maintain(scored.withColumns(risk.grading(F.col("probability"))), out, "scores", (), interval)
+    return append_to(f"{out}/scores", scored.withColumns(risk.grading(F.col("probability"))), interval)
 
 
 def stream_customer_state(
@@ -47,7 +47,7 @@ def stream_customer_state(
     """Keep each customer's newest feed record and its feedback in ``customer_state``."""
     out = output_folder(spark, out_dir, "stream_customer_state")
     state = feed.customer_state(read_stream(spark, data_dir, "scoring_feed", files_per_batch))
-    return maintain(state, out, "customer_state", [CUSTOMER_ID], interval)
+    return upsert_into(f"{out}/customer_state", state, [CUSTOMER_ID], interval)
 
 
 def stream_message_dedup(
@@ -60,7 +60,7 @@ def stream_message_dedup(
     """Keep the first message of each campaign and customer, with the number of attempts, in ``history``."""
     out = output_folder(spark, out_dir, "stream_message_dedup")
     firsts = campaigns.first_attempts(read_stream(spark, data_dir, "message_log", files_per_batch))
-    return maintain(firsts, out, "history", campaigns.RECIPIENT, interval)
+    return upsert_into(f"{out}/history", firsts, campaigns.RECIPIENT, interval)
 
 
 def stream_message_kpis(
@@ -73,7 +73,7 @@ def stream_message_kpis(
     """Keep each campaign's daily numbers of all, sent and scheduled messages in ``daily_counts``."""
     out = output_folder(spark, out_dir, "stream_message_kpis")
     counts = campaigns.daily_counts(read_stream(spark, data_dir, "message_log", files_per_batch))
-    return maintain(counts, out, "daily_counts", ["campaign_id", "sent_day"], interval)
+    return upsert_into(f"{out}/daily_counts", counts, ["campaign_id", "sent_day"], interval)
 
 
 def stream_monthly_activity(
@@ -86,4 +86,4 @@ def stream_monthly_activity(
     """Keep each account's monthly purchases and contacts in ``monthly_activity``."""
     out = output_folder(spark, out_dir, "stream_monthly_activity")
     totals = ledger.monthly_activity(read_stream(spark, data_dir, "account_events", files_per_batch))
-    return maintain(totals, out, "monthly_activity", [CUSTOMER_ID, "month_start"], interval)
+    return upsert_into(f"{out}/monthly_activity", totals, [CUSTOMER_ID, "month_start"], interval)

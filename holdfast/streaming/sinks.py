@@ -1,12 +1,14 @@
-"""Writing a stream to a table exactly once, across stops and restarts."""
+"""Writing a stream to a table exactly once, across stops and restarts.
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+With an ``interval`` such as '1 minute', a stream runs until it is stopped. Without one, it catches up and ends.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.sources.store import Table
 
@@ -24,15 +26,15 @@ STATE_SETTINGS = {
 
 
 @dataclass(frozen=True)
-class StreamTable:
-    """The table that a stream maintains: one row per key or, without ``keys``, every row appended.
+class KeyedTable:
+    """A table with one row per key that a stream keeps current.
 
     A batch adds only the rows that it changed, and reading takes each key's latest. Every few batches the changes
     are folded into a full version, so reading never has more than a few rows per key to choose from.
     """
 
     table: Table
-    keys: Sequence[str] = ()
+    keys: Sequence[str]
 
     def read(self) -> DataFrame:
         return self._latest().drop("_batch")
@@ -44,42 +46,40 @@ class StreamTable:
             batch.write.format("noop").mode("append").save()
             return
         self.table.append(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if self.keys and len(self.table.current_folders()) > COMPACT_AFTER_BATCHES:
+        if len(self.table.current_folders()) > COMPACT_AFTER_BATCHES:
             self.table.replace(self._latest())
 
-    def start(self, stream: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
-        """Keep the table current every ``interval``, such as '1 minute'; without one, catch up and stop."""
-        writer = (
-            stream.writeStream.outputMode("update" if self.keys else "append")
-            .foreachBatch(self.write_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        )
-        with _state_settings(stream.sparkSession):
-            return writer.start()
-
     def _latest(self) -> DataFrame:
         rows = self.table.read()
-        if not self.keys or len(self.table.current_folders()) == 1:
+        if len(self.table.current_folders()) == 1:
             return rows
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "_batch").alias("row")).select("row.*")
 
 
-def maintain(stream: DataFrame, out_dir: str, name: str, keys: Sequence[str], interval: str | None) -> DataFrame:
-    """Run ``stream`` into the table ``name`` until it ends, and return the table's content."""
-    sink = StreamTable(Table(stream.sparkSession, f"{out_dir}/{name}"), keys)
-    sink.start(stream, f"{out_dir}/{name}.checkpoint", interval).awaitTermination()
-    return sink.read() if sink.table.exists() else stream.sparkSession.createDataFrame([], stream.schema)
+def upsert_into(path: str, stream: DataFrame, keys: Sequence[str], interval: str | None = None) -> DataFrame:
+    """Keep an aggregating stream's row for each key in the :class:`KeyedTable` at ``path``, and return its content."""
+    spark = stream.sparkSession
+    sink = KeyedTable(Table(spark, path), keys)
+    _run(spark, stream.writeStream.outputMode("update").foreachBatch(sink.write_batch), path, interval)
+    return sink.read() if sink.table.exists() else spark.createDataFrame([], stream.schema)
+
+
+def append_to(path: str, stream: DataFrame, interval: str | None = None) -> DataFrame:
+    """Add every row of the stream to the Parquet table at ``path``, and return its content."""
+    spark = stream.sparkSession
+    _run(spark, stream.writeStream.format("parquet").option("path", path), path, interval)
+    return spark.read.schema(stream.schema).parquet(path)
 
 
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply the settings that the user has left unset, just long enough for a starting stream to copy them."""
+def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    # Settings that the user has left unset apply just long enough for the starting stream to copy them.
     unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, STATE_SETTINGS[key])
     try:
-        yield
+        query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
     finally:
         for key in unset:
             spark.conf.unset(key)
+    query.awaitTermination()

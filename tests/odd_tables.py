@@ -39,7 +39,7 @@ ATTRIBUTE_VALUES = {
 }
 
 EXPORT_HEADER = ",".join(TABLES["card_customers"])
-EXPORT_FIELDS = "7,Existing Customer,45,F,2,Master,Single,$1,Gold,36,3,1,2,1200.5,0,1200.5,0.7,4000,60,0.8,0.3,1e-5,0.99"
+EXPORT_FIELDS = "7,Existing Customer,45,F,2,Master,Single,$1,Gold,36,3,1,2,1200.5,0,1200,0.7,4000,60,0.8,0.3,1e-5,1"
 
 
 def export_line(**changes: str) -> str:
@@ -47,6 +47,9 @@ def export_line(**changes: str) -> str:
     return ",".join((dict(zip(TABLES["card_customers"], EXPORT_FIELDS.split(","))) | changes).values())
 
 
+BAD_INTEGERS = (" 45", "45.0", "4O", "2147483648", "４５", "-", "45\n")
+BAD_DOUBLES = ("NaN", "Infinity", "1e999", "1.5d", '"3,120"', "0x10")
+
 # Each line with the reason for which it must be rejected.
 EXPORT_LINES = [
     (export_line(), None),
@@ -61,8 +64,8 @@ EXPORT_LINES = [
     (export_line(gender='"F"x', customer_age="x"), "field_count"),
     (" ", "field_count"),
     (EXPORT_HEADER, "bad_number"),
-    *((export_line(customer_age=text), "bad_number") for text in (" 45", "45.0", "4O", "2147483648", "４５", "-", "45\n")),
-    *((export_line(credit_limit=text), "bad_number") for text in ("NaN", "Infinity", "1e999", "1.5d", '"3,120"', "0x10")),
+    *((export_line(customer_age=text), "bad_number") for text in BAD_INTEGERS),
+    *((export_line(credit_limit=text), "bad_number") for text in BAD_DOUBLES),
     (export_line(clientnum="9223372036854775808"), "bad_number"),
     (export_line(clientnum="", customer_age="?"), "bad_number"),
     (export_line(clientnum=""), "no_id"),
@@ -117,7 +120,7 @@ def build() -> dict[str, list[dict]]:
         "experiment_runs": draw(
             "run_id",
             200,
-            ensemble_strategy=[None, "", "stacking", "stacking", "stacking", "Stacking", "soft VOTING", " voting", "éA"],
+            ensemble_strategy=["stacking"] * 3 + [None, "", "Stacking", "soft VOTING", " voting", "éA"],
             n_trials=[None, 30, 30, 60],
             feature_selection=[None, 0, 1],
             feature_engineering=[None, 0, 1],

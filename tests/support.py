@@ -59,14 +59,16 @@ def by_key(df: DataFrame, *keys: str) -> dict:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
     """The same columns, types and rows, in any row order. Doubles may differ by rounding."""
     actual, expected = _comparable(actual), _comparable(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in expected.column_names:
         if pa.types.is_floating(expected[name].type):
             assert actual[name].is_null().to_pylist() == expected[name].is_null().to_pylist(), name
             np.testing.assert_allclose(actual[name], expected[name], rtol=tolerance, atol=1e-12, err_msg=name)
         else:
-            differences = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            pairs = zip(actual[name].to_pylist(), expected[name].to_pylist())
+            differences = [(found, wanted) for found, wanted in pairs if found != wanted]
             assert not differences[:5], name
 
 

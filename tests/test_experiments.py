@@ -38,7 +38,9 @@ def test_only_ablation_runs_are_written(spark, tmp_path, out):
     assert list(read_report(spark, f"{out}/ablation_runs").n_trials) == [30, 90]
 
 
-@pytest.mark.parametrize("job", [experiments.experiment_selection, experiments.ablation_selection, experiments.experiment_trend])
+@pytest.mark.parametrize(
+    "job", [experiments.experiment_selection, experiments.ablation_selection, experiments.experiment_trend]
+)
 def test_missing_metrics_are_named(spark, tmp_path, job):
     (tmp_path / "experiment_runs.csv").write_text("ensemble_strategy,n_trials,roc_auc,recall\nvoting,30,1,1\n")
     with pytest.raises(MissingColumnsError, match="pr_auc, precision_score"):

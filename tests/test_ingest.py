@@ -23,7 +23,7 @@ def test_each_line_is_accepted_or_quarantined_once_even_after_a_rerun(spark, odd
 def test_text_files_are_numbered_by_line_and_their_headers_checked(spark, tmp_path, out):
     export = tmp_path / "export"
     export.mkdir()
-    (export / "a.csv").write_text("\n".join([f"\N{BYTE ORDER MARK}{EXPORT_HEADER.upper()}", "", export_line(clientnum="1")]))
+    (export / "a.csv").write_text(f"\N{BYTE ORDER MARK}{EXPORT_HEADER.upper()}\n\n" + export_line(clientnum="1"))
     (export / "b.csv").write_text("\n".join([EXPORT_HEADER.replace("gender", "sex"), export_line(clientnum="2")]))
     loaded = ingest.load_customer_export(spark, str(tmp_path), out, csv_path=str(export))
     assert sorted(loaded.select("clientnum", "line_no").collect()) == [(1, 3), (2, 2)]

@@ -65,7 +65,8 @@ def test_the_comparison_selects_the_three_ensemble_members(spark, data_dir):
 def test_logistic_coefficients_reach_the_minimum(spark, request, tables):
     folder = request.getfixturevalue(tables)
     customers = pd.read_parquet(f"{folder}/card_customers.parquet")
-    measures, categories = customers[list(MEASURES)].replace(0, np.nan), customers[list(CATEGORIES)].dropna(axis=1, how="all")
+    measures = customers[list(MEASURES)].replace(0, np.nan)
+    categories = customers[list(CATEGORIES)].dropna(axis=1, how="all")
     indicators = pd.get_dummies(categories.fillna(categories.mode().iloc[0]), drop_first=True)
     features = pd.concat([measures.fillna(measures.mean()).fillna(0), indicators], axis=1)
     x, y = features.to_numpy(float), (customers.attrition_flag == CHURNED).to_numpy()
@@ -111,7 +112,8 @@ def test_contributions_add_up_to_the_probability(spark, odd_dir, odd_models, str
     customers, model = read_customers(spark, odd_dir), odd_models[strategy]
     explained = explanation.explain(model, customers, "clientnum").toPandas().sort_values("rank").groupby("clientnum")
     scored = model.transform(customers).toPandas().sort_values("clientnum")
-    assert list(explained.contribution.sum() + explained.base_probability.max()) == pytest.approx(list(scored.probability))
+    rebuilt = explained.contribution.sum() + explained.base_probability.max()
+    assert list(rebuilt) == pytest.approx(list(scored.probability))
     assert explained.contribution.apply(lambda parts: parts.abs().is_monotonic_decreasing).all()
 
 

@@ -18,6 +18,11 @@ def test_stored_values_load_unchanged_and_encode_the_feed(spark, odd_dir, out):
     assert_same(from_stored, preparation.encode_feed_for_model(spark, odd_dir))
 
 
+def test_gaps_can_be_filled_from_the_feed_itself(spark, odd_dir):
+    encoded = preparation.encode_feed_for_model(spark, odd_dir, fill_from_feed=True).select("feed_id", *MEASURES)
+    assert_same(encoded, preparation.clean_feed_unencoded(spark, odd_dir).select(*encoded.columns))
+
+
 def test_the_prepared_table_has_a_column_per_indicator(spark, odd_dir, out):
     listed = by_key(preparation.prepare_training_table(spark, odd_dir, out), CUSTOMER_ID)
     stored = Table(spark, f"{out}/prepared").read()

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.quality import two_sided_p_value
-from holdfast.operators import curves, outliers
+from holdfast.operators import comparison, correlation, curves, outliers
+from holdfast.operators.scaling import Scaling
 from holdfast.plans import evaluation, evaluation_sql, exploration
 from holdfast.schema import BASE_PROBABILITIES, MEASURES
 from tests.support import by_key, logistic_minimum, logistic_objective, roc_auc, run_sql
@@ -32,12 +33,33 @@ def assert_within_rank_error(row, values: np.ndarray) -> None:
 
 
 @pytest.mark.parametrize(
-    ("t", "freedom", "p"), [(0.0, 5, 1.0), (1.0, 1, 0.5), (-2.228139, 10, 0.05), (3.290527, 10**9, 0.001), (99.0, 10**6, 0)]
+    ("t", "freedom", "p"),
+    [(0.0, 5, 1.0), (1.0, 1, 0.5), (-2.228139, 10, 0.05), (3.290527, 10**9, 0.001), (99.0, 10**6, 0)],
 )
 def test_p_values_match_the_t_table(spark, t, freedom, p):
     assert spark.range(1).select(two_sided_p_value(F.lit(t), F.lit(freedom))).first()[0] == pytest.approx(p, rel=1e-5)
 
 
+@pytest.fixture
+def constant_x(spark):
+    """Merging the moments of these partitions leaves ``x`` a tiny variance that is only rounding."""
+    return spark.range(77, numPartitions=7).selectExpr("0.1D AS x", "double(id) AS y", "int(id % 3 = 0) AS label")
+
+
+def test_a_constant_has_no_correlation(constant_x):
+    assert correlation.correlations(constant_x, [("x", "y")]).first().correlation is None
+
+
+def test_a_constant_is_scaled_to_zero(constant_x):
+    assert {row.x for row in Scaling.standard(constant_x, ["x"]).apply(constant_x).collect()} == {0}
+
+
+def test_a_constant_gets_no_t_test(constant_x):
+    tested = comparison.group_tests(constant_x, F.col("label"), ["x"]).first()
+    assert (tested.churned_std, tested.retained_std, tested.difference) == (0, 0, 0)
+    assert (tested.t_statistic, tested.p_value, tested.cohens_d) == (None, None, 0)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_exact_areas_equal_brute_force_with_heavy_ties(spark):
     chance = np.random.default_rng(2)
@@ -77,7 +99,8 @@ def test_approximate_quartiles_keep_their_error(spark, request, tables):
 
 def test_merged_sketches_of_many_values_keep_their_error(spark):
     values = spark.range(600_000, numPartitions=12).selectExpr("double(id) * id * id AS x")
-    assert_within_rank_error(outliers.approximate_outlier_summary(values, ["x"]).first(), values.toArrow()["x"].to_numpy())
+    summary = outliers.approximate_outlier_summary(values, ["x"])
+    assert_within_rank_error(summary.first(), values.toArrow()["x"].to_numpy())
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "odd_dir", "empty_dir"])

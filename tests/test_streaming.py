@@ -36,10 +36,8 @@ def test_batches_restarts_and_compaction_do_not_show(spark, tmp_path, out, monke
         assert_same(found, run_sql(getattr(jobs_sql, job.__name__.upper()), folder))
 
 
-def test_a_batch_replayed_after_a_crash_is_scored_once(spark, odd_dir, tmp_path, out, monkeypatch):
-    jobs.stream_score_feed(spark, odd_dir, str(tmp_path / "first"))
-    model_path, folder = str(tmp_path / "first/models/logistic"), deliver(tmp_path / "in", "scoring_feed", 0, 1, 2)
-    append = Table.append
+def test_a_batch_replayed_after_a_crash_counts_once(spark, tmp_path, out, monkeypatch):
+    folder, append = deliver(tmp_path / "in", "message_log", 0, 1, 2), Table.append
 
     def crash_after_writing(table, rows, batch_id):
         append(table, rows, batch_id)
@@ -48,8 +46,17 @@ def test_a_batch_replayed_after_a_crash_is_scored_once(spark, odd_dir, tmp_path,
 
     monkeypatch.setattr(Table, "append", crash_after_writing)
     with pytest.raises(StreamingQueryException, match="lost before"):
-        jobs.stream_score_feed(spark, folder, out, model_path, files_per_batch=1)
-    streamed = jobs.stream_score_feed(spark, folder, out, model_path, files_per_batch=1).drop("grade", "at_risk")
+        jobs.stream_message_kpis(spark, folder, out, files_per_batch=1)
+    counts = jobs.stream_message_kpis(spark, folder, out, files_per_batch=1)
+    assert_same(counts, run_sql(jobs_sql.STREAM_MESSAGE_KPIS, folder))
+
+
+def test_each_record_is_scored_once_and_as_in_batch(spark, odd_dir, tmp_path, out):
+    jobs.stream_score_feed(spark, odd_dir, str(tmp_path / "first"))
+    model_path = str(tmp_path / "first/models/logistic")
+    for parts in ((2, 0), (1,)):
+        folder = deliver(tmp_path / "in", "scoring_feed", *parts)
+        streamed = jobs.stream_score_feed(spark, folder, out, model_path, files_per_batch=1).drop("grade", "at_risk")
 
     in_batch = ChurnModel.load(spark, model_path).transform(read_table(spark, odd_dir, "scoring_feed"))
     assert_same(streamed, in_batch.select(*streamed.columns).distinct(), tolerance=0)

@@ -90,7 +90,8 @@ def test_a_tree_takes_the_splits_of_lowest_weighted_gini(trainer, customers, tab
         return len(table) * weight[rows].sum() * share(rows) * (1 - share(rows))
 
     expected = greedy_tree(table, 4, gini, share, lambda left, right: (left | right).sum() >= 60)
-    assert scores(trainer, customers, replace(SINGLE_TREE, max_depth=4, min_split=60)) == pytest.approx(expected, abs=1e-6)
+    settings = replace(SINGLE_TREE, max_depth=4, min_split=60)
+    assert scores(trainer, customers, settings) == pytest.approx(expected, abs=1e-6)
 
 
 @pytest.mark.parametrize(
@@ -117,14 +118,18 @@ def test_leaf_values_follow_from_all_earlier_trees(trainer, customers, table):
     inputs = FEATURES.with_inputs(customers).orderBy("clientnum").toArrow()["_inputs"].combine_chunks()
     margins = np.full(len(table), model.members[0].prior)
     for tree in trees.each_tree(model.members[0].nodes):
-        leaf, fitted = trees.leaf_of(tree, model.bins, model.bins.slots(inputs), table.index.values), trees.logistic(margins)
+        leaf = trees.leaf_of(tree, model.bins, model.bins.slots(inputs), table.index.values)
+        fitted = trees.logistic(margins)
         gradient, hessian = np.bincount(leaf, table[LABEL] - fitted), np.bincount(leaf, fitted * (1 - fitted))
         assert tree["value"][leaf] == pytest.approx((0.3 * gradient / (hessian + 1))[leaf], abs=1e-4)
         margins += tree["value"][leaf]
 
 
 def test_trees_keep_their_limits(trainer):
-    limited = replace(LEAFWISE, trees=9, max_depth=6, max_leaves=7), replace(FOREST, trees=13, max_depth=5, min_split=40)
+    limited = (
+        replace(LEAFWISE, trees=9, max_depth=6, max_leaves=7),
+        replace(FOREST, trees=13, max_depth=5, min_split=40),
+    )
     models = trainer.fit([(Recipe.single(settings), trainer.scheme.final_split()) for settings in limited])
     boosted, forest = (model.members[0].nodes for model in models)
     assert [len(trees.each_tree(nodes)) for nodes in (boosted, forest)] == [9, 13]
@@ -135,12 +140,17 @@ def test_trees_keep_their_limits(trainer):
 
 
 def test_many_blocks_give_the_trees_of_one_even_when_caches_are_lost(spark, trainer, customers, monkeypatch):
-    members = replace(FOREST, trees=12, max_depth=4), replace(DEPTHWISE, trees=7, max_depth=3), replace(LEAFWISE, trees=2)
+    members = (
+        replace(FOREST, trees=12, max_depth=4),
+        replace(DEPTHWISE, trees=7, max_depth=3),
+        replace(LEAFWISE, trees=2),
+    )
     recipe, expected_recalls = Recipe("voting", members), RecallScorer(trainer).mean_recalls([(members[0], None)])
     expected = trainer.fit_on_everyone(recipe)
     for module, name, value in (
         (blocks, "BLOCK_ROWS", 200),
         (blocks, "FAN_IN", 2),
+        (blocks, "FEW_SUMS", 4),
         (passes, "PASSES_PER_CACHE", 2),
         (passes, "PASSES_PER_CHECKPOINT", 6),
     ):
