@@ -87,6 +87,13 @@ class Bins:
         feature, column, low, high = np.array(found).T.copy()
         return Splits(feature, column, low.astype(np.uint16), high.astype(np.uint16))
 
+    def columns_behind(self, features: np.ndarray) -> np.ndarray:
+        """For each mask of features, the input columns that hold them, padded to equal length with other columns."""
+        needed = np.zeros((len(features), len(self.starts) - 1), bool)
+        mask, feature = np.nonzero(features)
+        needed[mask, self.feature_columns[feature]] = True
+        return np.argsort(~needed, kind="stable")[:, : max(needed.sum(axis=1).max(), 1)]
+
     def slots(self, inputs: pa.Array) -> np.ndarray:
         """The slots of an Arrow batch of input arrays: one line per input column, one entry per row."""
         values = inputs.flatten().to_numpy(zero_copy_only=False).reshape(len(inputs), len(self.starts) - 1).T

@@ -88,10 +88,12 @@ class Grower(ABC):
         """How many leaves the tree of each leaf may have after this pass."""
 
     @abstractmethod
-    def _gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
+    def _gradient_and_hessian(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums in the form from which gains are computed."""
 
     @abstractmethod
-    def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
+    def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What a node whose rows have these sums predicts, and how large it is."""
 
     @property
     def _penalties(self) -> Penalties:
@@ -113,9 +115,10 @@ class Grower(ABC):
         total, right = sums[:, best.total_at], sums[:, best.right_at]
 
         # Within each tree, the leaves that gain most are split until the budget is used up.
-        first, end = (leaves["tree"].searchsorted(leaves["tree"], side) for side in ("left", "right"))
-        rank = np.lexsort((-best.gain, leaves["tree"])).argsort() - first
-        chosen = (best.split > 0) & (end - first + rank < self._leaf_budget(step, leaves))
+        tree = leaves["tree"]
+        rank = np.lexsort((-best.gain, tree)).argsort() - tree.searchsorted(tree)
+        leaves_so_far = (np.bincount(nodes["tree"])[tree] + 1) // 2
+        chosen = (best.split > 0) & (leaves_so_far + rank < self._leaf_budget(step, leaves))
         leaves["split"], leaves["gain"] = best.split * chosen, best.gain * chosen
         leaves["value"], leaves["size"] = self._value_and_size(total)
 
@@ -145,32 +148,27 @@ class ForestGrower(Grower):
         return np.flatnonzero((nodes["path"] >> step == 1) & (splittable | (step == 0)) & (step < settings.max_depth))
 
     def sum_rows(self, step: int, nodes: Nodes, block: Block) -> np.ndarray:
-        bins, at = self.task.bins, self.open_leaves(step, nodes)
-        place = np.full(len(nodes), -1)
-        place[at] = np.arange(len(at))
-        features = self._features(nodes.take(at))
-        # A leaf needs only the few input columns behind its features. They are moved to the front of its list.
-        needed = np.zeros((len(at), len(block.slots)), bool)
-        owner, feature = np.nonzero(features)
-        needed[owner, bins.feature_columns[feature]] = True
-        lines = np.argsort(~needed, kind="stable").T[: max(needed.sum(axis=1).max(), 1)] * len(block.key)
-
-        training, candidates, found = self.task.training_rows(block), self._candidates(features), []
-        keys, root = block.key.take(training), 0
-        for tree in trees.each_tree(nodes):
-            places, root = place[root : root + len(tree)], root + len(tree)
-            own = places[places >= 0]
-            if len(own):
-                times = self._times_drawn(keys, tree["tree"][0])
-                drawn = np.flatnonzero(times > 0)
-                leaf = places.take(trees.leaf_of(tree, bins, block.slots, training.take(drawn)))
-                drawn, leaf = drawn[leaf >= 0], leaf[leaf >= 0]
-                rows = training.take(drawn)
-                slots = [block.slots.take(line.take(leaf) + rows) for line in lines]
-                group = leaf - own[0] + block.label.take(rows) * np.intp(len(own))
-                sums = split_sums(bins, slots, group, times.take(drawn), 2 * len(own))
-                found.append(sums.reshape(2, -1).compress(candidates[own].ravel(), axis=1))
-        return np.hstack(found)
+        training = self.task.training_rows(block)
+        growing = ((tree, self.open_leaves(step, tree)) for tree in trees.each_tree(nodes))
+        return np.hstack([self._count_rows(tree, leaves, block, training) for tree, leaves in growing if len(leaves)])
+
+    def _count_rows(self, tree: Nodes, leaves: np.ndarray, block: Block, training: np.ndarray) -> np.ndarray:
+        """The counts for the open ``leaves`` of one tree, over its bootstrap sample of the training rows."""
+        bins, features = self.task.bins, self._features(tree.take(leaves))
+        times = self._times_drawn(block.key.take(training), tree["tree"][0])
+        rows, times = _where(times > 0, training, times)
+
+        place = np.full(len(tree), -1)
+        place[leaves] = np.arange(len(leaves))
+        leaf = place.take(trees.leaf_of(tree, bins, block.slots, rows))
+        rows, times, leaf = _where(leaf >= 0, rows, times, leaf)
+
+        # Each row is read only in the few input columns behind its own leaf's features.
+        lines = bins.columns_behind(features).T * len(block.key)
+        slots = [block.slots.take(line.take(leaf) + rows) for line in lines]
+        leaf_and_label = leaf + block.label.take(rows) * np.intp(len(leaves))
+        counts = split_sums(bins, slots, leaf_and_label, times, 2 * len(leaves))
+        return counts.reshape(2, -1).compress(self._candidates(features).ravel(), axis=1)
 
     def _times_drawn(self, keys: np.ndarray, tree: int) -> np.ndarray:
         if not self.task.settings.randomized:
@@ -225,29 +223,38 @@ class BoostGrower(Grower):
         return trees.add_values(start, settled, self.task.bins, block.slots, rows)
 
     def sum_rows(self, step: int, nodes: Nodes, block: Block) -> np.ndarray:
-        task, bins, (finished, growing) = self.task, self.task.bins, self.settle(step, nodes)
-        rows, margins = task.training_rows(block), self.margins(finished, block)
-        if task.settings.row_share < 1:
-            drawn = np.flatnonzero(task.draws(block.key.take(rows), f"rows/{step}") < task.settings.row_share)
-            rows, margins = rows.take(drawn), margins.take(drawn)
-        label, probability = block.label.take(rows), trees.logistic(margins)
-        weight = task.class_weights.take(label)
-        # As the two parts of a complex number, gradient and hessian are summed in a single sweep.
-        amounts = rounded(weight * (label - probability)).astype(complex)
-        amounts.imag = rounded(weight * probability * (1 - probability))
+        bins, (finished, growing) = self.task.bins, self.settle(step, nodes)
+        rows, amounts = self._drawn_derivatives(step, block, self.margins(finished, block))
+        (everyone,) = split_sums(bins, block.slots.take(rows, axis=1), np.intp(0), amounts, 1)
 
-        (everyone,), found = split_sums(bins, block.slots.take(rows, axis=1), np.intp(0), amounts, 1), []
+        per_tree = []
         for tree in trees.each_tree(growing):
             place = np.cumsum(tree["split"] == 0) - 1
             leaf = place.take(trees.leaf_of(tree, bins, block.slots, rows))
             # The largest leaf is not summed: it holds whatever the others leave of the total.
             largest = np.bincount(leaf, minlength=1).argmax()
-            rest = np.flatnonzero(leaf != largest)
-            slots = block.slots.take(rows.take(rest), axis=1)
-            found.append(split_sums(bins, slots, leaf.take(rest), amounts.take(rest), place[-1] + 1))
-            found[-1][largest] = everyone - found[-1].sum(axis=0)
-        sums = np.vstack(found)[self._candidates(self._features(growing[growing["split"] == 0]))]
-        return np.stack([sums.real, sums.imag])
+            others, their_leaves, their_amounts = _where(leaf != largest, rows, leaf, amounts)
+            sums = split_sums(bins, block.slots.take(others, axis=1), their_leaves, their_amounts, place[-1] + 1)
+            sums[largest] = everyone - sums.sum(axis=0)
+            per_tree.append(sums)
+
+        wanted = np.vstack(per_tree)[self._candidates(self._features(growing[growing["split"] == 0]))]
+        return np.stack([wanted.real, wanted.imag])
+
+    def _drawn_derivatives(self, step: int, block: Block, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows drawn for this pass, and each one's gradient and hessian.
+
+        The two are the parts of one complex number, so that a single sweep over the rows sums both.
+        """
+        task, rows = self.task, self.task.training_rows(block)
+        if task.settings.row_share < 1:
+            drawn = task.draws(block.key.take(rows), f"rows/{step}") < task.settings.row_share
+            rows, margins = _where(drawn, rows, margins)
+        label, probability = block.label.take(rows), trees.logistic(margins)
+        weight = task.class_weights.take(label)
+        derivatives = rounded(weight * (label - probability)).astype(complex)
+        derivatives.imag = rounded(weight * probability * (1 - probability))
+        return rows, derivatives
 
     def _features(self, leaves: Nodes) -> np.ndarray:
         count, first = int(self.task.settings.column_share * self.task.features.sum()), leaves["tree"][0]
@@ -263,3 +270,9 @@ class BoostGrower(Grower):
 
     def _value_and_size(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return self.task.settings.learning_rate * self._penalties.leaf_value(*sums), sums[1]
+
+
+def _where(condition: np.ndarray, *arrays: np.ndarray) -> list[np.ndarray]:
+    """The entries of each array at which the condition holds."""
+    places = np.flatnonzero(condition)
+    return [array.take(places) for array in arrays]

@@ -5,29 +5,34 @@ from typing import Any
 
 from holdfast.operators.folds import SEED
 
-# No tree outgrows these limits, so a model's size is bounded by its settings however many rows it learns from.
+# These limits bound a model's size, however many rows it learns from.
+TREE_LIMIT = 10_000
 DEPTH_LIMIT = 30
 LEAF_LIMIT = 16_384
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """What forests and boosted trees have in common. With ``balanced``, both classes weigh the same in total."""
+    """What forests and boosted trees have in common.
+
+    With ``max_leaves``, only the leaves that gain most are split. With ``balanced``, both classes weigh the same.
+    """
 
     model: str
     trees: int
     max_depth: int
+    max_leaves: int | None = None
     balanced: bool = True
     seed: int = SEED
 
     def __post_init__(self):
-        if self.trees < 1 or not 1 <= self.max_depth <= DEPTH_LIMIT:
-            raise ValueError(f"a model needs at least one tree and a depth from 1 to {DEPTH_LIMIT}: {self}")
+        if not (1 <= self.trees <= TREE_LIMIT and 1 <= self.max_depth <= DEPTH_LIMIT):
+            raise ValueError(f"a model needs 1 to {TREE_LIMIT} trees and a depth from 1 to {DEPTH_LIMIT}: {self}")
 
     @property
     def leaf_bound(self) -> int:
         """The most leaves that one tree can have."""
-        return min(2**self.max_depth, LEAF_LIMIT)
+        return min(2**self.max_depth, self.max_leaves or LEAF_LIMIT, LEAF_LIMIT)
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
@@ -54,11 +59,10 @@ class BoostSettings(Settings):
     """Second-order boosting on log loss.
 
     A leaf's weight is the curvature of the loss over its rows. ``l1`` and ``l2`` penalise leaf values, and a split
-    must gain more than ``min_gain``. With ``max_leaves``, only the leaves that gain most are split.
+    must gain more than ``min_gain``.
     """
 
     learning_rate: float
-    max_leaves: int | None = None
     row_share: float = 1.0
     column_share: float = 1.0
     min_leaf_weight: float = 1.0
@@ -66,10 +70,6 @@ class BoostSettings(Settings):
     l2: float = 1.0
     min_gain: float = 0.0
 
-    @property
-    def leaf_bound(self) -> int:
-        return min(super().leaf_bound, self.max_leaves or LEAF_LIMIT)
-
 
 FOREST = ForestSettings(model="forest", trees=200, max_depth=10, min_split=5)
 DEPTHWISE = BoostSettings(

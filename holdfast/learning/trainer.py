@@ -73,12 +73,12 @@ class Trainer:
     @cached_property
     def blocks(self) -> BlockTable:
         """The customers in the binned form from which trees learn."""
-        self._require_customers()
+        self._require_examples()
         return BlockTable(self.rows, Bins.fit(self.rows, self.features), int(self._sizes.sum()))
 
     def fit(self, wanted: Sequence[tuple[Recipe, Split]]) -> list[ChurnModel]:
         """A model for each recipe on its split's training cells."""
-        self._require_customers()
+        self._require_examples()
         distinct = list(dict.fromkeys(wanted))
         linear = [pair for pair in distinct if pair[0].strategy == "logistic"]
         models = dict(zip(linear, concurrently(self.spark, [partial(self._fit_linear, *pair) for pair in linear])))
@@ -171,9 +171,11 @@ class Trainer:
                 models[pair] = replace(models[pair], strategy="stacking", **combiner)
         return {pair: models[pair] for pair in wanted}
 
-    def _require_customers(self) -> None:
+    def _require_examples(self) -> None:
         if not self._sizes.any():
             raise ValueError("there are no labelled customers to train on")
+        if not self.features.names:
+            raise ValueError("there are no features to train on")
 
     def _used(self, features: frozenset[str] | None) -> np.ndarray:
         return np.array([features is None or name in features for name in self.features.names])

@@ -2,7 +2,8 @@
 
 Smaller models lie inside larger ones. The first trees of a boosted model are the boosted model of that size. A
 forest's first trees, cut off at a lower depth or above smaller nodes, are the forest of those settings. So only
-the largest model of each such family is trained, and the others are read off it.
+the largest model of each such family is trained, and the others are read off it. Only where a forest's
+trees reach their leaf limit can a direct fit differ, by spending the leaves that a larger ``min_split`` saves.
 """
 
 from collections import defaultdict

@@ -78,34 +78,21 @@ def with_running_totals(
     slices = Slices.sampled(df, [*within, *order], rows, min(count, MAX_SLICES))
     sliced, part = slices.assign(df), [*within, "_slice"]
 
-    slices_so_far = Window.partitionBy(*within).orderBy("_slice")
-    all_slices = slices_so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *(F.col(name).alias(f"_of_{name}") for name in part),
-            *((F.sum(name).over(slices_so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
-            *(F.sum(name).over(all_slices).alias(f"_all_{name}") for name in amounts),
-            F.count("*").over(all_slices).alias("_slices"),
-        )
-    )
-    # Each cut runs through at most one group, so at most two rows per slice remain, however many groups there are.
-    cut_groups = F.broadcast(offsets.where(F.col("_slices") > 1))
-
     in_slice = Window.partitionBy(*part).orderBy(*order)
-    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = sliced.repartitionById(slices.count, "_slice").select(
-        "*",
-        *(F.sum(name).over(so_far).alias(f"_so_far_{name}") for name in amounts),
-        *(F.sum(name).over(whole).alias(f"_here_{name}") for name in amounts),
-    )
-    return local.join(cut_groups, [F.col(name) == F.col(f"_of_{name}") for name in part], "left").select(
-        *df.columns,
-        *((F.zeroifnull(f"_before_{name}") + F.col(f"_so_far_{name}")).alias(f"{name}_through") for name in amounts),
-        *(F.coalesce(f"_all_{name}", f"_here_{name}").alias(f"{name}_total") for name in amounts),
-    )
+    frames = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+    sums = {
+        f"{name}_{kind}": F.sum(name).over(in_slice.rowsBetween(Window.unboundedPreceding, end))
+        for name in amounts
+        for kind, end in frames.items()
+    }
+    summed = sliced.repartitionById(slices.count, "_slice").withColumns(sums)
+    if slices.count > 1:
+        same_part = [F.col(name) == F.col(f"_of_{name}") for name in part]
+        summed = summed.join(F.broadcast(_cut_groups(sliced, amounts, within)), same_part, "left").withColumns(
+            {f"{name}_through": F.zeroifnull(f"_before_{name}") + F.col(f"{name}_through") for name in amounts}
+            | {f"{name}_total": F.coalesce(f"_all_{name}", f"{name}_total") for name in amounts}
+        )
+    return summed.select(*df.columns, *sums)
 
 
 def with_position(df: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
@@ -154,3 +141,19 @@ def with_rank_by_score(df: DataFrame, score: Column, tie_break: str, within: Seq
     keyed = df.withColumns({"_unscored": score.isNull(), "_behind": -score})
     ranked = with_position(keyed, ["_unscored", "_behind", tie_break], within)
     return ranked.select(*df.columns, (F.col("position") + 1).cast("int").alias("rank"))
+
+
+def _cut_groups(sliced: DataFrame, amounts: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """For each slice of a group that spans several, the group's sums before that slice and in all.
+
+    Each cut runs through at most one group, so there are at most two rows per slice, however many groups there are.
+    """
+    so_far = Window.partitionBy(*within).orderBy("_slice")
+    all_slices = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_slice = sliced.groupBy(*within, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
+    return per_slice.select(
+        *(F.col(name).alias(f"_of_{name}") for name in (*within, "_slice")),
+        *((F.sum(name).over(so_far) - F.col(name)).alias(f"_before_{name}") for name in amounts),
+        *(F.sum(name).over(all_slices).alias(f"_all_{name}") for name in amounts),
+        F.count("*").over(all_slices).alias("_slices"),
+    ).where(F.col("_slices") > 1)

@@ -139,6 +139,11 @@ def test_trees_keep_their_limits(trainer):
     assert len({tree[["split", "path"]].tobytes() for tree in trees.each_tree(forest)}) == 13
 
 
+def test_finished_leaves_count_toward_a_forests_leaf_limit(trainer):
+    nodes = trainer.fit_on_everyone(Recipe.single(replace(FOREST, trees=20, max_leaves=11))).members[0].nodes
+    assert np.bincount(nodes["tree"][nodes["split"] == 0]).max() == 11
+
+
 def test_many_blocks_give_the_trees_of_one_even_when_caches_are_lost(spark, trainer, customers, monkeypatch):
     members = (
         replace(FOREST, trees=12, max_depth=4),
