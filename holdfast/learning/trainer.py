@@ -22,6 +22,7 @@ from holdfast.learning.growers import Task
 from holdfast.learning.linear import LinearFit, fit_logistic
 from holdfast.learning.model import ENSEMBLE_STRATEGIES, ChurnModel, with_probabilities
 from holdfast.learning.settings import ENSEMBLE_MEMBERS, BoostSettings, Settings
+from holdfast.learning.tree_model import TreeModel
 from holdfast.learning.validation import Scheme, Split
 from holdfast.operators import metrics
 from holdfast.schema import BASE_PROBABILITIES, CUSTOMER_ID, LABEL, require_choice
@@ -56,11 +57,15 @@ class TreeFit(NamedTuple):
 
 
 class Trainer:
-    """Holds the labelled customers in the shared folder, prepared and placed in folds."""
+    """Holds the labelled customers in the shared folder, prepared and placed in folds.
+
+    The tree models of one call to :meth:`fit` are kept until the next, which reuses those that it needs again.
+    """
 
     def __init__(self, labelled: DataFrame, features: FeatureSet, scheme: Scheme = Scheme()):
         self.spark, self.features, self.scheme = labelled.sparkSession, features, scheme
         self.rows = materialize(scheme.assign(features.with_inputs(labelled).select(CUSTOMER_ID, LABEL, INPUTS)))
+        self._trained: dict[TreeFit, TreeModel] = {}
         self._sizes = np.zeros((scheme.cell_count, 2), np.int64)
         for cell, label, size in self.rows.groupBy("cell", LABEL).count().collect():
             self._sizes[cell, label] = size
@@ -147,9 +152,7 @@ class Trainer:
             (recipe, split): [TreeFit(settings, split.train, recipe.features) for settings in recipe.members]
             for recipe, split in needed
         }
-        fits = list(dict.fromkeys(fit for team in teams.values() for fit in team))
-        batches = passes.train(self.blocks, [self.task(fit) for fit in fits])
-        trained = {fits[at]: model for batch in batches for at, model in batch.items()}
+        trained = self._train([fit for team in teams.values() for fit in team])
 
         # A stack votes until it has its combiner, and goes on voting if its rows lack a class to learn one from.
         models = {
@@ -171,6 +174,13 @@ class Trainer:
                 models[pair] = replace(models[pair], strategy="stacking", **combiner)
         return {pair: models[pair] for pair in wanted}
 
+    def _train(self, fits: list[TreeFit]) -> dict[TreeFit, TreeModel]:
+        self._trained = {fit: self._trained[fit] for fit in fits if fit in self._trained}
+        due = [fit for fit in dict.fromkeys(fits) if fit not in self._trained]
+        for batch in passes.train(self.blocks, [self.task(fit) for fit in due]):
+            self._trained |= {due[at]: model for at, model in batch.items()}
+        return self._trained
+
     def _require_examples(self) -> None:
         if not self._sizes.any():
             raise ValueError("there are no labelled customers to train on")

@@ -112,7 +112,7 @@ def keys_at(
     positions = sorted({position for position in positions if 0 <= position < rows})
     if not positions:
         return {}
-    count, part = min(math.ceil(rows / MIN_SLICE_ROWS), MAX_SLICES), [*by, "_slice"]
+    count, part = min(rows // MIN_SLICE_ROWS + 2, MAX_SLICES), [*by, "_slice"]
     slices = Slices.of_hash(key, count) if hashed else Slices.sampled(df, [key], rows, count)
     sliced = slices.assign(df.select(*by, key))
 

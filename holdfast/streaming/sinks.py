@@ -5,6 +5,7 @@ With an ``interval`` such as '1 minute', a stream runs until it is stopped. With
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = Lock()
 
 
 @dataclass(frozen=True)
@@ -74,12 +76,13 @@ def append_to(path: str, stream: DataFrame, interval: str | None = None) -> Data
 def _run(spark: SparkSession, writer: DataStreamWriter, path: str, interval: str | None) -> None:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     # Settings that the user has left unset apply just long enough for the starting stream to copy them.
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
-    finally:
+    with _starting:
+        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.unset(key)
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            query = writer.option("checkpointLocation", f"{path}.checkpoint").trigger(**trigger).start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
     query.awaitTermination()

@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from holdfast.operators import ranking, skew
 from holdfast.session import build_session
 from tests import odd_tables
-from tests.support import write_tables
+from tests.support import shrink_limits, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -51,7 +50,4 @@ def out(tmp_path):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make a few rows take the paths of a huge table: many slices, and salted joins in place of broadcasts."""
-    monkeypatch.setattr(ranking, "MIN_SLICE_ROWS", 3)
-    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 3)
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    shrink_limits(monkeypatch)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from holdfast.operators import ranking, skew
 from holdfast.schema import TABLES
 
 ARROW_TYPES = {
@@ -41,6 +42,13 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def shrink_limits(monkeypatch) -> None:
+    """Make a few rows take the paths of a huge table: many slices, and salted joins in place of broadcasts."""
+    monkeypatch.setattr(ranking, "MIN_SLICE_ROWS", 3)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GROUPS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
