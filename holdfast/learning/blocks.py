@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from holdfast.learning.bins import Bins
 from holdfast.learning.features import INPUTS
-from holdfast.learning.workers import ship_package
+from holdfast.workers import ship_package
 from holdfast.schema import CUSTOMER_ID, LABEL
 from holdfast.session import materialize, parallelism
 

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.learning.workers import ship_package
+from holdfast.workers import ship_package
 from holdfast.operators.skew import join_group_values
 from holdfast.session import materialize
 

@@ -16,7 +16,7 @@ from holdfast.learning.features import INPUTS, FeatureSet
 from holdfast.learning.settings import Settings
 from holdfast.learning.tree_model import TreeModel
 from holdfast.learning.trees import NODE
-from holdfast.learning.workers import ship_package
+from holdfast.workers import ship_package
 from holdfast.schema import BASE_PROBABILITIES
 from holdfast.sources import files
 from holdfast.sources.store import Output

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from holdfast.session import shared_folder
 from holdfast.sources import files
 
-_PACKAGE = Path(__file__).resolve().parents[1]
+_PACKAGE = Path(__file__).resolve().parent
 _ARCHIVE = f"{_PACKAGE.name}-code.zip"
 _shipping = Lock()
 
