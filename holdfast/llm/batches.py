@@ -12,6 +12,10 @@ import zstandard
 SLICE_BYTES = 4 << 20
 ROW_BYTES = 64
 
+# Words are hashed together, eight bytes at a time, up to this length. The few longer ones are hashed one by one.
+_SHORT_WORD_BYTES = 32
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows, regrouped so that each batch ends with the row whose ``text`` takes it to ``limit`` bytes."""
@@ -61,6 +65,23 @@ def split_words(texts: pa.Array) -> Words:
     return encode_words(parts.values.filter(filled), offsets(filled)[parts.offsets.to_numpy()])
 
 
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run between ASCII white space, with A to Z in lower case, and the bounds of the texts."""
+    data, ends = utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " " * 8))
+    edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 <= 0x0D - 0x09), prepend=True))
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
+    hashes = scramble(scramble(lengths.view(np.uint64)) ^ eights[starts] & _FIRST_BYTES[lengths.clip(max=8)])
+    longer = np.arange(len(starts))
+    for done in range(8, _SHORT_WORD_BYTES, 8):
+        longer = longer[lengths[longer] > done]
+        following = eights[starts[longer] + done] & _FIRST_BYTES[(lengths[longer] - done).clip(max=8)]
+        hashes[longer] = scramble(hashes[longer] ^ following)
+    for word in longer[lengths[longer] > _SHORT_WORD_BYTES]:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+    return hashes, np.searchsorted(starts, ends)
+
+
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets at which the texts start and the last one ends."""
     texts = texts.fill_null("").cast(pa.large_string())

@@ -65,10 +65,12 @@ def letter_runs(texts: pa.Array) -> LetterRuns:
     changes[1:-1] = scripts[1:] != scripts[:-1]
     changes[text_starts] = True
     cuts = np.flatnonzero(changes)
-    is_word = np.logical_or.reduceat(is_letter.take(points), cuts[:-1])
-    # A cut lies further on in the bytes by the continuation bytes of the characters before it.
-    continuing = np.flatnonzero(data & 0xC0 == 0x80)
-    byte_cuts = cuts + np.searchsorted(continuing - np.arange(len(continuing)), cuts, side="right")
+    is_word = is_letter[points[cuts[:-1]]]
+    for run in np.flatnonzero(~is_word & (scripts[cuts[:-1]] > 0)):
+        is_word[run] = is_letter[points[cuts[run] : cuts[run + 1]]].any()
+    byte_changes = np.zeros(len(data) + 1, bool)
+    byte_changes[np.append(data & 0xC0 != 0x80, True)] = changes
+    byte_cuts = np.flatnonzero(byte_changes)
 
     starts = cuts[:-1][is_word]
     words = encode_words(cut_at(data, byte_cuts).filter(is_word), np.searchsorted(starts, text_starts))

@@ -16,7 +16,6 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -246,12 +245,12 @@ def _candidates(
     """
 
     def surpluses(batch: pa.RecordBatch) -> list[Columns]:
-        distinct, ranks, _ = _tokens(batch["text"])
-        found = [{"depth": [0], "key": [0], "parent": [0], "surplus": [float(len(ranks))]}]
+        tokens, _ = _tokens(batch["text"])
+        found = [{"depth": [0], "key": [0], "parent": [0], "surplus": [float(len(tokens))]}]
 
         def descend(_: np.ndarray, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
             codes, contexts = pd.factorize(keys)
-            surplus = np.bincount(codes) - min_probability / 2 * len(ranks)
+            surplus = np.bincount(codes) - min_probability / 2 * len(tokens)
             parent = np.zeros(len(contexts), np.uint64)
             parent[codes] = parents
             columns = {"key": contexts.view(np.int64), "parent": parent.view(np.int64), "surplus": surplus}
@@ -259,7 +258,7 @@ def _candidates(
             found.append({name: values[surplus > 0] for name, values in columns.items()})
             return (surplus > 0)[codes]
 
-        _walk_back(distinct[ranks], depth, descend)
+        _walk_back(tokens, depth, descend)
         return found
 
     reported = map_slices(texts, surpluses, "depth int, key long, parent long, surplus double")
@@ -340,17 +339,17 @@ def _score_block(tree: Tree, counts: Counts, asked: Counts) -> tuple[np.ndarray,
     return np.bincount(asked.amounts), known.astype(np.int64), base, score
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens in ascending order, each token's rank among them, and the number of tokens of each text."""
-    words = batches.split_words(pc.ascii_lower(texts))
-    distinct, rank = np.unique(np.append(batches.hash_strings(words.distinct), _END), return_inverse=True)
-    return distinct, rank[np.insert(words.codes, words.bounds[1:], len(words.distinct))], np.diff(words.bounds) + 1
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all texts, and how many each text has."""
+    hashes, bounds = batches.word_hashes(texts)
+    return np.insert(hashes, bounds[1:], _END), np.diff(bounds) + 1
 
 
 def _events(texts: pa.Array, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens, and for each token of the texts its entry (see :class:`Counts`) and its text."""
-    distinct, ranks, lengths = _tokens(texts)
-    return distinct, ranks << 32 | tree.states(distinct[ranks]), batches.owners(lengths)
+    """The distinct tokens in ascending order, and for each token of the texts its entry of counts and its text."""
+    tokens, lengths = _tokens(texts)
+    ranks, distinct = pd.factorize(tokens, sort=True, size_hint=len(tokens) // 4)
+    return distinct, ranks << 32 | tree.states(tokens), batches.owners(lengths)
 
 
 def _walk_back(tokens: np.ndarray, depth: int, descend: Callable[..., np.ndarray]) -> None:
