@@ -5,17 +5,19 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdfast.llm.batches import SLICE_BYTES, text_slices
+from holdfast.llm.batches import SLICE_BYTES, pack, run_bounds, scramble, shard_of, text_slices, unpack
 from holdfast.session import shared_folder
 from holdfast.workers import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
+PACKED = "part int, block binary"
 
 type Columns = Mapping[str, Any]
 
@@ -95,6 +97,29 @@ def map_pairs(
     return sides[0].cogroup(sides[1]).applyInArrow(apply, columns)
 
 
+def pack_by_id(parts: int, ids: np.ndarray, *amounts: np.ndarray) -> Columns:
+    """Amounts that one task has found for many ids, as ``PACKED`` rows for :func:`sum_by_id`: one row for each part."""
+    part = shard_of(scramble(ids.view(np.uint64)), parts).astype(np.min_scalar_type(parts))
+    order = np.argsort(part, kind="stable")
+    cuts = run_bounds(part[order])
+    blocks = [pack(*(column[order[a:b]] for column in (ids, *amounts))) for a, b in zip(cuts, cuts[1:])]
+    return {"part": part[order[cuts[:-1]]], "block": blocks}
+
+
+def sum_by_id(packed: DataFrame, parts: int, columns: str) -> DataFrame:
+    """Each id of :func:`pack_by_id` with the sums of its amounts."""
+
+    def add_up(blocks: pa.Table) -> Columns:
+        ids, *amounts = map(np.concatenate, zip(*(unpack(block.as_py()) for block in blocks["block"])))
+        order = np.argsort(ids)
+        starts = run_bounds(ids[order])[:-1]
+        sums = (np.add.reduceat(amount[order], starts) for amount in amounts)
+        return dict(zip(names, [ids[order[starts]], *sums]))
+
+    names = arrow_schema(columns).names
+    return map_groups(packed.repartitionById(parts, "part"), ["part"], add_up, columns)
+
+
 def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column with one value of ``function`` for each text, computed over slices of bounded size."""
     ship_package(SparkSession.active())

@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import batches
 from holdfast.llm.frames import (
+    PACKED,
     Columns,
     map_batches,
     map_groups,
     map_pairs,
     map_slices,
     one_row_per_id,
+    pack_by_id,
     parts_for,
     stored,
+    sum_by_id,
 )
 
 SHARD_TOKENS = 2_000_000
@@ -198,6 +201,7 @@ class SuffixTreeModel:
         model of no texts gives every token probability 1. Rows without an id are left out; repeated ids count once.
         """
         shared, parts = docs.sparkSession.sparkContext.broadcast(self.tree), self.parts
+        tasks = int(parts[-1])
 
         def requests(batch: pa.RecordBatch) -> Iterator[Columns]:
             tokens, entries, rows = _events(batch["text"], shared.value)
@@ -222,17 +226,11 @@ class SuffixTreeModel:
                 (*batches.unpack(ids.as_py()), *_score_block(shared.value, counts, Counts.unpack(block.as_py())))
                 for ids, block in zip(asked["ids"], asked["block"])
             )
-            return dict(zip(["doc_id", *sums], map(np.concatenate, zip(*answers))))
-
-        sums = ["n_tokens", "n_known", "base_score", "score"]
-        answers = map_pairs(
-            map_batches(self.counts, replicas, "part int, block binary"),
-            map_slices(one_row_per_id(docs, "text"), requests, "part int, block binary, ids binary"),
-            int(parts[-1]),
-            answer,
-            "doc_id long, n_tokens long, n_known long, base_score double, score double",
-        )
-        return answers.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums))
+            return pack_by_id(tasks, *map(np.concatenate, zip(*answers)))
+
+        asked = map_slices(one_row_per_id(docs, "text"), requests, f"{PACKED}, ids binary")
+        answers = map_pairs(map_batches(self.counts, replicas, PACKED), asked, tasks, answer, PACKED)
+        return sum_by_id(answers, tasks, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def _candidates(
