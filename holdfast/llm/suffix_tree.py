@@ -36,7 +36,8 @@ from holdfast.llm.frames import (
 
 SHARD_TOKENS = 2_000_000
 # The weights that a state may give its parent's distribution, as multiples of its own number of observations.
-PRIOR_RATIOS = 4.0 ** np.arange(-2, 6)
+# One more observation is always added, which is all that a context with a certain continuation needs.
+PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
 
 # Ends each text, and stands before its first word.
 _END = np.uint64(1)
@@ -183,7 +184,7 @@ class SuffixTreeModel:
         for level in np.unique(tree.depth[frequent])[1:]:
             gains = _sum_by_state(counts, _divergences(fitted, level), (len(PRIOR_RATIOS), len(total)))
             passed = frequent & (tree.depth == level) & (gains.max(0) >= min_divergence)
-            fitted = replace(fitted, prior=np.where(passed, PRIOR_RATIOS[gains.argmax(0)] * total, fitted.prior))
+            fitted = replace(fitted, prior=np.where(passed, PRIOR_RATIOS[gains.argmax(0)] * total + 1, fitted.prior))
 
         retained = fitted.prior < _UNRETAINED
         for _ in range(depth):
@@ -308,7 +309,7 @@ def _divergences(tree: Tree, level: int) -> Callable[[Counts], np.ndarray]:
         states, amounts = shard.states[chosen], shard.amounts[chosen]
         inherited = tree.probability(shard, shard.ranks[chosen], tree.parent[states], left_out=1)
         total, own = tree.total[states], (amounts - 1) / inherited
-        ratios = ((own + ratio * total) / (total - 1 + ratio * total) for ratio in PRIOR_RATIOS)
+        ratios = ((own + ratio * total + 1) / (total + ratio * total) for ratio in PRIOR_RATIOS)
         return np.stack([np.bincount(states, amounts * np.log(ratio), len(tree.keys)) for ratio in ratios])
 
     return gains
