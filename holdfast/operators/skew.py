@@ -1,9 +1,7 @@
-"""Joins and deduplication that stay balanced when one group holds a large share of the rows."""
+"""Joins that stay balanced when one group holds a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,15 +35,5 @@ def join_group_values(rows: DataFrame, values: DataFrame, keys: Sequence[str], s
 
 
 def without_copies(df: DataFrame, key: str) -> DataFrame:
-    """Each row once, in a table or stream whose rows are copies if they share the integer ``key``.
-
-    A stream would send all copies of a row to one task, so there each batch of rows first drops its own.
-    """
-    if not df.isStreaming:
-        return df.distinct()
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key], return_index=True)[1])
-
-    return df.mapInArrow(thin_out, df.schema).dropDuplicates([key])
+    """Each row once, in a table or stream whose rows are copies if they share ``key``. A stream remembers only keys."""
+    return df.dropDuplicates([key]) if df.isStreaming else df.distinct()

@@ -1,11 +1,8 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
-import io
 import json
 from typing import Any
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 _CHUNK_BYTES = 8 << 20
@@ -35,6 +32,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in ``folder``."""
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a new file. An existing file is an error and stays as it is."""
     system, location = _locate(spark, path)
@@ -61,14 +64,3 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_file(spark, path))
-
-
-def write_arrow(spark: SparkSession, path: str, table: pa.Table) -> None:
-    """Write a table that is already in memory, such as a model's nodes, as one Parquet file."""
-    content = io.BytesIO()
-    pq.write_table(table, content, compression="zstd")
-    create_file(spark, path, content.getvalue())
-
-
-def read_arrow(spark: SparkSession, path: str) -> pa.Table:
-    return pq.ParquetFile(pa.BufferReader(read_file(spark, path))).read()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.sources import files
 
-_ENTRY = re.compile(r"(?P<folder>(?P<number>\d+)-(?P<kind>full|added)(?:-batch(?P<batch>\d+))?)(?P<done>\.done)?")
+_ENTRY = re.compile(r"(?P<folder>(?P<number>\d+)-(?P<kind>full|added))(?P<done>\.done)?")
 
 # CSV as spreadsheets and pandas expect it: quotes doubled, spaces kept.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -50,15 +50,11 @@ class Output:
         start = max((at for at, entry in enumerate(finished) if entry["kind"] == "full"), default=0)
         return [f"{self.path}/{entry['folder']}" for entry in finished[start:]]
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether a stream has already written this micro-batch."""
-        return any(entry["batch"] == str(batch_id) for entry in self._finished())
-
     @contextmanager
-    def new_version(self, kind: str = "full", batch_id: int | None = None) -> Iterator[str]:
+    def new_version(self, kind: str = "full") -> Iterator[str]:
         """Yield an unused folder to write into, and publish it if the block ends without an error."""
         number = max((int(entry["number"]) for entry in self._entries()), default=0) + 1
-        folder = f"{self.path}/{number:06d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+        folder = f"{self.path}/{number:06d}-{kind}"
         yield folder
         files.create_file(self.spark, f"{folder}.done")
 
@@ -69,18 +65,25 @@ class Table(Output):
     def read(self) -> DataFrame:
         return self.spark.read.parquet(*self.current_folders())
 
-    def replace(self, df: DataFrame) -> DataFrame:
-        """Make ``df`` the whole content, and return the stored rows."""
-        return self._write(df, "full", None)
+    def replace(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Make ``df`` the whole content, with a subfolder for each value of ``partition_by``; return the stored rows."""
+        return self._write(df, "full", partition_by)
 
-    def append(self, df: DataFrame, batch_id: int | None = None) -> DataFrame:
+    def append(self, df: DataFrame) -> DataFrame:
         """Add all of ``df`` or nothing, and return the added rows as stored."""
-        return self._write(df, "added", batch_id)
+        return self._write(df, "added")
+
+    def _write(self, df: DataFrame, kind: str, partition_by: str | None = None) -> DataFrame:
+        with self.new_version(kind) as folder:
+            df.write.parquet(folder, partitionBy=partition_by)
+        stored = self.spark.read.schema(df.schema).parquet(folder)
+        return stored.select(*df.columns) if partition_by else stored
+
 
-    def _write(self, df: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
-        with self.new_version(kind, batch_id) as folder:
-            df.write.parquet(folder)
-        return self.spark.read.schema(df.schema).parquet(folder)
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The table that a job has published at ``path``, or else the plain Parquet files there."""
+    table = Table(spark, path)
+    return table.read() if table.exists() else spark.read.parquet(path)
 
 
 class CsvReport(Output):

@@ -3,6 +3,8 @@
 With an ``interval`` such as '1 minute', a stream runs until it is stopped. Without one, it catches up and ends.
 """
 
+import uuid
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from threading import Lock
@@ -11,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdfast.sources.store import Table
+from holdfast.sources import files
+from holdfast.sources.store import Document
 
-COMPACT_AFTER_BATCHES = 16
+MERGE_FROM_FOLDERS = 8
 
 # No row may be dropped for being late, so state never expires. RocksDB keeps it on disk instead of on the heap,
 # and the changelog lets each batch upload only what it changed. Counting state rows would cost a read per write.
@@ -31,29 +34,56 @@ _starting = Lock()
 class KeyedTable:
     """A table with one row per key that a stream keeps current.
 
-    A batch adds only the rows that it changed, and reading takes each key's latest. Every few batches the changes
-    are folded into a full version, so reading never has more than a few rows per key to choose from.
+    A batch adds a folder with only the rows that it changed, and reading takes each key's latest. A folder is merged
+    with the newer ones only once those are as large as it is. So small changes never rewrite the table, and the number
+    of live folders grows with the logarithm of its size. Each batch names them in a manifest of its own and reads only
+    that of the batch before, so its work does not depend on how many came earlier.
     """
 
-    table: Table
+    spark: SparkSession
+    path: str
     keys: Sequence[str]
 
+    def exists(self) -> bool:
+        return self._manifest(0).exists()
+
     def read(self) -> DataFrame:
-        return self._latest().drop("_batch")
+        return self._latest(self.live_folders()).drop("_batch")
+
+    def live_folders(self) -> list[str]:
+        """The folders of the last batch's manifest. The storage's own policy may expire all others under ``rows``."""
+        beyond = 1
+        while self._manifest(beyond).exists():
+            beyond *= 2
+        batches = bisect_left(range(beyond), True, lo=1, key=lambda batch_id: not self._manifest(batch_id).exists())
+        return list(self._manifest(batches - 1).read())
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Store a micro-batch, unless this is a replay of one that was stored before a stop."""
-        if self.table.has_batch(batch_id):
+        if self._manifest(batch_id).exists():
             # The batch must still run: the stream's state advances only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        self.table.append(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if len(self.table.current_folders()) > COMPACT_AFTER_BATCHES:
-            self.table.replace(self._latest())
-
-    def _latest(self) -> DataFrame:
-        rows = self.table.read()
-        if len(self.table.current_folders()) == 1:
+        live = self._manifest(batch_id - 1).read() if batch_id else {}
+        live |= self._store(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        sizes = list(live.values())
+        settled = next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), len(sizes))
+        if len(sizes) - settled >= MERGE_FROM_FOLDERS:
+            live = dict(list(live.items())[:settled]) | self._store(self._latest(list(live)[settled:]))
+        self._manifest(batch_id).replace(live)
+
+    def _manifest(self, batch_id: int) -> Document:
+        """The live folders after a batch, oldest first, with their sizes in bytes."""
+        return Document(self.spark, f"{self.path}/batches/{batch_id}")
+
+    def _store(self, rows: DataFrame) -> dict[str, int]:
+        folder = f"rows/{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {folder: files.size(self.spark, f"{self.path}/{folder}")}
+
+    def _latest(self, folders: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        if len(folders) == 1:
             return rows
         return rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), "_batch").alias("row")).select("row.*")
 
@@ -61,9 +91,9 @@ class KeyedTable:
 def upsert_into(path: str, stream: DataFrame, keys: Sequence[str], interval: str | None = None) -> DataFrame:
     """Keep an aggregating stream's row for each key in the :class:`KeyedTable` at ``path``, and return its content."""
     spark = stream.sparkSession
-    sink = KeyedTable(Table(spark, path), keys)
+    sink = KeyedTable(spark, path, keys)
     _run(spark, stream.writeStream.outputMode("update").foreachBatch(sink.write_batch), path, interval)
-    return sink.read() if sink.table.exists() else spark.createDataFrame([], stream.schema)
+    return sink.read() if sink.exists() else spark.createDataFrame([], stream.schema)
 
 
 def append_to(path: str, stream: DataFrame, interval: str | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.errors import StreamingQueryException
 
 from holdfast.learning.model import ChurnModel
 from holdfast.schema import LABEL
-from holdfast.sources.store import Table
+from holdfast.sources import files
+from holdfast.sources.store import Document
 from holdfast.sources.tables import read_labelled_customers, read_table
 from holdfast.streaming import jobs, jobs_sql, sinks
 from tests import odd_tables
@@ -29,22 +30,40 @@ def deliver(folder, table: str, *parts: int) -> str:
     ],
 )
 def test_batches_restarts_and_compaction_do_not_show(spark, tmp_path, out, monkeypatch, job, table):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_BATCHES", 2)
+    monkeypatch.setattr(sinks, "MERGE_FROM_FOLDERS", 2)
     for parts in ((2, 0), (1,)):
         folder = deliver(tmp_path / "in", table, *parts)
         found = job(spark, folder, out, files_per_batch=1)
         assert_same(found, run_sql(getattr(jobs_sql, job.__name__.upper()), folder))
 
 
-def test_a_batch_replayed_after_a_crash_counts_once(spark, tmp_path, out, monkeypatch):
-    folder, append = deliver(tmp_path / "in", "message_log", 0, 1, 2), Table.append
-
-    def crash_after_writing(table, rows, batch_id):
-        append(table, rows, batch_id)
-        if batch_id == 1:
+def test_small_batches_leave_the_base_alone_and_look_up_no_history(spark, out, monkeypatch):
+    monkeypatch.setattr(sinks, "MERGE_FROM_FOLDERS", 3)
+    table, list_names, listed = sinks.KeyedTable(spark, out, ["id"]), files.list_names, []
+    table.write_batch(spark.range(50_000, numPartitions=1).selectExpr("id", "id AS value"), 0)
+    (base,) = table.live_folders()
+    monkeypatch.setattr(files, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
+    for batch_id in range(1, 10):
+        listed.clear()
+        table.write_batch(spark.range(10 - batch_id, numPartitions=1).selectExpr("id", f"-{batch_id}L AS value"), batch_id)
+        assert set(listed) == {f"{out}/batches/{batch_id - 1}", f"{out}/batches/{batch_id}"}
+        assert table.live_folders()[0] == base and len(table.live_folders()) <= 4
+    assert table.read().count() == 50_000
+    assert [row.value for row in table.read().where("id < 11").orderBy("id").collect()] == [*range(-9, 0), 9, 10]
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_a_batch_replayed_after_a_crash_counts_once(spark, tmp_path, out, monkeypatch, published):
+    folder, replace = deliver(tmp_path / "in", "message_log", 0, 1, 2), Document.replace
+
+    def crash_at_the_second_manifest(manifest, content):
+        if published or not manifest.path.endswith("/1"):
+            replace(manifest, content)
+        if manifest.path.endswith("/1"):
+            monkeypatch.undo()
             raise OSError("lost before the stream could commit")
 
-    monkeypatch.setattr(Table, "append", crash_after_writing)
+    monkeypatch.setattr(Document, "replace", crash_at_the_second_manifest)
     with pytest.raises(StreamingQueryException, match="lost before"):
         jobs.stream_message_kpis(spark, folder, out, files_per_batch=1)
     counts = jobs.stream_message_kpis(spark, folder, out, files_per_batch=1)
