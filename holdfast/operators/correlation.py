@@ -1,41 +1,61 @@
 """Pearson correlations, each over the rows in which both of its columns have a value."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import combinations, combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.moments import pearson
-from holdfast.functions.values import constant, number
+from holdfast.functions.values import number
 from holdfast.operators.columns import small_table
 from holdfast.operators.ranking import top
 
 REDUNDANT_ABOVE = 0.85
+CENTRING_ROWS = 1000
 
 
 def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
-    """``variable_a, variable_b, n, correlation`` for each pair of column names.
+    """``variable_a, variable_b, n, correlation`` for each pair of column names; null if one of them is constant.
 
-    One scan serves all pairs, and each task sends on only one row of moments per pair.
+    One scan serves all pairs: a few matrix products for each batch of rows, and one row of moments per pair and task.
+    Values are centred on the medians of the first rows. Any centre gives the same result, but a typical one rounds least.
     """
     pairs = list(pairs)
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
-    wanted = [
-        {"pair": pair, "variable_a": a, "variable_b": b, "at_a": names.index(a), "at_b": names.index(b)}
-        for pair, (a, b) in enumerate(pairs)
-    ]
-    x, y = F.col("x"), F.col("y")
-    moments = (
-        df.select(F.array(*map(number, names)).alias("values"))
-        .select("values", F.inline(constant(wanted, "array<struct<pair int, at_a int, at_b int>>")))
-        .select("pair", F.get("values", "at_a").alias("x"), F.get("values", "at_b").alias("y"))
-        .where(x.isNotNull() & y.isNotNull())
-        .groupBy("pair")
-        .agg(F.count("*").alias("n"), pearson(x, y).alias("correlation"))
-    )
-    named = small_table(df.sparkSession, wanted, "pair int, variable_a string, variable_b string")
-    return named.join(moments, "pair", "left").fillna({"n": 0}).drop("pair")
+    x, y = ([names.index(name) for name in side] for side in zip(*pairs))
+    values = df.select(*(number(name).alias(name) for name in names))
+    first_rows = (column.drop_null() for column in values.limit(CENTRING_ROWS).toArrow().columns)
+    centres = np.array([[np.median(column) if len(column) else 0.0] for column in first_rows])
+
+    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Entry [a, b] of each matrix describes column a over the rows in which b has a value too.
+        sums, (low, high) = np.zeros((4, len(names), len(names))), np.full((2, len(names), len(names)), np.nan)
+        for batch in batches:
+            raw = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
+            present, centred = (~np.isnan(raw)).astype(float), np.nan_to_num(raw - centres)
+            sums += [present @ present.T, centred @ present.T, centred**2 @ present.T, centred @ centred.T]
+            # Extremes tell a constant for certain, and are no longer needed once they differ.
+            for b in np.flatnonzero(~(low < high).all(0)):
+                shared = np.column_stack([raw[:, present[b] > 0], low[:, b], high[:, b]])
+                low[:, b], high[:, b] = np.fmin.reduce(shared, 1), np.fmax.reduce(shared, 1)
+        n, total, square, product = sums
+        found = {"pair": np.arange(len(pairs)), "n": n[x, y], "xy": product[x, y]}
+        for side, cells in (("x", (x, y)), ("y", (y, x))):
+            found |= {side: total[cells], side * 2: square[cells], f"{side}_low": low[cells], f"{side}_high": high[cells]}
+        yield pa.record_batch({name: pa.array(column, from_pandas=True) for name, column in found.items()})
+
+    fields = ["n", "xy", *(name for side in "xy" for name in (side, side * 2, f"{side}_low", f"{side}_high"))]
+    per_task = values.mapInArrow(moments, ", ".join(["pair bigint", *(f"{name} double" for name in fields)]))
+    xy, xx, yy = (F.sum(a + b) - F.try_divide(F.sum(a) * F.sum(b), F.sum("n")) for a, b in ("xy", "xx", "yy"))
+    varies = (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))
+    found = F.when(varies, F.try_divide(xy, F.sqrt(xx * yy)))
+    correlation = F.when(found > 1, 1.0).when(found < -1, -1.0).otherwise(found).alias("correlation")
+    summed = per_task.groupBy("pair").agg(F.sum("n").cast("bigint").alias("n"), correlation)
+    wanted = [{"pair": pair, "variable_a": a, "variable_b": b} for pair, (a, b) in enumerate(pairs)]
+    named = small_table(df.sparkSession, wanted, "pair bigint, variable_a string, variable_b string")
+    return named.join(summed, "pair", "left").fillna({"n": 0}).drop("pair")
 
 
 def correlation_matrix(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import feed, ledger
 from holdfast.schema import CUSTOMER_ID, FLAG
-from holdfast.session import concurrently, materialize, output_folder
+from holdfast.session import concurrently, output_folder
 from holdfast.sources import export
 from holdfast.sources.store import Table
 from holdfast.sources.tables import read_customers, read_table
@@ -20,8 +20,9 @@ def load_customer_export(
 ) -> DataFrame:
     """Load the CSV export into a typed table and quarantine the lines that do not fit its schema.
 
-    Reads the table of export lines, or the text files at ``csv_path``. Publishes ``customers``, ``quarantine``
-    and ``header_problems``; a rerun replaces all three. Returns every data line with its verdict.
+    Reads the table of export lines, or the text files at ``csv_path``. Publishes ``header_problems`` and ``lines``,
+    whose two partitions by ``destination`` are the ``customers`` and the ``quarantine``; a rerun replaces both tables.
+    Each line is parsed and written once. Returns every data line with its verdict.
     """
     out = output_folder(spark, out_dir, "load_customer_export")
     if csv_path:
@@ -29,20 +30,19 @@ def load_customer_export(
     else:
         lines = read_table(spark, data_dir, "customer_export_lines")
 
-    parsed = materialize(export.parse_export(lines))
-    accepted = parsed.where(F.isnull("reject_reason")).select(*export.EXPORT_TYPES, "file_id", "line_no")
-    rejected = parsed.where(F.isnotnull("reject_reason")).select("file_id", "line_no", "raw_line", "reject_reason")
-    _, _, problems = concurrently(
+    rejected = F.isnotnull("reject_reason")
+    parsed = export.parse_export(lines).withColumn("raw_line", F.when(rejected, F.col("raw_line")))
+    parsed = parsed.withColumn("destination", F.when(rejected, "quarantine").otherwise("customers"))
+    stored, problems = concurrently(
         spark,
         [
-            lambda: Table(spark, f"{out}/customers").replace(accepted),
-            lambda: Table(spark, f"{out}/quarantine").replace(rejected),
+            lambda: Table(spark, f"{out}/lines").replace(parsed, partition_by="destination"),
             lambda: Table(spark, f"{out}/header_problems").replace(export.header_problems(lines)),
         ],
     )
     for column, count in problems.select(F.explode("missing_columns")).groupBy("col").count().collect():
         log.warning("%d export file(s) lack the column %s in their header", count, column)
-    return parsed.drop("raw_line")
+    return stored.drop("raw_line", "destination")
 
 
 def snapshot_from_events(spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2025) -> DataFrame:

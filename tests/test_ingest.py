@@ -10,10 +10,11 @@ from tests.support import assert_same, at, by_key, write_tables
 def test_each_line_is_accepted_or_quarantined_once_even_after_a_rerun(spark, odd_dir, out):
     for _ in range(2):
         ingest.load_customer_export(spark, odd_dir, out)
-    rejected = Table(spark, f"{out}/quarantine").read().orderBy("line_no").select("raw_line", "reject_reason")
+    lines = Table(spark, f"{out}/lines").read().orderBy("line_no")
+    rejected = lines.where("destination = 'quarantine'").select("raw_line", "reject_reason")
     assert rejected.collect() == [(line, reason) for line, reason in EXPORT_LINES if reason]
 
-    accepted = Table(spark, f"{out}/customers").read().orderBy("line_no").collect()
+    accepted = lines.where("destination = 'customers'").collect()
     assert len(accepted) == sum(reason is None for _, reason in EXPORT_LINES)
     quoted, untrimmed = accepted[2:4]
     assert (quoted.education_level, quoted.gender, quoted.customer_age) == ('College, "part time"', None, 45)

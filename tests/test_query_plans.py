@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from holdfast.plans import desk, evaluation, experiments, messaging, preparation, splits
+from holdfast.plans import desk, evaluation, experiments, exploration, messaging, preparation, splits
 
 
 @pytest.fixture
@@ -49,5 +49,10 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "In(clientnum" in plan_of(desk.customer_lookup)
 
 
+@pytest.mark.parametrize("job", [exploration.redundant_measure_pairs, exploration.correlation_matrix])
+def test_correlations_do_not_multiply_the_customers(plan_of, job):
+    assert re.search(r"MapInArrow \(\d+\)\W+Project \(\d+\)\W+Scan parquet", plan_of(job))
+
+
 def test_top_lists_are_not_sorted_in_full(plan_of):
     assert "TakeOrderedAndProject" in plan_of(experiments.experiment_top10)
