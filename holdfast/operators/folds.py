@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.ranking import keys_at
+from holdfast.operators.skew import join_group_values
 from holdfast.schema import CUSTOMER_ID, LABEL, require_choice
+from holdfast.session import materialize
 
 FOLDS = 5
 SEED = 42
@@ -94,6 +96,23 @@ def assign_folds(df: DataFrame, method: str | None = None, folds: int = FOLDS, s
     return line.cut(line.fold_quotas(folds), "fold")
 
 
+def assign_grouped_folds(df: DataFrame, group: str, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
+    """Add ``group_id``, the smallest id among the customers with the same ``group``, and a ``fold`` that they share.
+
+    A customer whose group is null is alone. The folds get equal numbers of groups, within each label and in all; a
+    group counts as churned if any member is.
+    """
+    alone = F.when(F.isnull(group), F.col(CUSTOMER_ID))
+    keyed = df.withColumn("_group", F.struct(F.col(group).alias("name"), alone.alias("alone")))
+    groups = materialize(
+        keyed.groupBy("_group").agg(
+            F.min(CUSTOMER_ID).alias(CUSTOMER_ID), F.max(LABEL).alias(LABEL), F.count("*").alias("_members")
+        )
+    )
+    placed = assign_folds(groups, "stratified", folds, seed).drop(LABEL).withColumnRenamed(CUSTOMER_ID, "group_id")
+    return join_group_values(keyed, placed, ["_group"], "_members", groups.count()).drop("_group", "_members")
+
+
 def assign_holdout(df: DataFrame, stratified: bool, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
     """Add ``held_out``, which is true for a random ``test_share`` of the rows; if ``stratified``, of each label."""
     line = Line.of(df, seed, stratified)

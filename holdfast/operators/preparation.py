@@ -18,7 +18,8 @@ from holdfast.operators.columns import per_measure, small_table
 from holdfast.schema import CATEGORIES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import concurrently
 
-# Levels become model features, so their list travels with the model. Beyond this many, a column is free text.
+# Levels become model features, so their list travels with the model. By default, more than this are taken
+# for free text that has slipped into a category.
 MAX_LEVELS = 10_000
 
 
@@ -32,7 +33,7 @@ class Fills:
     @classmethod
     def fit(cls, df: DataFrame, measures: Sequence[str] = MEASURES, categories: Sequence[str] = CATEGORIES) -> Self:
         """Learn the fills alone, which works for any number of levels."""
-        modes = _level_counts(df, categories).dropna().groupBy("attribute").agg(_most_frequent_level())
+        modes = level_counts(df, categories).dropna().groupBy("attribute").agg(_most_frequent_level())
         means, modes = concurrently(df.sparkSession, [partial(_measure_means, df, measures), modes.collect])
         return cls(
             numbers={name: found["mean"] for name, found in means.items()},
@@ -54,12 +55,22 @@ class Preparation:
     gaps: dict[str, int]
 
     @classmethod
-    def fit(cls, df: DataFrame, measures: Sequence[str] = MEASURES, categories: Sequence[str] = CATEGORIES) -> Self:
-        """Learn from ``df``, reading each column once."""
-        level_counts = _level_counts(df, categories).limit(MAX_LEVELS + 1)
-        means, counts = concurrently(df.sparkSession, [partial(_measure_means, df, measures), level_counts.collect])
-        if len(counts) > MAX_LEVELS:
-            raise ValueError(f"the categories have more than {MAX_LEVELS} levels, too many to encode as indicators")
+    def fit(
+        cls,
+        df: DataFrame,
+        measures: Sequence[str] = MEASURES,
+        categories: Sequence[str] = CATEGORIES,
+        max_levels: int = MAX_LEVELS,
+    ) -> Self:
+        """Learn from ``df``, reading each column once.
+
+        More than ``max_levels`` levels over all categories is an error; no level is ever dropped. :class:`Fills`
+        learns the fills alone, for any number of levels.
+        """
+        bounded = level_counts(df, categories).limit(max_levels + 1)
+        means, counts = concurrently(df.sparkSession, [partial(_measure_means, df, measures), bounded.collect])
+        if len(counts) > max_levels:
+            raise ValueError(f"the categories have more than {max_levels} levels; clean them, or raise max_levels")
 
         numbers = {name: found["mean"] for name, found in means.items()}
         gaps = {name: found["gaps"] for name, found in means.items()}
@@ -164,7 +175,7 @@ def fills_without_own_fold(
     )
     totals = _usable(df, measures).groupBy("fold").agg(F.array(*sums).alias("sums")).select("fold", F.inline("sums"))
     credited = (
-        totals.unionByName(_level_counts(df, categories, by=["fold"]).dropna(), allowMissingColumns=True)
+        totals.unionByName(level_counts(df, categories, by=["fold"]).dropna(), allowMissingColumns=True)
         .withColumn("fold", F.explode(F.array_remove(all_folds, F.col("fold"))))
         .groupBy("fold", "attribute", "level")
         .agg(F.sum("times").alias("times"), F.sum("total").alias("total"))
@@ -194,7 +205,7 @@ def _measure_means(df: DataFrame, measures: Sequence[str]) -> dict[str, dict[str
     return per_measure(_usable(df, measures), measures, mean=mean, gaps="count(*) - count({})")
 
 
-def _level_counts(df: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def level_counts(df: DataFrame, categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How often each ``level`` of each ``attribute`` occurs. Counting combinations first takes one lookup per row."""
     combinations = df.groupBy(*by, *categories).count()
     levels = combinations.unpivot([*by, "count"], list(categories), "attribute", "level")

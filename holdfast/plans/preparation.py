@@ -1,12 +1,22 @@
-"""Jobs that turn raw customer records into model-ready ones."""
+"""Jobs that turn raw customer records into model-ready ones.
+
+Each category level becomes a feature, so the jobs that encode refuse more than ``max_levels`` of them in all.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions import behaviour
-from holdfast.operators import classes, folds, selection
-from holdfast.operators.preparation import Fills, Preparation, feature_table, fills_without_own_fold, indicator_array
+from holdfast.operators import classes, drift, folds, selection
+from holdfast.operators.preparation import (
+    MAX_LEVELS,
+    Fills,
+    Preparation,
+    feature_table,
+    fills_without_own_fold,
+    indicator_array,
+)
 from holdfast.operators.scaling import Scaling
-from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, LABEL, MEASURES
+from holdfast.schema import ATTRIBUTES, CATEGORIES, CUSTOMER_ID, LABEL, MEASURES
 from holdfast.session import materialize, output_folder
 from holdfast.sources.store import Document, Table
 from holdfast.sources.tables import read_customers, read_labelled_customers, read_table
@@ -23,10 +33,12 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.class_weights(read_labelled_customers(spark, data_dir))
 
 
-def preparation_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def preparation_statistics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Learn the fills and levels that training and scoring share, and publish them as ``preparation``."""
     out = output_folder(spark, out_dir, "preparation_statistics")
-    preparation = Preparation.fit(read_customers(spark, data_dir))
+    preparation = Preparation.fit(read_customers(spark, data_dir), max_levels=max_levels)
     Document(spark, f"{out}/preparation").replace(preparation.to_document())
     return preparation.describe(spark)
 
@@ -37,27 +49,33 @@ def fold_preparation_statistics(spark: SparkSession, data_dir: str, fold_count:
     return fills_without_own_fold(placed, fold_count)
 
 
-def prepare_training_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_training_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Make the label, drop the leaking columns, fill the gaps and encode the categories. Publishes ``prepared``."""
     out = output_folder(spark, out_dir, "prepare_training_table")
-    preparation, filled = _prepare(spark, data_dir)
+    preparation, filled = _prepare(spark, data_dir, max_levels)
     Table(spark, f"{out}/prepared").replace(feature_table(filled, MEASURES, preparation.encoded_levels))
     return filled.select(CUSTOMER_ID, LABEL, *MEASURES, preparation.active_indicators().alias("indicators"))
 
 
-def prepare_engineered_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def prepare_engineered_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Publish the prepared table with the four derived features added, as ``engineered``; return those four."""
     out = output_folder(spark, out_dir, "prepare_engineered_table")
-    preparation, filled = _prepare(spark, data_dir)
+    preparation, filled = _prepare(spark, data_dir, max_levels)
     derived = behaviour.columns_of(behaviour.TRAINING_FEATURES)
     engineered = feature_table(filled.withColumns(derived), (*MEASURES, *derived), preparation.encoded_levels)
     return Table(spark, f"{out}/engineered").replace(engineered).select(CUSTOMER_ID, LABEL, *derived)
 
 
-def select_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def select_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_levels: int = MAX_LEVELS
+) -> DataFrame:
     """Judge each prepared feature by variance and correlation with churn; publish the kept ones as ``selected``."""
     out = output_folder(spark, out_dir, "select_features")
-    preparation, filled = _prepare(spark, data_dir)
+    preparation, filled = _prepare(spark, data_dir, max_levels)
     report = materialize(selection.feature_report(filled, MEASURES, preparation.encoded_levels))
     kept = selection.kept_features(report, MEASURES, preparation.encoded_levels)
     Table(spark, f"{out}/selected").replace(feature_table(filled, *kept))
@@ -89,7 +107,11 @@ def clean_feed_unencoded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_feed_for_model(
-    spark: SparkSession, data_dir: str, preparation_path: str | None = None, fill_from_feed: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    preparation_path: str | None = None,
+    fill_from_feed: bool = False,
+    max_levels: int = MAX_LEVELS,
 ) -> DataFrame:
     """The scoring feed prepared with the snapshot's values, so that it lines up with a model's features.
 
@@ -99,7 +121,7 @@ def encode_feed_for_model(
     if preparation_path:
         preparation = Preparation.from_document(Document(spark, preparation_path).read())
     else:
-        preparation = Preparation.fit(read_customers(spark, data_dir))
+        preparation = Preparation.fit(read_customers(spark, data_dir), max_levels=max_levels)
     records = read_table(spark, data_dir, "scoring_feed").select("feed_id", CUSTOMER_ID, *ATTRIBUTES).distinct()
     fills = Fills.fit(records) if fill_from_feed else preparation.fills
     return fills.apply(records).select(
@@ -111,7 +133,14 @@ def encode_feed_for_model(
     )
 
 
-def _prepare(spark: SparkSession, data_dir: str) -> tuple[Preparation, DataFrame]:
+def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each attribute of the scoring feed has moved from the snapshot. An index above 0.25 calls for retraining."""
+    records = read_table(spark, data_dir, "scoring_feed").select("feed_id", *ATTRIBUTES).distinct()
+    report = drift.stability(read_customers(spark, data_dir), materialize(records), MEASURES, CATEGORIES)
+    return report.withColumnsRenamed({"baseline_missing": "snapshot_missing", "incoming_missing": "feed_missing"})
+
+
+def _prepare(spark: SparkSession, data_dir: str, max_levels: int) -> tuple[Preparation, DataFrame]:
     customers = read_labelled_customers(spark, data_dir)
-    preparation = Preparation.fit(customers)
+    preparation = Preparation.fit(customers, max_levels=max_levels)
     return preparation, preparation.fills.apply(customers)

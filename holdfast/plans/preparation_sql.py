@@ -1,6 +1,7 @@
 """The results of :mod:`holdfast.plans.preparation`, stated in DuckDB SQL."""
 
 from holdfast.plans.common_sql import (
+    ATTRIBUTE_LIST,
     MAPPED_LABEL,
     TRAINING_LABEL,
     each,
@@ -113,3 +114,35 @@ SELECT feed_id, clientnum, {each(MEASURES, "@")},
 FROM (
     SELECT feed_id, clientnum, {filled_attributes("card_customers")}, {_LEVEL_LISTS}
     FROM (SELECT DISTINCT * FROM scoring_feed))"""
+
+_BOTH_SIDES = f"""
+    SELECT true AS in_snapshot, {ATTRIBUTE_LIST} FROM card_customers
+    UNION ALL SELECT false, {ATTRIBUTE_LIST} FROM (SELECT DISTINCT * FROM scoring_feed)"""
+
+FEED_DRIFT_REPORT = f"""
+WITH records AS ({_BOTH_SIDES}),
+numbers AS ({stacked(MEASURES, f"SELECT '@' AS attribute, in_snapshot, {number('@')} AS value FROM records")}),
+texts AS ({stacked(CATEGORIES, "SELECT '@' AS attribute, in_snapshot, @ AS level FROM records")}),
+edges AS (
+    SELECT attribute, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS edges
+    FROM (SELECT attribute, list(value ORDER BY value) FILTER (in_snapshot AND value IS NOT NULL) AS sorted
+          FROM numbers GROUP BY ALL)),
+bins AS (
+    SELECT attribute, in_snapshot,
+           if(value IS NULL, 'missing', coalesce(len([e FOR e IN edges IF e < value]), 0)::VARCHAR) AS bin
+    FROM numbers JOIN edges USING (attribute)
+    UNION ALL
+    SELECT attribute, in_snapshot,
+           CASE WHEN level IS NULL THEN 'missing'
+                WHEN bool_or(in_snapshot) OVER (PARTITION BY attribute, level) THEN '=' || level ELSE 'unseen' END
+    FROM texts),
+shares AS (
+    SELECT attribute, bin, count(*) FILTER (NOT in_snapshot) AS feed_rows,
+           count(*) FILTER (in_snapshot) / (SELECT count(*) FROM card_customers) AS s,
+           count(*) FILTER (NOT in_snapshot) / (SELECT count(*) FROM records WHERE NOT in_snapshot) AS f
+    FROM bins WHERE EXISTS (FROM card_customers) AND EXISTS (FROM scoring_feed) GROUP BY attribute, bin)
+SELECT attribute,
+       sum((greatest(f, 1e-4) - greatest(s, 1e-4)) * ln(greatest(f, 1e-4) / greatest(s, 1e-4))) AS stability_index,
+       sum(if(bin = 'missing', s, 0)) AS snapshot_missing, sum(if(bin = 'missing', f, 0)) AS feed_missing,
+       sum(if(bin = 'unseen', feed_rows, 0))::BIGINT AS unseen_rows
+FROM shares GROUP BY attribute"""

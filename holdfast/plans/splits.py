@@ -3,8 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, assign_folds, assign_holdout
-from holdfast.schema import CUSTOMER_ID, LABEL
+from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, assign_folds, assign_grouped_folds, assign_holdout
+from holdfast.operators.profiling import repeated_records
+from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, FLAG, LABEL, require_columns
+from holdfast.session import output_folder
+from holdfast.sources.store import Table, read_published
 from holdfast.sources.tables import read_customers, read_labelled_customers
 
 
@@ -46,6 +49,32 @@ def folds_stratified_ordered(spark: SparkSession, data_dir: str, folds: int = FO
     return assign_folds(_ids_and_labels(spark, data_dir), "stratified_ordered", folds)
 
 
+def folds_grouped(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    folds: int = FOLDS,
+    seed: int = SEED,
+    groups_path: str | None = None,
+) -> DataFrame:
+    """Random folds that keep copies of one record together, so that no model is tested on a record it trained on.
+
+    A table of ``clientnum, group`` at ``groups_path``, such as households, replaces the equal records. Publishes
+    ``folds``, which searches and training runs take as their ``folds_path``.
+    """
+    out = output_folder(spark, out_dir, "folds_grouped")
+    if groups_path:
+        given = read_published(spark, groups_path)
+        require_columns(given, [CUSTOMER_ID, "group"], groups_path)
+        groups, group = given.groupBy(CUSTOMER_ID).agg(F.min("group").alias("group")), F.col("group")
+    else:
+        groups = repeated_records(read_customers(spark, data_dir), CUSTOMER_ID, [FLAG, *ATTRIBUTES])
+        group = F.coalesce(f"first_{CUSTOMER_ID}", CUSTOMER_ID)
+    grouped = _ids_and_labels(spark, data_dir).join(groups, CUSTOMER_ID, "left").withColumn("group", group)
+    placed = assign_grouped_folds(grouped, "group", folds, seed)
+    return Table(spark, f"{out}/folds").replace(placed.select(CUSTOMER_ID, LABEL, "group_id", "fold"))
+
+
 def _ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customers(spark, data_dir).select(CUSTOMER_ID)
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from holdfast.operators import preparation as operators
 from holdfast.operators.preparation import Fills, Preparation
 from holdfast.plans import preparation
 from holdfast.schema import CUSTOMER_ID, LABEL, MEASURES
@@ -46,9 +45,8 @@ def test_only_kept_features_are_published(spark, small_dir, out):
     assert {name.rstrip("_") for name in Table(spark, f"{out}/selected").read().columns} == {CUSTOMER_ID, LABEL, *kept}
 
 
-def test_free_text_can_be_filled_but_not_encoded(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(operators, "MAX_LEVELS", 5)
+def test_free_text_can_be_filled_but_not_encoded(spark, odd_dir):
     customers = read_customers(spark, odd_dir)
     assert Fills.fit(customers).texts["card_category"] is not None
     with pytest.raises(ValueError, match="more than 5 levels"):
-        Preparation.fit(customers)
+        preparation.prepare_training_table(spark, odd_dir, max_levels=5)

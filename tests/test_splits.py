@@ -9,7 +9,7 @@ import pytest
 from holdfast.learning.validation import Scheme
 from holdfast.operators.folds import assign_folds, assign_holdout
 from holdfast.plans import splits
-from holdfast.schema import LABEL
+from holdfast.schema import ATTRIBUTES, FLAG, LABEL
 from holdfast.sources.tables import read_labelled_customers
 from tests.support import assert_same
 
@@ -60,6 +60,32 @@ def test_folds_depend_on_the_seed_but_not_on_the_layout(spark, small_dir):
     assert assign_folds(customers, "stratified", seed=1).exceptAll(folds).count() > customers.count() / 2
 
 
+def test_equal_records_share_a_fold_and_groups_are_dealt_evenly(spark, data_dir):
+    customers = pd.read_parquet(f"{data_dir}/card_customers.parquet")
+    folds = splits.folds_grouped(spark, data_dir).toPandas().merge(customers, on="clientnum", how="outer")
+    assert (folds.group_id == folds.groupby([FLAG, *ATTRIBUTES], dropna=False).clientnum.transform("min")).all()
+    groups = folds[folds.clientnum == folds.group_id]
+    assert len(groups) == len(folds.groupby(["group_id", "fold"])) < len(folds)
+    sizes = pd.crosstab(groups[LABEL], groups.fold).to_numpy()
+    assert max(*np.ptp(sizes, axis=1), np.ptp(sizes.sum(axis=0))) <= 1
+    for fold in range(1, 6):
+        assert_spread_evenly(groups, groups.fold == fold)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_own_groups_stay_together_also_in_the_inner_folds(spark, odd_dir, out):
+    customers = read_labelled_customers(spark, odd_dir)
+    customers.where("clientnum > 3").selectExpr("clientnum", "nullif(clientnum % 9, 0) AS group").write.parquet(f"{out}/own")
+    folds = splits.folds_grouped(spark, odd_dir, out, folds=3, groups_path=f"{out}/own")
+    scheme = Scheme.given(spark, f"{out}/folds")
+    placed = scheme.assign(customers).join(folds, ["clientnum", "fold"]).toPandas()
+    grouped = (placed.clientnum > 3) & (placed.clientnum % 9 > 0)
+    assert len(placed) == customers.count() and (placed.group_id == placed.clientnum)[~grouped].all()
+    assert list(placed[grouped].groupby(placed.clientnum % 9).cell.nunique()) == [1] * 8
+    with pytest.raises(ValueError, match="exactly one fold"):
+        scheme.assign(labelled(spark, 500, 0))
+
+
 def test_inner_folds_divide_each_training_set_evenly(spark):
     scheme = Scheme()
     placed = scheme.assign(labelled(spark, 403, 77)).toPandas()
