@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from holdfast.functions import behaviour
 from holdfast.functions.values import number
 from holdfast.operators import selection
-from holdfast.operators.preparation import Fills, Preparation, indicator_names, level_number
-from holdfast.schema import ATTRIBUTES, CATEGORIES, MEASURES
+from holdfast.operators.columns import to_source_names
+from holdfast.operators.preparation import MAX_LEVELS, Fills, Preparation, indicator_names, level_number
+from holdfast.schema import ATTRIBUTES, CATEGORIES, MEASURES, MissingColumnsError
 
 INPUTS = "_inputs"
+# Spark ML's trees take no missing values. Below every real value, they can still be split off from the rest.
+MISSING_FOR_TREES = -1e30
 
 
 @dataclass(frozen=True)
@@ -21,7 +24,7 @@ class FeatureSet:
     """The ``numeric`` features (measures and derived ones), then one indicator per encoded level.
 
     A row's inputs are one array: the numeric values, and for each category the number of its level, 0 if the level
-    has no indicator. Indicators are spelt out only where a linear model needs them.
+    has no indicator. Indicators are spelt out only as a model reads them.
     """
 
     numeric: Sequence[str]
@@ -29,12 +32,12 @@ class FeatureSet:
     fills: Fills = field(default_factory=lambda: Fills({}, {}))
 
     @classmethod
-    def fit(cls, customers: DataFrame, prepare: bool = True, derive: bool = False) -> Self:
+    def fit(cls, customers: DataFrame, prepare: bool = True, derive: bool = False, max_levels: int = MAX_LEVELS) -> Self:
         """The measures and, if asked, the derived features. Unprepared, gaps stay and categories are left out."""
         numeric = [*MEASURES, *(behaviour.names_of(behaviour.TRAINING_FEATURES) if derive else ())]
         if not prepare:
             return cls(numeric)
-        preparation = Preparation.fit(customers)
+        preparation = Preparation.fit(customers, max_levels=max_levels)
         return cls(numeric, preparation.encoded_levels, preparation.fills)
 
     @property
@@ -47,8 +50,14 @@ class FeatureSet:
         return type(self)(*selection.kept_features(report, self.numeric, self.encoded_levels), self.fills)
 
     def prepared(self, df: DataFrame) -> DataFrame:
-        """``df`` with gaps filled and derived features added. An absent measure is 0, an absent category no level."""
+        """``df`` under the source names, with gaps filled and derived features added.
+
+        An absent measure is 0 and an absent category has no level, but a table without any attribute is an error.
+        """
+        df = to_source_names(df)
         present = {name.lower() for name in df.columns}
+        if present.isdisjoint(ATTRIBUTES):
+            raise MissingColumnsError("the table to score", list(ATTRIBUTES))
         absent = {
             name: F.lit(None).cast("string") if name in CATEGORIES else F.lit(0.0)
             for name in ATTRIBUTES
@@ -66,10 +75,17 @@ class FeatureSet:
 
     def spelt_out(self) -> list[Column]:
         """Every feature of :attr:`names` as a number, from the array of inputs. A missing value is 0."""
-        values = [f"coalesce({INPUTS}[{at}], 0)" for at in range(len(self.numeric))]
+        return [F.expr(value) for value in self._expressions(0.0)]
+
+    def for_trees(self) -> Column:
+        """The same features as one array, in which a missing value lies below all others."""
+        return F.expr(f"array({', '.join(self._expressions(MISSING_FOR_TREES))})")
+
+    def _expressions(self, missing: float) -> list[str]:
+        values = [f"coalesce({INPUTS}[{at}], {missing}D)" for at in range(len(self.numeric))]
         for at, levels in enumerate(self.encoded_levels.values(), len(self.numeric)):
             values += [f"double({INPUTS}[{at}] = {level})" for level in range(1, len(levels) + 1)]
-        return [F.expr(value) for value in values]
+        return values
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)

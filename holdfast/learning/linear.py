@@ -1,4 +1,4 @@
-"""The class-balanced logistic baseline, fitted by Spark ML."""
+"""The logistic baseline, fitted by Spark ML, and the weighted examples from which all models learn."""
 
 import math
 from collections.abc import Sequence
@@ -21,8 +21,19 @@ class LinearFit(NamedTuple):
     objective: float | None
 
 
-def fit_logistic(rows: DataFrame, features: Sequence[Column], class_sizes: Sequence[int]) -> LinearFit:
-    """Minimise the class-balanced sum of log losses plus half the sum of the squared, unscaled weights.
+def weighted_examples(rows: DataFrame, features: Column, class_sizes: Sequence[int], balanced: bool) -> DataFrame:
+    """``features, label, weight`` for Spark ML. If ``balanced``, each class weighs half of the number of rows."""
+    retained, churned = (int(sum(class_sizes)) / (2 * int(size)) if balanced else 1.0 for size in class_sizes)
+    # Declaring the two classes spares Spark ML a scan for them.
+    label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    weight = F.when(F.col(LABEL) == 1, churned).otherwise(retained)
+    return rows.select(array_to_vector(features).alias("features"), label, weight.alias("weight"))
+
+
+def fit_logistic(
+    rows: DataFrame, features: Sequence[Column], class_sizes: Sequence[int], balanced: bool = True
+) -> LinearFit:
+    """Minimise the weighted sum of log losses plus half the sum of the squared, unscaled weights.
 
     Without both classes there is no minimum, and the result is the constant model with no objective.
     """
@@ -31,17 +42,10 @@ def fit_logistic(rows: DataFrame, features: Sequence[Column], class_sizes: Seque
         return LinearFit(math.log((churned + 0.5) / (retained + 0.5)), [0.0] * len(features), None)
 
     total = retained + churned
-    weight = F.when(F.col(LABEL) == 1, total / (2 * churned)).otherwise(total / (2 * retained))
-    examples = rows.select(array_to_vector(F.array(*features)).alias("features"), LABEL, weight.alias("weight"))
     # Spark ML minimises the mean loss, so the penalty is divided by the total weight as well.
     estimator = LogisticRegression(
-        labelCol=LABEL,
-        weightCol="weight",
-        regParam=1 / total,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+        weightCol="weight", regParam=1 / total, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    fitted = estimator.fit(examples)
+    fitted = estimator.fit(weighted_examples(rows, F.array(*features), class_sizes, balanced))
     objective = fitted.summary.objectiveHistory[-1] * total
     return LinearFit(fitted.intercept, fitted.coefficients.toArray().tolist(), objective)

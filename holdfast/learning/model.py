@@ -1,23 +1,19 @@
-"""A complete churn model: its preparation, its trees and the rule that combines them. Scoring, saving and loading."""
+"""A complete churn model: its preparation, its members and the rule that combines them. Scoring, saving and loading."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions import voting
 from holdfast.functions.values import constant
-from holdfast.learning.bins import Bins
 from holdfast.learning.features import INPUTS, FeatureSet
-from holdfast.learning.settings import Settings
-from holdfast.learning.tree_model import TreeModel
-from holdfast.learning.trees import NODE
-from holdfast.workers import ship_package
+from holdfast.learning.members import Member
 from holdfast.schema import BASE_PROBABILITIES
+from holdfast.session import concurrently
 from holdfast.sources import files
 from holdfast.sources.store import Output
 
@@ -31,13 +27,12 @@ class ChurnModel:
     * ``logistic``: a linear model over the features, with ``intercept`` and one of ``weights`` per feature.
     * ``single``: the probability of its one member.
     * ``voting``, ``hard_voting``: a vote of the three members, with ``weights`` as their say.
-    * ``stacking``: a linear model over the three members' probabilities.
+    * ``stacking``: a linear model over three members' probabilities or, if there is one, a fourth member over them.
     """
 
     strategy: str
     features: FeatureSet
-    bins: Bins | None = None
-    members: Sequence[TreeModel] = ()
+    members: Sequence[Member] = ()
     weights: Sequence[float] = ()
     intercept: float = 0.0
 
@@ -46,19 +41,24 @@ class ChurnModel:
 
         Each row is scored from its own attributes and the values stored in training; nothing is shuffled.
         """
-        return with_probabilities(self.features.with_inputs(df), [self], F.lit(0)).drop(INPUTS)
+        return self.score_inputs(self.features.with_inputs(df)).drop(INPUTS)
 
-    def probability(self) -> Column:
-        """The probability, given the inputs and the members' probabilities."""
+    def score_inputs(self, rows: DataFrame) -> DataFrame:
+        """Like :meth:`transform`, for rows that already have their array of inputs."""
+        if self.strategy == "logistic":
+            return rows.withColumn("probability", _sigmoid(sum(self.linear_terms(), F.lit(self.intercept))))
+        features = self.features.for_trees()
         if self.strategy == "single":
-            return F.col("_members")[0]
-        if self.strategy == "voting":
-            return voting.soft_vote(self.weights)
-        if self.strategy == "hard_voting":
-            return voting.hard_vote(self.weights)
+            return self.members[0].with_probability(rows, features, "probability")
+
+        for member, name in zip(self.members, BASE_PROBABILITIES):
+            rows = member.with_probability(rows, features, name)
+        if len(self.members) > len(BASE_PROBABILITIES):
+            return self.members[-1].with_probability(rows, F.array(*BASE_PROBABILITIES), "probability")
         if self.strategy == "stacking":
-            return 1 / (1 + F.exp(-(self.intercept + voting.weighted_sum(self.weights))))
-        return 1 / (1 + F.exp(-sum(self.linear_terms(), F.lit(self.intercept))))
+            return rows.withColumn("probability", _sigmoid(self.intercept + voting.weighted_sum(self.weights)))
+        vote = voting.soft_vote if self.strategy == "voting" else voting.hard_vote
+        return rows.withColumn("probability", vote(self.weights))
 
     def linear_terms(self) -> list[Column]:
         """What each input adds to the log-odds of a logistic model."""
@@ -71,20 +71,16 @@ class ChurnModel:
         return terms
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model as a JSON description and a Parquet table of tree nodes, in place of an earlier one."""
-        description = {
-            "strategy": self.strategy,
-            "features": self.features.to_document(),
-            "bins": self.bins and self.bins.to_document(),
-            "members": [{"settings": member.settings.to_document(), "prior": member.prior} for member in self.members],
-            "weights": list(self.weights),
-            "intercept": self.intercept,
-        }
+        """Publish the model as a JSON description and its members' Spark ML folders, in place of an earlier one."""
         with Output(spark, path).new_version() as folder:
+            description = {
+                "strategy": self.strategy,
+                "features": self.features.to_document(),
+                "members": concurrently(spark, [partial(member.save, folder) for member in self.members]),
+                "weights": list(self.weights),
+                "intercept": self.intercept,
+            }
             files.write_json(spark, f"{folder}/model.json", description)
-            for member in self.members:
-                nodes = pa.table({name: np.ascontiguousarray(member.nodes[name]) for name in NODE.names})
-                files.write_arrow(spark, f"{folder}/{member.settings.model}.parquet", nodes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
@@ -93,58 +89,14 @@ class ChurnModel:
             raise FileNotFoundError(f"no churn model has been saved at {path}; run a training job first")
         folder = saved.current_folders()[-1]
         description = files.read_json(spark, f"{folder}/model.json")
-        members = []
-        for member in description["members"]:
-            settings = Settings.from_document(member["settings"])
-            table = files.read_arrow(spark, f"{folder}/{settings.model}.parquet")
-            nodes = np.empty(table.num_rows, NODE)
-            for name in NODE.names:
-                nodes[name] = table[name].to_numpy()
-            members.append(TreeModel(settings, member["prior"], nodes))
         return cls(
             description["strategy"],
             FeatureSet.from_document(description["features"]),
-            description["bins"] and Bins(**description["bins"]),
-            members,
+            concurrently(spark, [partial(Member.load, folder, member) for member in description["members"]]),
             description["weights"],
             description["intercept"],
         )
 
 
-def with_probabilities(rows: DataFrame, models: Sequence[ChurnModel], which: Column) -> DataFrame:
-    """Score the inputs of each row with the model at place ``which``. The models share their features."""
-    if any(model.members for model in models):
-        rows = rows.withColumn("_members", _member_probabilities(rows.sparkSession, models)(which, INPUTS))
-    if any(model.strategy in ENSEMBLE_STRATEGIES for model in models):
-        rows = rows.withColumns({name: F.col("_members")[at] for at, name in enumerate(BASE_PROBABILITIES)})
-    probability = F.coalesce(*(F.when(which == at, model.probability()) for at, model in enumerate(models)))
-    return rows.withColumn("probability", probability).drop("_members")
-
-
-def as_lists(matrix: np.ndarray) -> pa.Array:
-    """The lines of a matrix as an Arrow array of lists."""
-    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
-
-
-def _member_probabilities(spark: SparkSession, models: Sequence[ChurnModel]) -> Callable[..., Column]:
-    """A function from a model's place and a row's inputs to its members' probabilities.
-
-    Each member is broadcast once, however many models share it. Its settings bound its size.
-    """
-    ship_package(spark)
-    distinct = dict.fromkeys(member for model in models for member in model.members)
-    shipped = {member: spark.sparkContext.broadcast(member) for member in distinct}
-    teams = [(model.bins, [shipped[member] for member in model.members]) for model in models]
-    width = max(len(model.members) for model in models)
-
-    @F.arrow_udf("array<double>")
-    def member_probabilities(which: pa.Array, inputs: pa.Array) -> pa.Array:
-        which, found = which.to_numpy(), np.zeros((len(inputs), width))
-        for model in np.unique(which):
-            (bins, members), rows = teams[model], np.flatnonzero(which == model)
-            slots = bins and bins.slots(inputs.take(rows))
-            for at, member in enumerate(members):
-                found[rows, at] = member.value.probabilities(bins, slots)
-        return as_lists(found)
-
-    return member_probabilities
+def _sigmoid(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

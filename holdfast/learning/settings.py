@@ -1,22 +1,20 @@
-"""The settings of the tree models, and the standard choices."""
+"""The settings of the tree models, the standard choices, and the Spark ML classifiers that they stand for."""
 
-from dataclasses import asdict, dataclass
-from typing import Any
+import math
+from dataclasses import asdict, dataclass, replace
+from typing import Any, Self
+
+from pyspark.ml.classification import Classifier, GBTClassifier, RandomForestClassifier
 
 from holdfast.operators.folds import SEED
 
-# These limits bound a model's size, however many rows it learns from.
-TREE_LIMIT = 10_000
+# The deepest tree that Spark ML grows.
 DEPTH_LIMIT = 30
-LEAF_LIMIT = 16_384
 
 
 @dataclass(frozen=True, kw_only=True)
 class Settings:
-    """What forests and boosted trees have in common.
-
-    With ``max_leaves``, only the leaves that gain most are split. With ``balanced``, both classes weigh the same.
-    """
+    """What forests and boosted trees have in common. With ``balanced``, both classes weigh the same in total."""
 
     model: str
     trees: int
@@ -26,13 +24,17 @@ class Settings:
     seed: int = SEED
 
     def __post_init__(self):
-        if not (1 <= self.trees <= TREE_LIMIT and 1 <= self.max_depth <= DEPTH_LIMIT):
-            raise ValueError(f"a model needs 1 to {TREE_LIMIT} trees and a depth from 1 to {DEPTH_LIMIT}: {self}")
+        if self.trees < 1 or not 1 <= self.max_depth <= DEPTH_LIMIT:
+            raise ValueError(f"a model needs at least one tree, and a depth from 1 to {DEPTH_LIMIT}: {self}")
+
+    def effective(self) -> Self:
+        """The same model without ``max_leaves``. Spark ML grows whole levels, so the limit becomes one on depth."""
+        levels = self.max_leaves.bit_length() - 1 if self.max_leaves else DEPTH_LIMIT
+        return replace(self, max_depth=min(self.max_depth, levels), max_leaves=None)
 
-    @property
-    def leaf_bound(self) -> int:
-        """The most leaves that one tree can have."""
-        return min(2**self.max_depth, self.max_leaves or LEAF_LIMIT, LEAF_LIMIT)
+    def classifier(self, rows: int) -> Classifier:
+        """The estimator for a training set of this many ``rows``."""
+        raise NotImplementedError
 
     def to_document(self) -> dict[str, Any]:
         return asdict(self)
@@ -44,43 +46,66 @@ class Settings:
 
 @dataclass(frozen=True, kw_only=True)
 class ForestSettings(Settings):
-    """Averaged trees that split, by Gini impurity, only nodes of at least ``min_split`` rows.
+    """Averaged trees that split by Gini impurity. Each side of a split needs half of ``min_split`` rows, rounded up.
 
-    With ``randomized``, each tree learns from a bootstrap sample and each node chooses among a random square root
-    of the features.
+    With several trees, each learns from a bootstrap sample and each node chooses among a square root of the features.
     """
 
     min_split: int = 2
-    randomized: bool = True
+
+    def classifier(self, rows: int) -> Classifier:
+        return RandomForestClassifier(
+            numTrees=self.trees,
+            maxDepth=self.effective().max_depth,
+            minInstancesPerNode=math.ceil(self.min_split / 2),
+            bootstrap=self.trees > 1,
+            seed=self.seed,
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
 class BoostSettings(Settings):
-    """Second-order boosting on log loss.
+    """Gradient boosting on log loss.
 
-    A leaf's weight is the curvature of the loss over its rows. ``l1`` and ``l2`` penalise leaf values, and a split
-    must gain more than ``min_gain``.
+    A leaf needs ``min_leaf_rows`` rows. ``min_gain`` is what a split of all training rows must gain, as a
+    likelihood-ratio statistic; a smaller node must gain as much per row.
     """
 
     learning_rate: float
     row_share: float = 1.0
     column_share: float = 1.0
-    min_leaf_weight: float = 1.0
-    l1: float = 0.0
-    l2: float = 1.0
+    min_leaf_rows: int = 4
     min_gain: float = 0.0
 
+    def classifier(self, rows: int) -> Classifier:
+        return GBTClassifier(
+            maxIter=self.trees,
+            stepSize=self.learning_rate,
+            maxDepth=self.effective().max_depth,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.column_share)),
+            minInstancesPerNode=self.min_leaf_rows,
+            # Spark ML measures the drop in variance of its residuals, which is four times the statistic per row.
+            minInfoGain=4 * self.min_gain / rows,
+            seed=self.seed,
+        )
+
 
 FOREST = ForestSettings(model="forest", trees=200, max_depth=10, min_split=5)
 DEPTHWISE = BoostSettings(
     model="depthwise", trees=200, learning_rate=0.05, max_depth=5, row_share=0.9, column_share=0.9
 )
-LEAFWISE = BoostSettings(
-    model="leafwise", trees=200, learning_rate=0.05, max_depth=5, max_leaves=31, row_share=0.9, column_share=0.9, l2=0.0
-)
+LEAFWISE = replace(DEPTHWISE, model="leafwise", max_leaves=31, min_leaf_rows=20)
 ENSEMBLE_MEMBERS = (FOREST, DEPTHWISE, LEAFWISE)
 
-SINGLE_TREE = ForestSettings(model="tree", trees=1, max_depth=8, min_split=20, randomized=False)
+SINGLE_TREE = ForestSettings(model="tree", trees=1, max_depth=8, min_split=20)
+
+# What can combine the members of a stack, by name. None stands for the class-balanced logistic model.
+FINAL_MODELS = {
+    "logistic": None,
+    "tree": replace(SINGLE_TREE, model="final", max_depth=3),
+    "forest": replace(FOREST, model="final", trees=100, max_depth=4),
+}
 
 # The small, strongly regularised model behind the adviser.
 ADVISER = BoostSettings(
@@ -90,9 +115,7 @@ ADVISER = BoostSettings(
     max_depth=3,
     row_share=0.75,
     column_share=0.75,
-    min_leaf_weight=5,
-    l1=6,
-    l2=12,
+    min_leaf_rows=20,
     min_gain=3,
     balanced=False,
 )

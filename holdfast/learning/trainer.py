@@ -1,9 +1,11 @@
-"""Fitting any number of models on any splits of one customer table, sharing the work between them."""
+"""Fitting many Spark ML models on the splits of one customer table, side by side and without repeating any."""
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial, reduce
+from statistics import fmean
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -11,37 +13,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import predicted_class
-from holdfast.functions.values import constant
 from holdfast.functions.voting import VOTE_WEIGHTS
-from holdfast.learning import passes
-from holdfast.learning.bins import Bins
-from holdfast.learning.blocks import BlockTable
 from holdfast.learning.features import INPUTS, FeatureSet
-from holdfast.learning.grouped_logistic import fit_per_group
-from holdfast.learning.growers import Task
 from holdfast.learning.linear import LinearFit, fit_logistic
-from holdfast.learning.model import ENSEMBLE_STRATEGIES, ChurnModel, with_probabilities
-from holdfast.learning.settings import ENSEMBLE_MEMBERS, BoostSettings, Settings
-from holdfast.learning.tree_model import TreeModel
+from holdfast.learning.members import Member
+from holdfast.learning.model import ENSEMBLE_STRATEGIES, ChurnModel
+from holdfast.learning.settings import ENSEMBLE_MEMBERS, FINAL_MODELS, Settings
 from holdfast.learning.validation import Scheme, Split
 from holdfast.operators import metrics
 from holdfast.schema import BASE_PROBABILITIES, CUSTOMER_ID, LABEL, require_choice
-from holdfast.session import concurrently, materialize, parallelism
+from holdfast.session import action_pool, concurrently, materialize, parallelism
 
-PREDICTIONS_PER_TASK = 500_000
+# Every level of every tree is a Spark job, so partitions must be large enough to be worth a task.
+MIN_PARTITION_ROWS = 20_000
+MAX_PARTITION_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """What to train: a strategy of :class:`ChurnModel`, its members' settings, and the features to use (None: all)."""
+    """What to train: a strategy of :class:`ChurnModel`, and the settings that matter to it.
 
-    strategy: str
+    ``final_model`` names what combines a stack, and ``balanced`` is the class weighting of the logistic strategy.
+    """
+
+    strategy: str = "stacking"
     members: tuple[Settings, ...] = ENSEMBLE_MEMBERS
-    features: frozenset[str] | None = None
     vote_weights: tuple[float, ...] = VOTE_WEIGHTS
+    final_model: str = "logistic"
+    balanced: bool = True
 
     def __post_init__(self):
         require_choice("strategy", self.strategy, (*ENSEMBLE_STRATEGIES, "logistic", "single"))
+        require_choice("final model", self.final_model, FINAL_MODELS)
+        if len(self.vote_weights) != len(VOTE_WEIGHTS) or min(self.vote_weights) < 0 or not any(self.vote_weights):
+            raise ValueError(f"a vote needs three weights, none negative and not all 0; got {self.vote_weights}")
 
     @classmethod
     def single(cls, settings: Settings) -> Self:
@@ -49,137 +54,119 @@ class Recipe:
 
 
 class TreeFit(NamedTuple):
-    """One tree model on one training set. Equal fits are trained once."""
+    """One tree model on one training set."""
 
     settings: Settings
     cells: frozenset[int]
-    features: frozenset[str] | None
 
 
 class Trainer:
-    """Holds the labelled customers in the shared folder, prepared and placed in folds.
+    """Holds the labelled customers in the shared folder, prepared once and placed in folds.
 
-    The tree models of one call to :meth:`fit` are kept until the next, which reuses those that it needs again.
+    The rows are dealt and sorted by id, so Spark ML draws the same samples whatever the layout of the input.
     """
 
     def __init__(self, labelled: DataFrame, features: FeatureSet, scheme: Scheme = Scheme()):
         self.spark, self.features, self.scheme = labelled.sparkSession, features, scheme
-        self.rows = materialize(scheme.assign(features.with_inputs(labelled).select(CUSTOMER_ID, LABEL, INPUTS)))
-        self._trained: dict[TreeFit, TreeModel] = {}
+        count = labelled.count()
+        busy = min(parallelism(self.spark), count // MIN_PARTITION_ROWS)
+        partitions = max(1, busy, math.ceil(count / MAX_PARTITION_ROWS))
+        placed = scheme.assign(features.with_inputs(labelled).select(CUSTOMER_ID, LABEL, INPUTS))
+        self.rows = materialize(placed.repartition(partitions, CUSTOMER_ID).sortWithinPartitions(CUSTOMER_ID))
         self._sizes = np.zeros((scheme.cell_count, 2), np.int64)
         for cell, label, size in self.rows.groupBy("cell", LABEL).count().collect():
             self._sizes[cell, label] = size
+        self._recalls: dict[Settings, float] = {}
 
     @classmethod
     def prepared(cls, labelled: DataFrame, scheme: Scheme = Scheme(), derive: bool = False) -> Self:
         """A trainer on the standard features, with fills and levels learned from these customers."""
         return cls(labelled, FeatureSet.fit(labelled, derive=derive), scheme)
 
-    @cached_property
-    def blocks(self) -> BlockTable:
-        """The customers in the binned form from which trees learn."""
+    def fit_each(self, wanted: Sequence[tuple[Recipe, Split]]) -> Iterator[ChurnModel]:
+        """A model for each recipe on its split's training cells, yielded as soon as it is complete.
+
+        Meanwhile the trees of the later ones are trained. Models share equal fits, which are let go after their last use.
+        """
         self._require_examples()
-        return BlockTable(self.rows, Bins.fit(self.rows, self.features), int(self._sizes.sum()))
+        uses = Counter(fit for pair in wanted for fit in _tree_fits(*pair))
+        with action_pool(self.spark) as submit:
+            running = {fit: submit(partial(self._fit_member, fit)) for fit in uses}
+            for recipe, split in wanted:
+                yield self._assemble(recipe, split, {fit: running[fit].result() for fit in _tree_fits(recipe, split)})
+                uses.subtract(_tree_fits(recipe, split))
+                running = {fit: future for fit, future in running.items() if uses[fit]}
 
     def fit(self, wanted: Sequence[tuple[Recipe, Split]]) -> list[ChurnModel]:
-        """A model for each recipe on its split's training cells."""
-        self._require_examples()
-        distinct = list(dict.fromkeys(wanted))
-        linear = [pair for pair in distinct if pair[0].strategy == "logistic"]
-        models = dict(zip(linear, concurrently(self.spark, [partial(self._fit_linear, *pair) for pair in linear])))
-        models |= self._fit_tree_models([pair for pair in distinct if pair not in models])
-        return [models[pair] for pair in wanted]
+        return list(self.fit_each(wanted))
 
     def fit_on_everyone(self, recipe: Recipe) -> ChurnModel:
         return self.fit([(recipe, self.scheme.final_split())])[0]
 
-    def predict(self, jobs: Sequence[tuple[ChurnModel, frozenset[int]]]) -> DataFrame:
-        """Each model's predictions for the customers in its cells, in one scan. ``job`` is the pair's place."""
-        models, job = [model for model, _ in jobs], F.col("job")
-        jobs_of_cell = [[at for at, (_, cells) in enumerate(jobs) if cell in cells] for cell in range(len(self._sizes))]
-        rows = self.rows.withColumn("job", F.explode(constant(jobs_of_cell, "array<array<int>>")[F.col("cell")]))
-        if any(model.members for model in models):
-            # Walking trees costs far more than this shuffle, which gives each task long runs of rows for few models.
-            total = sum(self.class_sizes(cells).sum() for _, cells in jobs)
-            tasks = max(parallelism(self.spark), math.ceil(total / PREDICTIONS_PER_TASK))
-            task = (job.cast("bigint") * tasks + F.pmod(F.xxhash64(CUSTOMER_ID), F.lit(tasks))) / len(jobs)
-            rows = rows.repartitionById(tasks, task.cast("int")).sortWithinPartitions(job)
-        scored = with_probabilities(rows, models, job)
-        return scored.drop(INPUTS, "cell").withColumn("predicted", predicted_class(F.col("probability")))
+    def fit_logistic(self, cells: frozenset[int], balanced: bool = True) -> LinearFit:
+        return fit_logistic(self._within(cells), self.features.spelt_out(), self.class_sizes(cells), balanced)
+
+    def predict(self, model: ChurnModel, cells: frozenset[int]) -> DataFrame:
+        """The model's predictions for the customers in the cells."""
+        scored = model.score_inputs(self._within(cells)).drop(INPUTS, "cell")
+        return scored.withColumn("predicted", predicted_class(F.col("probability")))
+
+    def predict_all(self, jobs: Sequence[tuple[ChurnModel, frozenset[int]]]) -> DataFrame:
+        """The predictions of several models; ``job`` is the pair's place. Each is stored, so no plan holds all trees."""
+
+        def store(job: int) -> DataFrame:
+            return materialize(self.predict(*jobs[job]).withColumn("job", F.lit(job)))
+
+        parts = concurrently(self.spark, [partial(store, job) for job in range(len(jobs))])
+        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
     def held_out_predictions(self, recipes: Sequence[Recipe]) -> DataFrame:
         """Each fold's predictions by the models trained without it; ``recipe`` is the place of theirs."""
-        splits = list(self.scheme.test_splits().values())
-        wanted = [(recipe, split) for recipe in recipes for split in splits]
-        predictions = self.predict([(model, split.test) for model, (_, split) in zip(self.fit(wanted), wanted)])
-        return predictions.withColumn("recipe", F.expr(f"int(job div {len(splits)})")).drop("job")
+        wanted = [(recipe, split) for split in self.scheme.test_splits().values() for recipe in recipes]
+        predictions = self.predict_all([(model, split.test) for model, (_, split) in zip(self.fit(wanted), wanted)])
+        return predictions.withColumn("recipe", F.col("job") % len(recipes)).drop("job")
 
     def cross_validate(self, recipes: Sequence[Recipe]) -> DataFrame:
         """The mean held-out metrics and composite scores of each recipe; ``recipe`` is its place."""
-        distinct = list(dict.fromkeys(recipes))
-        means = metrics.mean_over_folds(evaluate_folds(self.held_out_predictions(distinct), ["recipe"]), ["recipe"])
-        places = [[at for at, recipe in enumerate(recipes) if recipe == same] for same in distinct]
-        every_place = F.explode(constant(places, "array<array<int>>")[F.col("recipe")])
-        return materialize(means.withColumn("recipe", every_place))
+        return mean_scores(self.held_out_predictions(recipes))
+
+    def mean_recalls(self, candidates: Sequence[Settings]) -> list[float]:
+        """Each candidate's held-out churn recall, averaged over the folds. A fold without churners counts as 0."""
+        self._require_examples()
+        splits = list(self.scheme.test_splits().values())
+
+        def recall(settings: Settings, split: Split) -> float:
+            model = ChurnModel("single", self.features, [self._fit_member(TreeFit(settings, split.train))])
+            return self.predict(model, split.test).where(F.col(LABEL) == 1).agg(F.avg("predicted")).first()[0] or 0.0
 
-    def fit_logistic(self, cells: frozenset[int], features: frozenset[str] | None = None) -> LinearFit:
-        """The logistic baseline on the given cells. A feature that is left out is fitted as 0, and so weighs 0."""
-        values = [value if used else F.lit(0.0) for value, used in zip(self.features.spelt_out(), self._used(features))]
-        return fit_logistic(self.rows.where(F.col("cell").isin(*cells)), values, self.class_sizes(cells))
+        due = [each for each in dict.fromkeys(each.effective() for each in candidates) if each not in self._recalls]
+        recalls = iter(concurrently(self.spark, [partial(recall, each, split) for each in due for split in splits]))
+        self._recalls |= {each: fmean(next(recalls) for _ in splits) for each in due}
+        return [self._recalls[each.effective()] for each in candidates]
 
     def class_sizes(self, cells: frozenset[int]) -> np.ndarray:
         """The numbers of retained and of churned customers in the cells."""
         return self._sizes[list(cells)].sum(axis=0)
 
-    def task(self, fit: TreeFit) -> Task:
-        """The fit as the passes need it. A forest balances the classes around a weight of 1; boosting lifts churn."""
-        sizes, weights = self.class_sizes(fit.cells), np.ones(2)
-        if fit.settings.balanced and sizes.all():
-            weights = sizes[0] / sizes if isinstance(fit.settings, BoostSettings) else sizes.sum() / (2 * sizes)
-        cells = np.isin(np.arange(self.scheme.cell_count), list(fit.cells))
-        return Task(fit.settings, self.blocks.bins, cells, self._used(fit.features), sizes, weights)
-
-    def _fit_linear(self, recipe: Recipe, split: Split) -> ChurnModel:
-        fitted = self.fit_logistic(split.train, recipe.features)
-        return ChurnModel("logistic", self.features, weights=fitted.weights, intercept=fitted.intercept)
-
-    def _fit_tree_models(self, wanted: list[tuple[Recipe, Split]]) -> dict[tuple[Recipe, Split], ChurnModel]:
-        if not wanted:
-            return {}
-        stacks = [(recipe, split) for recipe, split in wanted if recipe.strategy == "stacking"]
-        needed = wanted + [(recipe, inner) for recipe, split in stacks for inner in split.inner]
-        teams = {
-            (recipe, split): [TreeFit(settings, split.train, recipe.features) for settings in recipe.members]
-            for recipe, split in needed
-        }
-        trained = self._train([fit for team in teams.values() for fit in team])
-
-        # A stack votes until it has its combiner, and goes on voting if its rows lack a class to learn one from.
-        models = {
-            (recipe, split): ChurnModel(
-                "voting" if recipe.strategy == "stacking" else recipe.strategy,
-                self.features,
-                self.blocks.bins,
-                [trained[fit] for fit in team],
-                recipe.vote_weights,
-            )
-            for (recipe, split), team in teams.items()
-        }
-        if stacks:
-            inner_jobs = [(models[recipe, inner], inner.test) for recipe, split in stacks for inner in split.inner]
-            held_out = self.predict(inner_jobs).withColumn("stack", F.expr(f"job div {self.scheme.folds}"))
-            for found in fit_per_group(held_out, ["stack"], BASE_PROBABILITIES, F.col(LABEL) == 1).collect():
-                pair = stacks[found.stack]
-                combiner = {"weights": found.weights, "intercept": found.intercept}
-                models[pair] = replace(models[pair], strategy="stacking", **combiner)
-        return {pair: models[pair] for pair in wanted}
-
-    def _train(self, fits: list[TreeFit]) -> dict[TreeFit, TreeModel]:
-        self._trained = {fit: self._trained[fit] for fit in fits if fit in self._trained}
-        due = [fit for fit in dict.fromkeys(fits) if fit not in self._trained]
-        for batch in passes.train(self.blocks, [self.task(fit) for fit in due]):
-            self._trained |= {due[at]: model for at, model in batch.items()}
-        return self._trained
+    def _within(self, cells: frozenset[int]) -> DataFrame:
+        return self.rows.where(f"cell IN ({', '.join(map(str, sorted(cells)))})")
+
+    def _fit_member(self, fit: TreeFit) -> Member:
+        return Member.fit(fit.settings, self._within(fit.cells), self.features.for_trees(), self.class_sizes(fit.cells))
+
+    def _assemble(self, recipe: Recipe, split: Split, fitted: dict[TreeFit, Member]) -> ChurnModel:
+        if recipe.strategy == "logistic":
+            linear = self.fit_logistic(split.train, recipe.balanced)
+            return ChurnModel("logistic", self.features, weights=linear.weights, intercept=linear.intercept)
+
+        def team(strategy: str, cells: frozenset[int]) -> ChurnModel:
+            members = [fitted[TreeFit(settings, cells)] for settings in recipe.members]
+            return ChurnModel(strategy, self.features, members, recipe.vote_weights)
+
+        if recipe.strategy != "stacking":
+            return team(recipe.strategy, split.train)
+        out_of_fold = self.predict_all([(team("voting", inner.train), inner.test) for inner in split.inner])
+        return stacked(team("voting", split.train), recipe, out_of_fold, self.class_sizes(split.train))
 
     def _require_examples(self) -> None:
         if not self._sizes.any():
@@ -187,11 +174,30 @@ class Trainer:
         if not self.features.names:
             raise ValueError("there are no features to train on")
 
-    def _used(self, features: frozenset[str] | None) -> np.ndarray:
-        return np.array([features is None or name in features for name in self.features.names])
+
+def stacked(team: ChurnModel, recipe: Recipe, out_of_fold: DataFrame, class_sizes: Sequence[int]) -> ChurnModel:
+    """The members of ``team`` under a final model that learns from their out-of-fold probabilities."""
+    probabilities = [F.col(name) for name in BASE_PROBABILITIES]
+    if settings := FINAL_MODELS[recipe.final_model]:
+        final = Member.fit(settings, out_of_fold, F.array(*probabilities), class_sizes)
+        return replace(team, strategy="stacking", members=[*team.members, final], weights=())
+    linear = fit_logistic(out_of_fold, probabilities, class_sizes)
+    return replace(team, strategy="stacking", weights=linear.weights, intercept=linear.intercept)
 
 
 def evaluate_folds(predictions: DataFrame, models: Sequence[str] = ()) -> DataFrame:
     """The metrics of each fold, for predictions as :meth:`Trainer.predict` gives them."""
     outcomes = predictions.withColumns({"attrited": F.col(LABEL) == 1, "predicted": F.col("predicted") == 1})
     return metrics.evaluate(outcomes, [*models, "fold"])
+
+
+def mean_scores(predictions: DataFrame) -> DataFrame:
+    """The mean metrics and composite scores of each ``recipe`` in :meth:`Trainer.held_out_predictions`."""
+    return materialize(metrics.mean_over_folds(evaluate_folds(predictions, ["recipe"]), ["recipe"]))
+
+
+def _tree_fits(recipe: Recipe, split: Split) -> list[TreeFit]:
+    if recipe.strategy == "logistic":
+        return []
+    splits = [split, *split.inner] if recipe.strategy == "stacking" else [split]
+    return [TreeFit(settings, each.train) for settings in reversed(recipe.members) for each in splits]

@@ -5,12 +5,14 @@ Every customer gets a ``fold`` and, for stacking's inner cross-validation, an in
 """
 
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.folds import FOLDS, SEED, TEST_SHARE, Line, deal
-from holdfast.schema import CUSTOMER_ID, require_choice
+from holdfast.schema import CUSTOMER_ID, require_choice, require_columns
+from holdfast.sources.store import read_published
 
 CROSS_VALIDATIONS = ("stratified", "shuffled")
 HOLDOUTS = ("stratified_holdout", "plain_holdout")
@@ -30,25 +32,42 @@ class Split:
 class Scheme:
     """Cross-validation on folds 1 to ``folds``; or a holdout, whose test set is fold 1 and whose other rows are fold 0.
 
-    The method 'none' tests on nobody, and spares the scans that make the folds exact.
+    The method 'none' tests on nobody, and spares the scans that make the folds exact. With a ``folds_path``, the
+    folds are those of that table (see :meth:`given`).
     """
 
     method: str = "stratified"
     folds: int = FOLDS
     seed: int = SEED
+    folds_path: str | None = None
 
     def __post_init__(self):
         require_choice("validation method", self.method, (*CROSS_VALIDATIONS, *HOLDOUTS, "none"))
         if not 2 <= self.folds <= MAX_FOLDS:
             raise ValueError(f"the number of folds must lie from 2 to {MAX_FOLDS}, not {self.folds}")
 
+    @classmethod
+    def given(cls, spark: SparkSession, folds_path: str) -> Self:
+        """Cross-validation on a table that gives every customer one ``fold``, from 1.
+
+        If it has a ``group_id``, the inner folds keep each group together as well.
+        """
+        table = read_published(spark, folds_path)
+        require_columns(table, [CUSTOMER_ID, "fold"], folds_path)
+        folds = sorted(row.fold or 0 for row in table.select("fold").distinct().limit(MAX_FOLDS + 1).collect())
+        if folds != list(range(1, len(folds) + 1)):
+            raise ValueError(f"the folds of {folds_path} must be numbered from 1 without gaps")
+        return cls(folds=len(folds), folds_path=folds_path)
+
     @property
     def cell_count(self) -> int:
         return (self.folds + 1) * self.folds
 
     def assign(self, labelled: DataFrame) -> DataFrame:
         """Add ``fold`` and ``cell``."""
-        if self.method == "none":
+        if self.folds_path:
+            placed = self._look_up(labelled)
+        elif self.method == "none":
             placed = labelled.withColumn("cell", F.pmod(F.xxhash64(F.lit(self.seed), CUSTOMER_ID), F.lit(self.folds)))
         else:
             line = Line.of(labelled, self.seed, stratified=self.method.startswith("stratified"))
@@ -74,6 +93,15 @@ class Scheme:
             return Split(everyone, inner=tuple(Split(split.train, split.test) for split in self.test_splits().values()))
         return Split(everyone, inner=self._inner_splits(everyone))
 
+    def _look_up(self, labelled: DataFrame) -> DataFrame:
+        table = read_published(labelled.sparkSession, self.folds_path)
+        together = "group_id" if "group_id" in table.columns else CUSTOMER_ID
+        cell = F.col("fold") * self.folds + F.pmod(F.hash(F.lit(self.seed), together), F.lit(self.folds))
+        placed = labelled.join(table.select(CUSTOMER_ID, cell.alias("cell")), CUSTOMER_ID, "left")
+        if unplaced := placed.groupBy(CUSTOMER_ID).agg(F.count("cell").alias("rows")).where("rows != 1").count():
+            raise ValueError(f"{unplaced} customer(s) do not have exactly one fold in {self.folds_path}")
+        return placed
+
     def _cell_quotas(self, fold_quotas: dict[int, int]) -> dict[int, int]:
         return {
             fold * self.folds + inner: part

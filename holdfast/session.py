@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ MAX_CONCURRENT_ACTIONS = 8
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark then releases each of its checkpoints once no DataFrame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -61,8 +64,20 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+@contextmanager
+def action_pool(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+    """Yield a function that queues a Spark action, to run beside others in the caller's job group.
+
+    Actions that have not started when the block ends, as after an error, never do.
+    """
+    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    try:
+        yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+    """Run independent Spark actions side by side, and return their results in order."""
+    with action_pool(spark) as submit:
+        return [future.result() for future in list(map(submit, actions))]

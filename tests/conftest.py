@@ -1,22 +1,34 @@
+import math
 import os
 
 import pytest
 
+from holdfast.learning import settings
 from holdfast.session import build_session
 from tests import odd_tables
 from tests.support import shrink_limits, write_tables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--full-size", action="store_true", help="give ensembles all their trees, which takes very long")
+
+
+def tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=2)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
+    options = {
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", **settings)
+    session = build_session("local[*]", **options)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -24,13 +36,13 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables with about a thousand customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """Tables with about ten thousand customers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +63,20 @@ def out(tmp_path):
 @pytest.fixture
 def as_if_large(monkeypatch):
     shrink_limits(monkeypatch)
+
+
+@pytest.fixture
+def few_trees(request, monkeypatch):
+    """For jobs that fit dozens of models: a twentieth of the trees, with larger steps. Quality bounds stay the same."""
+    if request.config.getoption("--full-size"):
+        return
+    forest, boosted = settings.ForestSettings.classifier, settings.BoostSettings.classifier
+
+    def smaller_forest(own, rows):
+        return forest(own, rows).setNumTrees(math.ceil(own.trees / 20))
+
+    def shorter_boosting(own, rows):
+        return boosted(own, rows).setMaxIter(math.ceil(own.trees / 20)).setStepSize(min(8 * own.learning_rate, 0.4))
+
+    monkeypatch.setattr(settings.ForestSettings, "classifier", smaller_forest)
+    monkeypatch.setattr(settings.BoostSettings, "classifier", shorter_boosting)
