@@ -1,13 +1,14 @@
 """Public tokenizers, applied once per distinct pre-token instead of once per text.
 
-A pre-token runs up to the next space that follows a visible character. The usual subword tokenizers never join
-characters across such a place, so a text's ids are those of its pre-tokens, one after the other.
+A pre-token runs up to the next space or line break that follows a visible character. The usual subword tokenizers
+never join characters across such a place, so a text's ids are those of its pre-tokens, one after the other.
 """
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cache, lru_cache
 from pathlib import Path
 from typing import Self
 
@@ -24,10 +25,13 @@ from holdfast.sources import files
 CACHE_BYTES = 64 << 20
 
 # White space beyond ASCII, and the mark that stands for a space in SentencePiece.
-_WIDE_SPACES = "\x85\xa0     ▁　" + "".join(map(chr, range(0x2000, 0x200B)))
-_WIDE_SPACE_ENDS = [int.from_bytes(space.encode()[-2:]) for space in _WIDE_SPACES]
-_PROBE = "  It's 2024:  one of the\ttabs,\n  lines  and ▁ marks in the U.S. — naïve ΟΔΟΣ 語 ! "
+_WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000]
+_WIDE_SPACE_ENDS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
+_PROBE = "  It's 2024:  one of the\ttabs,\n  lines.\nAnd\n\nmore;\r\n  and ▁ marks in the U.S. — naïve ΟΔΟΣ 語 ! "
+_PLAIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]{0,3})")
+_PLAIN_PROBES = [text for n in range(256) for text in (f" {chr(n)}a!?", f"\nx{chr(n)}") if _PLAIN_WORD.fullmatch(text)]
 _ENCODE_CHUNK = 8192
+_CACHE_SCHEMA = pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.uint32())})
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -44,23 +48,27 @@ class Tokenizer:
 
     content: bytes
     is_sentencepiece: bool
+    #: False for a tokenizer that joins a line break to the punctuation before it.
+    cuts_lines: bool
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
         """Read a ``.model`` or ``.json`` file. A tokenizer whose pieces cross pre-tokens is a ``ValueError``."""
         content = Path(path).read_bytes() if os.path.isfile(path) else files.read_file(spark, path)
-        tokenizer = cls(content, path.endswith(".model"))
-        probe = tokenizer.pre_tokens(pa.array([_PROBE]))
-        if tokenizer.encode(probe.distinct).take(probe.codes).flatten().to_pylist() != _encoder(tokenizer)([_PROBE])[0]:
-            raise ValueError(f"{path} does not encode words independently of each other")
-        return tokenizer
+        for cuts_lines in (True, False):
+            tokenizer = cls(content, path.endswith(".model"), cuts_lines)
+            probe, (whole,) = tokenizer.pre_tokens(pa.array([_PROBE])), _encoder(tokenizer)([_PROBE])
+            if tokenizer.encode(probe.distinct).take(probe.codes).flatten().to_pylist() == whole:
+                return tokenizer
+        raise ValueError(f"{path} does not encode words independently of each other")
 
     def pre_tokens(self, texts: pa.Array) -> Words:
         """Cut texts into pre-tokens. SentencePiece starts each text with a space, which is spelt out here."""
         if self.is_sentencepiece:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         data, ends = utf8_bytes(texts)
-        spaces = np.flatnonzero((data[1:] == 0x20) & (data[:-1] > 0x20)) + 1
+        breaks = (data == 0x20) | (data == 0x0A) if self.cuts_lines else data == 0x20
+        spaces = np.flatnonzero(breaks[1:] & (data[:-1] > 0x20)) + 1
         before = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
         starts = np.zeros(len(data) + 1, bool)
         starts[spaces[~np.isin(before, _WIDE_SPACE_ENDS, kind="table")]] = True
@@ -78,21 +86,17 @@ class Tokenizer:
 
     def encode_cached(self, pre_tokens: pa.Array) -> pa.ListArray:
         """Like :meth:`encode` for distinct pre-tokens, but reusing what this worker has encoded before."""
-        cache = _cache(self)
-        places, ids = [], []
-        for known in cache:
-            place = pc.index_in(known["pre_token"], pre_tokens)
-            places.append(place.drop_null().to_numpy())
-            ids.append(known["ids"].filter(place.is_valid()))
-        is_new = np.ones(len(pre_tokens), bool)
-        for place in places:
-            is_new[place] = False
+        earlier = _encoded_before(self)
+        known = pa.Table.from_batches(earlier, _CACHE_SCHEMA)
+        found = pc.index_in(known["pre_token"], pre_tokens)
+        places, is_new = found.drop_null().to_numpy(), np.ones(len(pre_tokens), bool)
+        is_new[places] = False
         new = pre_tokens.filter(is_new)
-        encoded = pa.record_batch({"pre_token": new, "ids": self.encode(new)})
-        if len(new) and sum(known.nbytes for known in cache) < CACHE_BYTES:
-            cache.append(encoded)
-        order = np.argsort(np.concatenate([*places, np.flatnonzero(is_new)]))
-        return pa.concat_arrays([*ids, encoded["ids"]]).take(order)
+        encoded = self.encode(new)
+        if len(new) and known.nbytes < CACHE_BYTES:
+            earlier.append(pa.record_batch([new, encoded], schema=_CACHE_SCHEMA))
+        order = np.argsort(np.concatenate([places, np.flatnonzero(is_new)]))
+        return pa.concat_arrays([*known["ids"].filter(found.is_valid()).chunks, encoded]).take(order)
 
     def _chunks(self, pre_tokens: pa.Array) -> Iterator[list[list[int]]]:
         encode = _encoder(self)
@@ -100,9 +104,9 @@ class Tokenizer:
         for start in range(0, len(pre_tokens), _ENCODE_CHUNK):
             chunk = pre_tokens[start : start + _ENCODE_CHUNK].to_numpy(zero_copy_only=False).tolist()
             if self.is_sentencepiece:
-                # The library puts the leading space back, but not before an empty text.
-                encoded = encode([pre_token[1:] for pre_token in chunk])
-                yield [lone_space if pre_token == " " else ids for pre_token, ids in zip(chunk, encoded)]
+                # The library puts a space before any text but an empty one. Before a line break, it is a piece too many.
+                encoded = zip(chunk, encode([pre_token.removeprefix(" ") for pre_token in chunk]))
+                yield [ids[1:] if text[0] != " " else ids or lone_space for text, ids in encoded]
             else:
                 yield encode(chunk)
 
@@ -116,10 +120,28 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
     loaded = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     loaded.no_truncation()
     loaded.no_padding()
-    return lambda texts: [encoding.ids for encoding in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+
+    # Normalising and splitting take most of the library's time. If they merely lower-case a word of Latin letters and
+    # part it from its punctuation, as the probes tell, such a word goes straight to the library's merges.
+    as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    spelling = {point: as_bytes(chr(point).lower())[0][0] for point in range(256)}
+    merge, punctuation = loaded.model.tokenize, cache(lambda marks: encode([marks])[0])
+
+    def encode_plain_words_directly(texts: list[str]) -> list[list[int]]:
+        matches = list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(encode([text for text, plain in zip(texts, matches) if not plain]))
+        return [
+            [piece.id for piece in merge(plain[1].translate(spelling))] + punctuation(plain[2]) if plain else next(others)
+            for plain in matches
+        ]
+
+    return encode_plain_words_directly if encode_plain_words_directly(_PLAIN_PROBES) == encode(_PLAIN_PROBES) else encode
 
 
 @lru_cache(maxsize=1)
-def _cache(tokenizer: Tokenizer) -> list[pa.RecordBatch]:
+def _encoded_before(tokenizer: Tokenizer) -> list[pa.RecordBatch]:
     """Pre-tokens and their ids. Frequent ones come early, so the cache simply stops growing when it is full."""
     return []
