@@ -59,6 +59,7 @@ class ForestSettings(Settings):
             maxDepth=self.effective().max_depth,
             minInstancesPerNode=math.ceil(self.min_split / 2),
             bootstrap=self.trees > 1,
+            cacheNodeIds=True,
             seed=self.seed,
         )
 

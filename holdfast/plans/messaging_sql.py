@@ -48,8 +48,26 @@ FROM (
            EXISTS (
                SELECT * FROM account_events
                WHERE clientnum = customer_id AND event_type = 'purchase'
-                 AND {utc("event_time")}::DATE - sent_day BETWEEN 1 AND 14) AS bought
+                 AND {utc("event_time")} > sent_at AND {utc("event_time")} <= sent_at + INTERVAL 14 DAYS) AS bought
     FROM (
-        SELECT campaign_id, customer_id, min({utc("sent_time")})::DATE AS sent_day
+        SELECT campaign_id, customer_id, min({utc("sent_time")}) AS sent_at
         FROM message_log WHERE status = '발송 완료' AND sent_time IS NOT NULL GROUP BY ALL))
 GROUP BY campaign_id"""
+
+TEMPLATE_RESPONSE_RATES = f"""
+WITH filed AS (
+    SELECT campaign_id, min(template_id) AS template_id
+    FROM (FROM past_campaigns UNION ALL SELECT campaign_id, template_id FROM campaign_requests) GROUP BY ALL),
+sent AS (
+    SELECT message_id, template_id, (
+        SELECT list(response_type) FROM message_responses AS r
+        WHERE r.message_id = m.message_id
+          AND responded_at > sent_time AND {utc("responded_at")} <= {utc("sent_time")} + INTERVAL 14 DAYS) AS kinds
+    FROM (SELECT DISTINCT * FROM message_log WHERE status = '발송 완료' AND sent_time IS NOT NULL) AS m
+    JOIN filed USING (campaign_id))
+SELECT template_id, title, count(message_id) AS messages, count(*) FILTER ('open' IN kinds) AS opened,
+       count(*) FILTER (kinds && ['click', 'reply']) AS responded, count(*) FILTER ('opt_out' IN kinds) AS opted_out,
+       responded / nullif(messages, 0) AS response_rate,
+       CASE WHEN regexp_full_match(expected_response, '[0-9]+([.][0-9]+)?%')
+            THEN rtrim(expected_response, '%')::DOUBLE / 100 END AS expected_rate
+FROM message_templates LEFT JOIN sent USING (template_id) GROUP BY template_id, title, expected_response"""

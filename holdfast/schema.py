@@ -134,6 +134,14 @@ TABLES: dict[str, dict[str, str]] = {
         "amount_cents": "bigint",
         "note": "string",
     },
+    "past_campaigns": {"campaign_id": "bigint", "template_id": "bigint"},
+    "message_responses": {
+        "response_id": "bigint",
+        "message_id": "bigint",
+        "response_type": "string",
+        "responded_at": "timestamp",
+        "received_at": "timestamp",
+    },
 }
 
 

@@ -1,11 +1,13 @@
 """Reading the input tables under their declared schemas."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.labels import has_valid_flag, training_label
+from holdfast.operators.columns import to_source_names
 from holdfast.schema import ATTRIBUTES, CUSTOMER_ID, LABEL, LEAKING_COLUMNS, TABLES, ddl, require_columns
 from holdfast.sources import files
+from holdfast.sources.store import read_published
 
 # Other names under which CSV files carry a column, in lower case.
 _LONG_SCORE_NAME = (
@@ -28,16 +30,31 @@ OPTIONAL_COLUMNS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` from ``<data_dir>/<name>.parquet`` or, failing that, ``<name>.csv`` (file or folder)."""
-    stem = f"{data_dir.rstrip('/')}/{name}"
-    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
-        return read_csv_table(spark, f"{stem}.csv", name)
-    return _conform(spark.read.parquet(f"{stem}.parquet"), name)
+    return _conform(_as_stored(spark, data_dir, name), name)
 
 
 def read_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "card_customers")
 
 
+def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers to score: their id and whichever attributes the table has, under source or display names."""
+    stored = to_source_names(_as_stored(spark, data_dir, "card_customers"))
+    require_columns(stored, [CUSTOMER_ID], "card_customers")
+    types, found = TABLES["card_customers"], {column.lower() for column in stored.columns}
+    return stored.select(*(F.col(c).cast(types[c]).alias(c) for c in (CUSTOMER_ID, *ATTRIBUTES) if c in found))
+
+
+def read_scores(spark: SparkSession, data_dir: str, scores_path: str | None = None) -> DataFrame:
+    """The scores that a scoring job has published at ``scores_path``, or else the delivered ``churn_scores``."""
+    if scores_path is None:
+        return read_table(spark, data_dir, "churn_scores")
+    scores = read_published(spark, scores_path).withColumnRenamed("probability", "churn_probability")
+    if "customer_name" not in scores.columns:
+        scores = scores.withColumn("customer_name", F.lit(None))
+    return _conform(scores, "churn_scores")
+
+
 def read_labelled_customers(spark: SparkSession, data_dir: str, valid_flags_only: bool = False) -> DataFrame:
     """Each customer's id, training label and attributes. The flag and the leaking columns are left behind."""
     customers = read_customers(spark, data_dir)
@@ -46,28 +63,41 @@ def read_labelled_customers(spark: SparkSession, data_dir: str, valid_flags_only
     return customers.select(CUSTOMER_ID, training_label().alias(LABEL), *ATTRIBUTES)
 
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet table ``name`` as a stream of its files."""
+    reader = spark.readStream.schema(ddl(TABLES[name]))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # The braces make the path a pattern. A file stream accepts a single file only in that form.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+
+
+def _as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    stem = f"{data_dir.rstrip('/')}/{name}"
+    if not files.exists(spark, f"{stem}.parquet") and files.exists(spark, f"{stem}.csv"):
+        return _read_csv(spark, f"{stem}.csv", name)
+    return spark.read.parquet(f"{stem}.parquet")
+
+
+def _read_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A clean CSV file with a header as the table ``name``; header names may be in any case and order.
 
-    A malformed number is an error here. Dirty exports go through :mod:`holdfast.sources.export` instead.
-    Experiment logs without ids are numbered in file order.
+    A malformed number, or a fraction where a whole number belongs, is an error here. Dirty exports go through
+    :mod:`holdfast.sources.export` instead. Experiment logs without ids are numbered in file order.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST")
+    text = to_source_names(spark.read.csv(path, header=True, escape='"', mode="FAILFAST"))
     text = text.toDF(*(CSV_ALIASES.get(column.lower(), column.lower()) for column in text.columns))
     if name == "experiment_runs" and "run_id" not in text.columns:
-        text = text.withColumn("run_id", F.monotonically_increasing_id())
-    # Whole numbers are often exported as '240.0', which only a decimal accepts.
+        text = text.withColumn("run_id", F.monotonically_increasing_id().cast("string"))
     whole = [column for column, kind in TABLES[name].items() if kind in ("int", "bigint") and column in text.columns]
-    return _conform(text.withColumns({column: F.col(column).cast("decimal(38,9)") for column in whole}), name)
+    return text.withColumns({column: _without_zero_fraction(column) for column in whole})
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet table ``name`` as a stream of its files."""
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # The braces make the path a pattern. A file stream accepts a single file only in that form.
-    return reader.parquet(f"{data_dir.rstrip('/')}/{{{name}.parquet}}")
+def _without_zero_fraction(column: str) -> Column:
+    """Whole numbers are often exported as '240.0'."""
+    whole = F.regexp_replace(column, r"\.0*$", "")
+    complaint = F.raise_error(F.concat(F.lit(f"{column} must be a whole number, not "), column))
+    return F.when(whole.contains("."), complaint).otherwise(whole)
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:

@@ -169,4 +169,16 @@ def build() -> dict[str, list[dict]]:
             )
         ),
     }
-    return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()}
+    return {name: chance.sample(rows, len(rows)) for name, rows in tables.items()} | {
+        "past_campaigns": draw("campaign_id", 6, template_id=[None, 0, 1, 77]),
+        "message_responses": with_copies(
+            draw(
+                "response_id",
+                900,
+                message_id=[None, 999, *[7] * 20, *range(200)],
+                response_type=[None, "open", "click", "reply", "opt_out", "Click"],
+                responded_at=TIMES,
+                received_at=TIMES[1:],
+            )
+        ),
+    }

@@ -1,5 +1,6 @@
 """Held-out quality of the base models, and scoring, explaining and advising with saved ones."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 import numpy as np
@@ -12,13 +13,15 @@ from holdfast.learning import explanation
 from holdfast.learning.model import ChurnModel
 from holdfast.learning.settings import ENSEMBLE_MEMBERS
 from holdfast.learning.trainer import Recipe, Trainer
-from holdfast.plans import base_models, desk, scoring
-from holdfast.schema import ATTRIBUTES, CATEGORIES, CHURNED, LABEL, MEASURES
+from holdfast.operators.columns import to_display_names
+from holdfast.plans import base_models, desk, messaging, messaging_sql, scoring
+from holdfast.schema import ATTRIBUTES, CATEGORIES, CHURNED, LABEL, MEASURES, MissingColumnsError
 from holdfast.sources.store import Table
 from holdfast.sources.tables import read_customers, read_labelled_customers, read_table
-from tests.support import assert_same, by_key, logistic_minimum, logistic_objective, roc_auc, write_tables
+from tests import odd_tables
+from tests.support import assert_same, by_key, logistic_minimum, logistic_objective, roc_auc, run_sql, write_tables
 
-SMALL_MEMBERS = tuple(replace(settings, trees=6) for settings in ENSEMBLE_MEMBERS)
+SMALL_MEMBERS = tuple(replace(settings, trees=3, max_depth=3) for settings in ENSEMBLE_MEMBERS)
 STRATEGIES = ("stacking", "voting", "logistic")
 WEAK_MEASURES = ("customer_age", "dependent_count", "months_on_book")
 
@@ -30,6 +33,14 @@ def odd_models(spark, odd_dir):
     return dict(zip(STRATEGIES, trainer.fit(wanted)))
 
 
+@pytest.fixture(scope="module")
+def full_size(request, spark, data_dir):
+    """The results of the selected jobs that fit one model with all its trees. They mostly wait, so they run side by side."""
+    selected = [test.callspec.params["job"] for test in request.session.items if "full_size" in test.fixturenames]
+    with ThreadPoolExecutor(len(selected)) as pool:
+        return {job: pool.submit(lambda job: job(spark, data_dir).toPandas(), job) for job in selected}
+
+
 @pytest.mark.parametrize(
     ("job", "least_auc", "least_recall"),
     [
@@ -38,8 +49,8 @@ def odd_models(spark, odd_dir):
         (base_models.fit_boosted_leafwise, 0.91, 0.75),
     ],
 )
-def test_base_models_find_held_out_churners(spark, data_dir, job, least_auc, least_recall):
-    scored = job(spark, data_dir).toPandas()
+def test_base_models_find_held_out_churners(full_size, job, least_auc, least_recall):
+    scored = full_size[job].result()
     assert (scored.groupby(LABEL).held_out.sum() - scored.groupby(LABEL).size() / 5).abs().max() <= 2
     assert (scored.predicted == (scored.probability > 0.5)).all()
     tested = scored[scored.held_out]
@@ -47,6 +58,7 @@ def test_base_models_find_held_out_churners(spark, data_dir, job, least_auc, lea
     assert tested[tested[LABEL] == 1].predicted.mean() >= least_recall
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_out_of_fold_probabilities_come_from_three_different_models(spark, data_dir):
     scored = base_models.out_of_fold_predictions(spark, data_dir).toPandas()
     assert scored.clientnum.is_unique and len(scored) == read_customers(spark, data_dir).count()
@@ -55,6 +67,7 @@ def test_out_of_fold_probabilities_come_from_three_different_models(spark, data_
     assert (scored.oof_depthwise != scored.oof_leafwise).any()
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_the_comparison_selects_the_three_ensemble_members(spark, data_dir):
     models = by_key(base_models.compare_base_models(spark, data_dir), "model")
     assert {name for name, row in models.items() if row.selected} == {"forest", "depthwise", "leafwise"}
@@ -79,8 +92,8 @@ def test_logistic_coefficients_reach_the_minimum(spark, request, tables):
 
 
 @pytest.mark.parametrize("job", [base_models.forest_feature_importance, base_models.boosted_feature_importance])
-def test_transactions_matter_more_than_demographics(spark, data_dir, job):
-    measures = by_key(job(spark, data_dir), "measure")
+def test_transactions_matter_more_than_demographics(full_size, job):
+    measures = {row.measure: row for row in full_size[job].result().itertuples()}
     assert set(measures) == set(MEASURES)
     assert sum(row.importance for row in measures.values()) == pytest.approx(1)
     for name in ("total_trans_ct", "total_trans_amt", "total_ct_chng_q4_q1"):
@@ -90,6 +103,7 @@ def test_transactions_matter_more_than_demographics(spark, data_dir, job):
         assert 0.9 <= measures["customer_age"].test_accuracy <= min(measures["customer_age"].train_accuracy, 0.99)
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_the_most_important_features_are_published(spark, small_dir, out):
     report = base_models.select_features_by_importance(spark, small_dir, out, count=4)
     kept = {row.feature for row in report.where("kept").collect()}
@@ -138,6 +152,7 @@ def test_a_single_class_gives_a_constant_model_and_no_rows_an_error(spark, empty
         base_models.fit_random_forest(spark, empty_dir)
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_the_customer_base_is_scored_and_a_rerun_replaces_the_scores(spark, data_dir, out):
     first = scoring.score_customer_base(spark, data_dir, out)
     assert_same(scoring.score_customer_base(spark, data_dir, out, model_path=f"{out}/models/stacking"), first, 0)
@@ -149,6 +164,46 @@ def test_the_customer_base_is_scored_and_a_rerun_replaces_the_scores(spark, data
         scoring.score_customer_base(spark, data_dir, out, model_path=f"{out}/nothing")
 
 
+def test_the_scoring_job_needs_no_label_and_takes_partial_or_display_tables(spark, odd_dir, odd_models, tmp_path):
+    model, customers = odd_models["logistic"], read_customers(spark, odd_dir)
+    model.save(spark, str(tmp_path / "model"))
+
+    def scores(name: str, table):
+        table.write.parquet(str(tmp_path / name / "card_customers.parquet"))
+        scored = scoring.score_customer_base(spark, str(tmp_path / name), model_path=str(tmp_path / "model"))
+        return scored.select("clientnum", "probability")
+
+    whole, ageless = (model.transform(rows).select("clientnum", "probability") for rows in (customers, customers.drop("customer_age")))
+    unlabelled = customers.select("clientnum", *ATTRIBUTES)
+    assert_same(scores("extra", unlabelled.withColumn("probability", F.lit("high"))), whole)
+    assert_same(scores("display", to_display_names(unlabelled)), whole)
+    assert_same(model.transform(to_display_names(unlabelled)).select(*whole.columns), whole)
+    assert_same(scores("partial", unlabelled.drop("customer_age")), ageless)
+    with pytest.raises(MissingColumnsError, match="customer_age"):
+        scores("nothing", customers.select("clientnum", "attrition_flag"))
+
+
+def test_the_desk_run_serves_campaigns_from_its_own_scores(spark, odd_dir, odd_models, tmp_path, out):
+    odd_models["logistic"].save(spark, f"{out}/model")
+    members = by_key(messaging.score_and_message_members(spark, odd_dir, out, f"{out}/model"), "clientnum")
+    direct = odd_models["logistic"].transform(read_customers(spark, odd_dir)).orderBy("clientnum").collect()
+    assert [members[row.clientnum][:3] for row in direct] == [(n, r.clientnum, r.probability) for n, r in enumerate(direct, 1)]
+
+    tables = odd_tables.build()
+    names = {row["clientnum"]: row["customer_name"] for row in tables["churn_scores"]}
+    tables["churn_scores"] = [
+        {"clientnum": key, "customer_name": names.get(key), "churn_probability": row.probability}
+        for key, row in members.items()
+    ]
+    delivered = write_tables(tmp_path / "delivered", **tables)
+    expected = run_sql(messaging_sql.SEND_CAMPAIGNS, delivered).select(["customer_id", "campaign_id", "message"])
+    sent = [(key, *pair) for key, row in sorted(members.items()) for pair in zip(row.campaign_ids, row.messages)]
+    assert sent and sent == sorted(tuple(row.values()) for row in expected.to_pylist())
+    assert_same(desk.dashboard_kpis(spark, odd_dir, f"{out}/scores"), desk.dashboard_kpis(spark, delivered))
+    assert messaging.score_and_message_members(spark, odd_dir, out, f"{out}/model").where("size(messages) > 0").isEmpty()
+
+
+@pytest.mark.usefixtures("few_trees")
 def test_explanations_cover_every_attribute_and_point_at_transactions(spark, small_dir):
     explained = scoring.explain_predictions(spark, small_dir).toPandas()
     assert len(explained) == len(ATTRIBUTES) * read_customers(spark, small_dir).count()

@@ -69,6 +69,14 @@ def test_a_table_may_come_as_csv_with_names_in_any_case(spark, tmp_path):
     assert customers.select("clientnum", "gender", "credit_limit").collect() == [(7, "F", 1200.5)]
 
 
+def test_a_whole_number_in_csv_may_have_only_a_zero_fraction(spark, tmp_path):
+    (tmp_path / "past_campaigns.csv").write_text("campaign_id,template_id\n7.00,7.9\n")
+    campaigns = read_table(spark, str(tmp_path), "past_campaigns")
+    assert campaigns.select("campaign_id").collect() == [(7,)]
+    with pytest.raises(PySparkException, match="template_id must be a whole number, not 7.9"):
+        campaigns.collect()
+
+
 def test_missing_columns_are_named(spark, tmp_path):
     (tmp_path / "churn_scores.csv").write_text("clientnum\n1\n")
     with pytest.raises(MissingColumnsError, match="customer_name, churn_probability"):
