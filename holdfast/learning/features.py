@@ -32,7 +32,9 @@ class FeatureSet:
     fills: Fills = field(default_factory=lambda: Fills({}, {}))
 
     @classmethod
-    def fit(cls, customers: DataFrame, prepare: bool = True, derive: bool = False, max_levels: int = MAX_LEVELS) -> Self:
+    def fit(
+        cls, customers: DataFrame, prepare: bool = True, derive: bool = False, max_levels: int = MAX_LEVELS
+    ) -> Self:
         """The measures and, if asked, the derived features. Unprepared, gaps stay and categories are left out."""
         numeric = [*MEASURES, *(behaviour.names_of(behaviour.TRAINING_FEATURES) if derive else ())]
         if not prepare:

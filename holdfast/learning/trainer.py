@@ -86,7 +86,7 @@ class Trainer:
     def fit_each(self, wanted: Sequence[tuple[Recipe, Split]]) -> Iterator[ChurnModel]:
         """A model for each recipe on its split's training cells, yielded as soon as it is complete.
 
-        Meanwhile the trees of the later ones are trained. Models share equal fits, which are let go after their last use.
+        Meanwhile the trees of later ones are trained. Models share equal fits, which are let go after their last use.
         """
         self._require_examples()
         uses = Counter(fit for pair in wanted for fit in _tree_fits(*pair))
@@ -112,7 +112,7 @@ class Trainer:
         return scored.withColumn("predicted", predicted_class(F.col("probability")))
 
     def predict_all(self, jobs: Sequence[tuple[ChurnModel, frozenset[int]]]) -> DataFrame:
-        """The predictions of several models; ``job`` is the pair's place. Each is stored, so no plan holds all trees."""
+        """The predictions of several models, stored so that no plan holds all trees. ``job`` is the pair's place."""
 
         def store(job: int) -> DataFrame:
             return materialize(self.predict(*jobs[job]).withColumn("job", F.lit(job)))

@@ -20,7 +20,7 @@ def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     """``variable_a, variable_b, n, correlation`` for each pair of column names; null if one of them is constant.
 
     One scan serves all pairs: a few matrix products for each batch of rows, and one row of moments per pair and task.
-    Values are centred on the medians of the first rows. Any centre gives the same result, but a typical one rounds least.
+    Values are centred on the medians of the first rows. Any centre gives the same result; a typical one rounds least.
     """
     pairs = list(pairs)
     names = list(dict.fromkeys(name for pair in pairs for name in pair))
@@ -43,7 +43,8 @@ def correlations(df: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
         n, total, square, product = sums
         found = {"pair": np.arange(len(pairs)), "n": n[x, y], "xy": product[x, y]}
         for side, cells in (("x", (x, y)), ("y", (y, x))):
-            found |= {side: total[cells], side * 2: square[cells], f"{side}_low": low[cells], f"{side}_high": high[cells]}
+            found |= {side: total[cells], side * 2: square[cells]}
+            found |= {f"{side}_low": low[cells], f"{side}_high": high[cells]}
         yield pa.record_batch({name: pa.array(column, from_pandas=True) for name, column in found.items()})
 
     fields = ["n", "xy", *(name for side in "xy" for name in (side, side * 2, f"{side}_low", f"{side}_high"))]

@@ -16,7 +16,9 @@ BINS = 10
 LEAST_SHARE = 0.0001
 
 
-def stability(baseline: DataFrame, incoming: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
+def stability(
+    baseline: DataFrame, incoming: DataFrame, measures: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
     """``attribute, stability_index, baseline_missing, incoming_missing, unseen_rows``; empty if either table is.
 
     A measure is binned at the baseline's exact deciles. A category has a bin for each level of the baseline, and one
@@ -24,17 +26,19 @@ def stability(baseline: DataFrame, incoming: DataFrame, measures: Sequence[str],
     """
     rows = {"baseline": baseline.count(), "incoming": incoming.count()}
     sides = {"baseline": baseline, "incoming": incoming}
-    both = DataFrame.union(*(df.select(F.lit(side).alias("side"), *measures, *categories) for side, df in sides.items()))
+    marked = (df.select(F.lit(side).alias("side"), *measures, *categories) for side, df in sides.items())
+    both = DataFrame.union(*marked)
     per_side = [F.sum(F.when(F.col("side") == side, F.col("times")).otherwise(0)).alias(side) for side in sides]
 
     edges = decile_edges(baseline, measures)
-    bins = {name: {"level": F.when(number(name).isNotNull(), _edges_below(name, edges.get(name, [])))} for name in measures}
+    bins = {name: {"level": _edges_below(name, edges.get(name, []))} for name in measures}
     binned = both.select("side", F.lit(1).alias("times"), rows_from("attribute", bins))
     measure_bins = binned.groupBy("attribute", "level").agg(*per_side).withColumn("unseen", F.lit(False))
 
     levels = level_counts(both, categories, by=["side"]).groupBy("attribute", "level").agg(*per_side)
     unseen = F.col("level").isNotNull() & (F.col("baseline") == 0)
-    pooled = levels.groupBy("attribute", F.when(unseen, "").otherwise(F.col("level")).alias("level"), unseen.alias("unseen"))
+    own_bin = F.when(unseen, "").otherwise(F.col("level")).alias("level")
+    pooled = levels.groupBy("attribute", own_bin, unseen.alias("unseen"))
     level_bins = pooled.agg(*(F.sum(side).alias(side) for side in sides))
 
     shares = {side: F.try_divide(side, F.lit(count)) for side, count in rows.items()}
@@ -45,7 +49,7 @@ def stability(baseline: DataFrame, incoming: DataFrame, measures: Sequence[str],
         .groupBy("attribute")
         .agg(
             F.sum((now - before) * F.log(now / before)).alias("stability_index"),
-            *(F.sum(F.when(F.isnull("level"), s).otherwise(0.0)).alias(f"{side}_missing") for side, s in shares.items()),
+            *(F.sum(share * F.isnull("level").cast("int")).alias(f"{side}_missing") for side, share in shares.items()),
             F.sum(F.when(F.col("unseen"), F.col("incoming")).otherwise(0)).alias("unseen_rows"),
         )
     )

@@ -134,7 +134,7 @@ def encode_feed_for_model(
 
 
 def feed_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each attribute of the scoring feed has moved from the snapshot. An index above 0.25 calls for retraining."""
+    """How far each attribute of the scoring feed has moved from the snapshot. Retrain if an index passes 0.25."""
     records = read_table(spark, data_dir, "scoring_feed").select("feed_id", *ATTRIBUTES).distinct()
     report = drift.stability(read_customers(spark, data_dir), materialize(records), MEASURES, CATEGORIES)
     return report.withColumnsRenamed({"baseline_missing": "snapshot_missing", "incoming_missing": "feed_missing"})

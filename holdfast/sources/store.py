@@ -66,7 +66,7 @@ class Table(Output):
         return self.spark.read.parquet(*self.current_folders())
 
     def replace(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``df`` the whole content, with a subfolder for each value of ``partition_by``; return the stored rows."""
+        """Make ``df`` the whole content, in a subfolder for each value of ``partition_by``; return the stored rows."""
         return self._write(df, "full", partition_by)
 
     def append(self, df: DataFrame) -> DataFrame:

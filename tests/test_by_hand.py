@@ -22,7 +22,8 @@ REACTIONS = [
 
 
 def message(number: int, campaign_id: int, status: str = SENT) -> dict:
-    return {"message_id": number, "campaign_id": campaign_id, "customer_id": number, "sent_time": SENT_AT, "status": status}
+    ids = {"message_id": number, "campaign_id": campaign_id, "customer_id": number}
+    return ids | {"sent_time": SENT_AT, "status": status}
 
 
 def test_a_purchase_responds_if_it_follows_the_message_within_fourteen_days(spark, tmp_path):
@@ -57,7 +58,7 @@ def test_a_template_counts_each_sent_message_once(spark, tmp_path):
 def test_the_threshold_maximises_f2(spark, tmp_path):
     outcomes = [(0.9, True), (0.8, False), (0.4, True), (0.3, False), (0.2, False)]
     rows = [
-        {"model_id": 1, "fold": 1, "clientnum": n, "held_out": True, "attrited": truth, "predicted": p > 0.5, "probability": p}
+        {"model_id": 1, "fold": 1, "clientnum": n, "held_out": True, "attrited": truth, "probability": p}
         for n, (p, truth) in enumerate(outcomes)
     ]
     (best,) = evaluation.decision_thresholds(spark, write_tables(tmp_path, validation_predictions=rows)).collect()
@@ -78,7 +79,8 @@ def test_grades_are_compared_with_what_happened(spark, tmp_path):
 def test_only_values_beyond_the_fences_are_outliers(spark, tmp_path):
     # The quartiles are 40 and 50, so the fences are 25 and 65.
     ages = [24, 25, 40, 42, 45, 48, 50, 65, 66, None]
-    folder = write_tables(tmp_path, card_customers=[{"clientnum": n, "customer_age": age} for n, age in enumerate(ages)])
+    customers = [{"clientnum": n, "customer_age": age} for n, age in enumerate(ages)]
+    folder = write_tables(tmp_path, card_customers=customers)
     assert set(by_key(exploration.filter_outlier_customers(spark, folder), "clientnum")) == {1, 2, 3, 4, 5, 6, 7, 9}
 
 
@@ -86,11 +88,13 @@ def test_segments_follow_the_quartiles_of_spending(spark, tmp_path):
     # Spending has the quartiles 300 and 700, and the median limit is 5.
     limits, utilization = [2, 3, 4, 9, 6, 7, 8, 1, 5], {0: 0.61, 4: 0.6}
     customers = [
-        {"clientnum": n, "total_trans_amt": 100 * (n + 1), "credit_limit": limit, "avg_utilization_ratio": utilization.get(n)}
+        {"clientnum": n, "total_trans_amt": 100 * (n + 1), "credit_limit": limit}
+        | {"avg_utilization_ratio": utilization.get(n)}
         for n, limit in enumerate(limits)
     ]
     found = desk.customer_value_segments(spark, write_tables(tmp_path, card_customers=customers)).orderBy("clientnum")
-    assert [row.segments for row in found.collect()] == [["risky", "low_activity"], ["low_activity"], *[[]] * 6, ["high_value"]]
+    expected = [["risky", "low_activity"], ["low_activity"], *[[]] * 6, ["high_value"]]
+    assert [row.segments for row in found.collect()] == expected
 
 
 def test_drift_is_zero_for_equal_shares_and_counts_unseen_levels(spark, tmp_path):

@@ -35,7 +35,7 @@ def odd_models(spark, odd_dir):
 
 @pytest.fixture(scope="module")
 def full_size(request, spark, data_dir):
-    """The results of the selected jobs that fit one model with all its trees. They mostly wait, so they run side by side."""
+    """The selected jobs that fit one model with all its trees. They mostly wait, so they run side by side."""
     selected = [test.callspec.params["job"] for test in request.session.items if "full_size" in test.fixturenames]
     with ThreadPoolExecutor(len(selected)) as pool:
         return {job: pool.submit(lambda job: job(spark, data_dir).toPandas(), job) for job in selected}
@@ -173,7 +173,8 @@ def test_the_scoring_job_needs_no_label_and_takes_partial_or_display_tables(spar
         scored = scoring.score_customer_base(spark, str(tmp_path / name), model_path=str(tmp_path / "model"))
         return scored.select("clientnum", "probability")
 
-    whole, ageless = (model.transform(rows).select("clientnum", "probability") for rows in (customers, customers.drop("customer_age")))
+    whole = model.transform(customers).select("clientnum", "probability")
+    ageless = model.transform(customers.drop("customer_age")).select(*whole.columns)
     unlabelled = customers.select("clientnum", *ATTRIBUTES)
     assert_same(scores("extra", unlabelled.withColumn("probability", F.lit("high"))), whole)
     assert_same(scores("display", to_display_names(unlabelled)), whole)
@@ -187,7 +188,8 @@ def test_the_desk_run_serves_campaigns_from_its_own_scores(spark, odd_dir, odd_m
     odd_models["logistic"].save(spark, f"{out}/model")
     members = by_key(messaging.score_and_message_members(spark, odd_dir, out, f"{out}/model"), "clientnum")
     direct = odd_models["logistic"].transform(read_customers(spark, odd_dir)).orderBy("clientnum").collect()
-    assert [members[row.clientnum][:3] for row in direct] == [(n, r.clientnum, r.probability) for n, r in enumerate(direct, 1)]
+    numbered = [(member_id, row.clientnum, row.probability) for member_id, row in enumerate(direct, 1)]
+    assert sorted(row[:3] for row in members.values()) == numbered
 
     tables = odd_tables.build()
     names = {row["clientnum"]: row["customer_name"] for row in tables["churn_scores"]}
@@ -200,7 +202,8 @@ def test_the_desk_run_serves_campaigns_from_its_own_scores(spark, odd_dir, odd_m
     sent = [(key, *pair) for key, row in sorted(members.items()) for pair in zip(row.campaign_ids, row.messages)]
     assert sent and sent == sorted(tuple(row.values()) for row in expected.to_pylist())
     assert_same(desk.dashboard_kpis(spark, odd_dir, f"{out}/scores"), desk.dashboard_kpis(spark, delivered))
-    assert messaging.score_and_message_members(spark, odd_dir, out, f"{out}/model").where("size(messages) > 0").isEmpty()
+    again = messaging.score_and_message_members(spark, odd_dir, out, f"{out}/model")
+    assert again.where("size(messages) > 0").isEmpty()
 
 
 @pytest.mark.usefixtures("few_trees")

@@ -75,7 +75,8 @@ def test_equal_records_share_a_fold_and_groups_are_dealt_evenly(spark, data_dir)
 @pytest.mark.usefixtures("as_if_large")
 def test_own_groups_stay_together_also_in_the_inner_folds(spark, odd_dir, out):
     customers = read_labelled_customers(spark, odd_dir)
-    customers.where("clientnum > 3").selectExpr("clientnum", "nullif(clientnum % 9, 0) AS group").write.parquet(f"{out}/own")
+    own = customers.where("clientnum > 3").selectExpr("clientnum", "nullif(clientnum % 9, 0) AS group")
+    own.write.parquet(f"{out}/own")
     folds = splits.folds_grouped(spark, odd_dir, out, folds=3, groups_path=f"{out}/own")
     scheme = Scheme.given(spark, f"{out}/folds")
     placed = scheme.assign(customers).join(folds, ["clientnum", "fold"]).toPandas()

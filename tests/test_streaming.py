@@ -45,7 +45,8 @@ def test_small_batches_leave_the_base_alone_and_look_up_no_history(spark, out, m
     monkeypatch.setattr(files, "list_names", lambda spark, folder: listed.append(folder) or list_names(spark, folder))
     for batch_id in range(1, 10):
         listed.clear()
-        table.write_batch(spark.range(10 - batch_id, numPartitions=1).selectExpr("id", f"-{batch_id}L AS value"), batch_id)
+        changed = spark.range(10 - batch_id, numPartitions=1).selectExpr("id", f"-{batch_id}L AS value")
+        table.write_batch(changed, batch_id)
         assert set(listed) == {f"{out}/batches/{batch_id - 1}", f"{out}/batches/{batch_id}"}
         assert table.live_folders()[0] == base and len(table.live_folders()) <= 4
     assert table.read().count() == 50_000
