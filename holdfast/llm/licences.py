@@ -131,7 +131,8 @@ class LicenceScanner:
         judged = self._predicted(telling).where("predicted > 0").withColumn("similarities", similarities)
         similarity = F.get("similarities", F.col("predicted"))
         confirmed = (F.col("probability") >= self.threshold) & (similarity >= MIN_SIMILARITY)
-        family = F.when(confirmed, F.get(constant(self.classes, "array<string>"), F.col("predicted"))).otherwise(UNKNOWN)
+        name = F.get(constant(self.classes, "array<string>"), F.col("predicted"))
+        family = F.when(confirmed, name).otherwise(UNKNOWN)
         return judged.where(F.array_max("similarities") >= MIN_SIMILARITY).select(
             "doc_id", "paragraph", family.alias("family"), "probability", similarity.alias("similarity")
         )
@@ -168,7 +169,7 @@ def _paragraphs(docs: DataFrame, *keep: str) -> DataFrame:
 
 
 def _ngrams(texts: DataFrame, *keep: str) -> DataFrame:
-    """A row with the hash of each word and of each pair of adjacent words. Words are runs of ASCII letters or digits."""
+    """A row with the hash of each word and of each pair of adjacent words: runs of ASCII letters or digits."""
     words = texts.select(*keep, F.split("text", "[^A-Za-z0-9]+").alias("words"))
     placed = words.select(*keep, "words", F.posexplode("words").alias("place", "word")).where("word != ''")
     following = F.coalesce(F.get("words", F.col("place") + 1), F.lit(""))

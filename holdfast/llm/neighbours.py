@@ -21,6 +21,8 @@ from holdfast.llm.proximity_graph import BATCH, beam_search, build_graph
 SHARD_VECTORS = 4096
 BLOCK_QUERIES = 16_384
 
+_NODES = "shard int, dimensions int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
+
 # From a shard's points and edges and some targets, the points worth measuring exactly for each target, or -1.
 type Proposer = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
@@ -68,8 +70,7 @@ class GraphIndex:
                 "neighbours": _lists(edges[edges >= 0], (edges >= 0).sum(1)),
             }
 
-        columns = "shard int, dimensions int, node int, vec_ids array<long>, embedding array<double>, neighbours array<int>"
-        nodes = map_groups(dealt.repartitionById(shards, "shard"), ["shard", "dimensions"], build_shard, columns)
+        nodes = map_groups(dealt.repartitionById(shards, "shard"), ["shard", "dimensions"], build_shard, _NODES)
         return cls(stored(nodes), shards)
 
     def search(self, queries: DataFrame, k: int = 10, beam: int = 128) -> DataFrame:
@@ -135,7 +136,8 @@ def _search_shard(nodes: pa.Table, queries: pa.Table, k: int, propose: Proposer)
         for start in range(0, len(asking), BATCH):
             batch = asking.slice(start, BATCH)
             targets = _matrix(batch["embedding"])
-            found.append(_best(batch["vec_id"].to_numpy(), targets, propose(points, edges, targets), points, members, k))
+            proposed = propose(points, edges, targets)
+            found.append(_best(batch["vec_id"].to_numpy(), targets, proposed, points, members, k))
     return dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found))))
 
 

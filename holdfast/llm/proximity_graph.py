@@ -34,7 +34,9 @@ def build_graph(points: np.ndarray, degree: int, beam: int, alpha: float) -> np.
     return edges[:, :degree]
 
 
-def beam_search(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def beam_search(
+    points: np.ndarray, edges: np.ndarray, targets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
     """For each target, the ``width`` nearest points found, and the points that were expanded on the way.
 
     All searches advance together. An item of a beam is one sortable number: distance, point, and "expanded" last.
@@ -63,7 +65,9 @@ def beam_search(points: np.ndarray, edges: np.ndarray, targets: np.ndarray, widt
     return np.where(beams == _NOTHING, -1, _point_of(beams)), np.stack(passed, axis=1)
 
 
-def robust_prune(points: np.ndarray, centres: np.ndarray, candidates: np.ndarray, degree: int, alpha: float) -> np.ndarray:
+def robust_prune(
+    points: np.ndarray, centres: np.ndarray, candidates: np.ndarray, degree: int, alpha: float
+) -> np.ndarray:
     """For each centre, up to ``degree`` of its distinct candidates that lie in different directions.
 
     Nearest first, a candidate is kept unless a kept one is ``alpha`` times nearer to it than the centre is. A strict

@@ -102,7 +102,7 @@ class Counts:
         if len(parts) == 1:
             return parts[0]
         tokens = np.sort(pd.unique(np.concatenate([part.tokens for part in parts])))
-        entries = np.concatenate([np.searchsorted(tokens, part.tokens)[part.ranks] << 32 | part.states for part in parts])
+        entries = np.concatenate([tokens.searchsorted(part.tokens)[part.ranks] << 32 | part.states for part in parts])
         return cls.summed(tokens, entries, np.concatenate([part.amounts for part in parts]))
 
     @classmethod
@@ -277,7 +277,7 @@ def _candidates(
 
 
 def _count_followers(texts: DataFrame, tree: Tree, parts: np.ndarray) -> DataFrame:
-    """``shard, block`` for every shard: counts summed in each slice, then in each task of a shard, then in the shard."""
+    """``shard, block`` for every shard: counts summed in each slice, in each task of a shard, and in the shard."""
     spark, shards = texts.sparkSession, len(parts) - 1
     shared = spark.sparkContext.broadcast(tree)
 

@@ -104,7 +104,7 @@ class Tokenizer:
         for start in range(0, len(pre_tokens), _ENCODE_CHUNK):
             chunk = pre_tokens[start : start + _ENCODE_CHUNK].to_numpy(zero_copy_only=False).tolist()
             if self.is_sentencepiece:
-                # The library puts a space before any text but an empty one. Before a line break, it is a piece too many.
+                # The library puts a space before any text that is not empty. Before a line break, that piece must go.
                 encoded = zip(chunk, encode([pre_token.removeprefix(" ") for pre_token in chunk]))
                 yield [ids[1:] if text[0] != " " else ids or lone_space for text, ids in encoded]
             else:
@@ -134,11 +134,14 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
         matches = list(map(_PLAIN_WORD.fullmatch, texts))
         others = iter(encode([text for text, plain in zip(texts, matches) if not plain]))
         return [
-            [piece.id for piece in merge(plain[1].translate(spelling))] + punctuation(plain[2]) if plain else next(others)
+            next(others)
+            if plain is None
+            else [piece.id for piece in merge(plain[1].translate(spelling))] + punctuation(plain[2])
             for plain in matches
         ]
 
-    return encode_plain_words_directly if encode_plain_words_directly(_PLAIN_PROBES) == encode(_PLAIN_PROBES) else encode
+    agree = encode_plain_words_directly(_PLAIN_PROBES) == encode(_PLAIN_PROBES)
+    return encode_plain_words_directly if agree else encode
 
 
 @lru_cache(maxsize=1)

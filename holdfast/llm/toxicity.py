@@ -9,6 +9,7 @@ gives each segment a p-value. The p-values are combined, and a logistic curve tu
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
@@ -78,7 +79,7 @@ class Lexicon:
 
         bounds, neutral = np.searchsorted(hits, words.bounds).tolist(), self.neutral_score()
         starts, ends = runs.starts, runs.starts + runs.lengths
-        found = (maximal_segments(hits[a:b].tolist(), scores[a:b].tolist(), neutral) for a, b in zip(bounds, bounds[1:]))
+        found = (maximal_segments(hits[a:b].tolist(), scores[a:b].tolist(), neutral) for a, b in pairwise(bounds))
         segments = [[(starts[a], ends[b] - starts[a], score) for a, b, score in of_text] for of_text in found]
         return {"n_words": np.diff(words.bounds), "segments": pa.array(segments, _SEGMENTS_TYPE)}
 
@@ -112,7 +113,8 @@ class ToxicityModel:
         toxic = F.max(F.col("toxic").cast("int")).alias("toxic")
         known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id").agg(toxic)
         texts = docs.select("doc_id", "text", F.xxhash64("text").alias("content"))
-        distinct = texts.drop("text").join(known, "doc_id").groupBy("content").agg(F.min("doc_id").alias("doc_id"), toxic)
+        labelled = texts.drop("text").join(known, "doc_id")
+        distinct = labelled.groupBy("content").agg(F.min("doc_id").alias("doc_id"), toxic)
         chosen = stored(distinct.orderBy("content").limit(max_examples))
         examples = texts.join(broadcast_if_few(chosen, max_examples), ["doc_id", "content"]).select("text", "toxic")
         lexicon = Lexicon.count(examples)

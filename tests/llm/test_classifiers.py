@@ -18,7 +18,8 @@ INSULTS = ["zorblat", "grumwit", "flarnhead"]
 
 
 def values(docs, column) -> list:
-    return [row.value for row in docs.select("doc_id", column.alias("value")).orderBy(F.asc_nulls_last("doc_id")).collect()]
+    judged = docs.select("doc_id", column.alias("value")).collect()
+    return [row.value for row in sorted(judged, key=lambda row: row.doc_id or 0)]
 
 
 @pytest.fixture(scope="module")
@@ -60,11 +61,13 @@ def toxicity(spark):
     chance = random.Random(2)
     texts = [prose(chance, 120) + chance.sample(INSULTS, 2) * (n % 5 == 0) for n in range(300)]
     labels = [*((n, int(n % 5 == 0)) for n in range(300)), (0, 1), (1, None), (2, 7), (None, 1), (999, 1)]
-    return ToxicityModel.fit(corpus(spark, map(" ".join, texts)), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    docs = corpus(spark, map(" ".join, texts))
+    return ToxicityModel.fit(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
 
 
 def test_every_planted_passage_is_found_however_far_in_it_lies(spark, toxicity):
-    clean, passages = " ".join(prose(random.Random(3), 20_000)), ["Zorblat, a grumwit flarnhead", "GRUMWIT zorblat zorblat"]
+    clean = " ".join(prose(random.Random(3), 20_000))
+    passages = ["Zorblat, a grumwit flarnhead", "GRUMWIT zorblat zorblat"]
     text = f"é {clean} {passages[0]} {clean} {passages[1]}"
     planted, untouched = values(corpus(spark, [text, clean]), toxicity.judge("text"))
     assert [text[passage.start : passage.start + passage.length] for passage in planted.passages] == passages
@@ -116,7 +119,7 @@ def test_every_paragraph_is_scanned_and_odd_texts_state_no_licence(spark, scanne
 
 def test_the_corpus_is_scanned_exactly_and_without_python(spark, data_dir, scanner, capsys):
     docs = jobs.read(spark, data_dir)
-    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "rights reserved"}
+    marks = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT License", "proprietary": "reserved"}
     for row in scanner.scan(docs).join(docs, "doc_id", "right").collect():
         assert row.families == [family for family, mark in marks.items() if mark in row.text]
     scanner.scan(docs).explain()

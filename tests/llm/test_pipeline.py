@@ -36,7 +36,8 @@ def test_the_filters_drop_toxic_and_letterless_texts_and_keep_clean_ones(spark,
 
 def test_one_document_of_each_group_stays(stages):
     groups = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, documents=stages["language_id"].dropna(subset="doc_id"))
-    assert sorted(row.doc_id for row in stages["near_duplicates"].collect()) == sorted(np.unique(groups["component_id"]))
+    kept = sorted(row.doc_id for row in stages["near_duplicates"].collect())
+    assert kept == np.unique(groups["component_id"]).tolist()
 
 
 def test_every_mixed_row_is_packed_once(stages):

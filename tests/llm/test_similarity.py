@@ -76,7 +76,8 @@ def test_a_long_chain_and_a_star_are_two_components(spark):
 
 
 def vector_table(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("shard", F.lit("x")).coalesce(2)
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    return vectors.withColumn("shard", F.lit("x")).coalesce(2).cache()
 
 
 def test_graph_search_finds_nine_in_ten_neighbours_beside_a_dense_cluster(spark, monkeypatch):
@@ -96,7 +97,7 @@ def test_graph_search_finds_nine_in_ten_neighbours_beside_a_dense_cluster(spark,
 
 def test_odd_vectors_take_no_part_and_copies_tie_by_id(spark):
     odd = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0], [1.0, 1.0, 1.0]]
-    rows = [*enumerate(odd), (None, [1.0, 1.0]), (9, [4.0, 5.0]), (9, [4.0, 5.0]), *((n, [1.0, 1.0]) for n in range(10, 60))]
+    rows = [*enumerate(odd), *[(9, [4.0, 5.0])] * 2, *((n, [1.0, 1.0]) for n in [None, *range(10, 60)])]
     vectors = vector_table(spark, rows)
     found = GraphIndex.build(vectors, shard_vectors=30).search(vectors.where("vec_id <= 9 OR vec_id = 11"), k=2)
     assert sorted(found.collect()) == [(9, 1, 10, 5.0), (9, 2, 11, 5.0), (11, 1, 10, 0.0), (11, 2, 12, 0.0)]

@@ -21,7 +21,8 @@ PHRASES = ["a b c x", "d b c y"]
 @pytest.fixture(scope="module")
 def texts():
     chance = random.Random(0)
-    return [" ".join(chance.choices([*NOISE, *PHRASES], [9, 1, 1, 1, 1, 1], k=chance.randrange(40))) for _ in range(400)]
+    parts = [*NOISE, *PHRASES, *["n0"] * 8]
+    return [" ".join(chance.choices(parts, k=chance.randrange(40))) for _ in range(400)]
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,9 @@ def test_scores_equal_plain_counting_and_every_state_sums_to_one(spark, texts, m
         if not past:
             return (seen[past, token] + 1) / (totals[past] + len(vocabulary) + 1)
         shorter = probability(past[1:], token)
-        return (seen[past, token] + priors[past] * shorter) / (totals[past] + priors[past]) if past in priors else shorter
+        if past not in priors:
+            return shorter
+        return (seen[past, token] + priors[past] * shorter) / (totals[past] + priors[past])
 
     assert all(sum(probability(past, token) for token in [*vocabulary, "new"]) == pytest.approx(1) for past in priors)
     scored_texts = [*ODD_TEXTS, *texts[:20], "A b c x", "a b c y new"]

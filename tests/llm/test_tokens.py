@@ -21,7 +21,7 @@ from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.tokenizing import Tokenizer, tokenizer_path
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus, prose
 
-FRAGMENTS = [" ", "  ", "\n", "\r", "\xa0", " ", "▁", "a", "The", "É", "ß", "Σ", "́", "1", "½", ".", "'S", "<|endoftext|>"]
+FRAGMENTS = [*" \n\r\xa0\N{EM SPACE}▁aÉßΣ\N{COMBINING ACUTE ACCENT}1½.", "  ", "The", "'S", "<|endoftext|>"]
 
 
 @cache
@@ -77,7 +77,8 @@ def test_every_row_is_packed_whole_and_sequences_have_no_gaps(spark):
     for (doc_id, _), own in pieces.sort_values("start").groupby(["doc_id", "entry_id"]):
         assert [*own.start, own.doc_tokens.max()] == offsets(own.length.to_numpy()).tolist()
         rebuilt[doc_id, *np.frombuffer(b"".join(own.ids), "<u4").tolist()] += 1
-    assert rebuilt == Counter((-1 if row.doc_id is None else row.doc_id, *packed_ids(row.text)) for row in docs.collect())
+    rows = docs.select("doc_id", "text").fillna({"doc_id": -1}).collect()
+    assert rebuilt == Counter((row.doc_id, *packed_ids(row.text)) for row in rows)
 
     joined = {row.sequence_id: row for row in packing.sequences(packed).collect()}
     for sequence_id, own in pieces.sort_values("offset").groupby("sequence_id"):
