@@ -63,4 +63,6 @@ def decile_edges(df: DataFrame, measures: Sequence[str]) -> dict[str, list[float
 
 
 def _edges_below(measure: str, edges: Sequence[float]) -> Column:
-    return F.expr(" + ".join(f"int(`{measure}` > {edge!r}D)" for edge in edges) or "0")
+    """The measure's bin; null if it is missing."""
+    below = " + ".join(f"int(`{measure}` > {edge!r}D)" for edge in edges) or "0"
+    return F.when(number(measure).isNotNull(), F.expr(below))
