@@ -17,6 +17,9 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording where each column expression was written makes building wide plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs run many similar plans in one session. This lets them share compiled code, and compile it faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

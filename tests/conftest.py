@@ -25,6 +25,11 @@ def spark():
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # The tests are many thousands of tiny Spark jobs.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.broadcast.blockSize": "128k",
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and with daylight saving, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
