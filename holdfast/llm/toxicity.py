@@ -27,6 +27,7 @@ STEM_LETTERS = 5
 PRIOR_OCCURRENCES = 1.0
 MIN_LOG_ODDS = 2.0
 SIGNIFICANCE = 0.05
+CURVE_PENALTY = 0.005
 
 _SEGMENTS = "array<struct<start: long, length: long, score: double>>"
 _SEGMENTS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64(), "score": pa.float64()}))
@@ -95,6 +96,7 @@ class ToxicityModel:
 
     Clean text has ``rate`` segments per word, whose scores exceed ``MIN_LOG_ODDS`` by an exponential amount with
     mean ``scale``. ``intercept`` and ``slope`` map a document's combined evidence to its log-odds of being toxic.
+    A share ``unexplained`` of all texts is labelled toxic for no reason that shows in its words.
     """
 
     lexicon: Lexicon
@@ -102,6 +104,7 @@ class ToxicityModel:
     scale: float = 1.0
     intercept: float = -math.inf
     slope: float = 0.0
+    unexplained: float = 0.0
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> Self:
@@ -134,8 +137,8 @@ class ToxicityModel:
 
         evidence = model._evidence(model._passages(F.col("segments"), F.col("n_words")))
         cells = scanned.groupBy(F.round(evidence, 2).alias("evidence"), "toxic").count().orderBy("evidence", "toxic")
-        intercept, slope = _fit_logistic(*np.array(cells.collect(), float).T)
-        return replace(model, intercept=intercept, slope=slope)
+        intercept, slope, unexplained = _fit_logistic(*np.array(cells.collect(), float).T)
+        return replace(model, intercept=intercept, slope=slope, unexplained=unexplained)
 
     def judge(self, text: Column | str) -> Column:
         """A struct of ``score``, the probability that the text is toxic, and its significant ``passages``.
@@ -150,7 +153,7 @@ class ToxicityModel:
             f"struct<n_words: long, segments: {_SEGMENTS}>",
         )
         passages = self._passages(scanned["segments"], scanned["n_words"])
-        score = 1 / (1 + F.exp(-(self.intercept + self.slope * self._evidence(passages))))
+        score = 1 - (1 - self.unexplained) / (1 + F.exp(self.intercept + self.slope * self._evidence(passages)))
         significant = F.filter(passages, lambda passage: passage["p_value"] <= SIGNIFICANCE)
         return F.struct(score.alias("score"), significant.alias("passages"))
 
@@ -212,14 +215,19 @@ def _word_counts(batch: pa.RecordBatch) -> Iterator[Columns]:
     yield {"term": words.distinct, "toxic": toxic, "clean": np.bincount(codes) - toxic}
 
 
-def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: Newton's method on softened labels, which keep the fit finite when the classes are separable."""
-    positives, negatives = examples @ toxic, examples @ (1 - toxic)
-    wanted = np.where(toxic == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    features, fitted = np.stack([np.ones_like(evidence), evidence]), np.zeros(2)
-    for _ in range(100):
+def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray, examples: np.ndarray) -> tuple[float, float, float]:
+    """Intercept, slope and the unexplained share, by Newton steps within expectation maximisation.
+
+    Without that share, a few toxic labels on texts without any evidence would flatten the whole curve. A slight
+    penalty keeps the fit finite when the classes are separable.
+    """
+    features, fitted, unexplained = np.stack([np.ones_like(evidence), evidence]), np.zeros(2), 0.01
+    for _ in range(300):
         predicted = (1 + np.tanh(fitted @ features / 2)) / 2
-        curvature = features * (examples * predicted * (1 - predicted)) @ features.T + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, features @ (examples * (wanted - predicted)))
+        either = unexplained + (1 - unexplained) * predicted
+        explained = toxic * predicted / either
+        unexplained = (examples @ (toxic * unexplained / either) + 0.5) / (examples.sum() + 1)
+        curvature = features * (examples * predicted * (1 - predicted)) @ features.T + CURVE_PENALTY * np.eye(2)
+        step = np.linalg.solve(curvature, features @ (examples * (explained - predicted)) - CURVE_PENALTY * fitted)
         fitted += step / max(1.0, np.abs(step).max())
-    return float(fitted[0]), float(fitted[1])
+    return float(fitted[0]), float(fitted[1]), float(unexplained)
