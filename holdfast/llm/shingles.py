@@ -4,6 +4,7 @@ Words are the runs between ASCII white space, with A to Z in lower case. A shing
 """
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm import batches
-from holdfast.llm.frames import Columns, map_groups, map_slices, parts_for
+from holdfast.llm.frames import PACKED, Columns, map_groups, map_slices, pack_by_id, parts_for, sum_by_id
 
 # A word and its space take two bytes at least and about six in prose, so a shard gets some 2.5 million shingles.
 SHARD_TEXT_BYTES = 16 << 20
@@ -47,15 +48,11 @@ def sharing(docs: DataFrame, width: int, total_bytes: int) -> DataFrame:
         shard = batches.shard_of(shingles, shards)
         cuts = batches.run_bounds(shard)
         blocks = [_block(shingles[a:b], rows[a:b], ids) for a, b in zip(cuts, cuts[1:])]
-        yield {"shard": shard[cuts[:-1]], "block": blocks}
+        yield {"part": shard[cuts[:-1]], "block": blocks}
 
-    dealt = map_slices(docs.select("doc_id", "text"), deal, "shard int, block binary").repartitionById(shards, "shard")
-    counted = map_groups(dealt, ["shard"], _count_shared, "doc_id array<long>, held array<int>, shared array<int>")
-    return (
-        counted.select(F.inline(F.arrays_zip("doc_id", "held", "shared")))
-        .groupBy("doc_id")
-        .agg(F.sum("held").alias("n_shingles"), F.sum("shared").alias("n_shared"))
-    )
+    dealt = map_slices(docs.select("doc_id", "text"), deal, PACKED).repartitionById(shards, "part")
+    counted = map_groups(dealt, ["part"], partial(_count_shared, parts=shards), PACKED)
+    return sum_by_id(counted, shards, "doc_id long, n_shingles long, n_shared long")
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +89,7 @@ def _block(shingles: np.ndarray, rows: np.ndarray, ids: np.ndarray) -> bytes:
     return batches.pack(ids[present], held[present], lone_counts[present], tags[lone], tags[repeated])
 
 
-def _count_shared(shard: pa.Table) -> Columns:
+def _count_shared(shard: pa.Table, parts: int) -> Columns:
     blocks = (batches.unpack(block.as_py()) for block in shard["block"])
     ids, held, lone_counts, lone, repeated = map(np.concatenate, zip(*blocks))
     # Each tag is sorted together with the number of its document; repeated ones get a number that no document has.
@@ -101,4 +98,4 @@ def _count_shared(shard: pa.Table) -> Columns:
     tagged.sort()
     runs = batches.run_bounds(tagged >> 32)
     private = np.bincount(tagged[runs[:-1][np.diff(runs) == 1]].astype(np.uint32), minlength=len(ids) + 1)[:-1]
-    return {"doc_id": [ids], "held": [held.astype(np.int32)], "shared": [(held - private).astype(np.int32)]}
+    return pack_by_id(parts, ids, held, held - private)
