@@ -58,13 +58,6 @@ def encode_words(words: pa.Array, bounds: np.ndarray) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Cut at ASCII white space."""
-    parts = pc.ascii_split_whitespace(texts.fill_null(""))
-    filled = pc.binary_length(parts.values).to_numpy() > 0
-    return encode_words(parts.values.filter(filled), offsets(filled)[parts.offsets.to_numpy()])
-
-
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run between ASCII white space, with A to Z in lower case, and the bounds of the texts."""
     data, ends = utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " " * 8))
@@ -95,11 +88,6 @@ def cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
 
 
-def hash_strings(strings: pa.Array) -> np.ndarray:
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
-
-
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mix of 64-bit values that leaves 0 as it is."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,7 +8,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,12 +56,12 @@ def sharing(docs: DataFrame, width: int, total_bytes: int) -> DataFrame:
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of each text's distinct shingles in ascending order, and the text of each."""
-    words = batches.split_words(pc.ascii_lower(texts))
-    lengths = np.diff(words.bounds)
+    hashes, bounds = batches.word_hashes(texts)
+    lengths = np.diff(bounds)
     # Zeros after each text keep shingles from running into the next, and fill up the one shingle of a short text.
     starts = batches.offsets(lengths + width)
     padded = np.zeros(starts[-1] + width, np.uint64)
-    padded[batches.ranges(starts[:-1], lengths)] = batches.hash_strings(words.distinct)[words.codes]
+    padded[batches.ranges(starts[:-1], lengths)] = hashes
     rolled = np.zeros(starts[-1], np.uint64)
     for shift in range(width):
         rolled *= _STEP
