@@ -3,6 +3,7 @@
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import chain
 from typing import Any
 
 import numpy as np
@@ -13,17 +14,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import SLICE_BYTES, pack, run_bounds, scramble, shard_of, text_slices, unpack
-from holdfast.session import shared_folder
+from holdfast.session import parallelism, shared_folder
 from holdfast.workers import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
+ROWS_PER_FILE = 1_000_000
 PACKED = "part int, block binary"
 
 type Columns = Mapping[str, Any]
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back: compact, and safe from lost executors."""
+def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Write ``df`` to a new table in the shared folder and read it back: compact, and safe from lost executors.
+
+    For a narrow table, a bound on its ``rows`` keeps it from being written as many tiny files.
+    """
+    if rows is not None:
+        df = df.coalesce(max(parallelism(df.sparkSession), parts_for(rows, ROWS_PER_FILE)))
     path = f"{shared_folder(df.sparkSession)}/holdfast/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -73,7 +80,7 @@ def map_slices(
 ) -> DataFrame:
     """Apply ``function`` to about ``limit`` bytes of text at a time, which bounds the memory that it needs."""
     valid = docs.withColumn("text", valid_text())
-    return map_batches(valid, lambda batches: (out for b in text_slices(batches, limit) for out in function(b)), columns)
+    return map_batches(valid, lambda rows: chain.from_iterable(map(function, text_slices(rows, limit))), columns)
 
 
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], Columns], columns: str) -> DataFrame:

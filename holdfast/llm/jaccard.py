@@ -27,6 +27,7 @@ from holdfast.llm.shingles import sharing, shingle_sets
 from holdfast.operators.skew import broadcast_if_few, join_group_values
 
 BLOCK_SHINGLES = 1 << 18
+TASK_QUERIES = 400
 ANCHORS = 3
 
 
@@ -42,6 +43,7 @@ class JaccardIndex:
     threshold: Fraction
     block_shingles: int
     blocks: int
+    set_count: int
     #: ``doc_id, representative, n_shingles``: each document under the smallest id that has the same text.
     membership: DataFrame
     #: ``doc_id, shingles`` of the representatives that may have a link.
@@ -58,10 +60,12 @@ class JaccardIndex:
             raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
         ratio = Fraction(threshold).limit_denominator(1_000_000)
         docs = one_row_per_id(docs, "text")
-        hashed = stored(docs.select("doc_id", F.unhex(F.md5("text")).alias("md5"), F.octet_length("text").alias("bytes")))
-        copies = stored(_copies(hashed))
-        originals = docs.join(_small(copies.select("doc_id")), "doc_id", "left_anti")
-        shared = stored(sharing(originals, width, hashed.agg(F.sum("bytes")).first()[0] or 0))
+        digest, size = F.unhex(F.md5("text")).alias("md5"), F.octet_length("text").alias("bytes")
+        hashed = stored(docs.select("doc_id", digest, size))
+        rows, total_bytes = hashed.agg(F.count("*"), F.sum("bytes")).first()
+        copies = stored(_copies(hashed, rows))
+        originals = docs.join(broadcast_if_few(copies.select("doc_id"), copies.count()), "doc_id", "left_anti")
+        shared = stored(sharing(originals, width, total_bytes or 0))
 
         sizes = shared.select(F.col("doc_id").alias("representative"), "n_shingles")
         membership = (
@@ -79,7 +83,7 @@ class JaccardIndex:
         count, volume = linkable.agg(F.count("*"), F.sum("n_shingles")).first()
         candidates = docs.join(broadcast_if_few(linkable.select("doc_id"), count), "doc_id", "left_semi")
         sets, blocks = stored(shingle_sets(candidates, width)), parts_for(volume or 0, block_shingles)
-        return cls(ratio, block_shingles, blocks, membership, sets, stored(_places(sets, blocks, block_shingles)))
+        return cls(ratio, block_shingles, blocks, count, membership, sets, _places(sets, count, blocks, block_shingles))
 
     def pairs(self) -> DataFrame:
         """``doc_id, other_id, jaccard`` for every link between two representatives, with the larger id first."""
@@ -89,7 +93,8 @@ class JaccardIndex:
         """``doc_id, n_links``: with how many other documents, copies included, each document links."""
         membership = stored(self.membership.select("doc_id", "representative"))
         classes = stored(membership.groupBy("representative").agg(F.count("*").alias("members")))
-        both_ways = stored(self.pairs()).selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)")
+        pairs = stored(self.pairs())
+        both_ways = pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)")
         linked = both_ways.join(classes, "representative").groupBy("own").agg(F.sum("members").alias("others"))
         counts = stored(classes.join(linked.withColumnRenamed("own", "representative"), "representative", "left"))
         joined = join_group_values(membership, counts, ["representative"], "members", counts.count())
@@ -102,12 +107,13 @@ class JaccardIndex:
         groups = connected_components(stored(nearby.drop("jaccard")))
 
         # Larger groups rank first, so the members of a huge one are only searched for, and never search themselves.
-        sizes = stored(groups.groupBy("component_id").agg(F.count("*").alias("members")))
-        sized = join_group_values(groups, sizes, ["component_id"], "members", sizes.count())
+        sizes = stored(groups.groupBy("component_id").agg(F.count("*").alias("members")), self.set_count)
+        sized = join_group_values(groups, sizes, ["component_id"], "members", self.set_count)
         smallness = 63 - F.floor(F.log2(F.coalesce("members", F.lit(1))))
         name = F.shiftrightunsigned(F.xxhash64(F.coalesce("component_id", "doc_id")), 7)
         ranked = homes.join(sized, "doc_id", "left").withColumn("rank", F.shiftleft(smallness, 57) + name)
-        between = stored(self._links_between(stored(ranked.select(*homes.columns, "rank"))).drop("jaccard"))
+        ranked = stored(ranked.select(*homes.columns, "rank"), self.set_count)
+        between = stored(self._links_between(ranked).drop("jaccard"))
         if not between.isEmpty():
             groups = connected_components(groups.union(between))
 
@@ -120,12 +126,15 @@ class JaccardIndex:
 
     def _links_between(self, ranked: DataFrame) -> DataFrame:
         """For each set, one link into every group of lower ``rank`` that it has a link with."""
-        postings = self.sets.join(_small(ranked), "doc_id").select(*ranked.columns, F.explode("shingles").alias("shingle"))
+        ranks, most = broadcast_if_few(ranked, self.set_count), self.blocks * self.block_shingles
         lists = stored(
-            postings.groupBy("shingle")
+            self.sets.join(ranks, "doc_id")
+            .select("rank", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
             .agg(F.count("*").alias("length"), F.min("rank").alias("first"), F.max("rank").alias("last"))
             .where("first < last")
-            .drop("last")
+            .drop("last"),
+            most,
         )
         # Only lists that cross groups count, and a set needs enough of them. All but `least - 1` of those that lead
         # to lower ranks are its short lists: whatever it links with is on one of them.
@@ -135,32 +144,34 @@ class JaccardIndex:
         least = _least_overlap(F.col("size"), self.threshold)
         crossing = stored(
             self.sets.select("doc_id", F.explode("shingles").alias("shingle"))
-            .join(_small(lists), "shingle")
-            .join(_small(ranked), "doc_id")
+            .join(lists, "shingle")
+            .join(ranks, "doc_id")
             .withColumn("enough", F.count("*").over(whole) >= least)
             .withColumn("short", F.row_number().over(own) <= F.count_if(leads_down).over(whole) - least + 1)
             .where("enough")
-            .select("doc_id", "shingle", "block", "short")
+            .select("doc_id", "shingle", "block", "short"),
+            most,
         )
         directory = crossing.select("shingle", "block").distinct()
-        visits = crossing.where("short").select("doc_id", "shingle").join(directory, "shingle").drop("shingle").distinct()
-        indexed = ranked.join(crossing.select("doc_id").distinct(), "doc_id")
-        return self._search(stored(indexed), stored(ranked.drop("block").join(visits, "doc_id")))
+        routes = crossing.where("short").drop("block").join(directory, "shingle").select("doc_id", "block").distinct()
+        visits = stored(routes.join(ranks.drop("block"), "doc_id"), most)
+        return self._search(ranked.join(crossing.select("doc_id").distinct(), "doc_id", "left_semi"), visits)
 
     def _search(self, indexed: DataFrame, visits: DataFrame) -> DataFrame:
         """Run each visit's query against the sets indexed in its block. A block with many visits is replicated."""
-        copies = F.ceil(F.sum("size") / (2 * self.block_shingles)).cast("int")
-        replicas = broadcast_if_few(visits.groupBy("block").agg(copies.alias("replicas")), self.blocks)
+        load = F.greatest(F.sum("size") / (2 * self.block_shingles), F.count("*") / TASK_QUERIES)
+        replicas = visits.groupBy("block").agg(F.ceil(load).cast("int").alias("replicas"))
+        replicas, queries = broadcast_if_few(replicas, self.blocks), visits.count()
         part = (F.col("replica") * self.blocks + F.col("block")).cast("int").alias("part")
 
-        def with_sets(rows: DataFrame, replica: Column) -> DataFrame:
-            located = self.sets.join(_small(rows), "doc_id").join(replicas, "block").withColumn("replica", replica)
-            return located.select(part, "doc_id", F.col("rank").cast("long").alias("rank"), "shingles")
+        def with_sets(rows: DataFrame, count: int, replica: Column) -> DataFrame:
+            located = self.sets.join(broadcast_if_few(rows, count), "doc_id").join(replicas, "block")
+            return located.withColumn("replica", replica).select(part, "doc_id", "rank", "shingles")
 
         return map_pairs(
-            with_sets(indexed, F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))),
-            with_sets(visits, F.pmod(F.xxhash64("doc_id", "block"), F.col("replicas"))),
-            self.blocks + 1,
+            with_sets(indexed, self.set_count, F.explode(F.sequence(F.lit(0), F.col("replicas") - 1))),
+            with_sets(visits, queries, F.pmod(F.xxhash64("doc_id", "block"), F.col("replicas"))),
+            self.blocks + parts_for(queries, TASK_QUERIES),
             partial(_search_block, threshold=self.threshold),
             "doc_id long, other_id long, jaccard double",
         )
@@ -171,11 +182,8 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.7
     unique = one_row_per_id(docs, "text", *(name for name in docs.columns if name not in ("doc_id", "text")))
     components = JaccardIndex.build(unique, width, threshold).components()
     duplicates = stored(components.where("doc_id != component_id").select("doc_id"))
-    return unique.join(_small(duplicates), "doc_id", "left_anti").select(*(f"`{name}`" for name in docs.columns))
-
-
-def _small(df: DataFrame) -> DataFrame:
-    return broadcast_if_few(df, df.count())
+    kept = unique.join(broadcast_if_few(duplicates, duplicates.count()), "doc_id", "left_anti")
+    return kept.select(*(f"`{name}`" for name in docs.columns))
 
 
 def _least_overlap(size: Column, threshold: Fraction) -> Column:
@@ -183,35 +191,37 @@ def _least_overlap(size: Column, threshold: Fraction) -> Column:
     return F.ceil(size.cast("long") * threshold.numerator / threshold.denominator)
 
 
-def _copies(hashed: DataFrame) -> DataFrame:
+def _copies(hashed: DataFrame, rows: int) -> DataFrame:
     """``doc_id, representative`` for the documents whose text a smaller id has too."""
-    classes = hashed.where("bytes > 0").groupBy("md5").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n"))
-    repeated = stored(classes.where("n > 1"))
-    members = join_group_values(hashed.where("bytes > 0"), repeated, ["md5"], "n", repeated.count())
+    texts = hashed.where("bytes > 0")
+    classes = texts.groupBy("md5").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n"))
+    repeated = stored(classes.where("n > 1"), rows)
+    members = join_group_values(texts, repeated, ["md5"], "n", repeated.count())
     return members.where("doc_id != representative").select("doc_id", "representative")
 
 
-def _places(sets: DataFrame, blocks: int, block_shingles: int) -> DataFrame:
+def _places(sets: DataFrame, count: int, blocks: int, block_shingles: int) -> DataFrame:
     """A set's home follows from its smallest hash, its *anchor*, which near copies mostly share.
 
     The sets of a heavy anchor are spread over several blocks. Each also visits the first of those, and the first block
     of any anchor among its next smallest hashes.
     """
     heads = sets.select("doc_id", F.size("shingles").alias("size"), F.slice("shingles", 1, ANCHORS).alias("anchors"))
-    heads = stored(heads).select("doc_id", "size", F.posexplode("anchors").alias("order", "anchor"))
+    heads = heads.select("doc_id", "size", F.posexplode("anchors").alias("order", "anchor"))
     spread = F.ceil(F.sum("size") / block_shingles).alias("spread")
-    anchors = stored(heads.where("order = 0").groupBy("anchor").agg(spread, F.count("*").alias("n")))
+    anchors = stored(heads.where("order = 0").groupBy("anchor").agg(spread, F.count("*").alias("n")), count)
 
     def place(salt: Column, home: bool) -> Column:
         block = F.pmod(F.xxhash64("anchor", salt.cast("long")), F.lit(blocks)).cast("int")
         return F.struct(block.alias("block"), F.lit(home).alias("home"))
 
     first, home = place(F.lit(0), False), place(F.pmod(F.xxhash64("doc_id"), F.col("spread")), True)
-    return (
-        join_group_values(heads, anchors, ["anchor"], "n", anchors.count())
+    return stored(
+        join_group_values(heads, anchors, ["anchor"], "n", count)
         .select("doc_id", "size", F.inline(F.when(F.col("order") == 0, F.array(first, home)).otherwise(F.array(first))))
         .groupBy("doc_id", "size", "block")
-        .agg(F.max("home").alias("home"))
+        .agg(F.max("home").alias("home")),
+        count * (ANCHORS + 1),
     )
 
 

@@ -9,7 +9,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from holdfast.llm import batches
 from holdfast.llm.frames import PACKED, Columns, map_groups, map_slices, pack_by_id, parts_for, sum_by_id
