@@ -72,13 +72,16 @@ def as_if_large(monkeypatch):
 
 @pytest.fixture
 def few_trees(request, monkeypatch):
-    """For jobs that fit dozens of models: a twentieth of the trees, with larger steps. Quality bounds stay the same."""
+    """For jobs that fit dozens of models: a twentieth of the trees, with larger steps. Quality bounds stay the same.
+
+    A test that needs a larger forest passes its share of the trees as the parameter.
+    """
     if request.config.getoption("--full-size"):
         return
     forest, boosted = settings.ForestSettings.classifier, settings.BoostSettings.classifier
 
     def smaller_forest(own, rows):
-        return forest(own, rows).setNumTrees(math.ceil(own.trees / 20))
+        return forest(own, rows).setNumTrees(math.ceil(own.trees * getattr(request, "param", 0.05)))
 
     def shorter_boosting(own, rows):
         return boosted(own, rows).setMaxIter(math.ceil(own.trees / 20)).setStepSize(min(8 * own.learning_rate, 0.4))

@@ -67,8 +67,8 @@ def test_out_of_fold_probabilities_come_from_three_different_models(spark, data_
     assert (scored.oof_depthwise != scored.oof_leafwise).any()
 
 
-@pytest.mark.usefixtures("few_trees")
-def test_the_comparison_selects_the_three_ensemble_members(spark, data_dir):
+@pytest.mark.parametrize("few_trees", [0.2], indirect=True)
+def test_the_comparison_selects_the_three_ensemble_members(spark, data_dir, few_trees):
     models = by_key(base_models.compare_base_models(spark, data_dir), "model")
     assert {name for name, row in models.items() if row.selected} == {"forest", "depthwise", "leafwise"}
     assert models["tree"].roc_auc >= 0.7 and models["logistic"].roc_auc >= 0.86
