@@ -19,6 +19,8 @@ from holdfast.workers import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 ROWS_PER_FILE = 1_000_000
+# Work on single characters needs about twice the memory per byte of text that work on words does.
+CHARACTER_SLICE_BYTES = SLICE_BYTES // 2
 PACKED = "part int, block binary"
 
 type Columns = Mapping[str, Any]
@@ -132,6 +134,7 @@ def per_text(text: Column | str, function: Callable[[pa.Array], pa.Array], retur
     ship_package(SparkSession.active())
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(b["text"]) for b in text_slices([pa.record_batch({"text": texts})])])
+        slices = text_slices([pa.record_batch({"text": texts})], CHARACTER_SLICE_BYTES)
+        return pa.concat_arrays([function(batch["text"]) for batch in slices])
 
     return F.arrow_udf(apply, returns)(valid_text(text))

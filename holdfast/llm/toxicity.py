@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.frames import Columns, map_slices, per_text, stored
+from holdfast.llm.frames import CHARACTER_SLICE_BYTES, Columns, map_slices, per_text, stored
 from holdfast.llm.letters import letter_runs
 from holdfast.operators.skew import broadcast_if_few
 
@@ -49,7 +49,7 @@ class Lexicon:
     def count(cls, examples: DataFrame) -> Self:
         """Count the words of ``examples``, and keep the ``MAX_TERMS`` most significant of those that lean toxic."""
         sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
-        per_slice = map_slices(examples, _word_counts, "term string, toxic long, clean long")
+        per_slice = map_slices(examples, _word_counts, "term string, toxic long, clean long", CHARACTER_SLICE_BYTES)
         words = stored(per_slice.groupBy("term").agg(*sums))
         toxic_total, clean_total = (total or 0 for total in words.agg(*sums).first())
         if not toxic_total or not clean_total:
@@ -127,7 +127,8 @@ class ToxicityModel:
         def left_out(batch: pa.RecordBatch) -> Iterator[Columns]:
             yield {"toxic": batch["toxic"], **lexicon.segments(batch["text"], batch["toxic"].to_numpy())}
 
-        scanned = stored(map_slices(examples, left_out, f"toxic int, n_words long, segments {_SEGMENTS}"))
+        columns = f"toxic int, n_words long, segments {_SEGMENTS}"
+        scanned = stored(map_slices(examples, left_out, columns, CHARACTER_SLICE_BYTES))
         # The median is safe from the few clean texts that repeat one word. One imagined segment steadies small samples.
         best = F.array_max("segments.score") - MIN_LOG_ODDS
         clean = scanned.where(F.col("toxic") == 0)
