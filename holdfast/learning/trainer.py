@@ -27,6 +27,8 @@ from holdfast.session import action_pool, concurrently, materialize, parallelism
 # Every level of every tree is a Spark job, so partitions must be large enough to be worth a task.
 MIN_PARTITION_ROWS = 20_000
 MAX_PARTITION_ROWS = 1_000_000
+# A fit mostly waits for its next job. This many are the three members on five folds and on everyone.
+CONCURRENT_FITS = 18
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ class Trainer:
         """
         self._require_examples()
         uses = Counter(fit for pair in wanted for fit in _tree_fits(*pair))
-        with action_pool(self.spark) as submit:
+        with action_pool(self.spark, CONCURRENT_FITS) as submit:
             running = {fit: submit(partial(self._fit_member, fit)) for fit in uses}
             for recipe, split in wanted:
                 yield self._assemble(recipe, split, {fit: running[fit].result() for fit in _tree_fits(recipe, split)})

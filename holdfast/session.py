@@ -68,12 +68,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def action_pool(spark: SparkSession) -> Iterator[Callable[[Callable], Future]]:
+def action_pool(spark: SparkSession, size: int = MAX_CONCURRENT_ACTIONS) -> Iterator[Callable[[Callable], Future]]:
     """Yield a function that queues a Spark action, to run beside others in the caller's job group.
 
     Actions that have not started when the block ends, as after an error, never do.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(size)
     try:
         yield lambda action: pool.submit(inheritable_thread_target(spark)(action))
     finally:
