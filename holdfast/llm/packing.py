@@ -19,7 +19,6 @@ from holdfast.operators.ranking import MAX_SLICES, Slices
 SHARD_BYTES = 8 << 20
 BM25_K1 = 1.2
 BM25_B = 0.75
-# A term in more documents of a shard than this is a stop word there.
 MAX_POSTINGS = 128
 
 _AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]{}"
@@ -35,6 +34,7 @@ def pack_by_retrieval(
     window: int = 2048,
     order: Sequence[Column] = (),
     shard_bytes: int = SHARD_BYTES,
+    max_postings: int | None = MAX_POSTINGS,
 ) -> DataFrame:
     """Cut the tokens of all documents, each followed by ``end_id``, into pieces that fill sequences of ``window``.
 
@@ -42,6 +42,8 @@ def pack_by_retrieval(
     document opens a window, and its best unused neighbours fill it. The neighbour that overflows is cut, and its
     rest seeds the next window. So only the last sequence of a shard needs padding. Shards are random, or, if
     ``order`` is given, consecutive stretches of that order, which ascending ``sequence_id`` then follows.
+    A term in more than ``max_postings`` documents of a shard is a stop word there; with None, every term counts.
+    That changes which documents meet, and never what is packed.
 
     A row is a piece: ``length`` ids from ``start`` of the ``doc_tokens`` of ``doc_id``, which lie at ``offset`` in
     ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers. Every input row is packed, also one with a
@@ -67,7 +69,7 @@ def pack_by_retrieval(
         ids, bounds = _token_ids(words, tokenizer, end_id)
         sizes = np.diff(bounds)
         identities = shard["doc_id"].dictionary_encode("encode").indices.to_numpy()
-        chain = retrieval_order(Bm25Index(_terms(words)), sizes, identities, window)
+        chain = retrieval_order(Bm25Index(_terms(words), max_postings), sizes, identities, window)
 
         ends = offsets(sizes[chain])
         cuts = np.union1d(ends, np.arange(0, ends[-1], window))
@@ -107,11 +109,11 @@ def sequences(pieces: DataFrame) -> DataFrame:
 class Bm25Index:
     """The inverted index of one shard. Terms of a single document find no neighbour and are left out."""
 
-    def __init__(self, terms: Words):
+    def __init__(self, terms: Words, max_postings: int | None = None):
         self.size = len(terms.bounds) - 1
         rows, codes, counts = terms.frequencies()
         postings = np.bincount(codes, minlength=len(terms.distinct))
-        self._postings = np.where((postings > 1) & (postings <= MAX_POSTINGS), postings, 0)
+        self._postings = np.where((postings > 1) & (postings <= (max_postings or self.size)), postings, 0)
         useful = self._postings[codes] > 0
         rows, codes, counts = rows[useful], codes[useful], counts[useful]
 

@@ -111,6 +111,11 @@ def test_index_scores_follow_the_bm25_formula():
     expected = [sum(weight(term, text) for term in set(texts[0])) for text in texts[1:]]
     assert packing.Bm25Index(terms).scores(0)[1:] == pytest.approx(expected)
 
+    rare = {term for term in texts[0] if sum(term in text for text in texts) <= 5}
+    without_stop_words = [sum(weight(term, text) for term in rare) for text in texts[1:]]
+    assert any(without_stop_words) and without_stop_words != pytest.approx(expected)
+    assert packing.Bm25Index(terms, max_postings=5).scores(0)[1:] == pytest.approx(without_stop_words)
+
 
 def test_the_packing_job_checksums_its_pieces_and_hardly_pads(spark, small_dir):
     ids = {row.doc_id: np.array(packed_ids(row.text), "<u4") for row in jobs.read(spark, small_dir).collect()}
