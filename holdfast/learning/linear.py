@@ -21,13 +21,13 @@ class LinearFit(NamedTuple):
     objective: float | None
 
 
-def weighted_examples(rows: DataFrame, features: Column, class_sizes: Sequence[int], balanced: bool) -> DataFrame:
+def weighted_examples(rows: DataFrame, vector: Column, class_sizes: Sequence[int], balanced: bool) -> DataFrame:
     """``features, label, weight`` for Spark ML. If ``balanced``, each class weighs half of the number of rows."""
     retained, churned = (int(sum(class_sizes)) / (2 * int(size)) if balanced else 1.0 for size in class_sizes)
     # Declaring the two classes spares Spark ML a scan for them.
     label = F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     weight = F.when(F.col(LABEL) == 1, churned).otherwise(retained)
-    return rows.select(array_to_vector(features).alias("features"), label, weight.alias("weight"))
+    return rows.select(vector.alias("features"), label, weight.alias("weight"))
 
 
 def fit_logistic(
@@ -46,6 +46,6 @@ def fit_logistic(
     estimator = LogisticRegression(
         weightCol="weight", regParam=1 / total, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
     )
-    fitted = estimator.fit(weighted_examples(rows, F.array(*features), class_sizes, balanced))
+    fitted = estimator.fit(weighted_examples(rows, array_to_vector(F.array(*features)), class_sizes, balanced))
     objective = fitted.summary.objectiveHistory[-1] * total
     return LinearFit(fitted.intercept, fitted.coefficients.toArray().tolist(), objective)

@@ -22,13 +22,13 @@ class Member:
     model: GBTClassificationModel | RandomForestClassificationModel | None = None
 
     @classmethod
-    def fit(cls, settings: Settings, rows: DataFrame, features: Column, class_sizes: Sequence[int]) -> Self:
-        """Train on labelled ``rows`` with the array ``features``; ``class_sizes`` counts the retained and churned."""
+    def fit(cls, settings: Settings, rows: DataFrame, vector: Column, class_sizes: Sequence[int]) -> Self:
+        """Train on labelled ``rows`` with the feature ``vector``; ``class_sizes`` counts the retained and churned."""
         retained, churned = map(int, class_sizes)
         prior = (churned + 0.5) / (retained + churned + 1)
         if not retained or not churned:
             return cls(settings, prior)
-        examples = weighted_examples(rows, features, class_sizes, settings.balanced)
+        examples = weighted_examples(rows, vector, class_sizes, settings.balanced)
         model = settings.classifier(retained + churned).setWeightCol("weight").fit(examples)
         model.setFeaturesCol("_vector").setProbabilityCol("_classes").setRawPredictionCol("").setPredictionCol("")
         return cls(settings, prior, model)

@@ -6,10 +6,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from statistics import fmean
+from threading import Lock
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.risk import predicted_class
@@ -79,6 +81,8 @@ class Trainer:
         for cell, label, size in self.rows.groupBy("cell", LABEL).count().collect():
             self._sizes[cell, label] = size
         self._recalls: dict[Settings, float] = {}
+        self._vectors: DataFrame | None = None
+        self._storing_vectors = Lock()
 
     @classmethod
     def prepared(cls, labelled: DataFrame, scheme: Scheme = Scheme(), derive: bool = False) -> Self:
@@ -106,11 +110,12 @@ class Trainer:
         return self.fit([(recipe, self.scheme.final_split())])[0]
 
     def fit_logistic(self, cells: frozenset[int], balanced: bool = True) -> LinearFit:
-        return fit_logistic(self._within(cells), self.features.spelt_out(), self.class_sizes(cells), balanced)
+        rows = self.rows.where(_within(cells))
+        return fit_logistic(rows, self.features.spelt_out(), self.class_sizes(cells), balanced)
 
     def predict(self, model: ChurnModel, cells: frozenset[int]) -> DataFrame:
         """The model's predictions for the customers in the cells."""
-        scored = model.score_inputs(self._within(cells)).drop(INPUTS, "cell")
+        scored = model.score_inputs(self.rows.where(_within(cells))).drop(INPUTS, "cell")
         return scored.withColumn("predicted", predicted_class(F.col("probability")))
 
     def predict_all(self, jobs: Sequence[tuple[ChurnModel, frozenset[int]]]) -> DataFrame:
@@ -150,11 +155,17 @@ class Trainer:
         """The numbers of retained and of churned customers in the cells."""
         return self._sizes[list(cells)].sum(axis=0)
 
-    def _within(self, cells: frozenset[int]) -> DataFrame:
-        return self.rows.where(f"cell IN ({', '.join(map(str, sorted(cells)))})")
+    def _tree_vectors(self) -> DataFrame:
+        """The one table that all trees learn from. It is stored, since each job of a fit ships its input's plan."""
+        with self._storing_vectors:
+            if self._vectors is None:
+                vector = array_to_vector(self.features.for_trees())
+                self._vectors = materialize(self.rows.select("cell", LABEL, vector.alias("vector")))
+            return self._vectors
 
     def _fit_member(self, fit: TreeFit) -> Member:
-        return Member.fit(fit.settings, self._within(fit.cells), self.features.for_trees(), self.class_sizes(fit.cells))
+        rows = self._tree_vectors().where(_within(fit.cells))
+        return Member.fit(fit.settings, rows, F.col("vector"), self.class_sizes(fit.cells))
 
     def _assemble(self, recipe: Recipe, split: Split, fitted: dict[TreeFit, Member]) -> ChurnModel:
         if recipe.strategy == "logistic":
@@ -181,7 +192,7 @@ def stacked(team: ChurnModel, recipe: Recipe, out_of_fold: DataFrame, class_size
     """The members of ``team`` under a final model that learns from their out-of-fold probabilities."""
     probabilities = [F.col(name) for name in BASE_PROBABILITIES]
     if settings := FINAL_MODELS[recipe.final_model]:
-        final = Member.fit(settings, out_of_fold, F.array(*probabilities), class_sizes)
+        final = Member.fit(settings, out_of_fold, array_to_vector(F.array(*probabilities)), class_sizes)
         return replace(team, strategy="stacking", members=[*team.members, final], weights=())
     linear = fit_logistic(out_of_fold, probabilities, class_sizes)
     return replace(team, strategy="stacking", weights=linear.weights, intercept=linear.intercept)
@@ -198,6 +209,10 @@ def mean_scores(predictions: DataFrame) -> DataFrame:
     return materialize(metrics.mean_over_folds(evaluate_folds(predictions, ["recipe"]), ["recipe"]))
 
 
+def _within(cells: frozenset[int]) -> Column:
+    return F.expr(f"cell IN ({', '.join(map(str, sorted(cells)))})")
+
+
 def _tree_fits(recipe: Recipe, split: Split) -> list[TreeFit]:
     if recipe.strategy == "logistic":
         return []
