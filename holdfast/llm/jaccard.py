@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm.components import connected_components
 from holdfast.llm.divide_skip import InvertedLists, divide_skip
-from holdfast.llm.frames import Columns, map_pairs, one_row_per_id, parts_for, stored
+from holdfast.llm.frames import WORD, Columns, map_pairs, one_row_per_id, parts_for, stored
 from holdfast.llm.shingles import sharing, shingle_sets
 from holdfast.operators.skew import broadcast_if_few, join_group_values
 
@@ -44,8 +44,10 @@ class JaccardIndex:
     block_shingles: int
     blocks: int
     set_count: int
-    #: ``doc_id, representative, n_shingles``: each document under the smallest id that has the same text.
-    membership: DataFrame
+    #: ``representative, n_shingles, n_copies``: the smallest id of each text, and how many other documents have it.
+    classes: DataFrame
+    #: ``doc_id, representative`` of those other documents.
+    copies: DataFrame
     #: ``doc_id, shingles`` of the representatives that may have a link.
     sets: DataFrame
     #: ``doc_id, size, block, home``: the block that indexes each set, and others where its relatives may lie.
@@ -60,30 +62,31 @@ class JaccardIndex:
             raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
         ratio = Fraction(threshold).limit_denominator(1_000_000)
         docs = one_row_per_id(docs, "text")
-        digest, size = F.unhex(F.md5("text")).alias("md5"), F.octet_length("text").alias("bytes")
-        hashed = stored(docs.select("doc_id", digest, size))
+        digest = F.when(F.col("text").rlike(WORD), F.unhex(F.md5("text")))
+        hashed = stored(docs.select("doc_id", digest.alias("md5"), F.octet_length("text").alias("bytes")))
         rows, total_bytes = hashed.agg(F.count("*"), F.sum("bytes")).first()
         copies = stored(_copies(hashed, rows))
-        originals = docs.join(broadcast_if_few(copies.select("doc_id"), copies.count()), "doc_id", "left_anti")
-        shared = stored(sharing(originals, width, total_bytes or 0))
-
-        sizes = shared.select(F.col("doc_id").alias("representative"), "n_shingles")
-        membership = (
-            hashed.select("doc_id")
-            .join(copies, "doc_id", "left")
-            .withColumn("representative", F.coalesce("representative", "doc_id"))
-            .join(sizes, "representative", "left")
-            .selectExpr(
-                "doc_id",
-                "if(n_shingles IS NULL, doc_id, representative) AS representative",
-                "coalesce(n_shingles, 0) AS n_shingles",
-            )
+        copy_ids = broadcast_if_few(copies.select("doc_id"), copies.count())
+        shared = stored(sharing(docs.join(copy_ids, "doc_id", "left_anti"), width, total_bytes or 0))
+
+        copied = copies.groupBy(F.col("representative").alias("doc_id")).agg(F.count("*").alias("n_copies"))
+        classes = (
+            hashed.join(copy_ids, "doc_id", "left_anti")
+            .join(shared, "doc_id", "left")
+            .join(copied, "doc_id", "left")
+            .select(F.col("doc_id").alias("representative"), "n_shingles", "n_copies")
+            .fillna(0)
         )
         linkable = shared.where(F.col("n_shared") >= _least_overlap(F.col("n_shingles"), ratio))
         count, volume = linkable.agg(F.count("*"), F.sum("n_shingles")).first()
         candidates = docs.join(broadcast_if_few(linkable.select("doc_id"), count), "doc_id", "left_semi")
         sets, blocks = stored(shingle_sets(candidates, width)), parts_for(volume or 0, block_shingles)
-        return cls(ratio, block_shingles, blocks, count, membership, sets, _places(sets, count, blocks, block_shingles))
+        places = _places(sets, count, blocks, block_shingles)
+        return cls(ratio, block_shingles, blocks, count, classes, copies, sets, places)
+
+    def membership(self) -> DataFrame:
+        """``doc_id, representative, n_shingles``: each document under the smallest id that has the same text."""
+        return self._per_document(self.classes).select("doc_id", "representative", "n_shingles")
 
     def pairs(self) -> DataFrame:
         """``doc_id, other_id, jaccard`` for every link between two representatives, with the larger id first."""
@@ -91,14 +94,12 @@ class JaccardIndex:
 
     def link_counts(self) -> DataFrame:
         """``doc_id, n_links``: with how many other documents, copies included, each document links."""
-        membership = stored(self.membership.select("doc_id", "representative"))
-        classes = stored(membership.groupBy("representative").agg(F.count("*").alias("members")))
         pairs = stored(self.pairs())
         both_ways = pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, representative)")
-        linked = both_ways.join(classes, "representative").groupBy("own").agg(F.sum("members").alias("others"))
-        counts = stored(classes.join(linked.withColumnRenamed("own", "representative"), "representative", "left"))
-        joined = join_group_values(membership, counts, ["representative"], "members", counts.count())
-        return joined.selectExpr("doc_id", "members - 1 + coalesce(others, 0) AS n_links")
+        others = F.sum(F.col("n_copies") + 1).alias("others")
+        linked = both_ways.join(self.classes, "representative").groupBy("own").agg(others)
+        counts = self.classes.join(linked.withColumnRenamed("own", "representative"), "representative", "left")
+        return self._per_document(counts).selectExpr("doc_id", "n_copies + coalesce(others, 0) AS n_links")
 
     def components(self) -> DataFrame:
         """``doc_id, n_shingles, component_id, representative``; the component is the smallest id that links reach."""
@@ -117,9 +118,16 @@ class JaccardIndex:
         if not between.isEmpty():
             groups = connected_components(groups.union(between))
 
-        found = self.membership.join(groups.withColumnRenamed("doc_id", "representative"), "representative", "left")
+        found = self.classes.join(groups.withColumnRenamed("doc_id", "representative"), "representative", "left")
         component = F.coalesce("component_id", "representative").alias("component_id")
-        return found.select("doc_id", "n_shingles", component, "representative")
+        return self._per_document(found).select("doc_id", "n_shingles", component, "representative")
+
+    def _per_document(self, classes: DataFrame) -> DataFrame:
+        """Each row of ``classes`` for its representative and for all its copies, of which large groups are salted."""
+        classes = stored(classes)
+        copied = classes.where("n_copies > 0")
+        of_copies = join_group_values(self.copies, copied, ["representative"], "n_copies", copied.count())
+        return classes.withColumn("doc_id", F.col("representative")).unionByName(of_copies)
 
     def _homes(self) -> DataFrame:
         return self.places.where("home").drop("home")
@@ -192,8 +200,8 @@ def _least_overlap(size: Column, threshold: Fraction) -> Column:
 
 
 def _copies(hashed: DataFrame, rows: int) -> DataFrame:
-    """``doc_id, representative`` for the documents whose text a smaller id has too."""
-    texts = hashed.where("bytes > 0")
+    """``doc_id, representative`` for the documents with words whose text a smaller id has too."""
+    texts = hashed.where("md5 IS NOT NULL")
     classes = texts.groupBy("md5").agg(F.min("doc_id").alias("representative"), F.count("*").alias("n"))
     repeated = stored(classes.where("n > 1"), rows)
     members = join_group_values(texts, repeated, ["md5"], "n", repeated.count())

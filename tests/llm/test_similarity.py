@@ -1,6 +1,7 @@
 """Digests, the Jaccard join and nearest neighbours against brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,26 @@ def test_links_and_components_are_exact_over_many_small_blocks(spark, relatives)
     assert dict(index.link_counts().collect()) == {at: sum(at in pair for pair in links) for at in range(len(sets))}
 
 
+@pytest.fixture
+def fixed_shuffle_joins(spark):
+    """Keep Spark from broadcasting small tables, and from merging or splitting partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.usefixtures("as_if_large", "fixed_shuffle_joins")
+def test_a_huge_group_of_copies_is_spread_over_tasks(spark):
+    texts = ["one very common text"] * 300 + [f"pair {n // 2}" for n in range(10)] + [" ", " "]
+    rows = JaccardIndex.build(corpus(spark, texts)).membership().withColumn("task", F.spark_partition_id()).collect()
+    expected = [(at, texts.index(text), 1) if text.strip() else (at, at, 0) for at, text in enumerate(texts)]
+    assert sorted(row[:3] for row in rows) == expected
+    assert max(Counter(row.task for row in rows).values()) < 250
+
+
 def test_the_grouping_job_equals_sql(spark, data_dir):
     expected = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, documents=jobs.read(spark, data_dir))
     assert_same(jobs.group_near_duplicates(spark, data_dir).drop("representative"), expected)
