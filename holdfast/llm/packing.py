@@ -19,7 +19,6 @@ from holdfast.operators.ranking import MAX_SLICES, Slices
 SHARD_BYTES = 8 << 20
 BM25_K1 = 1.2
 BM25_B = 0.75
-MAX_POSTINGS = 128
 
 _AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]{}"
 _PIECES = (
@@ -34,7 +33,7 @@ def pack_by_retrieval(
     window: int = 2048,
     order: Sequence[Column] = (),
     shard_bytes: int = SHARD_BYTES,
-    max_postings: int | None = MAX_POSTINGS,
+    max_postings: int | None = None,
 ) -> DataFrame:
     """Cut the tokens of all documents, each followed by ``end_id``, into pieces that fill sequences of ``window``.
 
@@ -42,8 +41,8 @@ def pack_by_retrieval(
     document opens a window, and its best unused neighbours fill it. The neighbour that overflows is cut, and its
     rest seeds the next window. So only the last sequence of a shard needs padding. Shards are random, or, if
     ``order`` is given, consecutive stretches of that order, which ascending ``sequence_id`` then follows.
-    A term in more than ``max_postings`` documents of a shard is a stop word there; with None, every term counts.
-    That changes which documents meet, and never what is packed.
+    Every term of the seed counts, and every unused document of the shard is a candidate. Only if ``max_postings`` is
+    given, a term in more documents of a shard is a stop word there, which changes who meets and never what is packed.
 
     A row is a piece: ``length`` ids from ``start`` of the ``doc_tokens`` of ``doc_id``, which lie at ``offset`` in
     ``sequence_id``. ``ids`` holds them as little-endian 32-bit numbers. Every input row is packed, also one with a
@@ -54,7 +53,7 @@ def pack_by_retrieval(
         raise ValueError("the window must hold at least one token")
     tokenizer = Tokenizer.load(docs.sparkSession, tokenizer_path)
     doc_id = F.col("doc_id").cast("long")
-    keys = {f"key_{number}": key for number, key in enumerate(order or [F.xxhash64(doc_id)])}
+    keys = {f"key_{number}": key for number, key in enumerate(order or [F.xxhash64(doc_id, "text")])}
     rows = docs.select(doc_id.alias("doc_id"), "text", *(key.alias(name) for name, key in keys.items()))
     total = rows.count()
     slices = Slices.sampled(rows, list(keys), total, min(parts_for(text_bytes(rows), shard_bytes), total, MAX_SLICES))

@@ -98,6 +98,18 @@ def test_documents_on_one_topic_share_windows_and_an_order_is_followed(spark):
     assert len(stretches) > 4 and (np.diff(stretches) <= 0).all()
 
 
+def test_terms_that_hundreds_of_documents_share_still_bring_them_together(spark):
+    docs = corpus(spark, [["sail mast keel", "oven flour yeast"][n % 2] for n in range(600)])
+    topics = [row.doc_id % 2 for row in pack(docs, window=64).orderBy("sequence_id", "offset").collect()]
+    assert np.count_nonzero(np.diff(topics)) == 1
+
+
+def test_rows_that_share_an_id_are_spread_over_the_shards(spark):
+    docs = corpus(spark, [f"text number {n}" for n in range(400)]).withColumn("doc_id", F.lit(None).cast("long"))
+    shards = Counter(row.entry_id >> 32 for row in pack(docs, shard_bytes=1_000).where("start = 0").collect())
+    assert shards.total() == 400 and max(shards.values()) < 150
+
+
 def test_index_scores_follow_the_bm25_formula():
     chance = random.Random(1)
     texts = [prose(chance, chance.randrange(40), vocabulary=60) for _ in range(15)]
