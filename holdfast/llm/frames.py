@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import SLICE_BYTES, pack, run_bounds, scramble, shard_of, text_slices, unpack
+from holdfast.operators import skew
 from holdfast.session import parallelism, shared_folder
 from holdfast.workers import ship_package
 
@@ -41,13 +42,21 @@ def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
 def one_row_per_id(df: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
     """The ``key`` and ``columns`` of the rows that have a key. Of rows that share one, the greatest stays.
 
-    The keys are checked first, so a table without repeats is not shuffled.
+    The keys are checked first. Unless very many of them repeat, only the rows of those that do are shuffled.
     """
     values = [df[f"`{name}`"] for name in columns]
     rows = df.select(F.col(key).cast("long").alias(key), *values).where(F.col(key).isNotNull())
-    if not rows.groupBy(key).count().agg(F.count_if(F.col("count") > 1)).first()[0]:
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).select(key)
+
+    def greatest(among: DataFrame) -> DataFrame:
+        return among.groupBy(key).agg(F.max(F.struct(*values)).alias("row")).select(key, "row.*")
+
+    if not (count := repeated.count()):
         return rows
-    return rows.groupBy(key).agg(F.max(F.struct(*values)).alias("row")).select(key, "row.*")
+    if count > skew.MAX_BROADCAST_GROUPS:
+        return greatest(rows)
+    keys = F.broadcast(stored(repeated, count))
+    return rows.join(keys, key, "left_anti").union(greatest(rows.join(keys, key, "left_semi")))
 
 
 def valid_text(text: Column | str = "text") -> Column:
