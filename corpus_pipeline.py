@@ -73,4 +73,6 @@ def _row_order(docs: DataFrame) -> list[Column]:
         docs.select(origin["row_index"])
     except AnalysisException:
         return [F.monotonically_increasing_id()]
-    return [origin["file_name"], origin["row_index"]]
+    # From 100,000 files on, their numbers are wider than the padding, and names alone no longer sort in order.
+    number = F.regexp_extract(origin["file_name"], r"^part-(\d+)", 1).try_cast("long")
+    return [F.zeroifnull(number), origin["file_name"], origin["row_index"]]

@@ -1,6 +1,8 @@
 """The corpus pipeline: what each stage decides, and that its decisions reach the packed sequences."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +50,14 @@ def test_every_mixed_row_is_packed_once(stages):
     assert pieces.groupby("sequence_id").length.sum().max() == jobs.WINDOW
 
 
+def test_files_are_packed_in_the_order_of_their_numbers(spark, small_dir, tmp_path):
+    numbers = [7, 99_999, 100_000]
+    for number in numbers:
+        pq.write_table(pa.table({"doc_id": [number], "text": ["some words"]}), tmp_path / f"part-{number:05}-a.parquet")
+    pieces = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path)), small_dir)
+    assert [row.doc_id for row in pieces.orderBy("entry_id").collect()] == numbers
+
+
 def test_empty_tables_give_no_sequences(spark, small_dir, tmp_path):
     for name in ("documents", "labels"):
         jobs.read(spark, small_dir, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
