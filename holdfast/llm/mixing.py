@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant
-from holdfast.llm.frames import WORD, one_row_per_id, stored
+from holdfast.llm.frames import WORD, one_row_per_id, parts_for, stored
 from holdfast.operators.ranking import with_position, with_running_totals
 from holdfast.operators.skew import join_group_values
 
+RANGE_WORDS = 4_000_000
+
 
 def word_sizes(docs: DataFrame) -> DataFrame:
     """``doc_id, source, size`` with the size in words: 0 for a null text. Repeated ids count once, null ids never."""
@@ -90,11 +92,24 @@ def curriculum(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame
     return with_position(timed, ["time", "doc_id", "epoch"])
 
 
-def in_training_order(docs: DataFrame, reads: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, as often and in the order that the :func:`curriculum` says."""
+def in_training_order(docs: DataFrame, reads: DataFrame, range_words: int = RANGE_WORDS) -> DataFrame:
+    """The rows of ``docs``, with all their columns, as often and in the order that the :func:`curriculum` says.
+
+    Positions have no gaps, so the sort needs no pass over the texts to find its ranges. Each range is one partition
+    of about ``range_words`` words, whatever the size of the corpus. Repeated ids count once, null ids never.
+    """
+    reads = stored(reads.select("doc_id", "size", "position"))
+    rows, words = reads.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    ranges = parts_for(words, range_words)
     documents = one_row_per_id(docs, "text", *(name for name in docs.columns if name not in ("doc_id", "text")))
-    wrapped = documents.select("doc_id", F.struct(*(f"`{name}`" for name in docs.columns)).alias("row"))
-    return wrapped.join(reads.select("doc_id", "position"), "doc_id").orderBy("position").select("row.*")
+    return (
+        documents.select("doc_id", F.struct(*(f"`{name}`" for name in docs.columns)).alias("row"))
+        .repartition(ranges, "doc_id")
+        .join(reads.drop("size").repartition(ranges, "doc_id").hint("shuffle_hash"), "doc_id")
+        .repartitionById(ranges, F.expr(f"int(position div {parts_for(rows, ranges)})"))
+        .sortWithinPartitions("position")
+        .select("row.*")
+    )
 
 
 def _source_key() -> Column:

@@ -2,9 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from holdfast.llm import jobs, jobs_sql, mixing
-from tests.llm.corpora import ODD_TEXTS, odd_corpus, run_sql, words_of
+from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus, run_sql, words_of
 from tests.support import assert_same
 
 SIZES = "doc_id long, source string, size long"
@@ -41,6 +42,16 @@ def test_each_source_is_read_as_its_schedule_demands(spark):
         assert abs(own["size"].sum() - target) <= 3 and np.ptp(own.groupby("doc_id").size()) <= 1
 
 
+def test_documents_are_sorted_into_ranges_whose_number_follows_the_words(spark):
+    docs = corpus(spark, [f"text {n}" for n in range(50)])
+    order = [n * 7 % 40 for n in range(100)]
+    reads = table(spark, [(doc_id, 2, at) for at, doc_id in enumerate(order)], "doc_id long, size long, position long")
+    rows = mixing.in_training_order(docs, reads, range_words=40).withColumn("range", F.spark_partition_id()).collect()
+    assert [(row.doc_id, row.text, row.range) for row in rows] == [
+        (doc_id, f"text {doc_id}", at // 20) for at, doc_id in enumerate(order)
+    ]
+
+
 def test_odd_texts_are_measured_once(spark):
     sizes = mixing.word_sizes(odd_corpus(spark).withColumnRenamed("shard", "source"))
     assert dict(sizes.select("doc_id", "size").collect()) == dict(enumerate(len(words_of(text)) for text in ODD_TEXTS))
