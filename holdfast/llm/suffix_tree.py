@@ -1,16 +1,20 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
 After Ron, Singer and Tishby, "The power of amnesia" (1996). A *state* is a context of up to ``depth`` tokens; its
-parent is the same context without its oldest token, and state 0 is the empty context. Only contexts with a least
-probability become states, which bounds their number, so the tree itself is broadcast. The counts of what follows
-each state grow with the corpus. They lie in a table that is sharded by the following token, and the tokens to be
-scored are shuffled to their shard. Tokens are known by 64-bit hashes.
+parent is the same context without its oldest token, and state 0 is the empty context. Tokens are known by 64-bit
+hashes.
+
+The tree is held in two parts, and no score depends on where they meet. The *trunk* has the common contexts, whose
+number is bounded, and is broadcast. The counts of what follows them lie in a table that is sharded by the following
+token. Every other context belongs to a *branch*, whose root is its shortest suffix outside the trunk. Branches grow
+with the corpus, and lie in a table that is sharded by their roots. Tokens to be scored are shuffled to both tables.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -42,11 +46,13 @@ PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
 # Ends each text, and stands before its first word.
 _END = np.uint64(1)
 _UNRETAINED = 1e30
+# Roots are marked in a bitmap by the bits of their keys above these. A mark shared by chance only costs a look-up.
+_MARK_SHIFT = 38
 
 
 @dataclass(frozen=True)
 class Tree:
-    """The states, parents before children. A state's distribution is its counts plus ``prior`` times its parent's."""
+    """The trunk, parents before children. A state's distribution is its counts plus ``prior`` times its parent's."""
 
     keys: np.ndarray
     parent: np.ndarray
@@ -55,18 +61,19 @@ class Tree:
     prior: np.ndarray
     retained: np.ndarray
 
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the longest retained state that is a suffix of the text before it."""
-        states = np.zeros(len(tokens), np.int64)
+    def walk(self, tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each token, the longest state that is a suffix of the text before it, and its branch's root or 0."""
+        states, roots = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.uint64)
 
         def descend(places: np.ndarray, keys: np.ndarray, _: np.ndarray) -> np.ndarray:
             found = self._index.get_indexer(keys)
-            known = (found >= 0) & self.retained[found]
+            known = found >= 0
             states[places[known]] = found[known]
+            roots[places] = keys * ~known
             return known
 
-        _walk_back(tokens, int(self.depth[-1]), descend)
-        return states
+        _walk_back(tokens, depth, descend)
+        return states, roots
 
     def probability(self, counts: "Counts", ranks: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The smoothed probability of each token in its state, as if it had been seen ``left_out`` times less."""
@@ -77,6 +84,14 @@ class Tree:
             imagined[inner] = self.prior[states[inner]] * inherited
         return (counts.of(ranks, states) - left_out + imagined) / (self.total[states] - left_out + self.prior[states])
 
+    @cached_property
+    def longest_retained(self) -> np.ndarray:
+        """For each state, the longest retained one among its suffixes, which has the same distribution."""
+        states = np.arange(len(self.keys))
+        for _ in range(self.depth[-1]):
+            states = np.where(self.retained[states], states, self.parent[states])
+        return states
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
@@ -151,27 +166,35 @@ class SuffixTreeModel:
     counts: DataFrame
     #: Shard ``s`` is served by the tasks ``parts[s]:parts[s + 1]``: several if a frequent token lies in it.
     parts: np.ndarray
+    #: ``part, block``: the packed keys and weights of the retained contexts outside the trunk, by task.
+    branches: DataFrame
+    #: A bitmap of fixed size that marks every root under which a context is retained.
+    marks: np.ndarray
+    depth: int
 
     @classmethod
     def fit(
         cls,
         docs: DataFrame,
         depth: int = 4,
-        min_probability: float = 1e-5,
+        trunk_share: float = 1e-5,
         min_count: int = 4,
         min_divergence: float = 5.0,
         shard_tokens: int = SHARD_TOKENS,
     ) -> Self:
         """Learn from every row's ``text``.
 
-        A context is a candidate if it precedes ``min_probability`` of all tokens, and ``min_count`` at least. It is
-        retained if its next-token distribution diverges from its parent's by ``min_divergence`` nats over all its
-        occurrences, or if a longer context that ends in it does. The divergence is measured with each occurrence left
-        out in turn, so chance differences do not count; the same measure picks the state's amount of smoothing. The
-        empty context adds one to the count of every token, and has one more for unknown ones.
+        Every context that occurs ``min_count`` times is a candidate. It is retained if its next-token distribution
+        diverges from its parent's by ``min_divergence`` nats over all its occurrences; otherwise it predicts as its
+        parent does. The divergence is measured with each occurrence left out in turn, so chance differences do not
+        count; the same measure picks the state's amount of smoothing. The empty context adds one to the count of every
+        token, and has one more for unknown ones.
+
+        Contexts that precede ``trunk_share`` of all tokens are in the trunk. Like ``shard_tokens``, that changes only
+        where the work is done.
         """
         texts = docs.select("text")
-        tree, parts = _candidates(texts, depth, min_probability, min_count, shard_tokens)
+        tree, parts = _trunk(texts, depth, trunk_share, min_count, shard_tokens)
         counts = stored(_count_followers(texts, tree, parts))
 
         def sizes(shard: Counts) -> np.ndarray:
@@ -180,7 +203,7 @@ class SuffixTreeModel:
         total, followers = _sum_by_state(counts, sizes, (2, len(tree.keys)))
         prior = np.concatenate([followers[:1] + 1, np.full(len(total) - 1, _UNRETAINED)])
         fitted = replace(tree, total=total, prior=prior)
-        frequent = total >= max(min_count, min_probability * total[0])
+        frequent = total >= min_count
         for level in np.unique(tree.depth[frequent])[1:]:
             gains = _sum_by_state(counts, _divergences(fitted, level), (len(PRIOR_RATIOS), len(total)))
             passed = frequent & (tree.depth == level) & (gains.max(0) >= min_divergence)
@@ -189,7 +212,14 @@ class SuffixTreeModel:
         retained = fitted.prior < _UNRETAINED
         for _ in range(depth):
             retained[tree.parent[retained]] = True
-        return cls(replace(fitted, retained=retained), counts, parts)
+        fitted = replace(fitted, retained=retained)
+
+        grown = stored(_grow_branches(texts, tree, int(parts[-1]), depth, min_count))
+        branches = stored(_weigh_branches(grown, _inherited(grown, fitted, counts, parts), parts, min_divergence))
+        marks = np.zeros(1 << 64 - _MARK_SHIFT - 3, np.uint8)
+        for start, stretch in branches.select("marks_start", "marks").collect():
+            marks[start : start + len(stretch)] |= np.frombuffer(stretch, np.uint8)
+        return cls(fitted, counts, parts, branches.select("part", "block"), marks, depth)
 
     @property
     def train_tokens(self) -> int:
@@ -201,46 +231,56 @@ class SuffixTreeModel:
         ``n_known`` counts the tokens that occur in the training texts. A null or empty text is the end token alone. A
         model of no texts gives every token probability 1. Rows without an id are left out; repeated ids count once.
         """
-        shared, parts = docs.sparkSession.sparkContext.broadcast(self.tree), self.parts
-        tasks = int(parts[-1])
+        shared, marks = map(docs.sparkSession.sparkContext.broadcast, (self.tree, self.marks))
+        parts, tasks, depth = self.parts, int(self.parts[-1]), self.depth
 
         def requests(batch: pa.RecordBatch) -> Iterator[Columns]:
-            tokens, entries, rows = _events(batch["text"], shared.value)
-            order, ids = np.argsort(entries), batch["doc_id"].to_numpy()
-            entries, rows = entries[order], rows[order]
-            dealt = {"part": [], "block": [], "ids": []}
-            for part, chosen in _deal(tokens, entries, batches.scramble(ids.view(np.uint64))[rows] >> 32, parts):
-                present = np.bincount(rows[chosen]) > 0
-                dealt["part"].append(part)
-                dealt["block"].append(Counts(tokens, entries[chosen], batches.offsets(present)[rows[chosen]]).pack())
-                dealt["ids"].append(batches.pack(ids[np.flatnonzero(present)]))
-            yield dealt
-
-        def replicas(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-            for batch in shards:
-                for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
-                    yield from ({"part": [part], "block": [block]} for part in range(*parts[shard : shard + 2]))
+            tree, ids, (tokens, lengths) = shared.value, batch["doc_id"].to_numpy(), _tokens(batch["text"])
+            (states, roots), rows = tree.walk(tokens, depth), batches.owners(lengths)
+            distinct, entries = _entries(tokens, tree.longest_retained[states])
+            order, dealt = np.argsort(entries), []
+
+            def documents(places: np.ndarray) -> tuple[bytes, np.ndarray]:
+                present = np.bincount(rows[places]) > 0
+                return batches.pack(ids[np.flatnonzero(present)]), batches.offsets(present)[rows[places]]
+
+            salts = batches.scramble(ids.view(np.uint64))[rows[order]] >> 32
+            for part, chosen in _deal(distinct, entries[order], salts, parts):
+                present, numbers = documents(order[chosen])
+                dealt.append((part, Counts(distinct, entries[order[chosen]], numbers).pack(), present, False))
+            cells = (roots >> _MARK_SHIFT).view(np.int64)
+            marked = (roots != 0) & (marks.value[cells >> 3] >> (cells & 7) & 1 > 0)
+            for part, places in _deal_by_root(roots, np.flatnonzero(marked), tasks):
+                present, numbers = documents(places)
+                dealt.append((part, _pack_windows(tree, tokens, places, states[places], depth, numbers), present, True))
+            yield dict(zip(["part", "block", "ids", "branch"], map(list, zip(*dealt))))
 
         def answer(model: pa.Table, asked: pa.Table) -> Columns:
-            counts = Counts.merged(model["block"])
-            answers = (
-                (*batches.unpack(ids.as_py()), *_score_block(shared.value, counts, Counts.unpack(block.as_py())))
-                for ids, block in zip(asked["ids"], asked["block"])
-            )
+            held = dict(zip(model["branch"].to_pylist(), model["block"].to_pylist()))
+            counts, answers = Counts.unpack(held[False]), []
+            keys, weights = batches.unpack(held[True]) if True in held else (np.zeros(0, np.uint64), np.zeros(0))
+            index, weights = pd.Index(keys), np.append(weights, 0)
+            for ids, block, branch in zip(asked["ids"], asked["block"], asked["branch"].to_pylist()):
+                if branch:
+                    sums = _score_windows(shared.value, index, weights, block.as_py())
+                else:
+                    sums = _score_block(shared.value, counts, Counts.unpack(block.as_py()))
+                answers.append((*batches.unpack(ids.as_py()), *sums))
             return pack_by_id(tasks, *map(np.concatenate, zip(*answers)))
 
-        asked = map_slices(one_row_per_id(docs, "text"), requests, f"{PACKED}, ids binary")
-        answers = map_pairs(map_batches(self.counts, replicas, PACKED), asked, tasks, answer, PACKED)
+        asked = map_slices(one_row_per_id(docs, "text"), requests, f"{PACKED}, ids binary, branch boolean")
+        model = _replicas(self.counts, parts).withColumn("branch", F.lit(False))
+        answers = map_pairs(model.union(self.branches.withColumn("branch", F.lit(True))), asked, tasks, answer, PACKED)
         return sum_by_id(answers, tasks, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
-def _candidates(
-    texts: DataFrame, depth: int, min_probability: float, min_count: int, shard_tokens: int
+def _trunk(
+    texts: DataFrame, depth: int, trunk_share: float, min_count: int, shard_tokens: int
 ) -> tuple[Tree, np.ndarray]:
     """A tree that holds every frequent context, and the tasks of each shard; from one pass that shuffles little.
 
-    Each slice reports only what a context has beyond half of ``min_probability`` of the slice. A frequent context
-    keeps the other half at least, and at most ``2 / min_probability`` contexts of each length can.
+    Each slice reports only what a context has beyond half of ``trunk_share`` of the slice. A frequent context
+    keeps the other half at least, and at most ``2 / trunk_share`` contexts of each length can.
     """
 
     def surpluses(batch: pa.RecordBatch) -> list[Columns]:
@@ -249,7 +289,7 @@ def _candidates(
 
         def descend(_: np.ndarray, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
             codes, contexts = pd.factorize(keys)
-            surplus = np.bincount(codes) - min_probability / 2 * len(tokens)
+            surplus = np.bincount(codes) - trunk_share / 2 * len(tokens)
             parent = np.zeros(len(contexts), np.uint64)
             parent[codes] = parents
             columns = {"key": contexts.view(np.int64), "parent": parent.view(np.int64), "surplus": surplus}
@@ -263,7 +303,7 @@ def _candidates(
     reported = map_slices(texts, surpluses, "depth int, key long, parent long, surplus double")
     contexts = stored(reported.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
     tokens = contexts.where("depth = 0").agg(F.sum("surplus")).first()[0] or 0
-    least = max(min_count, min_probability * tokens) - min_probability / 2 * tokens
+    least = max(min_count, trunk_share * tokens) - trunk_share / 2 * tokens
     # The tolerance shrinks with depth, so that rounding can never keep a context and drop its parent.
     kept = contexts.where((F.col("depth") > 0) & (F.col("surplus") >= least * (1 - 1e-6 / (F.col("depth") + 1))))
     table = kept.toArrow().sort_by([("depth", "ascending"), ("surplus", "descending"), ("key", "ascending")])
@@ -282,7 +322,8 @@ def _count_followers(texts: DataFrame, tree: Tree, parts: np.ndarray) -> DataFra
     shared = spark.sparkContext.broadcast(tree)
 
     def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, entries, _ = _events(batch["text"], shared.value)
+        tokens, _ = _tokens(batch["text"])
+        tokens, entries = _entries(tokens, shared.value.walk(tokens, int(shared.value.depth[-1]))[0])
         entries, amounts = np.unique(entries, return_counts=True)
         dealt = dict(_deal(tokens, entries, entries & 0xFFFFFFFF, parts))
         yield {"part": list(dealt), "block": [Counts(tokens, entries[at], amounts[at]).pack() for at in dealt.values()]}
@@ -308,13 +349,134 @@ def _divergences(tree: Tree, level: int) -> Callable[[Counts], np.ndarray]:
         chosen = (tree.depth == level)[shard.states]
         states, amounts = shard.states[chosen], shard.amounts[chosen]
         inherited = tree.probability(shard, shard.ranks[chosen], tree.parent[states], left_out=1)
-        total, own = tree.total[states], (amounts - 1) / inherited
-        ratios = ((own + ratio * total + 1) / (total + ratio * total) for ratio in PRIOR_RATIOS)
-        return np.stack([np.bincount(states, amounts * np.log(ratio), len(tree.keys)) for ratio in ratios])
+        return _gains(states, amounts, inherited, tree.total)
 
     return gains
 
 
+def _gains(states: np.ndarray, amounts: np.ndarray, inherited: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """Prior ratios by states: the log-likelihood of these followers over the one that they inherit from the parent."""
+    total, own = totals[states], (amounts - 1) / inherited
+    ratios = ((own + ratio * total + 1) / (total + ratio * total) for ratio in PRIOR_RATIOS)
+    return np.stack([np.bincount(states, amounts * np.log(ratio), len(totals)) for ratio in ratios])
+
+
+def _replicas(counts: DataFrame, parts: np.ndarray) -> DataFrame:
+    """``part, block``: the counts of each shard, for each of its tasks."""
+
+    def copies(shards: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in shards:
+            for shard, block in zip(batch["shard"].to_pylist(), batch["block"]):
+                yield from ({"part": [part], "block": [block]} for part in range(*parts[shard : shard + 2]))
+
+    return map_batches(counts, copies, PACKED)
+
+
+def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, depth: int, min_count: int) -> DataFrame:
+    """``part, block, questions``: all contexts outside the trunk that occur ``min_count`` times, and what follows them.
+
+    ``questions`` are the pairs of token and trunk state that the roots inherit from. For each step from the roots,
+    ``block`` has the keys of its contexts, and each entry's context, entry or question of the step before, and count.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(tree)
+
+    def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
+        tokens, _ = _tokens(batch["text"])
+        states, roots = shared.value.walk(tokens, depth)
+        dealt = dict(_deal_by_root(roots, np.flatnonzero(roots), tasks))
+        blocks = [_pack_windows(shared.value, tokens, places, states[places], depth) for places in dealt.values()]
+        yield {"part": list(dealt), "block": blocks}
+
+    def often(keys: np.ndarray) -> np.ndarray:
+        codes, _ = pd.factorize(keys)
+        return np.flatnonzero(np.bincount(codes)[codes] >= min_count)
+
+    def per_part(blocks: pa.Table) -> Columns:
+        unpacked = (_unpack_windows(block.as_py()) for block in blocks["block"])
+        windows, states = (np.concatenate(column, axis=-1) for column in zip(*unpacked))
+        kept = often(batches.scramble(shared.value.keys)[states] + windows[1])
+        windows, states = windows[:, kept], states[kept]
+        tokens, entries = _entries(windows[0], states)
+        questions, before = np.unique(entries, return_inverse=True)
+        places, keys, steps = np.arange(len(states)), shared.value.keys[states], []
+        for oldest in windows[1:]:
+            places = places[oldest[places] != 0]
+            keys[places] = batches.scramble(keys[places]) + oldest[places]
+            places = places[often(keys[places])]
+            codes, contexts = pd.factorize(keys[places])
+            before[places], found = pd.factorize(codes << 32 | before[places])
+            steps += [contexts, *map(_narrow, (found >> 32, found & 0xFFFFFFFF, np.bincount(before[places])))]
+        asked = Counts(tokens, questions, np.arange(len(questions)))
+        return {"part": blocks["part"][:1], "block": [batches.pack(*steps)], "questions": [asked.pack()]}
+
+    dealt = map_slices(texts, per_slice, PACKED).repartitionById(tasks, "part")
+    return map_groups(dealt, ["part"], per_part, f"{PACKED}, questions binary")
+
+
+def _inherited(grown: DataFrame, tree: Tree, counts: DataFrame, parts: np.ndarray) -> DataFrame:
+    """``part, block``: each question's number and its probability in the trunk, with an occurrence left out and not."""
+    shared = grown.sparkSession.sparkContext.broadcast(tree)
+
+    def ask(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in rows:
+            for asker, questions in zip(batch["part"].to_pylist(), batch["questions"]):
+                own = Counts.unpack(questions.as_py())
+                dealt = dict(_deal(own.tokens, own.entries, own.amounts, parts))
+                blocks = [Counts(own.tokens, own.entries[at], at).pack() for at in dealt.values()]
+                yield {"part": list(dealt), "block": blocks, "asker": [asker] * len(dealt)}
+
+    def answer(model: pa.Table, asked: pa.Table) -> Columns:
+        shard, blocks = Counts.merged(model["block"]), []
+        for own in (Counts.unpack(block.as_py()) for block in asked["block"]):
+            ranks = shard.ranks_of(own.tokens)[own.ranks]
+            found = (shared.value.probability(shard, ranks, own.states, left_out) for left_out in (1, 0))
+            blocks.append(batches.pack(_narrow(own.amounts), *found))
+        return {"part": asked["asker"], "block": blocks}
+
+    asked = map_batches(grown.select("part", "questions"), ask, f"{PACKED}, asker int")
+    return map_pairs(_replicas(counts, parts), asked, int(parts[-1]), answer, PACKED)
+
+
+def _weigh_branches(grown: DataFrame, inherited: DataFrame, parts: np.ndarray, min_divergence: float) -> DataFrame:
+    """``part, block, marks_start, marks``: the contexts that pass the divergence test, and their stretch of the bitmap.
+
+    A token's log10 probability after such a context is that after its parent plus two weights: the context's, for the
+    share that it leaves to its parent, and, if the token has followed it, the pair's.
+    """
+
+    def weigh(branches: pa.Table, answers: pa.Table) -> Columns:
+        questions = Counts.unpack(branches["questions"][0].as_py())
+        numbers, *found = map(np.concatenate, zip(*(batches.unpack(block.as_py()) for block in answers["block"])))
+        tokens, (left_out, plain) = questions.tokens[questions.ranks], np.stack(found)[:, np.argsort(numbers)]
+        keys, weights, cells, roots = [], [], [], None
+        for contexts, states, before, amounts in batched(batches.unpack(branches["block"][0].as_py()), 4):
+            tokens, left_out, plain = tokens[before], left_out[before], plain[before]
+            roots = contexts[states] if roots is None else roots[before]
+            total = np.bincount(states, amounts)
+            gains = _gains(states, amounts, left_out, total)
+            passed = gains.max(0) >= min_divergence
+            prior = np.where(passed, PRIOR_RATIOS[gains.argmax(0)] * total + 1, _UNRETAINED)
+            own, imagined, whole = passed[states], prior[states] * plain, (total + prior)[states]
+            keys += [contexts[passed], _pair_keys(contexts[states[own]], tokens[own])]
+            weights += [(prior / (total + prior))[passed], 1 + amounts[own] / imagined[own]]
+            cells.append(roots[own] >> _MARK_SHIFT)
+            left_out, plain = (amounts - 1 + prior[states] * left_out) / (whole - 1), (amounts + imagined) / whole
+
+        cells = np.concatenate(cells).view(np.int64)
+        start = int(cells.min()) // 8 if len(cells) else 0
+        marks = np.zeros(cells.max(initial=0) + 1 - 8 * start, bool)
+        marks[cells - 8 * start] = True
+        keys, first = np.unique(np.concatenate(keys), return_index=True)
+        return {
+            "part": branches["part"],
+            "block": [batches.pack(keys, np.log10(np.concatenate(weights)[first]))],
+            "marks_start": [start],
+            "marks": [np.packbits(marks, bitorder="little").tobytes()],
+        }
+
+    return map_pairs(grown, inherited, int(parts[-1]), weigh, f"{PACKED}, marks_start long, marks binary")
+
+
 def _sum_by_state(counts: DataFrame, measure: Callable[[Counts], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
     """The sum over all shards of ``measure``, a few numbers for each state."""
 
@@ -338,17 +500,51 @@ def _score_block(tree: Tree, counts: Counts, asked: Counts) -> tuple[np.ndarray,
     return np.bincount(asked.amounts), known.astype(np.int64), base, score
 
 
+def _score_windows(tree: Tree, index: pd.Index, weights: np.ndarray, block: bytes) -> tuple[np.ndarray, ...]:
+    """What the branches add to the sums of :func:`_score_block`. ``weights`` end in a 0 for keys not in ``index``."""
+    windows, states, documents = _unpack_windows(block)
+    keys, added = tree.keys[states], np.zeros(len(states))
+    for oldest in windows[1:]:
+        places = np.flatnonzero(oldest)
+        keys[places] = batches.scramble(keys[places]) + oldest[places]
+        for sought in (keys[places], _pair_keys(keys[places], windows[0, places])):
+            added[places] += weights[index.get_indexer(sought)]
+    score = np.bincount(documents, added)
+    return *np.zeros((2, len(score)), np.int64), np.zeros(len(score)), score
+
+
+def _pair_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
+    return batches.scramble(batches.scramble(contexts) + followers)
+
+
+def _pack_windows(
+    tree: Tree, tokens: np.ndarray, places: np.ndarray, states: np.ndarray, depth: int, *more: np.ndarray
+) -> bytes:
+    """The token at each place, then those before its trunk state, newest first, with 0 once the context has ended."""
+    windows, inside = np.zeros((depth + 1, len(places)), np.uint64), tree.depth[states]
+    windows[0], going = tokens[places], np.ones(len(places), bool)
+    for step in range(1, depth + 1):
+        windows[step] = tokens.take(places - inside - step, mode="wrap") * going
+        going &= (windows[step] != _END) & (inside + step < depth)
+    codes, distinct = pd.factorize(windows.ravel())
+    return batches.pack(distinct, *map(_narrow, (codes, states, *more)))
+
+
+def _unpack_windows(block: bytes) -> tuple[np.ndarray, ...]:
+    distinct, codes, states, *more = batches.unpack(block)
+    return distinct[codes].reshape(-1, len(states)), states, *more
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and how many each text has."""
     hashes, bounds = batches.word_hashes(texts)
     return np.insert(hashes, bounds[1:], _END), np.diff(bounds) + 1
 
 
-def _events(texts: pa.Array, tree: Tree) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens in ascending order, and for each token of the texts its entry of counts and its text."""
-    tokens, lengths = _tokens(texts)
+def _entries(tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens in ascending order, and the entry of counts for each token in its state."""
     ranks, distinct = pd.factorize(tokens, sort=True, size_hint=len(tokens) // 4)
-    return distinct, ranks << 32 | tree.states(tokens), batches.owners(lengths)
+    return distinct, ranks << 32 | states
 
 
 def _walk_back(tokens: np.ndarray, depth: int, descend: Callable[..., np.ndarray]) -> None:
@@ -375,6 +571,15 @@ def _deal(
             yield int(tasks[chosen[0]]), start + chosen
 
 
+def _deal_by_root(roots: np.ndarray, places: np.ndarray, tasks: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each task with those of the ``places`` whose branch it holds."""
+    parts = _narrow(batches.shard_of(roots[places], tasks))
+    order = np.argsort(parts, kind="stable")
+    cuts = batches.run_bounds(parts[order])
+    for start, stop in zip(cuts, cuts[1:]):
+        yield int(parts[order[start]]), places[order[start:stop]]
+
+
 def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:
     if not len(ascending):
         return np.full(len(values), -1)

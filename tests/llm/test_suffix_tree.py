@@ -70,6 +70,22 @@ def test_scores_equal_plain_counting_and_every_state_sums_to_one(spark, texts, m
         assert found[at][1:3] == (len(steps(text)), sum(token in vocabulary for _, token in steps(text)))
 
 
+def test_a_context_seen_four_times_counts_however_large_the_corpus_is(spark):
+    filler = [" ".join(["n0"] * 10_000)] * 100
+    learned = SuffixTreeModel.fit(corpus(spark, [*filler, *["rare pair"] * 4, *["odd couple"] * 3]))
+    found = by_key(learned.score(corpus(spark, ["new rare pair", "new odd couple"])), "doc_id")
+    assert found[0].score > found[1].score + 8
+
+
+@pytest.mark.parametrize("trunk_share", [0.02, 0.3, 1.0])
+def test_scores_do_not_depend_on_where_the_trunk_ends(spark, texts, model, trunk_share):
+    branched = SuffixTreeModel.fit(corpus(spark, texts), trunk_share=trunk_share, shard_tokens=2_000)
+    assert len(branched.tree.keys) < len(model.tree.keys) / 4
+    docs = odd_corpus(spark, [*ODD_TEXTS, *texts[:50], "A b c x", "a b c y new"])
+    found, expected = (np.array(sorted(each.score(docs).collect())) for each in (branched, model))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_the_job_equals_sql_and_beats_word_frequencies_on_unseen_texts(spark, data_dir):
     docs, scored = jobs.read(spark, data_dir), jobs.score_with_suffix_tree(spark, data_dir).toArrow()
     expected = run_sql(jobs_sql.WORD_FREQUENCY_SCORES, documents=docs, held_out=docs.where(jobs.held_out(7, 2)))
