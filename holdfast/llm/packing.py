@@ -6,19 +6,26 @@ After Staniszewski et al., "Structured packing in LLM training improves long con
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Words, offsets, ranges
-from holdfast.llm.frames import Columns, map_slices, parts_for, text_bytes
+from holdfast.llm.batches import Words, offsets, owners, pack, ranges, run_bounds, shard_of, unpack
+from holdfast.llm.frames import PACKED, Columns, map_groups, map_slices, pack_by_id, parts_for, stored, text_bytes
 from holdfast.llm.tokenizing import Tokenizer
 from holdfast.operators.ranking import MAX_SLICES, Slices
+from holdfast.session import parallelism
 
 SHARD_BYTES = 8 << 20
+# Packed postings are small beside their texts, so one task counts as many as this number of shards have.
+SHARDS_PER_COUNT = 16
 BM25_K1 = 1.2
 BM25_B = 0.75
+# A term in a larger share of a shard's documents has a weight for each of them, which adds up faster than postings.
+DENSE_SHARE = 1 / 16
 
 _AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]{}"
 _PIECES = (
@@ -39,8 +46,9 @@ def pack_by_retrieval(
 
     The corpus is dealt into shards of about ``shard_bytes`` of text, each with a BM25 index of its own. A seed
     document opens a window, and its best unused neighbours fill it. The neighbour that overflows is cut, and its
-    rest seeds the next window. So only the last sequence of a shard needs padding. Shards are random, or, if
-    ``order`` is given, consecutive stretches of that order, which ascending ``sequence_id`` then follows.
+    rest seeds the next window. So only the last sequence of a shard needs padding. Shards are consecutive stretches
+    of ``order``, which ascending ``sequence_id`` follows. Without one, they follow the :func:`lexical_keys` of the
+    whole corpus, which bring related documents into the same shard, though not always a seed's best neighbour.
     Every term of the seed counts, and every unused document of the shard is a candidate. Only if ``max_postings`` is
     given, a term in more documents of a shard is a stop word there, which changes who meets and never what is packed.
 
@@ -52,11 +60,17 @@ def pack_by_retrieval(
     if window < 1:
         raise ValueError("the window must hold at least one token")
     tokenizer = Tokenizer.load(docs.sparkSession, tokenizer_path)
-    doc_id = F.col("doc_id").cast("long")
-    keys = {f"key_{number}": key for number, key in enumerate(order or [F.xxhash64(doc_id, "text")])}
-    rows = docs.select(doc_id.alias("doc_id"), "text", *(key.alias(name) for name, key in keys.items()))
+    given = {f"key_{number}": key for number, key in enumerate(order)}
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *(key.alias(name) for name, key in given.items()))
     total = rows.count()
-    slices = Slices.sampled(rows, list(keys), total, min(parts_for(text_bytes(rows), shard_bytes), total, MAX_SLICES))
+    shards = min(parts_for(text_bytes(rows), shard_bytes), total, MAX_SLICES)
+    if given:
+        keys, slices = list(given), Slices.sampled(rows, list(given), total, shards)
+    else:
+        rows, keys = rows.withColumn("hash", F.xxhash64("doc_id", "text")), ["commonest", "heaviest", "hash"]
+        lexical = stored(lexical_keys(rows, tokenizer, total, shards), total)
+        rows, distinct = rows.join(lexical, "hash", "left"), lexical.count()
+        slices = Slices.sampled(lexical, keys, distinct, min(shards, distinct))
     dealt = slices.assign(rows).repartitionById(slices.count, "_slice").sortWithinPartitions(*keys, "doc_id")
     # A slice that came out too large becomes several shards, which number their entries and sequences in turn.
     used: dict[int, tuple[int, int]] = {}
@@ -89,6 +103,58 @@ def pack_by_retrieval(
     return map_slices(dealt.select("_slice", "doc_id", "text"), pack_shard, _PIECES, shard_bytes * 3 // 2)
 
 
+def lexical_keys(rows: DataFrame, tokenizer: Tokenizer, total: int, shards: int) -> DataFrame:
+    """``commonest, heaviest, hash``: a sort key for each ``hash`` of the ``total`` rows, made from the whole ``text``.
+
+    ``heaviest`` stands for the term with the highest BM25 weight, under the document frequencies of all rows, among
+    those that the text shares with another; 0 if there is none. Texts that agree in it form a group. ``commonest``
+    stands for the term that most texts of the group repeat most, which sets groups of one language side by side.
+    """
+    parts = max(parts_for(shards, SHARDS_PER_COUNT), min(shards, parallelism(rows.sparkSession)))
+
+    def postings(batch: pa.RecordBatch) -> Iterator[Columns]:
+        words = _terms(tokenizer.pre_tokens(batch["text"]))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.distinct.cast(pa.binary()).to_numpy(False)), np.uint64)
+        terms, ranks = np.unique(hashes, return_inverse=True)
+        pairs, counts = np.unique(ranks[words.codes] << 32 | words.rows, return_counts=True)
+        codes, holders, names = pairs >> 32, pairs & 0xFFFFFFFF, terms.astype(np.uint32)
+        commonest = _greatest(holders, _weighted(counts, names[codes]), len(batch)).astype(np.uint32)
+        part, ids, blocks = shard_of(terms, parts)[codes], batch["hash"].to_numpy(), []
+        cuts = run_bounds(part)
+        for own in map(slice, cuts, cuts[1:]):
+            present, runs = np.bincount(holders[own], minlength=len(batch)) > 0, run_bounds(codes[own])
+            small = (each.astype(np.int32) for each in (np.diff(runs), offsets(present)[holders[own]], counts[own]))
+            blocks.append(pack(terms[codes[own][runs[:-1]]], *small, ids[present], commonest[present]))
+        yield {"part": part[cuts[:-1]], "block": blocks}
+
+    def weigh(blocks: pa.Table) -> Columns:
+        every, sizes = map(np.concatenate, zip(*(unpack(block.as_py())[:2] for block in blocks["block"])))
+        codes, _ = pd.factorize(every)
+        frequencies, found = np.bincount(codes, sizes), []
+        rarity = _rarity(frequencies, total) * (frequencies > 1)
+        for block in blocks["block"]:
+            terms, runs, holders, counts, ids, commonest = unpack(block.as_py())
+            own, codes, term = rarity[codes[: len(terms)]], codes[len(terms) :], owners(runs)
+            names = terms.astype(np.uint32) * (own > 0)
+            weighted = _weighted(own[term] * counts / (counts + BM25_K1), names[term])
+            found.append((ids, _greatest(holders, weighted, len(ids)), commonest))
+        return pack_by_id(parts, *map(np.concatenate, zip(*found)))
+
+    def choose(blocks: pa.Table) -> Columns:
+        ids, weighted, commonest = map(np.concatenate, zip(*(unpack(block.as_py()) for block in blocks["block"])))
+        codes, distinct = pd.factorize(ids)
+        best = (_greatest(codes, values, len(distinct)).astype(np.uint32) for values in (commonest, weighted))
+        return dict(zip(["commonest", "heaviest"], best), hash=distinct)
+
+    # A space gives a null or empty text the one term that it needs to get a key.
+    texts = rows.select("hash", F.when(F.col("text") != "", F.col("text")).otherwise(" ").alias("text"))
+    dealt = map_slices(texts, postings, PACKED, SHARD_BYTES).repartitionById(parts, "part")
+    weighed = map_groups(dealt, ["part"], weigh, PACKED).repartitionById(parts, "part")
+    keys = stored(map_groups(weighed, ["part"], choose, "commonest long, heaviest long, hash long"), total)
+    groups = keys.groupBy("heaviest").agg(F.mode("commonest", deterministic=True).alias("commonest"))
+    return keys.drop("commonest").join(groups, "heaviest").select("commonest", "heaviest", "hash")
+
+
 def sequences(pieces: DataFrame) -> DataFrame:
     """``sequence_id, n_tokens, doc_ids, lengths, ids``: the pieces joined into the rows that a trainer reads."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
@@ -118,17 +184,25 @@ class Bm25Index:
 
         lengths = np.diff(terms.bounds)
         damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / (lengths.mean() or 1))
-        rarity = np.log1p((self.size - postings + 0.5) / (postings + 0.5))
-        weights = rarity[codes] * counts * (BM25_K1 + 1) / (counts + damping[rows])
-        by_term = np.argsort(codes, kind="stable")
-        self._rows, self._weights, self._starts = rows[by_term], weights[by_term], offsets(self._postings)
+        weights = _rarity(postings, self.size)[codes] * counts * (BM25_K1 + 1) / (counts + damping[rows])
         self._terms, self._bounds = codes, np.searchsorted(rows, np.arange(self.size + 1))
 
+        is_dense = self._postings > DENSE_SHARE * self.size
+        self._lines, self._postings, dense = offsets(is_dense), self._postings * ~is_dense, is_dense[codes]
+        self._dense = np.zeros((self._lines[-1], self.size))
+        self._dense[self._lines[codes[dense]], rows[dense]] = weights[dense]
+        by_term = np.flatnonzero(~dense)[np.argsort(codes[~dense])]
+        self._rows, self._weights, self._starts = rows[by_term], weights[by_term], offsets(self._postings)
+
     def scores(self, row: int) -> np.ndarray:
         """Every document's score for the query made of all distinct terms of ``row``."""
         query = self._terms[self._bounds[row] : self._bounds[row + 1]]
-        hits = ranges(self._starts[query], self._postings[query])
-        return np.bincount(self._rows[hits], self._weights[hits], self.size)
+        postings = self._postings[query]
+        hits = ranges(self._starts[query], postings)
+        scores = np.bincount(self._rows[hits], self._weights[hits], self.size).astype(np.float64, copy=False)
+        for line in self._lines[query[postings == 0]].tolist():
+            scores += self._dense[line]
+        return scores
 
 
 def retrieval_order(index: Bm25Index, sizes: np.ndarray, identities: np.ndarray, window: int) -> np.ndarray:
@@ -147,6 +221,21 @@ def retrieval_order(index: Bm25Index, sizes: np.ndarray, identities: np.ndarray,
     return np.array(chain)
 
 
+def _rarity(frequencies: np.ndarray, documents: int) -> np.ndarray:
+    return np.log1p((documents - frequencies + 0.5) / (frequencies + 0.5))
+
+
+def _weighted(weights: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Numbers that sort by weight, which must not be negative, and then by the name in their low 32 bits."""
+    return weights.astype(np.float32).view(np.uint32).astype(np.uint64) << 32 | names
+
+
+def _greatest(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    greatest = np.zeros(size, values.dtype)
+    np.maximum.at(greatest, groups, values)
+    return greatest
+
+
 def _token_ids(words: Words, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one array, and the offsets of the texts in it."""
     encoded = tokenizer.encode_cached(words.distinct).take(words.codes)

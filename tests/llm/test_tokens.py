@@ -98,6 +98,17 @@ def test_documents_on_one_topic_share_windows_and_an_order_is_followed(spark):
     assert len(stretches) > 4 and (np.diff(stretches) <= 0).all()
 
 
+def test_small_topics_stay_together_over_many_shards(spark):
+    chance = random.Random(2)
+    passages = [[f"t{topic}w{word}" for word in range(6)] for topic in range(150)]
+    texts = [" ".join([*prose(chance, 20, vocabulary=12), f"own{n}", *passages[n % 150]]) for n in range(600)]
+    pieces = pack(corpus(spark, texts), window=512, shard_bytes=4_000).toPandas()
+    topics, shards = pieces.doc_id % 150, pieces.sequence_id // 2**32
+    assert shards.nunique() >= 15
+    assert (shards.groupby(topics).nunique() == 1).mean() > 0.8
+    assert (pieces.sequence_id.groupby(topics).nunique() < 4).mean() > 0.8
+
+
 def test_terms_that_hundreds_of_documents_share_still_bring_them_together(spark):
     docs = corpus(spark, [["sail mast keel", "oven flour yeast"][n % 2] for n in range(600)])
     topics = [row.doc_id % 2 for row in pack(docs, window=64).orderBy("sequence_id", "offset").collect()]
