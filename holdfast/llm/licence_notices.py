@@ -101,6 +101,27 @@ NOTICES = {
     ],
 }
 
+# The names by which short statements call the families.
+SHORT_NAMES = {
+    "AGPL": ["AGPL"],
+    "Apache": ["Apache", "Apache 2.0"],
+    "BSD": ["BSD"],
+    "CC-BY": ["CC BY"],
+    "CC-BY-NC": ["CC BY-NC"],
+    "CC-BY-ND": ["CC BY-ND"],
+    "CC-BY-SA": ["CC BY-SA"],
+    "GPL": ["GPL"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL"],
+    "MIT": ["MIT"],
+    "MPL": ["MPL"],
+    "public-domain": ["CC0"],
+}
+# These teach the classifier, but confirm nothing: ordinary prose too easily holds most of so few words.
+SHORT_STATEMENTS = ["Licensed under {}", "Released under {}", "{} License", "License: {}"]
+# The same words where they state no licence.
+MENTIONS = ["the {}", "{} ... the license"]
+
 # Other ways to open a notice that begins with the first of these.
 OPENINGS = [
     "Licensed under",

@@ -1,8 +1,8 @@
 """Finding licence notices with a trained paragraph classifier. All of it runs in the JVM, as DataFrame operations.
 
 A multinomial logistic regression on the presence of words and word pairs tells licence families, other licence
-statements (``unknown``) and ordinary prose (``none``) apart. It learns from damaged copies of known notices and from
-prose of the corpus itself, so it needs no labelled documents.
+statements (``unknown``) and ordinary prose (``none``) apart. It learns from damaged copies of known notices and
+short statements, and from prose of the corpus itself, so it needs no labelled documents.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.values import constant
 from holdfast.llm.frames import one_row_per_id, stored
-from holdfast.llm.licence_notices import NOTICES, OPENINGS, UNKNOWN
+from holdfast.llm.licence_notices import MENTIONS, NOTICES, OPENINGS, SHORT_NAMES, SHORT_STATEMENTS, UNKNOWN
 from holdfast.operators.columns import small_table
 
 NONE = "none"
@@ -31,6 +31,8 @@ TEMPERATURES = [0.4, 0.5, 0.65, 0.8, 1.0, 1.25, 1.6, 2.0]
 # The share of right predictions on held-out examples that may fall below the threshold and so become unknown.
 MISS_RATE = 0.05
 MIN_SIMILARITY = 0.6
+# From this probability of stating any licence, a paragraph is a finding even if it resembles no notice.
+MIN_CONFIDENCE = 0.95
 
 
 @dataclass(frozen=True)
@@ -55,23 +57,36 @@ class LicenceScanner:
         """
         spark, classes = docs.sparkSession, list(dict.fromkeys([NONE, UNKNOWN, *notices]))
         worded = [
-            {"label": classes.index(family), "text": wording}
+            {"label": classes.index(family), "text": wording, "confirms": True}
             for family, texts in notices.items()
             for text in texts
             for wording in dict.fromkeys(text.replace(OPENINGS[0], opening) for opening in OPENINGS)
         ]
-        known = _ngram_sets(small_table(spark, worded, "label int, text string"), "label").orderBy("text").collect()
-        every = sorted({ngram for notice in known for ngram in notice.ngrams})
-        prose, paragraphs = _prose(docs, every, [notice.ngrams for notice in known], max_prose)
+        short = [(family, name) for family in notices for name in SHORT_NAMES.get(family, [])]
+        worded += [
+            {"label": label, "text": form.format(name), "confirms": False}
+            for family, name in short
+            for label, forms in [(classes.index(family), SHORT_STATEMENTS), (0, MENTIONS)]
+            for form in forms
+        ]
+        worded += [{"label": 0, "text": opening, "confirms": False} for opening in OPENINGS if opening.count(" ") == 1]
+        table = small_table(spark, worded, "label int, text string, confirms boolean")
+        known = _ngram_sets(table, "label", "confirms").orderBy("text", "label", "confirms").collect()
+        stating = [notice.ngrams for notice in known if notice.label]
+        every = sorted({ngram for notice in stating for ngram in notice})
+        prose, paragraphs = _prose(docs, every, stating, max_prose)
         common = prose.select(F.explode("ngrams")).groupBy("col").count()
         common = common.where(F.col("count") > max(2, MAX_PROSE_SHARE * paragraphs)).collect()
         ngrams = sorted(set(every) - {row.col for row in common})
 
         number = {ngram: at for at, ngram in enumerate(ngrams)}
-        templates = [[] for _ in classes]
+        templates, taught = [[] for _ in classes], [[] for _ in classes]
         for notice in known:
-            templates[notice.label].append(sorted(number[ngram] for ngram in notice.ngrams if ngram in number))
-        examples = stored(_examples(prose, ngrams, templates))
+            features = sorted(number[ngram] for ngram in notice.ngrams if ngram in number)
+            taught[notice.label].append(features)
+            if notice.confirms:
+                templates[notice.label].append(features)
+        examples = stored(_examples(prose, ngrams, taught))
         vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, range(len(ngrams)))), "names", "vector")
         training = examples.where("NOT held_out").withColumn("names", F.col("features").cast("array<string>"))
         regression = LogisticRegression(
@@ -87,7 +102,8 @@ class LicenceScanner:
 
         Paragraphs count from 0. ``similarity`` is the largest share of a notice of the predicted class that the
         paragraph contains. The family is ``unknown`` if the probability is below the threshold or no notice confirms
-        it. A paragraph that resembles no notice of any class is no finding.
+        it. A paragraph that resembles no notice of any class is a finding only if the classifier is confident that it
+        states some licence.
         """
         return self._findings(one_row_per_id(docs, "text"))
 
@@ -117,23 +133,22 @@ class LicenceScanner:
     def _findings(self, docs: DataFrame) -> DataFrame:
         numbered = F.posexplode(constant(self.ngrams, "array<long>")).alias("feature", "ngram")
         vocabulary = docs.sparkSession.range(1, numPartitions=1).select(numbered)
-        # A paragraph without any feature drops out here: it resembles no notice.
+        # A paragraph without any feature drops out here: nothing in it speaks of a licence.
         paragraphs = (
             _ngrams(_paragraphs(docs, "doc_id"), "doc_id", "paragraph")
             .join(F.broadcast(vocabulary), "ngram")
             .groupBy("doc_id", "paragraph")
             .agg(F.sort_array(F.collect_set("feature")).alias("features"))
         )
-        fewest = min(len(notice) for notices in self.templates for notice in notices)
-        telling = paragraphs.where(F.size("features") >= math.ceil(MIN_SIMILARITY * fewest))
         templates = constant(self.templates, "array<array<array<int>>>")
         similarities = F.transform(templates, lambda notices: _best_containment(notices, F.col("features")))
-        judged = self._predicted(telling).where("predicted > 0").withColumn("similarities", similarities)
+        judged = self._predicted(paragraphs).where("predicted > 0").withColumn("similarities", similarities)
         similarity = F.get("similarities", F.col("predicted"))
         confirmed = (F.col("probability") >= self.threshold) & (similarity >= MIN_SIMILARITY)
         name = F.get(constant(self.classes, "array<string>"), F.col("predicted"))
         family = F.when(confirmed, name).otherwise(UNKNOWN)
-        return judged.where(F.array_max("similarities") >= MIN_SIMILARITY).select(
+        confident = 1 - _softmax_at(F.get("logits", 0), self.temperature) >= MIN_CONFIDENCE
+        return judged.where(confident | (F.array_max("similarities") >= MIN_SIMILARITY)).select(
             "doc_id", "paragraph", family.alias("family"), "probability", similarity.alias("similarity")
         )
 

@@ -109,6 +109,15 @@ def test_notices_in_unseen_wordings_are_told_apart(spark, scanner):
     assert {text: found[at].family for at, text in enumerate(cases)} == cases
 
 
+def test_short_statements_are_reported_though_no_notice_confirms_them(spark, scanner):
+    # All of these are made up for the test.
+    stated = ["Licensed under MIT", "Licensed under Apache 2.0", "MIT License", "License: BSD", "Apache License 2.0"]
+    ordinary = ["He lost the license.", "The book was published under a pen name.", "Version 2.0 of the game is out."]
+    found = by_key(scanner.scan(corpus(spark, [*stated, *ordinary])), "doc_id")
+    expected = dict.fromkeys(stated, "unknown") | dict.fromkeys(ordinary, "none")
+    assert {text: found[at].family for at, text in enumerate(expected)} == expected
+
+
 def test_every_paragraph_is_scanned_and_odd_texts_state_no_licence(spark, scanner):
     twice = f"Released under the MIT License.\n{ODD_TEXTS[-1]}\n\nLicensed under the Apache License, Version 2.0."
     found = by_key(scanner.scan(odd_corpus(spark, [*ODD_TEXTS, twice])), "doc_id")
