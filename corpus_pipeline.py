@@ -16,6 +16,8 @@ from holdfast.llm.tokenizing import tokenizer_path
 
 # Low enough for a text that is evenly divided among three known languages.
 MIN_LANGUAGE_SCORE = 0.3
+# In nats per letter against the training texts. Low enough for short texts with names, keys or a foreign line.
+MIN_LANGUAGE_LIKELIHOOD = -1.5
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,7 +30,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = jobs.language_model(spark, sf_dir)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(model.identify("text")["score"] >= MIN_LANGUAGE_SCORE)
+    # The score only compares the learned languages with each other; the likelihood tells whether any of them fits.
+    fits = model.likelihood("text") >= MIN_LANGUAGE_LIKELIHOOD
+    return docs.where(fits & (model.identify("text")["score"] >= MIN_LANGUAGE_SCORE))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

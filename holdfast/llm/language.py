@@ -76,6 +76,14 @@ class LanguageModel:
         """
         return per_text(text, lambda texts: self._identify(texts, switch_penalty), _RESULT)
 
+    def likelihood(self, text: Column | str) -> Column:
+        """The log-likelihood per letter, less that of the training texts: near 0 in a learned language, else far below.
+
+        Each word is judged by the language of its script that suits it best, so mixing languages costs nothing. Words
+        in a script that no language uses are left out, and a text without any other word gets 0.
+        """
+        return per_text(text, self._likelihood, "double")
+
     def word_scores(self, runs: LetterRuns) -> np.ndarray:
         """Languages by words: how much worse than the word's best candidate each language explains it."""
         buckets, starts = _ngram_buckets(runs.words.distinct)
@@ -87,6 +95,21 @@ class LanguageModel:
         scores = np.where(candidates, behind.clip(-MAX_WORD_EVIDENCE), _RULED_OUT * candidates.any(0))
         return scores.astype(np.float32).take(runs.words.codes, axis=1)
 
+    def _likelihood(self, texts: pa.Array) -> pa.Array:
+        runs = letter_runs(texts)
+        buckets, starts = _ngram_buckets(runs.words.distinct)
+        places = np.diff(starts)
+        scripts, best = np.zeros(len(places), np.uint8), np.full(len(places), -np.inf)
+        scripts[runs.words.codes] = runs.scripts
+        for weights, written_in in zip(self.weights, self.scripts):
+            usual = ((np.exp(weights) - SMOOTHING / _BUCKETS) * weights).sum() / (1 - SMOOTHING)
+            own = np.add.reduceat(weights.take(buckets).mean(0), starts[:-1]) - usual * places
+            np.maximum(best, own, out=best, where=written_in[scripts])
+        known = self.scripts.any(0)[runs.scripts]
+        rows, codes = runs.words.rows[known], runs.words.codes[known]
+        totals, letters = (np.bincount(rows, values[codes], len(texts)) for values in (best, places))
+        return pa.array(totals / letters.clip(1))
+
     def _identify(self, texts: pa.Array, switch_penalty: float) -> pa.Array:
         if not self.languages:
             blank = LanguageModel([UNDETERMINED], np.zeros((1, _BUCKETS)), np.zeros((1, OTHER_SCRIPT + 1), bool))

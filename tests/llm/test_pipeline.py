@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from holdfast.llm import jobs, jobs_sql
 from holdfast.llm.frames import stored
-from tests.llm.corpora import ODD_TEXTS, odd_corpus, run_sql
+from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +36,21 @@ def test_the_filters_drop_toxic_and_letterless_texts_and_keep_clean_ones(spark,
     assert kept.isdisjoint(-1 - at for at, text in enumerate(ODD_TEXTS) if not any(map(str.isalpha, text or "")))
 
 
+def test_unlearned_languages_and_junk_go_though_their_script_is_known(spark, small_dir):
+    # Made up for the test: Polish, Finnish and random letters.
+    foreign = [
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi do małej restauracji przy rynku",
+        "Eilen illalla menimme ystävien kanssa pieneen ravintolaan torin laidalla",
+        "xkqzv wjfpb mgyqx zzkvw qpfjx bvxkq",
+    ]
+    examples = jobs.read(spark, small_dir).groupBy("lang").agg(F.max_by("text", F.length("text"))).orderBy("lang")
+    learned = [text[:400] for _, text in examples.collect()]
+    learned.append(" ".join(learned[:2]))
+    kept = corpus_pipeline.keep_known_languages(spark, corpus(spark, [*foreign, *learned, None]), small_dir)
+    assert sorted(row.text for row in kept.collect()) == sorted(learned)
+    assert corpus_pipeline.keep_known_languages(spark, corpus(spark, [None, "42"]), small_dir).isEmpty()
+
+
 def test_one_document_of_each_group_stays(stages):
     groups = run_sql(jobs_sql.NEAR_DUPLICATE_GROUPS, documents=stages["language_id"].dropna(subset="doc_id"))
     kept = sorted(row.doc_id for row in stages["near_duplicates"].collect())
