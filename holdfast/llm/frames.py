@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from holdfast.llm.batches import SLICE_BYTES, pack, run_bounds, scramble, shard_of, text_slices, unpack
 from holdfast.operators import skew
-from holdfast.session import parallelism, shared_folder
+from holdfast.session import configured, parallelism, shared_folder
 from holdfast.workers import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -24,21 +24,30 @@ ROWS_PER_FILE = 1_000_000
 CHARACTER_SLICE_BYTES = SLICE_BYTES // 2
 PACKED = "part int, block binary"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 type Columns = Mapping[str, Any]
 
 
-def stored(df: DataFrame, rows: int | None = None) -> DataFrame:
+def stored(df: DataFrame, rows: int | None = None, folder: str | None = None) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back: compact, and safe from lost executors.
 
-    For a narrow table, a bound on its ``rows`` keeps it from being written as many tiny files.
+    For a narrow table, a bound on its ``rows`` keeps it from being written as many tiny files. A ``folder`` takes
+    the place of the shared one.
     """
     if rows is not None:
         df = df.coalesce(max(parallelism(df.sparkSession), parts_for(rows, ROWS_PER_FILE)))
-    path = f"{shared_folder(df.sparkSession)}/holdfast/corpus-{uuid.uuid4().hex}"
+    path = f"{folder or shared_folder(df.sparkSession)}/holdfast/corpus-{uuid.uuid4().hex}"
     df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Like :func:`stored`, but Spark frees the shuffles behind ``df`` at once, not at some later garbage collection."""
+    with configured(df.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        return stored(df, folder=folder)
+
+
 def one_row_per_id(df: DataFrame, *columns: str, key: str = "doc_id") -> DataFrame:
     """The ``key`` and ``columns`` of the rows that have a key. Of rows that share one, the greatest stays.
 

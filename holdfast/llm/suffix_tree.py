@@ -8,12 +8,15 @@ The tree is held in two parts, and no score depends on where they meet. The *tru
 number is bounded, and is broadcast. The counts of what follows them lie in a table that is sharded by the following
 token. Every other context belongs to a *branch*, whose root is its shortest suffix outside the trunk. Branches grow
 with the corpus, and lie in a table that is sharded by their roots. Tokens to be scored are shuffled to both tables.
+
+A token with its context takes several times the room of its text. So the large shuffles run in *waves*, each of which
+frees its files before the next one starts.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import batched
 from typing import Self
 
@@ -34,11 +37,16 @@ from holdfast.llm.frames import (
     one_row_per_id,
     pack_by_id,
     parts_for,
-    stored,
+    stored_alone,
     sum_by_id,
 )
+from holdfast.session import shared_folder
+from holdfast.sources.files import scratch_folder
 
 SHARD_TOKENS = 2_000_000
+# A wave of training reads all texts for some of the branches; one of scoring reads the whole model for some texts.
+TRAINING_WAVES = 2
+MIN_SCORING_WAVES = 3
 # The weights that a state may give its parent's distribution, as multiples of its own number of observations.
 # One more observation is always added, which is all that a context with a certain continuation needs.
 PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
@@ -92,6 +100,17 @@ class Tree:
             states = np.where(self.retained[states], states, self.parent[states])
         return states
 
+    def codes(self, states: np.ndarray) -> np.ndarray:
+        """Short names for the tokens of a :meth:`walk`: 1 plus the state whose context is the token alone, if any."""
+        return np.roll(self._newest_code[states], -1)
+
+    @cached_property
+    def _newest_code(self) -> np.ndarray:
+        states = np.arange(len(self.keys))
+        for _ in range(self.depth[-1]):
+            states = np.where(self.depth[states] > 1, self.parent[states], states)
+        return _narrow(states + 1)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
@@ -195,7 +214,7 @@ class SuffixTreeModel:
         """
         texts = docs.select("text")
         tree, parts = _trunk(texts, depth, trunk_share, min_count, shard_tokens)
-        counts = stored(_count_followers(texts, tree, parts))
+        counts = stored_alone(_count_followers(texts, tree, parts))
 
         def sizes(shard: Counts) -> np.ndarray:
             return np.stack([np.bincount(shard.states, weights, len(tree.keys)) for weights in (shard.amounts, None)])
@@ -214,8 +233,16 @@ class SuffixTreeModel:
             retained[tree.parent[retained]] = True
         fitted = replace(fitted, retained=retained)
 
-        grown = stored(_grow_branches(texts, tree, int(parts[-1]), depth, min_count))
-        branches = stored(_weigh_branches(grown, _inherited(grown, fitted, counts, parts), parts, min_divergence))
+        spark, tasks = docs.sparkSession, int(parts[-1])
+
+        def learn_branches(wave: int) -> DataFrame:
+            chosen = range(wave, tasks, TRAINING_WAVES)
+            with scratch_folder(spark, shared_folder(spark)) as folder:
+                grown = stored_alone(_grow_branches(texts, tree, tasks, chosen, depth, min_count), folder)
+                inherited = _inherited(grown, fitted, counts, parts)
+                return stored_alone(_weigh_branches(grown, inherited, parts, min_divergence))
+
+        branches = reduce(DataFrame.union, map(learn_branches, range(min(tasks, TRAINING_WAVES))))
         marks = np.zeros(1 << 64 - _MARK_SHIFT - 3, np.uint8)
         for start, stretch in branches.select("marks_start", "marks").collect():
             marks[start : start + len(stretch)] |= np.frombuffer(stretch, np.uint8)
@@ -250,9 +277,10 @@ class SuffixTreeModel:
                 dealt.append((part, Counts(distinct, entries[order[chosen]], numbers).pack(), present, False))
             cells = (roots >> _MARK_SHIFT).view(np.int64)
             marked = (roots != 0) & (marks.value[cells >> 3] >> (cells & 7) & 1 > 0)
-            for part, places in _deal_by_root(roots, np.flatnonzero(marked), tasks):
-                present, numbers = documents(places)
-                dealt.append((part, _pack_windows(tree, tokens, places, states[places], depth, numbers), present, True))
+            codes = tree.codes(states)
+            for part, at in _deal_by_root(roots, np.flatnonzero(marked), tasks):
+                present, numbers = documents(at)
+                dealt.append((part, _pack_windows(tree, tokens, codes, at, states[at], depth, numbers), present, True))
             yield dict(zip(["part", "block", "ids", "branch"], map(list, zip(*dealt))))
 
         def answer(model: pa.Table, asked: pa.Table) -> Columns:
@@ -268,10 +296,19 @@ class SuffixTreeModel:
                 answers.append((*batches.unpack(ids.as_py()), *sums))
             return pack_by_id(tasks, *map(np.concatenate, zip(*answers)))
 
-        asked = map_slices(one_row_per_id(docs, "text"), requests, f"{PACKED}, ids binary, branch boolean")
-        model = _replicas(self.counts, parts).withColumn("branch", F.lit(False))
-        answers = map_pairs(model.union(self.branches.withColumn("branch", F.lit(True))), asked, tasks, answer, PACKED)
-        return sum_by_id(answers, tasks, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        rows = one_row_per_id(docs, "text")
+        trunk = _replicas(self.counts, parts).withColumn("branch", F.lit(False))
+        model = trunk.union(self.branches.withColumn("branch", F.lit(True)))
+        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        # With more tasks, blocks pack less tightly and each document gets more answers.
+        waves = min(tasks, max(MIN_SCORING_WAVES, tasks.bit_length() - 3))
+
+        def score_wave(wave: int) -> DataFrame:
+            chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
+            asked = map_slices(chosen, requests, f"{PACKED}, ids binary, branch boolean")
+            return stored_alone(sum_by_id(map_pairs(model, asked, tasks, answer, PACKED), tasks, columns))
+
+        return reduce(DataFrame.union, map(score_wave, range(waves)))
 
 
 def _trunk(
@@ -301,7 +338,7 @@ def _trunk(
         return found
 
     reported = map_slices(texts, surpluses, "depth int, key long, parent long, surplus double")
-    contexts = stored(reported.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
+    contexts = stored_alone(reported.groupBy("depth", "key", "parent").agg(F.sum("surplus").alias("surplus")))
     tokens = contexts.where("depth = 0").agg(F.sum("surplus")).first()[0] or 0
     least = max(min_count, trunk_share * tokens) - trunk_share / 2 * tokens
     # The tolerance shrinks with depth, so that rounding can never keep a context and drop its parent.
@@ -372,19 +409,21 @@ def _replicas(counts: DataFrame, parts: np.ndarray) -> DataFrame:
     return map_batches(counts, copies, PACKED)
 
 
-def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, depth: int, min_count: int) -> DataFrame:
+def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, chosen: range, depth: int, min_count: int) -> DataFrame:
     """``part, block, questions``: all contexts outside the trunk that occur ``min_count`` times, and what follows them.
 
     ``questions`` are the pairs of token and trunk state that the roots inherit from. For each step from the roots,
     ``block`` has the keys of its contexts, and each entry's context, entry or question of the step before, and count.
+    Only the branches of the ``chosen`` tasks are grown.
     """
     shared = texts.sparkSession.sparkContext.broadcast(tree)
 
     def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
         tokens, _ = _tokens(batch["text"])
         states, roots = shared.value.walk(tokens, depth)
-        dealt = dict(_deal_by_root(roots, np.flatnonzero(roots), tasks))
-        blocks = [_pack_windows(shared.value, tokens, places, states[places], depth) for places in dealt.values()]
+        dealt = {part: at for part, at in _deal_by_root(roots, np.flatnonzero(roots), tasks) if part in chosen}
+        codes = shared.value.codes(states)
+        blocks = [_pack_windows(shared.value, tokens, codes, at, states[at], depth) for at in dealt.values()]
         yield {"part": list(dealt), "block": blocks}
 
     def often(keys: np.ndarray) -> np.ndarray:
@@ -392,7 +431,7 @@ def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, depth: int, min_cou
         return np.flatnonzero(np.bincount(codes)[codes] >= min_count)
 
     def per_part(blocks: pa.Table) -> Columns:
-        unpacked = (_unpack_windows(block.as_py()) for block in blocks["block"])
+        unpacked = (_unpack_windows(shared.value, block.as_py()) for block in blocks["block"])
         windows, states = (np.concatenate(column, axis=-1) for column in zip(*unpacked))
         kept = often(batches.scramble(shared.value.keys)[states] + windows[1])
         windows, states = windows[:, kept], states[kept]
@@ -502,7 +541,7 @@ def _score_block(tree: Tree, counts: Counts, asked: Counts) -> tuple[np.ndarray,
 
 def _score_windows(tree: Tree, index: pd.Index, weights: np.ndarray, block: bytes) -> tuple[np.ndarray, ...]:
     """What the branches add to the sums of :func:`_score_block`. ``weights`` end in a 0 for keys not in ``index``."""
-    windows, states, documents = _unpack_windows(block)
+    windows, states, documents = _unpack_windows(tree, block)
     keys, added = tree.keys[states], np.zeros(len(states))
     for oldest in windows[1:]:
         places = np.flatnonzero(oldest)
@@ -518,21 +557,36 @@ def _pair_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
 
 
 def _pack_windows(
-    tree: Tree, tokens: np.ndarray, places: np.ndarray, states: np.ndarray, depth: int, *more: np.ndarray
+    tree: Tree,
+    tokens: np.ndarray,
+    codes: np.ndarray,
+    places: np.ndarray,
+    states: np.ndarray,
+    depth: int,
+    *more: np.ndarray,
 ) -> bytes:
-    """The token at each place, then those before its trunk state, newest first, with 0 once the context has ended."""
-    windows, inside = np.zeros((depth + 1, len(places)), np.uint64), tree.depth[states]
-    windows[0], going = tokens[places], np.ones(len(places), bool)
-    for step in range(1, depth + 1):
-        windows[step] = tokens.take(places - inside - step, mode="wrap") * going
-        going &= (windows[step] != _END) & (inside + step < depth)
-    codes, distinct = pd.factorize(windows.ravel())
-    return batches.pack(distinct, *map(_narrow, (codes, states, *more)))
+    """The token at each place, then those before its trunk state, newest first, with 0 once the context has ended.
 
-
-def _unpack_windows(block: bytes) -> tuple[np.ndarray, ...]:
-    distinct, codes, states, *more = batches.unpack(block)
-    return distinct[codes].reshape(-1, len(states)), states, *more
+    Common tokens travel as their :meth:`Tree.codes`, so that a block carries only the hashes of the rare ones.
+    """
+    inside, going = tree.depth[states], np.ones(len(places), bool)
+    sources = places - inside - np.arange(depth + 1)[:, None]
+    sources[0] = places
+    windows = codes.take(sources, mode="wrap")
+    for step in range(1, depth + 1):
+        windows[step] *= going
+        going &= (tokens.take(sources[step], mode="wrap") != _END) & (inside + step < depth)
+    rare, distinct = pd.factorize(tokens.take(sources[windows == 1], mode="wrap"))
+    # Hashes are listed as they first occur, so only a repeated one needs its number.
+    repeats = np.where(np.diff(np.maximum.accumulate(rare), prepend=-1), 0, rare + 1)
+    return batches.pack(distinct, windows.ravel(), *map(_narrow, (repeats, states, *more)))
+
+
+def _unpack_windows(tree: Tree, block: bytes) -> tuple[np.ndarray, ...]:
+    distinct, codes, repeats, states, *more = batches.unpack(block)
+    windows = tree.keys.take(codes - 1, mode="clip")
+    windows[codes == 1] = distinct[np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1]
+    return windows.reshape(-1, len(states)), states, *more
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,9 @@
 """Small file operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -38,6 +41,18 @@ def size(spark: SparkSession, folder: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder alone when the block ends."""
+    path = f"{parent}/scratch-{uuid.uuid4().hex}"
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        system.delete(location, True)
+
+
 def create_file(spark: SparkSession, path: str, content: bytes = b"") -> None:
     """Write a new file. An existing file is an error and stays as it is."""
     system, location = _locate(spark, path)

@@ -2,14 +2,19 @@
 
 import math
 import random
+import time
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import SparkFiles
 
 from holdfast.llm import batches, jobs, jobs_sql
 from holdfast.llm.suffix_tree import SuffixTreeModel
+from holdfast.session import shared_folder
+from holdfast.sources import files
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_corpus, run_sql, words_of
 from tests.support import assert_same, by_key
 
@@ -98,3 +103,16 @@ def test_without_training_texts_every_token_is_unknown(spark):
     untaught = SuffixTreeModel.fit(corpus(spark, []))
     assert untaught.score(corpus(spark, ["two words"])).collect() == [(0, 3, 0, 0.0, 0.0)]
     assert untaught.score(corpus(spark, [])).isEmpty()
+
+
+def test_training_and_scoring_leave_no_shuffle_or_scratch_files(spark, texts):
+    def shuffle_files() -> set[Path]:
+        return set(Path(SparkFiles.getRootDirectory()).parents[1].glob("blockmgr-*/*/shuffle_*.data"))
+
+    docs, earlier = corpus(spark, texts), shuffle_files()
+    learned = SuffixTreeModel.fit(docs, trunk_share=1.0, shard_tokens=6_000)
+    assert len(learned.score(docs).collect()) == len(texts)
+    time.sleep(1)
+    # What remains are the small sums that go to the driver.
+    assert sum(path.stat().st_size for path in shuffle_files() - earlier) < sum(map(len, texts))
+    assert not [name for name in files.list_names(spark, shared_folder(spark)) if name.startswith("scratch-")]
