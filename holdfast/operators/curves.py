@@ -5,6 +5,7 @@ precision: each threshold's gain in recall times its precision, without interpol
 handles one model per job and interpolates, so both are computed here from running totals over distinct scores.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +15,12 @@ from holdfast.functions.values import ratio_or_zero, zero_below
 from holdfast.operators.ranking import with_running_totals
 from holdfast.operators.skew import broadcast_if_few
 from holdfast.schema import BASE_MODELS, BASE_PROBABILITIES
-from holdfast.session import materialize
+from holdfast.session import configured, materialize, parallelism
 
 # Estimates use bins of equal width in log-odds, which are fine near 0 and 1 too: about 3,600 bins at most.
 BINS_PER_LOG_ODDS = 64
 SMALLEST_BINNED = 1e-12
+SCORES_PER_TASK = 1_000_000
 
 
 def areas(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -108,8 +110,22 @@ def ensemble_gain(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     return per_model.withColumn("gain", zero_below(lead, 1e-12))
 
 
+def tally_scores(predictions: DataFrame, groups: Sequence[str], counts: Sequence[Column]) -> DataFrame:
+    """The ``counts`` at each distinct ``score`` of each group, stored.
+
+    Nearly all scores may differ, so the number of tasks follows that of the rows, which bounds the memory of each.
+    """
+    spark, tasks = predictions.sparkSession, math.ceil(predictions.count() / SCORES_PER_TASK)
+    sized = {
+        "spark.sql.shuffle.partitions": str(max(tasks, parallelism(spark))),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, sized if tasks > 1 else {}):
+        return materialize(predictions.groupBy(*groups, "score").agg(*counts))
+
+
 def _tallies(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    return materialize(predictions.groupBy(*groups, "score").agg(*_class_counts()))
+    return tally_scores(predictions, groups, _class_counts())
 
 
 def _from_the_top(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:

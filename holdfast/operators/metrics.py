@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.quality import f2_score, meta_score
 from holdfast.functions.values import number, ratio_or_zero, zero_below
 from holdfast.operators.columns import rows_from
-from holdfast.operators.curves import areas
-from holdfast.session import materialize
+from holdfast.operators.curves import areas, tally_scores
 
 # The six quality metrics: the name in reports, and the column that holds it.
 METRICS = {
@@ -37,7 +36,7 @@ def confusion_counts() -> list[Column]:
 def evaluate(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Confusion counts and the six metrics per group. Both areas are 0 for a model without probabilities."""
     tp, fp, fn, tn = map(F.col, CONFUSION)
-    tallies = materialize(predictions.groupBy(*groups, number("probability").alias("score")).agg(*confusion_counts()))
+    tallies = tally_scores(predictions.withColumn("score", number("probability")), groups, confusion_counts())
     scored = tallies.where(F.col("score").isNotNull()).withColumns({"churned": tp + fn, "retained": fp + tn})
     curves = areas(scored.select(*groups, "score", "churned", "retained"), groups)
 

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from holdfast.operators import curves
 from holdfast.plans import desk, evaluation, experiments, exploration, messaging, preparation, splits
 
 
@@ -56,3 +57,13 @@ def test_correlations_do_not_multiply_the_customers(plan_of, job):
 
 def test_top_lists_are_not_sorted_in_full(plan_of):
     assert "TakeOrderedAndProject" in plan_of(experiments.experiment_top10)
+
+
+def test_more_scores_are_tallied_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(curves, "SCORES_PER_TASK", 100)
+    monkeypatch.setattr(curves, "areas", lambda tallies, _: tallies)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    predictions = spark.range(3_000).selectExpr("1 AS model_id", "id % 3 = 0 AS attrited", "id / 3000 AS score")
+    sizes = curves.exact_areas(predictions, ["model_id"]).rdd.glom().map(len).collect()
+    assert sum(sizes) == 3_000 and max(sizes) < 150
+    assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
