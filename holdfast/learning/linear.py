@@ -1,18 +1,26 @@
-"""The logistic baseline, fitted by Spark ML, and the weighted examples from which all models learn."""
+"""The logistic baseline, and the weighted examples from which all models learn."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schema import LABEL
+from holdfast.session import materialize
+from holdfast.workers import ship_package
 
 MAX_ITERATIONS = 5000
 TOLERANCE = 1e-9
+# A Newton step costs the square of the number of features for each row. Wider models are left to Spark ML's L-BFGS.
+MAX_NEWTON_FEATURES = 256
+MAX_NEWTON_PASSES = 100
 
 
 class LinearFit(NamedTuple):
@@ -31,17 +39,27 @@ def weighted_examples(rows: DataFrame, vector: Column, class_sizes: Sequence[int
 
 
 def fit_logistic(
-    rows: DataFrame, features: Sequence[Column], class_sizes: Sequence[int], balanced: bool = True
+    rows: DataFrame,
+    features: Sequence[Column],
+    class_sizes: Sequence[int],
+    balanced: bool = True,
+    packed: DataFrame | None = None,
 ) -> LinearFit:
     """Minimise the weighted sum of log losses plus half the sum of the squared, unscaled weights.
 
     Without both classes there is no minimum, and the result is the constant model with no objective.
+    Fits that share rows can share their :func:`packed_examples` too, and give those of ``rows`` as ``packed``.
     """
     retained, churned = map(int, class_sizes)
     if not retained or not churned:
         return LinearFit(math.log((churned + 0.5) / (retained + 0.5)), [0.0] * len(features), None)
 
     total = retained + churned
+    packed = packed_examples(rows, features, F.lit(0)) if packed is None else packed
+    if packed is not None:
+        weights = [total / (2 * size) if balanced else 1.0 for size in (retained, churned)]
+        if fit := _fit_by_newton(packed, len(features) + 1, np.array(weights)):
+            return fit
     # Spark ML minimises the mean loss, so the penalty is divided by the total weight as well.
     estimator = LogisticRegression(
         weightCol="weight", regParam=1 / total, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
@@ -49,3 +67,66 @@ def fit_logistic(
     fitted = estimator.fit(weighted_examples(rows, array_to_vector(F.array(*features)), class_sizes, balanced))
     objective = fitted.summary.objectiveHistory[-1] * total
     return LinearFit(fitted.intercept, fitted.coefficients.toArray().tolist(), objective)
+
+
+def packed_examples(rows: DataFrame, features: Sequence[Column], cell: Column) -> DataFrame | None:
+    """The rows stored as compressed matrices, each of one ``cell``; None if they are too wide for Newton steps."""
+    if len(features) > MAX_NEWTON_FEATURES:
+        return None
+    ship_package(rows.sparkSession)
+    values = enumerate([cell, F.col(LABEL), F.lit(1), *features])
+    numbers = rows.select(*(value.cast("double").alias(f"_{at}") for at, value in values))
+    return materialize(numbers.mapInArrow(_pack_blocks, "cell long, rows long, block binary"))
+
+
+def _fit_by_newton(packed: DataFrame, size: int, class_weights: np.ndarray) -> LinearFit | None:
+    """The minimum in a handful of passes, however the features are scaled; None if it is not found.
+
+    In each pass, every task sums loss, gradient and hessian over its rows, and only those sums reach the driver.
+    """
+    penalised, point, best, lowest = np.arange(size) > 0, np.zeros(size), np.zeros(size), math.inf
+    for _ in range(MAX_NEWTON_PASSES):
+        per_task = packed.mapInArrow(partial(_derivatives, point, class_weights), "sums array<double>")
+        sums = np.sum([row.sums for row in per_task.collect()], axis=0)
+        if not np.isfinite(sums).all():
+            break
+        objective = float(sums[0] + point[1:] @ point[1:] / 2)
+        if objective > lowest:
+            point = (point + best) / 2
+            continue
+        gradient = sums[1 : size + 1] + penalised * point
+        hessian = sums[size + 1 :].reshape(size, size) + np.diag(penalised + 1e-12)
+        scale = np.sqrt(hessian.diagonal())
+        step = np.linalg.lstsq(hessian / np.outer(scale, scale), gradient / scale)[0] / scale
+        best, lowest, point, promised = point, objective, point - step, float(gradient @ step / 2)
+        if promised < TOLERANCE * objective:
+            return LinearFit(float(point[0]), point[1:].tolist(), objective - promised)
+    return None
+
+
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        cells, *columns = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+        matrix, (present, counts) = np.stack(columns), np.unique(cells.astype(np.int64), return_counts=True)
+        blocks = [pa.compress(matrix.compress(cells == cell, 1).tobytes(), "lz4", asbytes=True) for cell in present]
+        yield pa.record_batch({"cell": present, "rows": counts, "block": blocks})
+
+
+def _derivatives(
+    point: np.ndarray, class_weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One row with the weighted log loss of all blocks at ``point``, its gradient and its hessian."""
+    size = len(point)
+    loss, gradient, hessian = 0.0, np.zeros(size), np.zeros((size, size))
+    for batch in batches:
+        for count, block in zip(batch["rows"].to_pylist(), batch["block"]):
+            raw = pa.decompress(block.as_buffer(), 8 * (size + 1) * count, "lz4")
+            matrix = np.frombuffer(raw).reshape(size + 1, count)
+            churned, x = matrix[0], matrix[1:]
+            weight, margin = class_weights[churned.astype(np.intp)], point @ x
+            softplus = np.logaddexp(0, margin)
+            loss += weight @ (softplus - churned * margin)
+            gradient += x @ (weight * (np.exp(margin - softplus) - churned))
+            bent = x * np.sqrt(weight * np.exp(margin - 2 * softplus))
+            hessian += bent @ bent.T
+    yield pa.record_batch({"sums": [np.concatenate([[loss], gradient, hessian.ravel()])]})

@@ -4,7 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from statistics import fmean
 from threading import Lock
 from typing import NamedTuple, Self
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.risk import predicted_class
 from holdfast.functions.voting import VOTE_WEIGHTS
 from holdfast.learning.features import INPUTS, FeatureSet
-from holdfast.learning.linear import LinearFit, fit_logistic
+from holdfast.learning.linear import LinearFit, fit_logistic, packed_examples
 from holdfast.learning.members import Member
 from holdfast.learning.model import ENSEMBLE_STRATEGIES, ChurnModel
 from holdfast.learning.settings import ENSEMBLE_MEMBERS, FINAL_MODELS, Settings
@@ -111,7 +111,8 @@ class Trainer:
 
     def fit_logistic(self, cells: frozenset[int], balanced: bool = True) -> LinearFit:
         rows = self.rows.where(_within(cells))
-        return fit_logistic(rows, self.features.spelt_out(), self.class_sizes(cells), balanced)
+        packed = None if self._packed is None else self._packed.where(_within(cells))
+        return fit_logistic(rows, self.features.spelt_out(), self.class_sizes(cells), balanced, packed)
 
     def predict(self, model: ChurnModel, cells: frozenset[int]) -> DataFrame:
         """The model's predictions for the customers in the cells."""
@@ -155,6 +156,11 @@ class Trainer:
         """The numbers of retained and of churned customers in the cells."""
         return self._sizes[list(cells)].sum(axis=0)
 
+    @cached_property
+    def _packed(self) -> DataFrame | None:
+        """The one table that all logistic models learn from."""
+        return packed_examples(self.rows, self.features.spelt_out(), F.col("cell"))
+
     def _tree_vectors(self) -> DataFrame:
         """The one table that all trees learn from. It is stored, since each job of a fit ships its input's plan."""
         with self._storing_vectors:
