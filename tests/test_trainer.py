@@ -1,17 +1,27 @@
 """How the trainer divides large tables and large forests."""
 
+from dataclasses import replace
+
+import numpy as np
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from holdfast.learning import settings
 from holdfast.learning.features import FeatureSet
-from holdfast.learning.trainer import Trainer
+from holdfast.learning.model import ChurnModel
+from holdfast.learning.trainer import Recipe, Trainer
 from holdfast.learning.validation import Scheme
 from holdfast.schema import LABEL
+from tests.support import assert_same
 
-FEATURES = FeatureSet(["total_trans_ct", "customer_age"])
+FEATURES = FeatureSet(["total_trans_ct", "customer_age", "dependent_count"])
+SMALL_FOREST = replace(settings.FOREST, trees=7, max_depth=2)
 
 
 def customers(spark, count: int):
     """Made up for the test: whoever has few transactions churns, at any age."""
     values = ["id % 100 AS total_trans_ct", "id % 47 AS customer_age", f"int(id % 100 < 30) AS {LABEL}"]
-    return spark.range(count).selectExpr("id AS clientnum", *values)
+    return spark.range(count).selectExpr("id AS clientnum", "id % 3 AS dependent_count", *values)
 
 
 def test_partitions_stay_small_on_few_cores(spark, monkeypatch):
@@ -19,3 +29,25 @@ def test_partitions_stay_small_on_few_cores(spark, monkeypatch):
     rows = Trainer(customers(spark, 300_000), FEATURES, Scheme("none")).rows
     sizes = [size for _, size in rows.selectExpr("spark_partition_id() AS part").groupBy("part").count().collect()]
     assert sum(sizes) == 300_000 and max(sizes) <= 250_000
+
+
+@pytest.mark.parametrize("rows", [1_000_000, 10**9])
+@pytest.mark.parametrize("forest", [settings.FOREST, settings.IMPORTANCE_FOREST])
+def test_a_large_forest_keeps_all_its_trees_in_small_parts(forest, rows):
+    parts = forest.parts(rows)
+    assert sum(part.trees for part in parts) == forest.trees and all(2 <= part.trees <= 25 for part in parts)
+    assert len({part.seed for part in parts}) == len(parts)
+    assert forest.parts(10_000) == [forest]
+
+
+def test_every_tree_of_a_forest_in_parts_has_the_same_say(spark, monkeypatch, out):
+    monkeypatch.setattr(settings, "MAX_GROWING_NODES", 1)
+    rows = customers(spark, 200)
+    model = Trainer(rows, FEATURES, Scheme("none")).fit_on_everyone(Recipe.single(SMALL_FOREST))
+    parts, scored = model.members[0].models, model.transform(rows)
+    assert [len(part.trees) for part in parts] == [3, 2, 2]
+    for row in scored.collect()[::25]:
+        votes = [part.predictRaw(Vectors.dense([row[name] for name in FEATURES.names]))[1] for part in parts]
+        assert row.probability == pytest.approx(np.sum(votes) / 7)
+    model.save(spark, out)
+    assert_same(ChurnModel.load(spark, out).transform(rows), scored, tolerance=0)
