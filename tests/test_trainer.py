@@ -1,5 +1,6 @@
 """How the trainer divides large tables and large forests."""
 
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -8,6 +9,7 @@ from pyspark.ml.linalg import Vectors
 
 from holdfast.learning import settings
 from holdfast.learning.features import FeatureSet
+from holdfast.learning.members import Member
 from holdfast.learning.model import ChurnModel
 from holdfast.learning.trainer import Recipe, Trainer
 from holdfast.learning.validation import Scheme
@@ -51,3 +53,23 @@ def test_every_tree_of_a_forest_in_parts_has_the_same_say(spark, monkeypatch, ou
         assert row.probability == pytest.approx(np.sum(votes) / 7)
     model.save(spark, out)
     assert_same(ChurnModel.load(spark, out).transform(rows), scored, tolerance=0)
+
+
+def test_fits_on_a_large_table_take_turns_and_share_the_cores(spark, monkeypatch):
+    monkeypatch.setattr("holdfast.learning.trainer.parallelism", lambda _: 4)
+    monkeypatch.setattr("holdfast.learning.trainer.MIN_PARTITION_ROWS", 10)
+    monkeypatch.setattr("holdfast.learning.trainer.MAX_PARTITION_ROWS", 100)
+    running, seen = [], []
+
+    def fit(own, rows, *_):
+        running.append(own)
+        time.sleep(0.1)
+        seen.append((len(running), rows.rdd.getNumPartitions(), rows.count()))
+        running.pop()
+        return Member(own, 0.5)
+
+    monkeypatch.setattr(Member, "fit", fit)
+    trainer = Trainer(customers(spark, 200), FEATURES)
+    trainer.fit([(Recipe("voting"), split) for split in trainer.scheme.test_splits().values()])
+    assert max(seen)[0] <= 4
+    assert [found[1:] for found in seen] == [(2, 160)] * 15
