@@ -73,3 +73,12 @@ def test_fits_on_a_large_table_take_turns_and_share_the_cores(spark, monkeypatch
     trainer.fit([(Recipe("voting"), split) for split in trainer.scheme.test_splits().values()])
     assert max(seen)[0] <= 4
     assert [found[1:] for found in seen] == [(2, 160)] * 15
+
+
+def test_importances_read_part_by_part_are_those_of_the_whole_forest(spark, monkeypatch):
+    monkeypatch.setattr(settings, "MAX_GROWING_NODES", 1)
+    trainer = Trainer(customers(spark, 200), FEATURES, Scheme("none"))
+    (member,) = trainer.fit_on_everyone(Recipe.single(SMALL_FOREST)).members
+    by_tree = [tree.featureImportances.toArray() for part in member.models for tree in part.trees]
+    found = trainer.importances(SMALL_FOREST, trainer.scheme.final_split().train)
+    assert found == pytest.approx(np.sum(by_tree, axis=0) / np.sum(by_tree))
