@@ -123,13 +123,63 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def sort_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stable order of 64-bit values, none negative, and the values in that order.
+
+    Sorting numbers is several times faster than sorting indexes, so each value's highest bits carry its index along.
+    """
+    bits = len(values).bit_length()
+    dropped = max(int(values.max(initial=0)).bit_length() + bits - 64, 0)
+    tagged = values.view(np.uint64) >> dropped
+    tagged <<= bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    order = tagged.view(np.int64)
+    ordered = values[order]
+    if dropped and (ordered[1:] < ordered[:-1]).any():
+        rest = np.argsort(ordered, kind="stable")
+        return order[rest], ordered[rest]
+    return order, ordered
+
+
+def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For values as in :func:`sort_order`, the rank of each among the distinct ones, and those in ascending order."""
+    order, ordered = sort_order(values)
+    bounds, ranks = run_bounds(ordered), np.empty(len(values), np.int32)
+    ranks[order] = owners(np.diff(bounds))
+    return ranks.astype(np.int64), ordered[bounds[:-1]]
+
+
+class HashIndex:
+    """Finds hashes among ``ascending`` ones. Being evenly spread, each lies close to where its first bits point."""
+
+    def __init__(self, ascending: np.ndarray):
+        bits = len(ascending).bit_length() + 1
+        self._shift, self._hashes = 64 - bits, np.append(ascending, ~np.uint64(0))
+        sizes = np.bincount((ascending >> self._shift).view(np.int64), minlength=1 << bits)
+        self._starts = np.cumulative_sum(sizes, dtype=np.int32, include_initial=True)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``hashes`` are present, and where."""
+        places = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        met = self._hashes.take(places)
+        behind = np.flatnonzero(met < hashes)
+        while len(behind):
+            places[behind] = further = places[behind] + 1
+            met[behind] = following = self._hashes[further]
+            behind = behind[following < hashes[behind]]
+        present = np.flatnonzero((met == hashes) & (places < len(self._hashes) - 1))
+        return present, places[present]
+
+
 def pack(*columns: np.ndarray) -> bytes:
     """Integer arrays as one compressed value, for shuffles in which a row per item would cost many times as much.
 
     Bytes of equal significance are stored together, so small and sorted numbers take little room.
     """
     header = np.array([len(columns), *(n for c in columns for n in (len(c), ord(c.dtype.char)))], np.int64)
-    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns)
+    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.copy().ravel() for c in columns)
     return zstandard.compress(b"".join([header.tobytes(), *planes]), 1)
 
 

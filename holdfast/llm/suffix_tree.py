@@ -10,13 +10,13 @@ token. Every other context belongs to a *branch*, whose root is its shortest suf
 with the corpus, and lie in a table that is sharded by their roots. Tokens to be scored are shuffled to both tables.
 
 A token with its context takes several times the room of its text. So the large shuffles run in *waves*, each of which
-frees its files before the next one starts.
+serves some of the tasks and frees its files before the next one starts.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 from itertools import batched
 from typing import Self
 
@@ -44,9 +44,9 @@ from holdfast.session import shared_folder
 from holdfast.sources.files import scratch_folder
 
 SHARD_TOKENS = 2_000_000
-# A wave of training reads all texts for some of the branches; one of scoring reads the whole model for some texts.
+# Each wave reads all texts once more, but shuffles only its own share of them and of the model.
 TRAINING_WAVES = 2
-MIN_SCORING_WAVES = 3
+SCORING_WAVES = 3
 # The weights that a state may give its parent's distribution, as multiples of its own number of observations.
 # One more observation is always added, which is all that a context with a certain continuation needs.
 PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
@@ -54,8 +54,11 @@ PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
 # Ends each text, and stands before its first word.
 _END = np.uint64(1)
 _UNRETAINED = 1e30
-# Roots are marked in a bitmap by the bits of their keys above these. A mark shared by chance only costs a look-up.
+# Contexts are marked in a bitmap, close to the bits of their root's key above these. A chance mark costs a look-up.
 _MARK_SHIFT = 38
+_MARK_SPREAD = 512
+# The trunk is walked in pieces whose arrays stay in the processor's cache.
+_PIECE_TOKENS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -72,25 +75,28 @@ class Tree:
     def walk(self, tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         """For each token, the longest state that is a suffix of the text before it, and its branch's root or 0."""
         states, roots = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.uint64)
+        order, index = self._index
 
         def descend(places: np.ndarray, keys: np.ndarray, _: np.ndarray) -> np.ndarray:
-            found = self._index.get_indexer(keys)
-            known = found >= 0
-            states[places[known]] = found[known]
-            roots[places] = keys * ~known
+            known, found = index.find(keys)
+            inside = places[known]
+            roots[places] = keys
+            states[inside], roots[inside] = order[found], 0
             return known
 
-        _walk_back(tokens, depth, descend)
+        for start in range(0, len(tokens), _PIECE_TOKENS):
+            _walk_back(tokens, np.arange(start, min(start + _PIECE_TOKENS, len(tokens))), depth, descend)
         return states, roots
 
     def probability(self, counts: "Counts", ranks: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The smoothed probability of each token in its state, as if it had been seen ``left_out`` times less."""
-        imagined = np.ones(len(states))
+        seen, imagined = counts.without_context[ranks], np.ones(len(states))
         inner = np.flatnonzero(states)
         if len(inner):
             inherited = self.probability(counts, ranks[inner], self.parent[states[inner]], left_out)
             imagined[inner] = self.prior[states[inner]] * inherited
-        return (counts.of(ranks, states) - left_out + imagined) / (self.total[states] - left_out + self.prior[states])
+            seen[inner] = counts.of(ranks[inner], states[inner])
+        return (seen - left_out + imagined) / (self.total[states] - left_out + self.prior[states])
 
     @cached_property
     def longest_retained(self) -> np.ndarray:
@@ -112,8 +118,9 @@ class Tree:
         return _narrow(states + 1)
 
     @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
+    def _index(self) -> tuple[np.ndarray, batches.HashIndex]:
+        order, ascending = batches.sort_order(self.keys)
+        return order, batches.HashIndex(ascending)
 
 
 @dataclass(frozen=True)
@@ -126,7 +133,7 @@ class Counts:
 
     @classmethod
     def summed(cls, tokens: np.ndarray, entries: np.ndarray, amounts: np.ndarray) -> Self:
-        order = np.argsort(entries, kind="stable")
+        order = _entry_order(entries)
         starts = batches.run_bounds(entries[order])[:-1]
         return cls(tokens, entries[order[starts]], np.add.reduceat(amounts[order], starts))
 
@@ -135,8 +142,9 @@ class Counts:
         parts = [cls.unpack(block.as_py()) for block in blocks]
         if len(parts) == 1:
             return parts[0]
-        tokens = np.sort(pd.unique(np.concatenate([part.tokens for part in parts])))
-        entries = np.concatenate([tokens.searchsorted(part.tokens)[part.ranks] << 32 | part.states for part in parts])
+        ranks, tokens = batches.numbered(np.concatenate([part.tokens for part in parts]))
+        starts = batches.offsets(np.array([len(part.tokens) for part in parts]))
+        entries = np.concatenate([ranks[start + part.ranks] << 32 | part.states for start, part in zip(starts, parts)])
         return cls.summed(tokens, entries, np.concatenate([part.amounts for part in parts]))
 
     @classmethod
@@ -157,6 +165,13 @@ class Counts:
     def states(self) -> np.ndarray:
         return self.entries & 0xFFFFFFFF
 
+    @cached_property
+    def without_context(self) -> np.ndarray:
+        """The count of each rank in state 0, and then a 0 for the rank -1."""
+        amounts, plain = np.zeros(len(self.tokens) + 1, np.int64), np.flatnonzero(self.states == 0)
+        amounts[self.entries[plain] >> 32] = self.amounts[plain]
+        return amounts
+
     def with_suffixes(self, tree: Tree) -> Self:
         """Counts made at the longest states, added to all their ancestors."""
         levels = [self]
@@ -187,7 +202,7 @@ class SuffixTreeModel:
     parts: np.ndarray
     #: ``part, block``: the packed keys and weights of the retained contexts outside the trunk, by task.
     branches: DataFrame
-    #: A bitmap of fixed size that marks every root under which a context is retained.
+    #: A bitmap of fixed size that marks every retained context of a branch, and its suffixes down to the root.
     marks: np.ndarray
     depth: int
 
@@ -261,54 +276,65 @@ class SuffixTreeModel:
         shared, marks = map(docs.sparkSession.sparkContext.broadcast, (self.tree, self.marks))
         parts, tasks, depth = self.parts, int(self.parts[-1]), self.depth
 
-        def requests(batch: pa.RecordBatch) -> Iterator[Columns]:
+        def requests(wave: range, batch: pa.RecordBatch) -> Iterator[Columns]:
             tree, ids, (tokens, lengths) = shared.value, batch["doc_id"].to_numpy(), _tokens(batch["text"])
-            (states, roots), rows = tree.walk(tokens, depth), batches.owners(lengths)
-            distinct, entries = _entries(tokens, tree.longest_retained[states])
-            order, dealt = np.argsort(entries), []
+            (states, roots), rows, dealt = tree.walk(tokens, depth), batches.owners(lengths), []
 
             def documents(places: np.ndarray) -> tuple[bytes, np.ndarray]:
-                present = np.bincount(rows[places]) > 0
-                return batches.pack(ids[np.flatnonzero(present)]), batches.offsets(present)[rows[places]]
-
-            salts = batches.scramble(ids.view(np.uint64))[rows[order]] >> 32
-            for part, chosen in _deal(distinct, entries[order], salts, parts):
-                present, numbers = documents(order[chosen])
-                dealt.append((part, Counts(distinct, entries[order[chosen]], numbers).pack(), present, False))
-            cells = (roots >> _MARK_SHIFT).view(np.int64)
-            marked = (roots != 0) & (marks.value[cells >> 3] >> (cells & 7) & 1 > 0)
+                owners = rows[places]
+                present = np.bincount(owners) > 0
+                return batches.pack(ids[np.flatnonzero(present)]), batches.offsets(present)[owners]
+
+            served = (parts[1:] > wave.start) & (parts[:-1] < wave.stop)
+            due = np.flatnonzero(served[batches.shard_of(tokens, len(served))])
+            distinct, entries = _entries(tokens[due], tree.longest_retained[states[due]])
+            order = _entry_order(entries)
+            due, entries = due[order], entries[order]
+            for part, chosen in _deal(distinct, entries, batches.scramble(ids.view(np.uint64))[rows[due]] >> 32, parts):
+                if part in wave:
+                    present, numbers = documents(due[chosen])
+                    dealt.append((part, Counts(distinct, entries[chosen], numbers).pack(), present, False))
             codes = tree.codes(states)
-            for part, at in _deal_by_root(roots, np.flatnonzero(marked), tasks):
-                present, numbers = documents(at)
-                dealt.append((part, _pack_windows(tree, tokens, codes, at, states[at], depth, numbers), present, True))
-            yield dict(zip(["part", "block", "ids", "branch"], map(list, zip(*dealt))))
+            for part, at in _deal_by_root(roots, tasks, wave):
+                longest = _longest_marked(marks.value, tokens, at, roots[at], tree.depth[states[at]] + 1, depth)
+                if len(at := at[longest > 0]):
+                    present, numbers = documents(at)
+                    block = _pack_windows(tree, tokens, codes, at, states[at], longest[longest > 0], numbers)
+                    dealt.append((part, block, present, True))
+            if dealt:
+                yield dict(zip(["part", "block", "ids", "branch"], map(list, zip(*dealt))))
 
         def answer(model: pa.Table, asked: pa.Table) -> Columns:
             held = dict(zip(model["branch"].to_pylist(), model["block"].to_pylist()))
             counts, answers = Counts.unpack(held[False]), []
             keys, weights = batches.unpack(held[True]) if True in held else (np.zeros(0, np.uint64), np.zeros(0))
-            index, weights = pd.Index(keys), np.append(weights, 0)
+            index = batches.HashIndex(keys)
             for ids, block, branch in zip(asked["ids"], asked["block"], asked["branch"].to_pylist()):
                 if branch:
                     sums = _score_windows(shared.value, index, weights, block.as_py())
                 else:
                     sums = _score_block(shared.value, counts, Counts.unpack(block.as_py()))
                 answers.append((*batches.unpack(ids.as_py()), *sums))
-            return pack_by_id(tasks, *map(np.concatenate, zip(*answers)))
+            ids, *amounts = map(np.concatenate, zip(*answers))
+            owners, ids = pd.factorize(ids)
+            return pack_by_id(sum_parts, ids, *(np.bincount(owners, each).astype(each.dtype) for each in amounts))
 
-        rows = one_row_per_id(docs, "text")
-        trunk = _replicas(self.counts, parts).withColumn("branch", F.lit(False))
-        model = trunk.union(self.branches.withColumn("branch", F.lit(True)))
+        spark, rows = docs.sparkSession, one_row_per_id(docs, "text")
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        # With more tasks, blocks pack less tightly and each document gets more answers.
-        waves = min(tasks, max(MIN_SCORING_WAVES, tasks.bit_length() - 3))
+        sum_parts = parts_for(tasks, SCORING_WAVES)
 
-        def score_wave(wave: int) -> DataFrame:
-            chosen = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(waves)) == wave)
-            asked = map_slices(chosen, requests, f"{PACKED}, ids binary, branch boolean")
-            return stored_alone(sum_by_id(map_pairs(model, asked, tasks, answer, PACKED), tasks, columns))
+        def score_wave(first: int) -> DataFrame:
+            wave = range(first, min(first + sum_parts, tasks))
+            shards = (parts.searchsorted([wave[0], wave[-1]], side="right") - 1).tolist()
+            trunk = _replicas(self.counts.where(F.col("shard").between(*shards)), parts)
+            model = trunk.withColumn("branch", F.lit(False)).union(self.branches.withColumn("branch", F.lit(True)))
+            asked = map_slices(rows, partial(requests, wave), f"{PACKED}, ids binary, branch boolean")
+            answers = map_pairs(model.where(F.col("part").between(wave[0], wave[-1])), asked, tasks, answer, PACKED)
+            return sum_by_id(answers, sum_parts, columns)
 
-        return reduce(DataFrame.union, map(score_wave, range(waves)))
+        with scratch_folder(spark, shared_folder(spark)) as folder:
+            sums = reduce(DataFrame.union, [stored_alone(score_wave(at), folder) for at in range(0, tasks, sum_parts)])
+            return stored_alone(sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:])))
 
 
 def _trunk(
@@ -325,16 +351,16 @@ def _trunk(
         found = [{"depth": [0], "key": [0], "parent": [0], "surplus": [float(len(tokens))]}]
 
         def descend(_: np.ndarray, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
-            codes, contexts = pd.factorize(keys)
+            codes, contexts = batches.numbered(keys)
             surplus = np.bincount(codes) - trunk_share / 2 * len(tokens)
             parent = np.zeros(len(contexts), np.uint64)
             parent[codes] = parents
             columns = {"key": contexts.view(np.int64), "parent": parent.view(np.int64), "surplus": surplus}
             columns["depth"] = np.full(len(contexts), len(found))
             found.append({name: values[surplus > 0] for name, values in columns.items()})
-            return (surplus > 0)[codes]
+            return np.flatnonzero((surplus > 0)[codes])
 
-        _walk_back(tokens, depth, descend)
+        _walk_back(tokens, np.arange(len(tokens)), depth, descend)
         return found
 
     reported = map_slices(texts, surpluses, "depth int, key long, parent long, surplus double")
@@ -393,7 +419,12 @@ def _divergences(tree: Tree, level: int) -> Callable[[Counts], np.ndarray]:
 
 def _gains(states: np.ndarray, amounts: np.ndarray, inherited: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """Prior ratios by states: the log-likelihood of these followers over the one that they inherit from the parent."""
-    total, own = totals[states], (amounts - 1) / inherited
+    # Followers seen once all add the same to their state, so they are only counted.
+    singles = np.bincount(states[amounts == 1])
+    lone, repeated = np.flatnonzero(singles), np.flatnonzero(amounts > 1)
+    own = np.concatenate([np.zeros(len(lone)), (amounts[repeated] - 1) / inherited[repeated]])
+    states, amounts = np.concatenate([lone, states[repeated]]), np.concatenate([singles[lone], amounts[repeated]])
+    total = totals[states]
     ratios = ((own + ratio * total + 1) / (total + ratio * total) for ratio in PRIOR_RATIOS)
     return np.stack([np.bincount(states, amounts * np.log(ratio), len(totals)) for ratio in ratios])
 
@@ -421,30 +452,36 @@ def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, chosen: range, dept
     def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
         tokens, _ = _tokens(batch["text"])
         states, roots = shared.value.walk(tokens, depth)
-        dealt = {part: at for part, at in _deal_by_root(roots, np.flatnonzero(roots), tasks) if part in chosen}
+        dealt = dict(_deal_by_root(roots, tasks, chosen))
         codes = shared.value.codes(states)
         blocks = [_pack_windows(shared.value, tokens, codes, at, states[at], depth) for at in dealt.values()]
         yield {"part": list(dealt), "block": blocks}
 
-    def often(keys: np.ndarray) -> np.ndarray:
-        codes, _ = pd.factorize(keys)
-        return np.flatnonzero(np.bincount(codes)[codes] >= min_count)
+    def often(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        order, ordered = batches.sort_order(keys)
+        bounds = batches.run_bounds(ordered)
+        kept = np.flatnonzero(np.diff(bounds) >= min_count)
+        starts, sizes = bounds[kept], bounds[kept + 1] - bounds[kept]
+        return order[batches.ranges(starts, sizes)], batches.owners(sizes).astype(np.int64), ordered[starts]
 
     def per_part(blocks: pa.Table) -> Columns:
         unpacked = (_unpack_windows(shared.value, block.as_py()) for block in blocks["block"])
         windows, states = (np.concatenate(column, axis=-1) for column in zip(*unpacked))
-        kept = often(batches.scramble(shared.value.keys)[states] + windows[1])
-        windows, states = windows[:, kept], states[kept]
-        tokens, entries = _entries(windows[0], states)
-        questions, before = np.unique(entries, return_inverse=True)
         places, keys, steps = np.arange(len(states)), shared.value.keys[states], []
-        for oldest in windows[1:]:
-            places = places[oldest[places] != 0]
-            keys[places] = batches.scramble(keys[places]) + oldest[places]
-            places = places[often(keys[places])]
-            codes, contexts = pd.factorize(keys[places])
-            before[places], found = pd.factorize(codes << 32 | before[places])
-            steps += [contexts, *map(_narrow, (found >> 32, found & 0xFFFFFFFF, np.bincount(before[places])))]
+        for column in windows[1:]:
+            oldest = column[places]
+            going = np.flatnonzero(oldest)
+            kept, codes, contexts = often((batches.scramble(keys) + oldest)[going])
+            kept = going[kept]
+            places, keys = places[kept], contexts[codes]
+            if not steps:
+                ranks, tokens = batches.numbered(windows[0][places])
+                before, ranks, inherits_from = _numbered_pairs(ranks, states[places])
+                questions = ranks << 32 | inherits_from
+            else:
+                before = before[kept]
+            before, *found = _numbered_pairs(codes, before)
+            steps += [contexts, *map(_narrow, (*found, np.bincount(before)))]
         asked = Counts(tokens, questions, np.arange(len(questions)))
         return {"part": blocks["part"][:1], "block": [batches.pack(*steps)], "questions": [asked.pack()]}
 
@@ -486,8 +523,9 @@ def _weigh_branches(grown: DataFrame, inherited: DataFrame, parts: np.ndarray, m
     def weigh(branches: pa.Table, answers: pa.Table) -> Columns:
         questions = Counts.unpack(branches["questions"][0].as_py())
         numbers, *found = map(np.concatenate, zip(*(batches.unpack(block.as_py()) for block in answers["block"])))
-        tokens, (left_out, plain) = questions.tokens[questions.ranks], np.stack(found)[:, np.argsort(numbers)]
-        keys, weights, cells, roots = [], [], [], None
+        tokens, (left_out, plain) = questions.tokens[questions.ranks], np.empty((2, len(numbers)))
+        left_out[numbers], plain[numbers] = found
+        keys, weights, cells, path, roots = [], [], [], [], None
         for contexts, states, before, amounts in batched(batches.unpack(branches["block"][0].as_py()), 4):
             tokens, left_out, plain = tokens[before], left_out[before], plain[before]
             roots = contexts[states] if roots is None else roots[before]
@@ -498,17 +536,19 @@ def _weigh_branches(grown: DataFrame, inherited: DataFrame, parts: np.ndarray, m
             own, imagined, whole = passed[states], prior[states] * plain, (total + prior)[states]
             keys += [contexts[passed], _pair_keys(contexts[states[own]], tokens[own])]
             weights += [(prior / (total + prior))[passed], 1 + amounts[own] / imagined[own]]
-            cells.append(roots[own] >> _MARK_SHIFT)
+            path = [*(suffix[before] for suffix in path), _mark_cells(roots, contexts[states])]
+            cells += [suffix[own] for suffix in path]
             left_out, plain = (amounts - 1 + prior[states] * left_out) / (whole - 1), (amounts + imagined) / whole
 
-        cells = np.concatenate(cells).view(np.int64)
+        cells = np.concatenate(cells)
         start = int(cells.min()) // 8 if len(cells) else 0
         marks = np.zeros(cells.max(initial=0) + 1 - 8 * start, bool)
         marks[cells - 8 * start] = True
-        keys, first = np.unique(np.concatenate(keys), return_index=True)
+        order, keys = batches.sort_order(np.concatenate(keys))
+        first = batches.run_bounds(keys)[:-1]
         return {
             "part": branches["part"],
-            "block": [batches.pack(keys, np.log10(np.concatenate(weights)[first]))],
+            "block": [batches.pack(keys[first], np.log10(np.concatenate(weights)[order[first]]))],
             "marks_start": [start],
             "marks": [np.packbits(marks, bitorder="little").tobytes()],
         }
@@ -539,15 +579,18 @@ def _score_block(tree: Tree, counts: Counts, asked: Counts) -> tuple[np.ndarray,
     return np.bincount(asked.amounts), known.astype(np.int64), base, score
 
 
-def _score_windows(tree: Tree, index: pd.Index, weights: np.ndarray, block: bytes) -> tuple[np.ndarray, ...]:
-    """What the branches add to the sums of :func:`_score_block`. ``weights`` end in a 0 for keys not in ``index``."""
+def _score_windows(tree: Tree, index: batches.HashIndex, weights: np.ndarray, block: bytes) -> tuple[np.ndarray, ...]:
+    """What the branches add to the sums of :func:`_score_block`. Each key in ``index`` has one of the ``weights``."""
     windows, states, documents = _unpack_windows(tree, block)
     keys, added = tree.keys[states], np.zeros(len(states))
     for oldest in windows[1:]:
         places = np.flatnonzero(oldest)
         keys[places] = batches.scramble(keys[places]) + oldest[places]
-        for sought in (keys[places], _pair_keys(keys[places], windows[0, places])):
-            added[places] += weights[index.get_indexer(sought)]
+        retained, found = index.find(keys[places])
+        places = places[retained]
+        added[places] += weights[found]
+        followed, found = index.find(_pair_keys(keys[places], windows[0][places]))
+        added[places[followed]] += weights[found]
     score = np.bincount(documents, added)
     return *np.zeros((2, len(score)), np.int64), np.zeros(len(score)), score
 
@@ -556,27 +599,48 @@ def _pair_keys(contexts: np.ndarray, followers: np.ndarray) -> np.ndarray:
     return batches.scramble(batches.scramble(contexts) + followers)
 
 
+def _mark_cells(roots: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return ((roots >> _MARK_SHIFT) ^ (keys & _MARK_SPREAD - 1)).astype(np.int32)
+
+
+def _longest_marked(
+    marks: np.ndarray, tokens: np.ndarray, places: np.ndarray, roots: np.ndarray, lengths: np.ndarray, depth: int
+) -> np.ndarray:
+    """The length of the longest context of each place that may be retained, or 0. ``lengths`` are the roots'."""
+    longest, going, keys = np.zeros(len(places), np.int32), np.arange(len(places)), roots
+    while len(going):
+        cells = _mark_cells(roots[going], keys)
+        marked = np.flatnonzero(marks[cells >> 3] >> (cells & 7) & 1)
+        going, keys, lengths = going[marked], keys[marked], lengths[marked]
+        longest[going], oldest = lengths, places[going] - lengths
+        longer = np.flatnonzero((lengths < depth) & (tokens[oldest] != _END))
+        going, lengths = going[longer], lengths[longer] + 1
+        keys = batches.scramble(keys[longer]) + tokens[oldest[longer] - 1]
+    return longest
+
+
 def _pack_windows(
     tree: Tree,
     tokens: np.ndarray,
     codes: np.ndarray,
     places: np.ndarray,
     states: np.ndarray,
-    depth: int,
+    depth: np.ndarray | int,
     *more: np.ndarray,
 ) -> bytes:
     """The token at each place, then those before its trunk state, newest first, with 0 once the context has ended.
 
     Common tokens travel as their :meth:`Tree.codes`, so that a block carries only the hashes of the rare ones.
+    Each place may have its own ``depth``.
     """
     inside, going = tree.depth[states], np.ones(len(places), bool)
-    sources = places - inside - np.arange(depth + 1)[:, None]
+    sources = places - inside - np.arange(np.max(depth) + 1)[:, None]
     sources[0] = places
-    windows = codes.take(sources, mode="wrap")
-    for step in range(1, depth + 1):
+    windows, hashes = codes.take(sources, mode="wrap"), tokens.take(sources, mode="wrap")
+    for step in range(1, len(windows)):
         windows[step] *= going
-        going &= (tokens.take(sources[step], mode="wrap") != _END) & (inside + step < depth)
-    rare, distinct = pd.factorize(tokens.take(sources[windows == 1], mode="wrap"))
+        going &= (hashes[step] != _END) & (inside + step < depth)
+    rare, distinct = pd.factorize(hashes.take(np.flatnonzero(windows == 1)))
     # Hashes are listed as they first occur, so only a repeated one needs its number.
     repeats = np.where(np.diff(np.maximum.accumulate(rare), prepend=-1), 0, rare + 1)
     return batches.pack(distinct, windows.ravel(), *map(_narrow, (repeats, states, *more)))
@@ -585,7 +649,7 @@ def _pack_windows(
 def _unpack_windows(tree: Tree, block: bytes) -> tuple[np.ndarray, ...]:
     distinct, codes, repeats, states, *more = batches.unpack(block)
     windows = tree.keys.take(codes - 1, mode="clip")
-    windows[codes == 1] = distinct[np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1]
+    windows[np.flatnonzero(codes == 1)] = distinct[np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1]
     return windows.reshape(-1, len(states)), states, *more
 
 
@@ -597,17 +661,30 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _entries(tokens: np.ndarray, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens in ascending order, and the entry of counts for each token in its state."""
-    ranks, distinct = pd.factorize(tokens, sort=True, size_hint=len(tokens) // 4)
+    ranks, distinct = batches.numbered(tokens)
     return distinct, ranks << 32 | states
 
 
-def _walk_back(tokens: np.ndarray, depth: int, descend: Callable[..., np.ndarray]) -> None:
-    """Lengthen the context of every token step by step, wherever ``descend(places, keys, parents)`` says to go on."""
-    places, parents = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+def _entry_order(entries: np.ndarray) -> np.ndarray:
+    states = entries & 0xFFFFFFFF
+    return batches.sort_order(entries >> 32 << int(states.max(initial=0)).bit_length() | states)[0]
+
+
+def _numbered_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rank of each pair among the distinct ones, and both halves of those in ascending order."""
+    bits = int(second.max(initial=0)).bit_length()
+    ranks, distinct = batches.numbered(first << bits | second)
+    return ranks, distinct >> bits, distinct & (1 << bits) - 1
+
+
+def _walk_back(tokens: np.ndarray, places: np.ndarray, depth: int, descend: Callable[..., np.ndarray]) -> None:
+    """Lengthen these tokens' contexts step by step, for the indexes that ``descend(places, keys, parents)`` gives."""
+    parents = np.zeros(len(places), np.uint64)
     for length in range(1, depth + 1):
         oldest = tokens[places - length]
-        keys = batches.scramble(parents) + oldest
-        going = descend(places, keys, parents) & (oldest != _END)
+        keys = batches.scramble(parents) + oldest if length > 1 else oldest
+        going = descend(places, keys, parents)
+        going = going[oldest[going] != _END]
         places, parents = places[going], keys[going]
 
 
@@ -625,9 +702,11 @@ def _deal(
             yield int(tasks[chosen[0]]), start + chosen
 
 
-def _deal_by_root(roots: np.ndarray, places: np.ndarray, tasks: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each task with those of the ``places`` whose branch it holds."""
-    parts = _narrow(batches.shard_of(roots[places], tasks))
+def _deal_by_root(roots: np.ndarray, tasks: int, chosen: range) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of the ``chosen`` tasks with the places whose branch it holds."""
+    parts = batches.shard_of(roots, tasks)
+    places = np.flatnonzero(np.isin(np.arange(tasks), chosen)[parts] & (roots != 0))
+    parts = _narrow(parts[places])
     order = np.argsort(parts, kind="stable")
     cuts = batches.run_bounds(parts[order])
     for start, stop in zip(cuts, cuts[1:]):

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark import SparkFiles
 
-from holdfast.llm import batches, jobs, jobs_sql
+from holdfast.llm import batches, jobs, jobs_sql, suffix_tree
 from holdfast.llm.suffix_tree import SuffixTreeModel
 from holdfast.session import shared_folder
 from holdfast.sources import files
@@ -116,3 +116,28 @@ def test_training_and_scoring_leave_no_shuffle_or_scratch_files(spark, texts):
     # What remains are the small sums that go to the driver.
     assert sum(path.stat().st_size for path in shuffle_files() - earlier) < sum(map(len, texts))
     assert not [name for name in files.list_names(spark, shared_folder(spark)) if name.startswith("scratch-")]
+
+
+def test_scoring_shuffles_each_block_of_the_model_once(spark, texts, monkeypatch):
+    learned = SuffixTreeModel.fit(corpus(spark, texts), trunk_share=1.0, shard_tokens=4_000)
+    map_pairs, shuffled = suffix_tree.map_pairs, Counter()
+
+    def counting(model, *rest):
+        shuffled.update(map(tuple, model.select("part", "branch").collect()))
+        return map_pairs(model, *rest)
+
+    monkeypatch.setattr(suffix_tree, "map_pairs", counting)
+    assert learned.score(corpus(spark, texts)).count() == len(texts)
+    assert list(shuffled.values()) == [1] * (learned.parts[-1] + learned.branches.count())
+
+
+@pytest.mark.parametrize("count", [0, 1, 5_000])
+@pytest.mark.parametrize("highest", [0, 2**64 - 100])
+def test_hashes_that_differ_only_in_their_last_bits_are_sorted_exactly(count, highest):
+    chance = np.random.default_rng(0)
+    values = chance.choice(np.array([0, highest], np.uint64), count) + chance.integers(100, size=count, dtype=np.uint64)
+    assert list(batches.sort_order(values)[0]) == list(np.argsort(values, kind="stable"))
+    distinct, ranks = np.unique(values, return_inverse=True)
+    assert list(map(list, batches.numbered(values))) == [list(ranks), list(distinct)]
+    present, places = batches.HashIndex(distinct[::2]).find(np.append(values, ~np.uint64(0)))
+    assert list(present) == list(np.flatnonzero(ranks % 2 == 0)) and list(places) == list(ranks[present] // 2)
