@@ -11,10 +11,12 @@ import zstandard
 
 SLICE_BYTES = 4 << 20
 ROW_BYTES = 64
+# Work of many steps is done in pieces of this many numbers, whose arrays stay in the processor's cache.
+PIECE_ITEMS = 1 << 14
 
 # Words are hashed together, eight bytes at a time, up to this length. The few longer ones are hashed one by one.
 _SHORT_WORD_BYTES = 32
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_FIRST_BYTES = np.array([(1 << 8 * min(count, 8)) - 1 for count in range(_SHORT_WORD_BYTES + 1)], np.uint64)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -62,17 +64,30 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each run between ASCII white space, with A to Z in lower case, and the bounds of the texts."""
     data, ends = utf8_bytes(pc.binary_join_element_wise(pc.ascii_lower(texts.fill_null("")), "", " " * 8))
     edges = np.flatnonzero(np.diff((data == 0x20) | (data - 0x09 <= 0x0D - 0x09), prepend=True))
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    eights = np.ndarray(max(len(data) - 7, 0), "<u8", data, strides=1)
-    hashes = scramble(scramble(lengths.view(np.uint64)) ^ eights[starts] & _FIRST_BYTES[lengths.clip(max=8)])
-    longer = np.arange(len(starts))
+    starts, stops, hashes = edges[::2], edges[1::2], np.empty(len(edges) // 2, np.uint64)
+    for piece in pieces(len(hashes)):
+        hashes[piece] = _hash_words(data, starts[piece].copy(), stops[piece] - starts[piece])
+    return hashes, np.searchsorted(edges, ends) // 2
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of these stretches of ``data``, which goes on for eight bytes after each."""
+    eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    seeds = scramble(np.arange(_SHORT_WORD_BYTES + 1, dtype=np.uint64))
+    hashes = scramble(seeds.take(lengths, mode="clip") ^ eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
     for done in range(8, _SHORT_WORD_BYTES, 8):
-        longer = longer[lengths[longer] > done]
-        following = eights[starts[longer] + done] & _FIRST_BYTES[(lengths[longer] - done).clip(max=8)]
-        hashes[longer] = scramble(hashes[longer] ^ following)
-    for word in longer[lengths[longer] > _SHORT_WORD_BYTES]:
+        rest = lengths[longer] - done
+        hashes[longer] = scramble(hashes[longer] ^ eights[starts[longer] + done] & _FIRST_BYTES.take(rest, mode="clip"))
+        longer = longer[rest > 8]
+    for word in longer:
         hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
-    return hashes, np.searchsorted(starts, ends)
+    return hashes
+
+
+def pieces(count: int) -> Iterator[slice]:
+    """Consecutive stretches of ``PIECE_ITEMS`` that cover ``count`` items."""
+    return (slice(start, min(start + PIECE_ITEMS, count)) for start in range(0, count, PIECE_ITEMS))
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -90,9 +105,12 @@ def cut_at(data: np.ndarray, cuts: np.ndarray) -> pa.Array:
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a one-to-one mix of 64-bit values that leaves 0 as it is."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
+    mixed = values ^ (values >> 30)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
+    mixed ^= mixed >> 27
+    mixed *= np.uint64(0x94D049BB133111EB)
+    mixed ^= mixed >> 31
+    return mixed
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -130,16 +148,22 @@ def sort_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     bits = len(values).bit_length()
     dropped = max(int(values.max(initial=0)).bit_length() + bits - 64, 0)
-    tagged = values.view(np.uint64) >> dropped
-    tagged <<= bits
-    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged, ordered = np.arange(len(values), dtype=np.uint64), np.empty_like(values)
+    for piece in pieces(len(values)):
+        tagged[piece] |= values[piece].view(np.uint64) >> dropped << bits
     tagged.sort()
-    tagged &= (1 << bits) - 1
     order = tagged.view(np.int64)
-    ordered = values[order]
-    if dropped and (ordered[1:] < ordered[:-1]).any():
-        rest = np.argsort(ordered, kind="stable")
-        return order[rest], ordered[rest]
+    for piece in pieces(len(values)):
+        highest = tagged[piece] >> bits
+        order[piece] &= (1 << bits) - 1
+        ordered[piece] = values[order[piece]] if dropped else highest.view(values.dtype)
+    if dropped and len(falls := np.flatnonzero(ordered[1:] < ordered[:-1])):
+        # Only values that agree in their highest bits are out of order, and those lie side by side.
+        lowest = np.unique(ordered[falls] >> dropped << dropped)
+        starts, stops = ordered.searchsorted(lowest), ordered.searchsorted(lowest | (1 << dropped) - 1, side="right")
+        places = ranges(starts, stops - starts)
+        rest = places[np.argsort(ordered[places], kind="stable")]
+        order[places], ordered[places] = order[rest], ordered[rest]
     return order, ordered
 
 

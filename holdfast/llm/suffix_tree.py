@@ -10,7 +10,8 @@ token. Every other context belongs to a *branch*, whose root is its shortest suf
 with the corpus, and lie in a table that is sharded by their roots. Tokens to be scored are shuffled to both tables.
 
 A token with its context takes several times the room of its text. So the large shuffles run in *waves*, each of which
-serves some of the tasks and frees its files before the next one starts.
+serves some of the tasks and frees its files before the next one starts. The texts are cut into tokens and walked
+through the trunk only once for all waves, which read the result from a compact scratch table.
 """
 
 import math
@@ -23,6 +24,7 @@ from typing import Self
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,9 +46,9 @@ from holdfast.session import shared_folder
 from holdfast.sources.files import scratch_folder
 
 SHARD_TOKENS = 2_000_000
-# Each wave reads all texts once more, but shuffles only its own share of them and of the model.
-TRAINING_WAVES = 2
-SCORING_WAVES = 3
+# Each wave reads all walks once more, but shuffles only its own share of them and of the model.
+TRAINING_WAVES = 3
+SCORING_WAVES = 4
 # The weights that a state may give its parent's distribution, as multiples of its own number of observations.
 # One more observation is always added, which is all that a context with a certain continuation needs.
 PRIOR_RATIOS = np.array([0, *4.0 ** np.arange(-3, 5)])
@@ -57,8 +59,6 @@ _UNRETAINED = 1e30
 # Contexts are marked in a bitmap, close to the bits of their root's key above these. A chance mark costs a look-up.
 _MARK_SHIFT = 38
 _MARK_SPREAD = 512
-# The trunk is walked in pieces whose arrays stay in the processor's cache.
-_PIECE_TOKENS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -72,30 +72,29 @@ class Tree:
     prior: np.ndarray
     retained: np.ndarray
 
-    def walk(self, tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each token, the longest state that is a suffix of the text before it, and its branch's root or 0."""
-        states, roots = np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.uint64)
+    def walk(self, tokens: np.ndarray) -> "Walk":
+        """Find for each token the longest state that is a suffix of the text before it."""
         order, index = self._index
+        states = np.zeros(len(tokens), np.int64)
 
         def descend(places: np.ndarray, keys: np.ndarray, _: np.ndarray) -> np.ndarray:
             known, found = index.find(keys)
-            inside = places[known]
-            roots[places] = keys
-            states[inside], roots[inside] = order[found], 0
+            states[places[known]] = order[found]
             return known
 
-        for start in range(0, len(tokens), _PIECE_TOKENS):
-            _walk_back(tokens, np.arange(start, min(start + _PIECE_TOKENS, len(tokens))), depth, descend)
-        return states, roots
+        for piece in batches.pieces(len(tokens)):
+            _walk_back(tokens, np.arange(piece.start, piece.stop), self.depth[-1], descend)
+        return Walk(self, tokens, states)
 
     def probability(self, counts: "Counts", ranks: np.ndarray, states: np.ndarray, left_out: int = 0) -> np.ndarray:
         """The smoothed probability of each token in its state, as if it had been seen ``left_out`` times less."""
         seen, imagined = counts.without_context[ranks], np.ones(len(states))
-        inner = np.flatnonzero(states)
+        inner = np.flatnonzero(states != 0)
         if len(inner):
-            inherited = self.probability(counts, ranks[inner], self.parent[states[inner]], left_out)
-            imagined[inner] = self.prior[states[inner]] * inherited
-            seen[inner] = counts.of(ranks[inner], states[inner])
+            own_ranks, own_states = ranks[inner], states[inner]
+            inherited = self.probability(counts, own_ranks, self.parent[own_states], left_out)
+            imagined[inner] = self.prior[own_states] * inherited
+            seen[inner] = counts.of(own_ranks, own_states)
         return (seen - left_out + imagined) / (self.total[states] - left_out + self.prior[states])
 
     @cached_property
@@ -106,12 +105,9 @@ class Tree:
             states = np.where(self.retained[states], states, self.parent[states])
         return states
 
-    def codes(self, states: np.ndarray) -> np.ndarray:
-        """Short names for the tokens of a :meth:`walk`: 1 plus the state whose context is the token alone, if any."""
-        return np.roll(self._newest_code[states], -1)
-
     @cached_property
-    def _newest_code(self) -> np.ndarray:
+    def newest_code(self) -> np.ndarray:
+        """For each state, 1 plus the state whose context is its newest token alone."""
         states = np.arange(len(self.keys))
         for _ in range(self.depth[-1]):
             states = np.where(self.depth[states] > 1, self.parent[states], states)
@@ -123,6 +119,54 @@ class Tree:
         return order, batches.HashIndex(ascending)
 
 
+@dataclass(frozen=True)
+class Walk:
+    """The ``tokens`` of some whole texts, and the longest of the trunk's ``states`` before each."""
+
+    tree: Tree
+    tokens: np.ndarray
+    states: np.ndarray
+
+    @classmethod
+    def unpack(cls, tree: Tree, block: bytes) -> Self:
+        states, rare = batches.unpack(block)
+        following = np.roll(states, -1)
+        tokens = tree.keys[tree.newest_code - 1].take(following)
+        tokens[np.flatnonzero(following == 0)] = rare.view(np.uint64)
+        return cls(tree, tokens, states)
+
+    def pack(self) -> bytes:
+        """A state tells the token before it, so only the tokens before state 0 need their hashes."""
+        rare = self.tokens.compress(np.roll(self.states == 0, -1))
+        return batches.pack(_narrow(self.states), rare.view(np.uint8))
+
+    @cached_property
+    def codes(self) -> np.ndarray:
+        """Short names for the tokens: 1 plus the state whose context is the token alone, if any."""
+        return np.roll(self.tree.newest_code.take(self.states), -1)
+
+    def histories(self, depth: int) -> np.ndarray:
+        """The length of each token's whole context: ``depth``, or less near the start of a text."""
+        lengths, ends = np.full(len(self.tokens), depth, np.min_scalar_type(depth)), np.flatnonzero(self.tokens == _END)
+        for length in reversed(range(1, depth)):
+            lengths.put(ends + length, length, mode="wrap")
+        return lengths
+
+    def branches(self, depth: int, tasks: int, chosen: range) -> tuple[np.ndarray, np.ndarray]:
+        """The places whose context goes on in a branch of the ``chosen`` tasks, and the roots of those branches."""
+        tree, found = self.tree, []
+        stems = batches.scramble(tree.keys)
+        goes_on = (tree.depth < depth) & (tree.keys != stems[tree.parent] + _END)
+        for piece in batches.pieces(len(self.tokens)):
+            states = self.states[piece].astype(np.int64)
+            roots = self.tokens.take(np.arange(piece.start - 1, piece.stop - 1) - tree.depth[states], mode="wrap")
+            roots += stems[states]
+            places = _in_shards(roots, tasks, chosen)
+            places = places.compress(goes_on[states[places]])
+            found.append((piece.start + places, roots[places]))
+        return tuple(map(np.concatenate, zip(*found)))
+
+
 @dataclass(frozen=True)
 class Counts:
     """How often tokens follow states. ``entries`` ascend, and hold a token's rank in ``tokens`` above its state."""
@@ -229,35 +273,19 @@ class SuffixTreeModel:
         """
         texts = docs.select("text")
         tree, parts = _trunk(texts, depth, trunk_share, min_count, shard_tokens)
-        counts = stored_alone(_count_followers(texts, tree, parts))
-
-        def sizes(shard: Counts) -> np.ndarray:
-            return np.stack([np.bincount(shard.states, weights, len(tree.keys)) for weights in (shard.amounts, None)])
-
-        total, followers = _sum_by_state(counts, sizes, (2, len(tree.keys)))
-        prior = np.concatenate([followers[:1] + 1, np.full(len(total) - 1, _UNRETAINED)])
-        fitted = replace(tree, total=total, prior=prior)
-        frequent = total >= min_count
-        for level in np.unique(tree.depth[frequent])[1:]:
-            gains = _sum_by_state(counts, _divergences(fitted, level), (len(PRIOR_RATIOS), len(total)))
-            passed = frequent & (tree.depth == level) & (gains.max(0) >= min_divergence)
-            fitted = replace(fitted, prior=np.where(passed, PRIOR_RATIOS[gains.argmax(0)] * total + 1, fitted.prior))
-
-        retained = fitted.prior < _UNRETAINED
-        for _ in range(depth):
-            retained[tree.parent[retained]] = True
-        fitted = replace(fitted, retained=retained)
-
         spark, tasks = docs.sparkSession, int(parts[-1])
 
-        def learn_branches(wave: int) -> DataFrame:
-            chosen = range(wave, tasks, TRAINING_WAVES)
-            with scratch_folder(spark, shared_folder(spark)) as folder:
-                grown = stored_alone(_grow_branches(texts, tree, tasks, chosen, depth, min_count), folder)
+        def learn_branches(wave: range) -> DataFrame:
+            with scratch_folder(spark, shared_folder(spark)) as own_folder:
+                grown = stored_alone(_grow_branches(walks, tree, tasks, wave, depth, min_count), own_folder)
                 inherited = _inherited(grown, fitted, counts, parts)
                 return stored_alone(_weigh_branches(grown, inherited, parts, min_divergence))
 
-        branches = reduce(DataFrame.union, map(learn_branches, range(min(tasks, TRAINING_WAVES))))
+        with scratch_folder(spark, shared_folder(spark)) as folder:
+            walks = stored_alone(_walks(texts, tree), folder)
+            counts = stored_alone(_count_followers(walks, tree, parts))
+            fitted = _weigh_trunk(tree, counts, min_count, min_divergence)
+            branches = reduce(DataFrame.union, map(learn_branches, _waves(tasks, TRAINING_WAVES)))
         marks = np.zeros(1 << 64 - _MARK_SHIFT - 3, np.uint8)
         for start, stretch in branches.select("marks_start", "marks").collect():
             marks[start : start + len(stretch)] |= np.frombuffer(stretch, np.uint8)
@@ -276,31 +304,31 @@ class SuffixTreeModel:
         shared, marks = map(docs.sparkSession.sparkContext.broadcast, (self.tree, self.marks))
         parts, tasks, depth = self.parts, int(self.parts[-1]), self.depth
 
-        def requests(wave: range, batch: pa.RecordBatch) -> Iterator[Columns]:
-            tree, ids, (tokens, lengths) = shared.value, batch["doc_id"].to_numpy(), _tokens(batch["text"])
-            (states, roots), rows, dealt = tree.walk(tokens, depth), batches.owners(lengths), []
+        def requests(wave: range, walk: Walk, texts: bytes) -> Iterator[Columns]:
+            tree, tokens, states, (ids, lengths) = walk.tree, walk.tokens, walk.states, batches.unpack(texts)
+            rows, dealt = batches.owners(lengths), []
 
-            def documents(places: np.ndarray) -> tuple[bytes, np.ndarray]:
-                owners = rows[places]
-                present = np.bincount(owners) > 0
-                return batches.pack(ids[np.flatnonzero(present)]), batches.offsets(present)[owners]
+            def documents(owners: np.ndarray) -> tuple[bytes, np.ndarray]:
+                present = np.zeros(len(ids), bool)
+                present.put(owners, True)
+                return batches.pack(ids.compress(present)), _narrow(batches.offsets(present)).take(owners)
 
-            served = (parts[1:] > wave.start) & (parts[:-1] < wave.stop)
-            due = np.flatnonzero(served[batches.shard_of(tokens, len(served))])
-            distinct, entries = _entries(tokens[due], tree.longest_retained[states[due]])
+            due = _in_shards(tokens, len(parts) - 1, _shards_of(wave, parts))
+            distinct, entries = _entries(tokens[due], tree.longest_retained.take(states[due]))
             order = _entry_order(entries)
-            due, entries = due[order], entries[order]
-            for part, chosen in _deal(distinct, entries, batches.scramble(ids.view(np.uint64))[rows[due]] >> 32, parts):
+            owners, entries = rows[due][order], entries[order]
+            salts = (batches.scramble(ids.view(np.uint64)) >> 32).take(owners)
+            for part, chosen in _deal(distinct, entries, salts, parts):
                 if part in wave:
-                    present, numbers = documents(due[chosen])
+                    present, numbers = documents(owners[chosen])
                     dealt.append((part, Counts(distinct, entries[chosen], numbers).pack(), present, False))
-            codes = tree.codes(states)
-            for part, at in _deal_by_root(roots, tasks, wave):
-                longest = _longest_marked(marks.value, tokens, at, roots[at], tree.depth[states[at]] + 1, depth)
-                if len(at := at[longest > 0]):
-                    present, numbers = documents(at)
-                    block = _pack_windows(tree, tokens, codes, at, states[at], longest[longest > 0], numbers)
-                    dealt.append((part, block, present, True))
+
+            places, roots = walk.branches(depth, tasks, wave)
+            longest = _longest_marked(marks.value, tokens, places, roots, tree.depth.take(states[places]) + 1, depth)
+            marked = np.flatnonzero(longest > 0)
+            for part, at in _deal_by_root(marked, roots[marked], tasks):
+                present, numbers = documents(rows[places[at]])
+                dealt.append((part, _pack_windows(walk, places[at], longest[at], depth, numbers), present, True))
             if dealt:
                 yield dict(zip(["part", "block", "ids", "branch"], map(list, zip(*dealt))))
 
@@ -323,17 +351,17 @@ class SuffixTreeModel:
         columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
         sum_parts = parts_for(tasks, SCORING_WAVES)
 
-        def score_wave(first: int) -> DataFrame:
-            wave = range(first, min(first + sum_parts, tasks))
-            shards = (parts.searchsorted([wave[0], wave[-1]], side="right") - 1).tolist()
-            trunk = _replicas(self.counts.where(F.col("shard").between(*shards)), parts)
+        def score_wave(wave: range) -> DataFrame:
+            shards = _shards_of(wave, parts)
+            trunk = _replicas(self.counts.where(F.col("shard").between(shards[0], shards[-1])), parts)
             model = trunk.withColumn("branch", F.lit(False)).union(self.branches.withColumn("branch", F.lit(True)))
-            asked = map_slices(rows, partial(requests, wave), f"{PACKED}, ids binary, branch boolean")
+            asked = _map_walks(walks, shared, partial(requests, wave), f"{PACKED}, ids binary, branch boolean")
             answers = map_pairs(model.where(F.col("part").between(wave[0], wave[-1])), asked, tasks, answer, PACKED)
             return sum_by_id(answers, sum_parts, columns)
 
         with scratch_folder(spark, shared_folder(spark)) as folder:
-            sums = reduce(DataFrame.union, [stored_alone(score_wave(at), folder) for at in range(0, tasks, sum_parts)])
+            walks, waves = stored_alone(_walks(rows, self.tree), folder), _waves(tasks, SCORING_WAVES)
+            sums = reduce(DataFrame.union, [stored_alone(score_wave(wave), folder) for wave in waves])
             return stored_alone(sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:])))
 
 
@@ -351,14 +379,15 @@ def _trunk(
         found = [{"depth": [0], "key": [0], "parent": [0], "surplus": [float(len(tokens))]}]
 
         def descend(_: np.ndarray, keys: np.ndarray, parents: np.ndarray) -> np.ndarray:
-            codes, contexts = batches.numbered(keys)
-            surplus = np.bincount(codes) - trunk_share / 2 * len(tokens)
-            parent = np.zeros(len(contexts), np.uint64)
-            parent[codes] = parents
-            columns = {"key": contexts.view(np.int64), "parent": parent.view(np.int64), "surplus": surplus}
-            columns["depth"] = np.full(len(contexts), len(found))
-            found.append({name: values[surplus > 0] for name, values in columns.items()})
-            return np.flatnonzero((surplus > 0)[codes])
+            order, ordered = batches.sort_order(keys)
+            bounds, allowance = batches.run_bounds(ordered), trunk_share / 2 * len(tokens)
+            kept = np.flatnonzero(np.diff(bounds) > allowance)
+            starts, sizes = bounds[kept], bounds[kept + 1] - bounds[kept]
+            columns = {"key": ordered[starts].view(np.int64), "parent": parents[order[starts]].view(np.int64)}
+            found.append(columns | {"depth": np.full(len(kept), len(found)), "surplus": sizes - allowance})
+            going = np.zeros(len(keys), bool)
+            going[order[batches.ranges(starts, sizes)]] = True
+            return np.flatnonzero(going)
 
         _walk_back(tokens, np.arange(len(tokens)), depth, descend)
         return found
@@ -379,14 +408,36 @@ def _trunk(
     return tree, batches.offsets(1 + (load // shard_tokens).astype(np.int64))
 
 
-def _count_followers(texts: DataFrame, tree: Tree, parts: np.ndarray) -> DataFrame:
+def _walks(docs: DataFrame, tree: Tree) -> DataFrame:
+    """``walk`` for each slice of the texts, packed. If they have ids, ``texts`` has those and their token counts."""
+    shared, named = docs.sparkSession.sparkContext.broadcast(tree), "doc_id" in docs.columns
+
+    def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
+        tokens, lengths = _tokens(batch["text"])
+        texts = {"texts": [batches.pack(batch["doc_id"].to_numpy(), lengths)]} if named else {}
+        yield {"walk": [shared.value.walk(tokens).pack()]} | texts
+
+    return map_slices(docs, per_slice, "walk binary, texts binary" if named else "walk binary")
+
+
+def _map_walks(walks: DataFrame, tree: Broadcast, apply: Callable[..., Iterator[Columns]], columns: str) -> DataFrame:
+    """The results of ``apply`` for each row of :func:`_walks`, whose walk it gets unpacked."""
+
+    def per_task(rows: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in rows:
+            for walk, *more in zip(*batch.columns):
+                yield from apply(Walk.unpack(tree.value, walk.as_py()), *(value.as_py() for value in more))
+
+    return map_batches(walks, per_task, columns)
+
+
+def _count_followers(walks: DataFrame, tree: Tree, parts: np.ndarray) -> DataFrame:
     """``shard, block`` for every shard: counts summed in each slice, in each task of a shard, and in the shard."""
-    spark, shards = texts.sparkSession, len(parts) - 1
+    spark, shards = walks.sparkSession, len(parts) - 1
     shared = spark.sparkContext.broadcast(tree)
 
-    def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, _ = _tokens(batch["text"])
-        tokens, entries = _entries(tokens, shared.value.walk(tokens, int(shared.value.depth[-1]))[0])
+    def per_slice(walk: Walk) -> Iterator[Columns]:
+        tokens, entries = _entries(walk.tokens, walk.states)
         entries, amounts = np.unique(entries, return_counts=True)
         dealt = dict(_deal(tokens, entries, entries & 0xFFFFFFFF, parts))
         yield {"part": list(dealt), "block": [Counts(tokens, entries[at], amounts[at]).pack() for at in dealt.values()]}
@@ -400,11 +451,32 @@ def _count_followers(texts: DataFrame, tree: Tree, parts: np.ndarray) -> DataFra
 
     nothing = Counts(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)).pack()
     every_part = spark.range(int(parts[-1]), numPartitions=1).select(F.col("id").cast("int"), F.lit(nothing))
-    dealt = map_slices(texts, per_slice, "part int, block binary").union(every_part)
+    dealt = _map_walks(walks, shared, per_slice, PACKED).union(every_part)
     summed = map_groups(dealt.repartitionById(int(parts[-1]), "part"), ["part"], per_part, "shard int, block binary")
     return map_groups(summed.repartitionById(shards, "shard"), ["shard"], per_shard, "shard int, block binary")
 
 
+def _weigh_trunk(tree: Tree, counts: DataFrame, min_count: int, min_divergence: float) -> Tree:
+    """The tree with the totals of its states, and with the priors of those that pass the divergence test."""
+
+    def sizes(shard: Counts) -> np.ndarray:
+        return np.stack([np.bincount(shard.states, weights, len(tree.keys)) for weights in (shard.amounts, None)])
+
+    total, followers = _sum_by_state(counts, sizes, (2, len(tree.keys)))
+    prior = np.concatenate([followers[:1] + 1, np.full(len(total) - 1, _UNRETAINED)])
+    fitted = replace(tree, total=total, prior=prior)
+    frequent = total >= min_count
+    for level in np.unique(tree.depth[frequent])[1:]:
+        gains = _sum_by_state(counts, _divergences(fitted, level), (len(PRIOR_RATIOS), len(total)))
+        passed = frequent & (tree.depth == level) & (gains.max(0) >= min_divergence)
+        fitted = replace(fitted, prior=np.where(passed, PRIOR_RATIOS[gains.argmax(0)] * total + 1, fitted.prior))
+
+    retained = fitted.prior < _UNRETAINED
+    for _ in range(tree.depth[-1]):
+        retained[tree.parent[retained]] = True
+    return replace(fitted, retained=retained)
+
+
 def _divergences(tree: Tree, level: int) -> Callable[[Counts], np.ndarray]:
     """For each prior ratio and state of this depth, a shard's share of the state's log-likelihood over its parent's."""
 
@@ -440,21 +512,18 @@ def _replicas(counts: DataFrame, parts: np.ndarray) -> DataFrame:
     return map_batches(counts, copies, PACKED)
 
 
-def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, chosen: range, depth: int, min_count: int) -> DataFrame:
+def _grow_branches(walks: DataFrame, tree: Tree, tasks: int, chosen: range, depth: int, min_count: int) -> DataFrame:
     """``part, block, questions``: all contexts outside the trunk that occur ``min_count`` times, and what follows them.
 
     ``questions`` are the pairs of token and trunk state that the roots inherit from. For each step from the roots,
     ``block`` has the keys of its contexts, and each entry's context, entry or question of the step before, and count.
     Only the branches of the ``chosen`` tasks are grown.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+    shared = walks.sparkSession.sparkContext.broadcast(tree)
 
-    def per_slice(batch: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, _ = _tokens(batch["text"])
-        states, roots = shared.value.walk(tokens, depth)
-        dealt = dict(_deal_by_root(roots, tasks, chosen))
-        codes = shared.value.codes(states)
-        blocks = [_pack_windows(shared.value, tokens, codes, at, states[at], depth) for at in dealt.values()]
+    def per_slice(walk: Walk) -> Iterator[Columns]:
+        dealt, histories = dict(_deal_by_root(*walk.branches(depth, tasks, chosen), tasks)), walk.histories(depth)
+        blocks = [_pack_windows(walk, at, histories[at], depth) for at in dealt.values()]
         yield {"part": list(dealt), "block": blocks}
 
     def often(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -470,7 +539,7 @@ def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, chosen: range, dept
         places, keys, steps = np.arange(len(states)), shared.value.keys[states], []
         for column in windows[1:]:
             oldest = column[places]
-            going = np.flatnonzero(oldest)
+            going = np.flatnonzero(oldest != 0)
             kept, codes, contexts = often((batches.scramble(keys) + oldest)[going])
             kept = going[kept]
             places, keys = places[kept], contexts[codes]
@@ -485,7 +554,7 @@ def _grow_branches(texts: DataFrame, tree: Tree, tasks: int, chosen: range, dept
         asked = Counts(tokens, questions, np.arange(len(questions)))
         return {"part": blocks["part"][:1], "block": [batches.pack(*steps)], "questions": [asked.pack()]}
 
-    dealt = map_slices(texts, per_slice, PACKED).repartitionById(tasks, "part")
+    dealt = _map_walks(walks, shared, per_slice, PACKED).repartitionById(tasks, "part")
     return map_groups(dealt, ["part"], per_part, f"{PACKED}, questions binary")
 
 
@@ -584,7 +653,7 @@ def _score_windows(tree: Tree, index: batches.HashIndex, weights: np.ndarray, bl
     windows, states, documents = _unpack_windows(tree, block)
     keys, added = tree.keys[states], np.zeros(len(states))
     for oldest in windows[1:]:
-        places = np.flatnonzero(oldest)
+        places = np.flatnonzero(oldest != 0)
         keys[places] = batches.scramble(keys[places]) + oldest[places]
         retained, found = index.find(keys[places])
         places = places[retained]
@@ -610,7 +679,7 @@ def _longest_marked(
     longest, going, keys = np.zeros(len(places), np.int32), np.arange(len(places)), roots
     while len(going):
         cells = _mark_cells(roots[going], keys)
-        marked = np.flatnonzero(marks[cells >> 3] >> (cells & 7) & 1)
+        marked = np.flatnonzero(marks.take(cells >> 3) >> (cells & 7) & 1 == 1)
         going, keys, lengths = going[marked], keys[marked], lengths[marked]
         longest[going], oldest = lengths, places[going] - lengths
         longer = np.flatnonzero((lengths < depth) & (tokens[oldest] != _END))
@@ -619,37 +688,28 @@ def _longest_marked(
     return longest
 
 
-def _pack_windows(
-    tree: Tree,
-    tokens: np.ndarray,
-    codes: np.ndarray,
-    places: np.ndarray,
-    states: np.ndarray,
-    depth: np.ndarray | int,
-    *more: np.ndarray,
-) -> bytes:
+def _pack_windows(walk: Walk, places: np.ndarray, lengths: np.ndarray, depth: int, *more: np.ndarray) -> bytes:
     """The token at each place, then those before its trunk state, newest first, with 0 once the context has ended.
 
-    Common tokens travel as their :meth:`Tree.codes`, so that a block carries only the hashes of the rare ones.
-    Each place may have its own ``depth``.
+    Common tokens travel as their :attr:`Walk.codes`, so that a block carries only the hashes of the rare ones.
+    The contexts have these ``lengths``, which are at most ``depth``.
     """
-    inside, going = tree.depth[states], np.ones(len(places), bool)
-    sources = places - inside - np.arange(np.max(depth) + 1)[:, None]
+    states, steps = walk.states[places], np.arange(depth + 1)[:, None]
+    inside = walk.tree.depth.take(states)
+    sources = places - inside - steps
     sources[0] = places
-    windows, hashes = codes.take(sources, mode="wrap"), tokens.take(sources, mode="wrap")
-    for step in range(1, len(windows)):
-        windows[step] *= going
-        going &= (hashes[step] != _END) & (inside + step < depth)
-    rare, distinct = pd.factorize(hashes.take(np.flatnonzero(windows == 1)))
+    windows = walk.codes.take(sources, mode="wrap")
+    windows *= steps <= lengths - inside
+    rare, distinct = pd.factorize(walk.tokens[sources.take(np.flatnonzero(windows == 1))])
     # Hashes are listed as they first occur, so only a repeated one needs its number.
-    repeats = np.where(np.diff(np.maximum.accumulate(rare), prepend=-1), 0, rare + 1)
-    return batches.pack(distinct, windows.ravel(), *map(_narrow, (repeats, states, *more)))
+    repeats = (rare + 1) * (np.diff(np.maximum.accumulate(rare), prepend=-1) == 0)
+    return batches.pack(distinct.view(np.uint8), windows.ravel(), *map(_narrow, (repeats, states, *more)))
 
 
 def _unpack_windows(tree: Tree, block: bytes) -> tuple[np.ndarray, ...]:
     distinct, codes, repeats, states, *more = batches.unpack(block)
-    windows = tree.keys.take(codes - 1, mode="clip")
-    windows[np.flatnonzero(codes == 1)] = distinct[np.where(repeats, repeats, np.cumsum(repeats == 0)) - 1]
+    windows, first = tree.keys.take(codes - 1, mode="clip"), repeats == 0
+    windows[np.flatnonzero(codes == 1)] = distinct.view(np.uint64)[first.cumsum() * first + repeats - 1]
     return windows.reshape(-1, len(states)), states, *more
 
 
@@ -692,25 +752,45 @@ def _deal(
     tokens: np.ndarray, entries: np.ndarray, salts: np.ndarray, parts: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each task with the places of its ascending ``entries``. Their ``salts`` choose among the tasks of one shard."""
-    shards = batches.shard_of(tokens, len(parts) - 1)[entries >> 32]
-    cuts = batches.run_bounds(shards)
-    for start, stop in zip(cuts, cuts[1:]):
-        first, end = parts[shards[start] : shards[start] + 2]
-        tasks = first + salts[start:stop].astype(np.int64) % (end - first)
-        order = np.argsort(tasks, kind="stable")
-        for chosen in np.split(order, batches.run_bounds(tasks[order])[1:-1]):
-            yield int(tasks[chosen[0]]), start + chosen
-
-
-def _deal_by_root(roots: np.ndarray, tasks: int, chosen: range) -> Iterator[tuple[int, np.ndarray]]:
-    """Each of the ``chosen`` tasks with the places whose branch it holds."""
-    parts = batches.shard_of(roots, tasks)
-    places = np.flatnonzero(np.isin(np.arange(tasks), chosen)[parts] & (roots != 0))
-    parts = _narrow(parts[places])
-    order = np.argsort(parts, kind="stable")
-    cuts = batches.run_bounds(parts[order])
+    ranks = batches.shard_of(tokens, len(parts) - 1).searchsorted(np.arange(len(parts)))
+    cuts = entries.searchsorted(ranks << 32)
+    for shard in np.flatnonzero(np.diff(cuts)):
+        (start, stop), (first, end) = cuts[shard : shard + 2], parts[shard : shard + 2].tolist()
+        if end - first == 1:
+            yield first, np.arange(start, stop)
+        else:
+            yield from _by_task(first + salts[start:stop].astype(np.int64) % (end - first), np.arange(start, stop))
+
+
+def _deal_by_root(places: np.ndarray, roots: np.ndarray, tasks: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each task with those of the ``places`` whose branch it holds."""
+    return _by_task(batches.shard_of(roots, tasks), places)
+
+
+def _by_task(tasks: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    tasks = _narrow(tasks)
+    order = np.argsort(tasks, kind="stable")
+    cuts = batches.run_bounds(tasks[order])
     for start, stop in zip(cuts, cuts[1:]):
-        yield int(parts[order[start]]), places[order[start:stop]]
+        yield int(tasks[order[start]]), places[order[start:stop]]
+
+
+def _waves(tasks: int, count: int) -> list[range]:
+    """The tasks in at most ``count`` consecutive stretches."""
+    size = parts_for(tasks, count)
+    return [range(first, min(first + size, tasks)) for first in range(0, tasks, size)]
+
+
+def _shards_of(wave: range, parts: np.ndarray) -> range:
+    """The shards that these tasks serve."""
+    first, last = (parts.searchsorted([wave[0], wave[-1]], side="right") - 1).tolist()
+    return range(first, last + 1)
+
+
+def _in_shards(hashes: np.ndarray, shards: int, chosen: range) -> np.ndarray:
+    """The places of the hashes that :func:`batches.shard_of` puts into the ``chosen`` shards."""
+    low, high = (-(-(shard << 32) // shards) << 32 for shard in (chosen.start, chosen.stop))
+    return np.flatnonzero((hashes >= low) & (hashes <= high - 1))
 
 
 def _positions(ascending: np.ndarray, values: np.ndarray) -> np.ndarray:

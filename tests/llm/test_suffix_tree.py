@@ -131,6 +131,28 @@ def test_scoring_shuffles_each_block_of_the_model_once(spark, texts, monkeypatch
     assert list(shuffled.values()) == [1] * (learned.parts[-1] + learned.branches.count())
 
 
+def test_the_waves_share_one_reading_of_the_texts(spark, texts, monkeypatch):
+    map_slices, read = suffix_tree.map_slices, spark.sparkContext.accumulator(0)
+
+    def counting(docs, function, columns):
+        return map_slices(docs, lambda batch: read.add(len(batch)) or function(batch), columns)
+
+    monkeypatch.setattr(suffix_tree, "map_slices", counting)
+    learned = SuffixTreeModel.fit(corpus(spark, texts), trunk_share=1.0, shard_tokens=6_000)
+    assert learned.parts[-1] > 1 and read.value == 2 * len(texts)
+    assert learned.score(corpus(spark, texts)).count() == len(texts)
+    assert read.value == 3 * len(texts)
+
+
+@pytest.mark.parametrize("shards", [1, 3, 8, 211])
+def test_each_hash_at_a_border_belongs_to_the_wave_of_its_shard(shards):
+    borders = [((shard << 32) // shards + step << 32) for shard in range(shards + 1) for step in (0, 1)]
+    hashes = np.array([(border - below) % 2**64 for border in borders for below in (0, 1)], np.uint64)
+    for wave in suffix_tree._waves(shards, 4):
+        expected = np.flatnonzero(np.isin(batches.shard_of(hashes, shards), wave))
+        assert list(suffix_tree._in_shards(hashes, shards, wave)) == list(expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 5_000])
 @pytest.mark.parametrize("highest", [0, 2**64 - 100])
 def test_hashes_that_differ_only_in_their_last_bits_are_sorted_exactly(count, highest):
