@@ -4,6 +4,7 @@ After Staniszewski et al., "Structured packing in LLM training improves long con
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Words, offsets, owners, pack, ranges, run_bounds, shard_of, unpack
+from holdfast.llm.batches import Words, offsets, owners, pack, ranges, run_bounds, shard_of, sort_order, unpack
 from holdfast.llm.frames import PACKED, Columns, map_groups, map_slices, pack_by_id, parts_for, stored, text_bytes
 from holdfast.llm.tokenizing import Tokenizer
 from holdfast.operators.ranking import MAX_SLICES, Slices
@@ -27,6 +28,8 @@ BM25_B = 0.75
 # A term in a larger share of a shard's documents has a weight for each of them, which adds up faster than postings.
 DENSE_SHARE = 1 / 16
 
+# Each term's postings are padded to blocks of this many, which are fetched faster than single ones.
+_BLOCK_POSTINGS = 8
 _AROUND_TERMS = " \t\n\v\f\r.,;:!?\"'()[]{}"
 _PIECES = (
     "doc_id long, entry_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -171,6 +174,13 @@ def sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
+class Bm25Query(NamedTuple):
+    """Every document's score for the ``sparse`` terms of a query, and the ``lines`` of its dense terms."""
+
+    sparse: np.ndarray
+    lines: np.ndarray
+
+
 class Bm25Index:
     """The inverted index of one shard. Terms of a single document find no neighbour and are left out."""
 
@@ -188,36 +198,75 @@ class Bm25Index:
         self._terms, self._bounds = codes, np.searchsorted(rows, np.arange(self.size + 1))
 
         is_dense = self._postings > DENSE_SHARE * self.size
-        self._lines, self._postings, dense = offsets(is_dense), self._postings * ~is_dense, is_dense[codes]
+        self._lines, self._postings = offsets(is_dense), self._postings * ~is_dense
+        dense, sparse = (np.flatnonzero(chosen.take(codes)) for chosen in (is_dense, ~is_dense))
         self._dense = np.zeros((self._lines[-1], self.size))
-        self._dense[self._lines[codes[dense]], rows[dense]] = weights[dense]
-        by_term = np.flatnonzero(~dense)[np.argsort(codes[~dense])]
-        self._rows, self._weights, self._starts = rows[by_term], weights[by_term], offsets(self._postings)
+        self._dense[self._lines.take(codes[dense]), rows[dense]] = weights[dense]
+        # In this unit, each dense weight fits into one byte, and the sum of all that a document has into two.
+        self._unit = max(self._dense.max(initial=1) / 0xFF, self._dense.sum(axis=0).max(initial=0) / 0xFFFF)
+        self._rounded = np.divide(self._dense, self._unit, np.empty(self._dense.shape, np.uint8), casting="unsafe")
+
+        by_term = sparse[sort_order(codes[sparse].astype(np.int64))[0]]
+        self._blocks = -(-self._postings // _BLOCK_POSTINGS)
+        self._starts = offsets(self._blocks)
+        self._rows, self._weights = (np.zeros((self._starts[-1], _BLOCK_POSTINGS), kind) for kind in (int, float))
+        places = ranges(self._starts[:-1] * _BLOCK_POSTINGS, self._postings)
+        self._rows.put(places, rows[by_term])
+        self._weights.put(places, weights[by_term])
 
     def scores(self, row: int) -> np.ndarray:
-        """Every document's score for the query made of all distinct terms of ``row``."""
-        query = self._terms[self._bounds[row] : self._bounds[row + 1]]
-        postings = self._postings[query]
-        hits = ranges(self._starts[query], postings)
-        scores = np.bincount(self._rows[hits], self._weights[hits], self.size).astype(np.float64, copy=False)
-        for line in self._lines[query[postings == 0]].tolist():
+        """Every document's score for the :meth:`query` of ``row``."""
+        return self.exact(self.query(row), np.arange(self.size))
+
+    def query(self, row: int) -> Bm25Query:
+        """The query made of all distinct terms of ``row``."""
+        terms = self._terms[self._bounds[row] : self._bounds[row + 1]]
+        blocks = self._blocks.take(terms)
+        hits = ranges(self._starts.take(terms), blocks)
+        sparse = np.bincount(self._rows.take(hits, 0).ravel(), self._weights.take(hits, 0).ravel(), self.size)
+        return Bm25Query(sparse.astype(np.float64, copy=False), self._lines.take(terms[blocks == 0]))
+
+    def estimates(self, query: Bm25Query) -> tuple[np.ndarray, float]:
+        """Every document's score with the dense weights rounded down, and more than any score can lose by that."""
+        dense = self._rounded.take(query.lines, 0).sum(axis=0, dtype=np.uint16)
+        return query.sparse + dense * self._unit, (len(query.lines) + 1) * self._unit
+
+    def exact(self, query: Bm25Query, rows: np.ndarray) -> np.ndarray:
+        """The scores of these ``rows``. However many they are, their weights are added in the same order."""
+        if len(rows) < DENSE_SHARE * self.size:
+            return np.vstack([query.sparse[rows], self._dense[query.lines[:, None], rows]]).cumsum(axis=0)[-1]
+        scores = query.sparse.copy()
+        for line in query.lines.tolist():
             scores += self._dense[line]
-        return scores
+        return scores[rows]
 
 
 def retrieval_order(index: Bm25Index, sizes: np.ndarray, identities: np.ndarray, window: int) -> np.ndarray:
-    """The rows in the order in which they fill windows. Where no neighbour is left, the first unused row follows."""
-    unused = np.ones(index.size, bool)
+    """The rows in the order in which they fill windows. Where no neighbour is left, the first unused row follows.
+
+    A window is first tried with the best rows by their estimates. Only those, and the rows that could outscore one
+    of them, need their exact scores.
+    """
+    barred = np.zeros(index.size)
     chain, filled = [0], int(sizes[0])
-    unused[0] = False
-    while len(chain) < index.size:
+    barred[0] = -np.inf
+    while left := index.size - len(chain):
         seed, filled = chain[-1], filled % window
-        scores = np.where(unused, np.where(identities == identities[seed], -1.0, index.scores(seed)), -np.inf)
-        while filled < window and len(chain) < index.size:
-            best = int(scores.argmax())
-            chain.append(best)
-            unused[best], scores[best] = False, -np.inf
-            filled += int(sizes[best])
+        query, namesakes = index.query(seed), identities == identities[seed]
+        estimates, margin = index.estimates(query)
+        estimates[namesakes] = -1.0
+        estimates += barred
+        untried, room = estimates.copy(), window - filled
+        while room > 0 and left:
+            last = untried.argmax()
+            untried[last], room, left = -np.inf, room - sizes[last], left - 1
+
+        close = np.flatnonzero(estimates >= estimates[last] - margin)
+        if len(close) > 1:
+            close = close[np.where(namesakes[close], 1.0, -index.exact(query, close)).argsort(kind="stable")]
+        chosen = close[: sizes[close].cumsum().searchsorted(window - filled) + 1]
+        chain += chosen.tolist()
+        barred[chosen], filled = -np.inf, filled + int(sizes[chosen].sum())
     return np.array(chain)
 
 

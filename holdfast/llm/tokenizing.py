@@ -5,10 +5,12 @@ never join characters across such a place, so a text's ids are those of its pre-
 """
 
 import os
-import re
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache, partial
+from itertools import chain
+from operator import attrgetter
 from pathlib import Path
 from typing import Self
 
@@ -19,7 +21,7 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import SparkSession
 
-from holdfast.llm.batches import Words, cut_at, encode_words, utf8_bytes
+from holdfast.llm.batches import Words, cut_at, encode_words, offsets, utf8_bytes
 from holdfast.sources import files
 
 CACHE_BYTES = 64 << 20
@@ -28,10 +30,19 @@ CACHE_BYTES = 64 << 20
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000]
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
 _PROBE = "  It's 2024:  one of the\ttabs,\n  lines.\nAnd\n\nmore;\r\n  and ▁ marks in the U.S. — naïve ΟΔΟΣ 語 ! "
-_PLAIN_WORD = re.compile("[ \n]?([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]{0,3})")
-_PLAIN_PROBES = [text for n in range(256) for text in (f" {chr(n)}a!?", f"\nx{chr(n)}") if _PLAIN_WORD.fullmatch(text)]
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_PLAIN_WORD = f"^[ \n]?[{_LETTERS}]+[[:punct:]]*$"
+_PLAIN_PROBES = [
+    *(text for letter in _LETTERS for text in (f" {letter}a!?", f"\nx{letter}")),
+    *(text for mark in string.punctuation for text in (f"It{mark}", f" é{mark * 4}")),
+]
 _ENCODE_CHUNK = 8192
-_CACHE_SCHEMA = pa.schema({"pre_token": pa.string(), "ids": pa.list_(pa.uint32())})
+# The pieces of this many words stay in the processor's cache until their ids are read.
+_MERGE_CHUNK = 512
+_IDS = pa.list_(pa.uint32())
+_CACHE_SCHEMA = pa.schema({"pre_token": pa.string(), "ids": _IDS})
+
+type Encode = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -68,10 +79,11 @@ class Tokenizer:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         data, ends = utf8_bytes(texts)
         breaks = (data == 0x20) | (data == 0x0A) if self.cuts_lines else data == 0x20
-        spaces = np.flatnonzero(breaks[1:] & (data[:-1] > 0x20)) + 1
-        before = data[spaces - 2].astype(np.int32) << 8 | data[spaces - 1]
         starts = np.zeros(len(data) + 1, bool)
-        starts[spaces[~np.isin(before, _WIDE_SPACE_ENDS, kind="table")]] = True
+        np.logical_and(breaks[1:], data[:-1] > 0x20, out=starts[1:-1])
+        doubtful = np.flatnonzero(starts[1:] & (data > 0x7F)) + 1
+        before = data[doubtful - 2].astype(np.int32) << 8 | data[doubtful - 1]
+        starts[doubtful[np.isin(before, _WIDE_SPACE_ENDS, kind="table")]] = False
         starts[ends] = True
         cuts = np.flatnonzero(starts)
         return encode_words(cut_at(data, cuts), np.searchsorted(cuts, ends))
@@ -82,17 +94,22 @@ class Tokenizer:
 
     def encode(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token."""
-        return pa.chunked_array(self._chunks(pre_tokens), pa.list_(pa.uint32())).combine_chunks()
+        return pa.chunked_array(self._chunks(pre_tokens), _IDS).combine_chunks()
 
     def encode_cached(self, pre_tokens: pa.Array) -> pa.ListArray:
         """Like :meth:`encode` for distinct pre-tokens, but reusing what this worker has encoded before."""
+        if encode_parts := _part_encoder(self):
+            return _encode_in_parts(pre_tokens, partial(self._recall, encode_parts))
+        return self._recall(self.encode, pre_tokens)
+
+    def _recall(self, encode: Encode, pre_tokens: pa.Array) -> pa.ListArray:
         earlier = _encoded_before(self)
         known = pa.Table.from_batches(earlier, _CACHE_SCHEMA)
         found = pc.index_in(known["pre_token"], pre_tokens)
         places, is_new = found.drop_null().to_numpy(), np.ones(len(pre_tokens), bool)
         is_new[places] = False
         new = pre_tokens.filter(is_new)
-        encoded = self.encode(new)
+        encoded = encode(new)
         if len(new) and known.nbytes < CACHE_BYTES:
             earlier.append(pa.record_batch([new, encoded], schema=_CACHE_SCHEMA))
         order = np.argsort(np.concatenate([places, np.flatnonzero(is_new)]))
@@ -116,35 +133,63 @@ def _encoder(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
     """The library's own encoding of whole texts, on one thread, since Spark already runs a task on every core."""
     if tokenizer.is_sentencepiece:
         return sentencepiece.SentencePieceProcessor(model_proto=tokenizer.content, num_threads=1).encode
+    encode = partial(_loaded(tokenizer).encode_batch_fast, add_special_tokens=False)
+    return lambda texts: [encoding.ids for encoding in encode(texts)]
+
+
+@lru_cache(maxsize=2)
+def _loaded(tokenizer: Tokenizer) -> tokenizers.Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     loaded = tokenizers.Tokenizer.from_buffer(tokenizer.content)
     loaded.no_truncation()
     loaded.no_padding()
+    return loaded
+
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in loaded.encode_batch_fast(texts, add_special_tokens=False)]
+@lru_cache(maxsize=2)
+def _part_encoder(tokenizer: Tokenizer) -> Encode | None:
+    """The encoding for :func:`_encode_in_parts`, or None if the probes tell that it would give other ids.
 
-    # Normalising and splitting take most of the library's time. If they merely lower-case a word of Latin letters and
-    # part it from its punctuation, as the probes tell, such a word goes straight to the library's merges.
+    Normalising and splitting take most of the library's time, so a word goes straight to the library's merges.
+    """
+    if tokenizer.is_sentencepiece:
+        return None
+    loaded = _loaded(tokenizer)
     as_bytes = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
-    spelling = {point: as_bytes(chr(point).lower())[0][0] for point in range(256)}
-    merge, punctuation = loaded.model.tokenize, cache(lambda marks: encode([marks])[0])
+    spelling, tokenize = {ord(letter): as_bytes(letter)[0][0] for letter in _LETTERS}, loaded.model.tokenize
+
+    def merge(words: pa.Array) -> pa.ListArray:
+        pieces = [tokenize(word if word.isascii() else word.translate(spelling)) for word in words.to_numpy(False)]
+        ids = np.fromiter(map(attrgetter("id"), chain.from_iterable(pieces)), np.uint32)
+        return pa.ListArray.from_arrays(offsets(np.fromiter(map(len, pieces), np.int64)), ids)
+
+    def encode(parts: pa.Array) -> pa.ListArray:
+        is_word = pc.match_substring_regex(parts, f"^[{_LETTERS}]+$")
+        words, others = parts.filter(is_word), parts.filter(pc.invert(is_word))
+        merged = (merge(words[start : start + _MERGE_CHUNK]) for start in range(0, len(words), _MERGE_CHUNK))
+        places = np.empty(len(parts), np.int64)
+        places[np.argsort(is_word.to_numpy(False), kind="stable")] = np.arange(len(parts))
+        return pa.concat_arrays([tokenizer.encode(others), *merged]).take(places)
+
+    added = [token.content for token in loaded.get_added_tokens_decoder().values()]
+    probes = pa.array([*_PLAIN_PROBES, *added, *(f"x{token}" for token in added)])
+    return encode if _encode_in_parts(probes, encode).equals(tokenizer.encode(probes)) else None
+
 
-    def encode_plain_words_directly(texts: list[str]) -> list[list[int]]:
-        matches = list(map(_PLAIN_WORD.fullmatch, texts))
-        others = iter(encode([text for text, plain in zip(texts, matches) if not plain]))
-        return [
-            next(others)
-            if plain is None
-            else [piece.id for piece in merge(plain[1].translate(spelling))] + punctuation(plain[2])
-            for plain in matches
-        ]
+def _encode_in_parts(pre_tokens: pa.Array, encode: Encode) -> pa.ListArray:
+    """The ids of each pre-token. A word of Latin letters is lower-cased and parted from the punctuation after it.
 
-    agree = encode_plain_words_directly(_PLAIN_PROBES) == encode(_PLAIN_PROBES)
-    return encode_plain_words_directly if agree else encode
+    ``encode`` gets each distinct part once, so all the ways to write a word share one encoding.
+    """
+    plain = pc.match_substring_regex(pre_tokens, _PLAIN_WORD)
+    heads = pc.if_else(plain, pc.utf8_lower(pc.ascii_trim(pre_tokens, f" \n{string.punctuation}")), pre_tokens)
+    tails = pc.if_else(plain, pc.utf8_ltrim(pre_tokens, f" \n{_LETTERS}"), "")
+    parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+    pairs = encode(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+    return pa.ListArray.from_arrays(pairs.offsets.to_numpy()[::2], pairs.values)
 
 
 @lru_cache(maxsize=1)
 def _encoded_before(tokenizer: Tokenizer) -> list[pa.RecordBatch]:
-    """Pre-tokens and their ids. Frequent ones come early, so the cache simply stops growing when it is full."""
+    """Pre-tokens or their parts, with ids. Frequent ones come early, so the cache stops growing when it is full."""
     return []

@@ -15,7 +15,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from holdfast.llm import jobs, packing
+from holdfast.llm import jobs, packing, tokenizing
 from holdfast.llm.batches import encode_words, offsets
 from holdfast.llm.token_counts import count_tokens
 from holdfast.llm.tokenizing import Tokenizer, tokenizer_path
@@ -56,6 +56,15 @@ def test_pre_tokens_encode_like_whole_texts(spark, name):
     check()
 
 
+def test_all_ways_to_write_a_word_share_one_encoding(spark):
+    tokenizer = Tokenizer.load(spark, tokenizer_path(jobs.PACKING_TOKENIZER))
+    marks = ["", ",", "?!", "***", "'", '")']
+    forms = [space + word + mark for space in ("", " ", "\n") for word in ("élan", "Élan", "ÉLAN") for mark in marks]
+    tokenizing._encoded_before.cache_clear()
+    assert tokenizer.encode_cached(pa.array(forms)).to_pylist() == [packed_ids(form)[:-1] for form in forms]
+    assert sum(map(len, tokenizing._encoded_before(tokenizer))) == 1 + len(marks)
+
+
 @pytest.mark.parametrize("common", [0, 50, 100_000])
 def test_counts_are_exact_however_many_pre_tokens_are_broadcast(spark, common):
     counted = count_tokens(odd_corpus(spark), tokenizer_path(jobs.COUNTING_TOKENIZER), common)
@@ -140,6 +149,27 @@ def test_index_scores_follow_the_bm25_formula():
     assert packing.Bm25Index(terms, max_postings=5).scores(0)[1:] == pytest.approx(without_stop_words)
 
 
+@pytest.mark.parametrize(("vocabulary", "window"), [(40, 64), (600, 256)])
+def test_few_exact_scores_give_the_order_of_a_full_ranking(monkeypatch, vocabulary, window):
+    chance = random.Random(3)
+    texts = chance.choices([prose(chance, chance.randrange(80), vocabulary=vocabulary) for _ in range(300)], k=400)
+    sizes, identities = np.array(list(map(len, texts))) + 1, np.arange(400) % 150
+    index = packing.Bm25Index(encode_words(pa.array([word for text in texts for word in text]), offsets(sizes - 1)))
+    expected = [0]
+    while unused := sorted(set(range(400)) - set(expected)):
+        seed, room = expected[-1], window - sizes[expected].sum() % window
+        scores = np.where(identities == identities[seed], -1, index.scores(seed))
+        for row in sorted(unused, key=scores.item, reverse=True):
+            if room > 0:
+                expected.append(row)
+                room -= sizes[row]
+
+    exact, scored = index.exact, []
+    monkeypatch.setattr(index, "exact", lambda query, rows: scored.append(len(rows)) or exact(query, rows))
+    assert list(packing.retrieval_order(index, sizes, identities, window)) == expected
+    assert np.mean(scored) < 40
+
+
 def test_the_packing_job_checksums_its_pieces_and_hardly_pads(spark, small_dir):
     ids = {row.doc_id: np.array(packed_ids(row.text), "<u4") for row in jobs.read(spark, small_dir).collect()}
     pieces = jobs.pack_documents(spark, small_dir).collect()
