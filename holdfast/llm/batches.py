@@ -36,6 +36,12 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         yield pa.concat_batches(held)
 
 
+def release_unused_memory() -> None:
+    """Give freed memory back to the system. Arrow and NumPy each keep theirs, and neither can reuse the other's."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts in order, as ``codes`` into ``distinct``. Text ``r`` has ``bounds[r]:bounds[r + 1]``."""

@@ -14,7 +14,18 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.batches import Words, offsets, owners, pack, ranges, run_bounds, shard_of, sort_order, unpack
+from holdfast.llm.batches import (
+    Words,
+    offsets,
+    owners,
+    pack,
+    ranges,
+    release_unused_memory,
+    run_bounds,
+    shard_of,
+    sort_order,
+    unpack,
+)
 from holdfast.llm.frames import PACKED, Columns, map_groups, map_slices, pack_by_id, parts_for, stored, text_bytes
 from holdfast.llm.tokenizing import Tokenizer
 from holdfast.operators.ranking import MAX_SLICES, Slices
@@ -82,10 +93,13 @@ def pack_by_retrieval(
         base = shard["_slice"][0].as_py() << 32
         first_entry, first_sequence = used.get(base, (base, base))
         words = tokenizer.pre_tokens(shard["text"])
-        ids, bounds = _token_ids(words, tokenizer, end_id)
+        release_unused_memory()
+        (ids, bounds), words = _token_ids(words, tokenizer, end_id), _terms(words)
+        release_unused_memory()
         sizes = np.diff(bounds)
         identities = shard["doc_id"].dictionary_encode("encode").indices.to_numpy()
-        chain = retrieval_order(Bm25Index(_terms(words), max_postings), sizes, identities, window)
+        chain = retrieval_order(Bm25Index(words, max_postings), sizes, identities, window)
+        release_unused_memory()
 
         ends = offsets(sizes[chain])
         cuts = np.union1d(ends, np.arange(0, ends[-1], window))
@@ -186,33 +200,13 @@ class Bm25Index:
 
     def __init__(self, terms: Words, max_postings: int | None = None):
         self.size = len(terms.bounds) - 1
-        rows, codes, counts = terms.frequencies()
-        postings = np.bincount(codes, minlength=len(terms.distinct))
-        self._postings = np.where((postings > 1) & (postings <= (max_postings or self.size)), postings, 0)
-        useful = self._postings[codes] > 0
-        rows, codes, counts = rows[useful], codes[useful], counts[useful]
-
-        lengths = np.diff(terms.bounds)
-        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / (lengths.mean() or 1))
-        weights = _rarity(postings, self.size)[codes] * counts * (BM25_K1 + 1) / (counts + damping[rows])
+        rows, codes, weights = self._weigh(terms, max_postings)
         self._terms, self._bounds = codes, np.searchsorted(rows, np.arange(self.size + 1))
-
-        is_dense = self._postings > DENSE_SHARE * self.size
-        self._lines, self._postings = offsets(is_dense), self._postings * ~is_dense
-        dense, sparse = (np.flatnonzero(chosen.take(codes)) for chosen in (is_dense, ~is_dense))
-        self._dense = np.zeros((self._lines[-1], self.size))
-        self._dense[self._lines.take(codes[dense]), rows[dense]] = weights[dense]
-        # In this unit, each dense weight fits into one byte, and the sum of all that a document has into two.
-        self._unit = max(self._dense.max(initial=1) / 0xFF, self._dense.sum(axis=0).max(initial=0) / 0xFFFF)
-        self._rounded = np.divide(self._dense, self._unit, np.empty(self._dense.shape, np.uint8), casting="unsafe")
-
-        by_term = sparse[sort_order(codes[sparse].astype(np.int64))[0]]
-        self._blocks = -(-self._postings // _BLOCK_POSTINGS)
-        self._starts = offsets(self._blocks)
-        self._rows, self._weights = (np.zeros((self._starts[-1], _BLOCK_POSTINGS), kind) for kind in (int, float))
-        places = ranges(self._starts[:-1] * _BLOCK_POSTINGS, self._postings)
-        self._rows.put(places, rows[by_term])
-        self._weights.put(places, weights[by_term])
+        postings = np.bincount(codes, minlength=len(terms.distinct))
+        is_dense = postings > DENSE_SHARE * self.size
+        # One step after the other, so that the scratch arrays of each are gone before the next makes its own.
+        self._index_sparse(rows, weights, postings * ~is_dense)
+        self._index_dense(rows, weights, is_dense)
 
     def scores(self, row: int) -> np.ndarray:
         """Every document's score for the :meth:`query` of ``row``."""
@@ -240,6 +234,34 @@ class Bm25Index:
             scores += self._dense[line]
         return scores[rows]
 
+    def _weigh(self, terms: Words, max_postings: int | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, code and weight of each posting that counts."""
+        rows, codes, counts = terms.frequencies()
+        postings = np.bincount(codes, minlength=len(terms.distinct))
+        useful = ((postings > 1) & (postings <= (max_postings or self.size)))[codes]
+        rows, codes, counts = rows[useful], codes[useful], counts[useful]
+        lengths = np.diff(terms.bounds)
+        damping = BM25_K1 * (1 - BM25_B + BM25_B * lengths / (lengths.mean() or 1))
+        return rows, codes, _rarity(postings, self.size)[codes] * counts * (BM25_K1 + 1) / (counts + damping[rows])
+
+    def _index_sparse(self, rows: np.ndarray, weights: np.ndarray, postings: np.ndarray) -> None:
+        by_term = np.flatnonzero((postings > 0)[self._terms])
+        by_term = by_term[sort_order(self._terms[by_term].astype(np.int64))[0]]
+        self._blocks = -(-postings // _BLOCK_POSTINGS)
+        self._starts = offsets(self._blocks)
+        places = ranges(self._starts[:-1] * _BLOCK_POSTINGS, postings)
+        self._rows, self._weights = (np.zeros((self._starts[-1], _BLOCK_POSTINGS), kind) for kind in (int, float))
+        self._rows.put(places, rows[by_term])
+        self._weights.put(places, weights[by_term])
+
+    def _index_dense(self, rows: np.ndarray, weights: np.ndarray, is_dense: np.ndarray) -> None:
+        dense, self._lines = is_dense[self._terms], offsets(is_dense)
+        self._dense = np.zeros((self._lines[-1], self.size))
+        self._dense[self._lines[self._terms[dense]], rows[dense]] = weights[dense]
+        # In this unit, each dense weight fits into one byte, and the sum of all that a document has into two.
+        self._unit = max(self._dense.max(initial=1) / 0xFF, self._dense.sum(axis=0).max(initial=0) / 0xFFFF)
+        self._rounded = np.divide(self._dense, self._unit, np.empty(self._dense.shape, np.uint8), casting="unsafe")
+
 
 def retrieval_order(index: Bm25Index, sizes: np.ndarray, identities: np.ndarray, window: int) -> np.ndarray:
     """The rows in the order in which they fill windows. Where no neighbour is left, the first unused row follows.
