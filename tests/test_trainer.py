@@ -5,7 +5,9 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from holdfast.learning import settings
 from holdfast.learning.features import FeatureSet
@@ -82,3 +84,22 @@ def test_importances_read_part_by_part_are_those_of_the_whole_forest(spark, monk
     by_tree = [tree.featureImportances.toArray() for part in member.models for tree in part.trees]
     found = trainer.importances(SMALL_FOREST, trainer.scheme.final_split().train)
     assert found == pytest.approx(np.sum(by_tree, axis=0) / np.sum(by_tree))
+
+
+@pytest.mark.parametrize("model", [SMALL_FOREST, replace(settings.DEPTHWISE, trees=3)])
+def test_trees_read_no_zero_indicators_and_grow_as_if_they_did(spark, monkeypatch, model):
+    features = FeatureSet(["customer_age", "dependent_count"], {"card_category": list(map(str, range(1, 20)))})
+    rows = customers(spark, 400).withColumn("card_category", F.expr("string(total_trans_ct div 5)"))
+    rows = rows.withColumn("customer_age", F.expr("nullif(customer_age, 3)"))
+    fit, stored = Member.fit, []
+
+    def watched(own, examples, vector, sizes):
+        stored.extend(len(row[0].values) for row in examples.select(vector).collect())
+        return fit(own, examples, vector, sizes)
+
+    monkeypatch.setattr(Member, "fit", watched)
+    trainer = Trainer(rows, features, Scheme("none"))
+    found = trainer.fit_on_everyone(Recipe.single(model))
+    assert len(stored) == 400 and max(stored) == 3
+    dense = fit(model, trainer.rows, array_to_vector(features.for_trees()), [280, 120])
+    assert_same(found.transform(rows), ChurnModel("single", features, [dense]).transform(rows), tolerance=0)
