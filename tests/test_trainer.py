@@ -16,6 +16,7 @@ from holdfast.learning.model import ChurnModel
 from holdfast.learning.trainer import Recipe, Trainer
 from holdfast.learning.validation import Scheme
 from holdfast.schema import LABEL
+from holdfast.session import materialize
 from tests.support import assert_same
 
 FEATURES = FeatureSet(["total_trans_ct", "customer_age", "dependent_count"])
@@ -103,3 +104,21 @@ def test_trees_read_no_zero_indicators_and_grow_as_if_they_did(spark, monkeypatc
     assert len(stored) == 400 and max(stored) == 3
     dense = fit(model, trainer.rows, array_to_vector(features.for_trees()), [280, 120])
     assert_same(found.transform(rows), ChurnModel("single", features, [dense]).transform(rows), tolerance=0)
+
+
+def test_the_standard_forest_writes_no_checkpoint(spark):
+    rows, context = materialize(customers(spark, 2000)), spark.sparkContext
+    label = F.expr("double(hash(clientnum) > 0)").alias("label")
+    examples = rows.select(array_to_vector(F.array(*FEATURES.names)).alias("features"), label)
+
+    def jobs(classifier) -> int:
+        context.setLocalProperty("spark.jobGroup.id", classifier.uid)
+        try:
+            assert {tree.depth for tree in classifier.fit(examples).trees} == {settings.FOREST.max_depth}
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(classifier.uid))
+
+    forest = replace(settings.FOREST, trees=2)
+    assert jobs(forest.classifier(2000)) == jobs(forest.classifier(2000).setCheckpointInterval(-1))
